@@ -26,7 +26,7 @@ SELECT
     md5(concat(
         vendor_id, '|', pickup_ts, '|', dropoff_ts, '|', pu_location_id, '|', do_location_id, '|',
         fare_amount, '|', if(total_amount = 0, 0, total_amount)
-    )) AS trip_sk,
+    ).regexp_replace('-?nan', 'NaN', 'g').replace('inf', 'Infinity')) AS trip_sk,
     CASE
         WHEN (fare_amount > 0) IS NOT TRUE THEN 'bad_fare'
         WHEN (trip_distance >= 0) IS NOT TRUE THEN 'bad_distance'

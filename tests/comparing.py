@@ -1,6 +1,7 @@
 """Comparing query results, whatever their row order."""
 
 import math
+from functools import cache
 from pathlib import Path
 
 import duckdb
@@ -12,6 +13,7 @@ from pyspark.sql import DataFrame
 ROUNDED_TO = {"avg_fare_per_mile": 1e-4, "tip_rate_pct": 1e-2, "share_pct": 1e-2}
 
 
+@cache
 def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
     """An in-process DuckDB that holds a folder's trip and zone tables."""
     database = duckdb.connect()
