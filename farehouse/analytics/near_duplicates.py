@@ -1,4 +1,9 @@
-"""Copies of a trip that escaped de-duplication because their times differ slightly."""
+"""Copies of a trip that escaped de-duplication because their times differ slightly.
+
+Counts per group are stored before they are joined back to the trips. Spark can then broadcast them
+if they are small, and split a huge group if they are not; it does neither for a join whose one
+side is still an aggregate.
+"""
 
 from datetime import timedelta
 
@@ -34,9 +39,9 @@ def near_duplicate_groups(fact: DataFrame, tolerance: timedelta = MINUTE) -> Dat
     groups = trips.groupBy("cluster").agg(
         F.min_by("trip_sk", F.struct("x", "y")).alias("group_sk"), F.count("*").alias("group_size")
     )
-    return trips.join(groups.where(F.col("group_size") > 1), "cluster").select(
-        "trip_sk", "group_sk", "group_size", (F.col("trip_sk") == F.col("group_sk")).alias("is_first")
-    )
+    groups = materialize(groups.where(F.col("group_size") > 1), "groups")
+    is_first = (F.col("trip_sk") == F.col("group_sk")).alias("is_first")
+    return trips.join(groups, "cluster").select("trip_sk", "group_sk", "group_size", is_first)
 
 
 def _not_alone(fact: DataFrame, tolerance: timedelta) -> DataFrame:
@@ -50,5 +55,5 @@ def _not_alone(fact: DataFrame, tolerance: timedelta) -> DataFrame:
     binned = fact.withColumn("period", F.explode(periods)).withColumn(
         "bin", F.xxhash64(*_SIGNATURE, "period")
     )
-    shared = binned.groupBy("bin").count().where(F.col("count") > 1)
-    return binned.join(shared, "bin", "left_semi")
+    shared = binned.groupBy("bin").count().where(F.col("count") > 1).select("bin")
+    return binned.join(materialize(shared, "shared-bins"), "bin", "left_semi")

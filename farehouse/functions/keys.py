@@ -8,8 +8,8 @@ from farehouse.schemas import BUSINESS_KEY, DOUBLE, STAGED_TRIP
 
 def key_text(*parts: Column) -> Column:
     """The parts' texts joined by '|'. A null part keeps its place, empty."""
-    texts = F.array(*(part.cast("string") for part in parts))
-    return F.array_join(texts, "|", null_replacement="")
+    empty = F.lit("")
+    return F.concat_ws("|", *(F.ifnull(part.cast("string"), empty) for part in parts))
 
 
 def trip_key() -> Column:

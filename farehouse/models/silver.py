@@ -4,6 +4,7 @@ The zone list is joined without a broadcast hint. Spark broadcasts it after chec
 against the session's threshold, and beyond that uses a shuffle join that splits hot zones.
 """
 
+import math
 import operator
 from functools import reduce
 from typing import NamedTuple
@@ -11,10 +12,18 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from farehouse.functions.clock import MINUTE
 from farehouse.functions.numbers import above, at_least
 from farehouse.models.staging import with_trip_times
 from farehouse.operators.dedupe import keep_greatest
-from farehouse.schemas import BUSINESS_KEY, SILVER_TRIP, TRIP_COLUMNS, TRIP_DETAILS, conform
+from farehouse.schemas import (
+    BUSINESS_KEY,
+    SILVER_TRIP,
+    STAGED_MONTH,
+    TRIP_COLUMNS,
+    TRIP_DETAILS,
+    conform,
+)
 
 
 class Bounds(NamedTuple):
@@ -40,10 +49,19 @@ def validity_rules(duration: Bounds = DURATION_BOUNDS) -> dict[str, Column]:
         "bad_fare": above("fare_amount", 0),
         "bad_distance": at_least("trip_distance", 0),
         "bad_times": F.col("dropoff_ts") >= F.col("pickup_ts"),
-        "too_long": F.col("trip_duration_min").between(*duration),
+        "too_long": _lasts_within(duration),
     }
 
 
+def _lasts_within(duration: Bounds) -> Column:
+    """Whether a trip that does not end before it starts has a duration within the bounds."""
+    minutes = F.col("trip_duration_min")
+    # One subtraction settles nearly every trip, however its minutes are counted.
+    clearly_short = F.col("dropoff_ts") - F.col("pickup_ts") <= MINUTE * math.floor(duration.high)
+    short_enough = clearly_short | (minutes <= duration.high)
+    return short_enough & (minutes >= duration.low) if duration.low > 0 else short_enough
+
+
 def is_valid(duration: Bounds = DURATION_BOUNDS) -> Column:
     """Whether a trip satisfies all validity rules."""
     return reduce(operator.and_, validity_rules(duration).values())
@@ -57,7 +75,7 @@ def first_fault() -> Column:
 
 def valid_trips(staged: DataFrame, duration: Bounds = DURATION_BOUNDS) -> DataFrame:
     """The staged rows that satisfy the validity rules, unchanged."""
-    return with_trip_times(staged).where(is_valid(duration)).select(*staged.columns)
+    return with_trip_times(staged).where(is_valid(duration)).to(staged.schema)
 
 
 def in_known_zones(trips: DataFrame, zones: DataFrame) -> DataFrame:
@@ -99,8 +117,7 @@ def with_rejection_reason(staged: DataFrame, zones: DataFrame) -> DataFrame:
 
 def latest_deliveries(staged: DataFrame) -> DataFrame:
     """One silver row per trip: from its latest file, and the same on every run."""
-    deliveries = staged.select(*TRIP_COLUMNS, "source_month")
-    survivors = keep_greatest(deliveries, BUSINESS_KEY, SURVIVOR_ORDER)
+    survivors = keep_greatest(conform(staged, STAGED_MONTH), BUSINESS_KEY, SURVIVOR_ORDER)
     return conform(with_trip_times(survivors), SILVER_TRIP)
 
 

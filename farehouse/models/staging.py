@@ -5,6 +5,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from farehouse.functions.clock import elapsed_minutes, minute_marks
 from farehouse.operators.frames import union_all
@@ -12,8 +13,8 @@ from farehouse.schemas import (
     DELIVERED_TRIP,
     OPTIONAL_COLUMNS,
     SINGLE_MONTH_TRIP,
+    STAGED_MONTH,
     STAGED_TRIP,
-    TRIP_COLUMNS,
     conform,
 )
 from farehouse.session import concurrently
@@ -24,11 +25,11 @@ def stage_trips(delivered: DataFrame) -> DataFrame:
     """Rename and cast the 15 trip columns of a file, feed or correction. Other columns follow."""
     as_delivered = {name.lower(): name for name in delivered.columns}
     staged = [
-        F.col(as_delivered.pop(source)).cast(field.dataType).alias(field.name)
+        f"CAST(`{as_delivered.pop(source)}` AS {field.dataType.simpleString()}) AS {field.name}"
         for source, field in zip(DELIVERED_TRIP.names, STAGED_TRIP, strict=True)
     ]
-    others = [F.col(f"`{name}`").alias(lower) for lower, name in as_delivered.items()]
-    return delivered.select(*staged, *others)
+    others = [f"`{name}` AS `{lower}`" for lower, name in as_delivered.items()]
+    return delivered.selectExpr(*staged, *others)
 
 
 def stage_months(
@@ -44,13 +45,9 @@ def stage_months(
 
 
 def _stage_month(spark: SparkSession, month: str, path: str, keep_optional: bool) -> DataFrame:
-    trips = stage_trips(read_month(spark, path))
-    columns = [*TRIP_COLUMNS, F.lit(month).alias("source_month")]
-    if keep_optional:
-        for field in OPTIONAL_COLUMNS:
-            value = F.col(field.name) if field.name in trips.columns else F.lit(None)
-            columns.append(value.cast(field.dataType).alias(field.name))
-    return trips.select(*columns)
+    trips = stage_trips(read_month(spark, path)).withColumn("source_month", F.lit(month))
+    # An optional column that this file lacks is filled with nulls.
+    return trips.to(StructType([*STAGED_MONTH, *(OPTIONAL_COLUMNS if keep_optional else ())]))
 
 
 def with_trip_times(trips: DataFrame, elapsed: bool = False) -> DataFrame:

@@ -17,8 +17,8 @@ def keep_greatest(rows: DataFrame, key: Sequence[str], order: Sequence[str]) ->
     return (
         rows.groupBy(*_times_first(rows, key))
         .agg(F.max(F.struct(*values)).alias("_greatest"))
-        .select(*key, "_greatest.*")
-        .select(*rows.columns)
+        .select("*", "_greatest.*")
+        .to(rows.schema.toNullable())
     )
 
 

@@ -5,7 +5,7 @@ date. Only the partitions that the incoming rows fall into are then read, and ea
 commit.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,6 +13,12 @@ from pyspark.sql import functions as F
 from farehouse.operators.frames import cached, join_nulls_equal
 from farehouse.storage.table import Properties, Table
 
+# Keys are counted, and sent to every executor only up to this number: some 50 MB of them.
+MAX_BROADCAST_KEYS = 500_000
+
+# Up to this many stored rows are cheaper to shuffle than to leave in files of their own.
+MAX_RESHUFFLED_ROWS = 1_000_000
+
 
 def upsert(
     table: Table,
@@ -24,20 +30,62 @@ def upsert(
     """Let each change replace the stored row with its key, or add it.
 
     ``changes`` holds one row per key. A change whose boolean ``delete_flag`` column is true only
-    removes the stored row. Partitions that merely gain rows are appended to, not rewritten.
+    removes the stored row. Partitions that merely gain rows are appended to, not rewritten. When
+    few changes meet many stored rows, those are filtered where they lie and never shuffled.
     """
-
-    def additions(rows: DataFrame) -> DataFrame:
-        return rows.where(~F.col(delete_flag)).drop(delete_flag) if delete_flag else rows
-
-    if not table.exists:
-        table.append(additions(changes), properties)
+    additions = changes.where(~F.col(delete_flag)).drop(delete_flag) if delete_flag else changes
+    if not table.partitions:
+        table.append(additions, properties)
         return
     with cached(changes):
-        keys = changes.select(*key)
-        rewritten = table.partitions_of(stored_matches(table, changes, key))
-        kept = join_nulls_equal(table.read(rewritten), keys, key, "left_anti")
-        table.replace(rewritten, kept.unionByName(additions(changes)), properties)
+        incoming = table.count_by_partition(changes)
+
+        def are_few(partitions: Iterable[str]) -> bool:
+            return sum(incoming[label] for label in partitions) <= MAX_BROADCAST_KEYS
+
+        def keys_in(partitions: list[str]) -> DataFrame:
+            keys = changes.where(table.partitioning.label().isin(partitions)).select(*key)
+            return F.broadcast(keys) if are_few(partitions) else keys
+
+        shared = [label for label in table.partitions if label in incoming]
+        sizes = _sizes_of_partitions_hit(table, shared, keys_in(shared))
+        rewritten = sorted(sizes)
+        kept = join_nulls_equal(table.read(rewritten), keys_in(rewritten), key, "left_anti")
+        in_place = are_few(rewritten) and sum(sizes.values()) > MAX_RESHUFFLED_ROWS
+        if in_place:
+            additions = table.partitioning.arrange(additions)
+        table.replace(rewritten, kept.unionByName(additions), properties, arranged=in_place)
+
+
+def _sizes_of_partitions_hit(table: Table, among: list[str], keys: DataFrame) -> dict[str, int]:
+    """The number of rows in each partition that holds any of the keys. Reads only key columns."""
+    if not among:
+        return {}
+    flagged = keys.withColumn("_hit", F.lit(True))
+    sizes = (
+        join_nulls_equal(table.read(among), flagged, keys.columns, "left")
+        .groupBy(table.partitioning.label())
+        .agg(F.when(F.bool_or("_hit"), F.count("*")))
+    )
+    return dict(sizes.dropna().collect())
+
+
+def upsert_newer(
+    table: Table,
+    rows: DataFrame,
+    key: Sequence[str],
+    order: Sequence[Column | str],
+    properties: Properties | None = None,
+) -> None:
+    """Upsert only the rows that beat the stored one by ``order``, or have none to beat.
+
+    The outcome then depends neither on the order in which rows arrive nor on repeats.
+    """
+    if not table.partitions:
+        table.append(rows, properties)
+        return
+    with cached(rows):
+        upsert(table, newer_than_stored(table, rows, key, order), key, properties)
 
 
 def not_yet_stored(table: Table, rows: DataFrame, key: Sequence[str]) -> DataFrame:
@@ -48,9 +96,8 @@ def not_yet_stored(table: Table, rows: DataFrame, key: Sequence[str]) -> DataFra
 def newer_than_stored(
     table: Table, rows: DataFrame, key: Sequence[str], order: Sequence[Column | str]
 ) -> DataFrame:
-    """The rows whose key the table lacks, or holds with a row that is lower by ``order``.
+    """The rows whose key the table lacks, or holds only with rows that are lower by ``order``.
 
-    Upserting only these makes the outcome independent of arrival order and of repeats.
     ``rows`` is read several times, so cache it.
     """
     rank = F.struct(*order)
@@ -62,7 +109,7 @@ def add_totals(
     table: Table, increments: DataFrame, key: Sequence[str], properties: Properties | None = None
 ) -> None:
     """Add every column outside the key to the stored totals of the same key."""
-    if not table.exists:
+    if not table.partitions:
         table.append(increments, properties)
         return
     sums = [F.sum(name).alias(name) for name in increments.columns if name not in key]
@@ -73,8 +120,8 @@ def add_totals(
 
 
 def stored_matches(table: Table, rows: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The stored rows that share a key with one of ``rows``; none if there is no table yet."""
-    if not table.exists:
+    """The stored rows that share a key with one of ``rows``, which holds one row per key."""
+    if not table.partitions:
         return rows.limit(0)
     # With the table on the left, Spark can broadcast a small batch and leave the table unshuffled.
     stored = table.read(table.partitions_of(rows))

@@ -33,5 +33,5 @@ def run_gate(
     Call this before writing anything downstream. With severity ERROR it raises ``QualityError``
     naming the table, column and count of the first failed check.
     """
-    report = record.overwrite(gate_report(staged, checks), arranged=True).read()
+    report = record.overwrite(gate_report(staged, checks)).read()
     enforce(report.withColumnRenamed("failed_rows", "failures"), table, severity)

@@ -71,6 +71,7 @@ ZONE_REVISIONS = _struct(revision_id=BIGINT, locationid=BIGINT, effective_at=TIM
 
 # The 15 trip columns as staged, in the order of DELIVERED_TRIP.
 STAGED_TRIP = _struct(**_VENDOR_AND_TIMES, **_LOCATIONS, passenger_count=DOUBLE, **_MEASURES)
+STAGED_MONTH = StructType([*STAGED_TRIP, StructField("source_month", TEXT)])
 # Columns that only some months deliver.
 OPTIONAL_COLUMNS = _struct(store_and_fwd_flag=TEXT, airport_fee=DOUBLE)
 
@@ -126,7 +127,7 @@ ROUTE = ("pu_zone_id", "do_zone_id")
 
 
 def conform(rows: DataFrame, schema: StructType, *carried: str) -> DataFrame:
-    """Select the schema's columns, then the ``carried`` ones. Refuse missing or retyped columns."""
+    """Select the schema's columns, then the ``carried`` ones. Refuse any missing or retyped."""
     actual = dict(rows.dtypes)
     wrong = [
         f"{field.name} should be {field.dataType.simpleString()} "
@@ -136,4 +137,4 @@ def conform(rows: DataFrame, schema: StructType, *carried: str) -> DataFrame:
     ]
     if wrong:
         raise SchemaError("; ".join(wrong))
-    return rows.select(*schema.names, *carried)
+    return rows.to(StructType([*schema, *(rows.schema[name] for name in carried)]).toNullable())

@@ -9,6 +9,16 @@ from pyspark.sql import SparkSession
 
 MAX_CONCURRENT_JOBS = 6
 
+_SETTINGS = {
+    "spark.ui.enabled": "false",
+    # A build or a micro-batch generates more classes than the default cache of 100 holds, and with
+    # isolation on, every stream and cached frame compiles its own copies of them.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
+    # Recording the call site of every column expression doubles the calls into the JVM.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
 T = TypeVar("T")
 
 
@@ -25,7 +35,7 @@ def build_session(
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
-    spark = builder.config(map={"spark.ui.enabled": "false", **(settings or {})}).getOrCreate()
+    spark = builder.config(map={**_SETTINGS, **(settings or {})}).getOrCreate()
     if runs_locally(spark):
         _size_for_one_machine(spark)
     return spark

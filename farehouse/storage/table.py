@@ -51,6 +51,14 @@ class Partitioning:
         """A row's partition as it is written in folder names."""
         return F.coalesce(self.value().cast("string"), F.lit(NULL_PARTITION))
 
+    def arrange(self, rows: DataFrame) -> DataFrame:
+        """Gather each small partition into one task, and spread large ones over many."""
+        # The hint takes only a column, so a derived value needs a name while it is shuffled.
+        if not self.derive:
+            return rows.hint("rebalance", self.column)
+        named = rows.withColumn(self.column, self.value())
+        return named.hint("rebalance", self.column).drop(self.column)
+
 
 def by_date_of(column: str) -> Partitioning:
     return Partitioning("partition_date", column, F.to_date)
@@ -108,7 +116,11 @@ class Table:
 
     def partitions_of(self, rows: DataFrame) -> list[str]:
         """Labels of the partitions that some rows fall into."""
-        return [row[0] for row in rows.select(self.partitioning.label()).distinct().collect()]
+        return sorted(self.count_by_partition(rows))
+
+    def count_by_partition(self, rows: DataFrame) -> dict[str, int]:
+        """How many of some rows fall into each partition, by its label."""
+        return dict(rows.groupBy(self.partitioning.label()).count().collect())
 
     def folders(self, partitions: Iterable[str] | None = None) -> list[str]:
         """Paths of the Parquet folders in force, for all partitions or the given ones."""
@@ -125,7 +137,7 @@ class Table:
         if not folders:
             return empty_frame(self.spark, schema)
         reader = self.spark.read.schema(schema).option("basePath", self.path)
-        return reader.parquet(*folders).select(*schema.names)
+        return reader.parquet(*folders).to(schema)
 
     def overwrite(
         self, rows: DataFrame, properties: Properties | None = None, *, arranged: bool = False
@@ -149,8 +161,8 @@ class Table:
     ) -> "Table":
         """Empty the given partitions, add the rows and set the given properties, in one step.
 
-        Rows are first rebalanced, which gathers small partitions into one file each and spreads
-        large ones over many tasks. ``arranged`` skips that shuffle for rows that already lie so.
+        Rows are first shuffled so that each partition gets few files of even size. ``arranged``
+        skips that for rows that already lie by partition.
         """
         if self.exists:
             rows = conform(rows, StructType.fromJson(self._commits.latest["schema"]))
@@ -177,19 +189,18 @@ class Table:
             folders[label] = [*kept.get(label, []), folder]
         if self._before_commit:
             self._before_commit()
-        self._commits.add(
-            {"schema": rows.schema.jsonValue(), "folders": folders, "properties": dict(properties)}
-        )
+        schema = rows.schema.toNullable().jsonValue()
+        self._commits.add({"schema": schema, "folders": folders, "properties": dict(properties)})
         return self
 
     def _write(self, rows: DataFrame, arranged: bool) -> str:
         load = f"load={self._commits.length + 1}-{uuid.uuid4().hex[:8]}"
-        split_by = [self.partitioning.column] if self.partitioning else []
-        if self.partitioning:
-            rows = rows.withColumn(self.partitioning.column, self.partitioning.value())
-        if not arranged:
-            rows = rows.hint("rebalance", *split_by)
-        rows.write.partitionBy(*split_by).parquet(f"{self.path}/{load}")
+        if split := self.partitioning:
+            rows = rows if arranged else split.arrange(rows)
+            writer = rows.withColumn(split.column, split.value()).write.partitionBy(split.column)
+        else:
+            writer = rows.write
+        writer.parquet(f"{self.path}/{load}")
         return load
 
     def _folders_of(self, load: str) -> dict[str, str]:

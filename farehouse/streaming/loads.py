@@ -1,7 +1,5 @@
 """Streams that upsert trips. A row only replaces one that it beats, so order does not matter."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -15,7 +13,7 @@ from farehouse.models.staging import stage_trips, with_trip_times
 from farehouse.models.star import trip_facts
 from farehouse.operators.dedupe import keep_greatest
 from farehouse.operators.frames import cached
-from farehouse.operators.merge import newer_than_stored, upsert
+from farehouse.operators.merge import newer_than_stored, upsert_newer
 from farehouse.plans.corrections import apply_changes, quarantine_rejected
 from farehouse.plans.fact_loads import FACT_KEY
 from farehouse.plans.layout import Warehouse
@@ -42,7 +40,7 @@ def load_monthly_files(
     staged = stage_trips(files.withColumn("source_month", _month_of_file()))
 
     def apply(batch: Batch) -> None:
-        _upsert_newer(fact, trip_facts(clean_trips(batch.rows, zones)), FACT_KEY, SURVIVOR_ORDER)
+        upsert_newer(fact, trip_facts(clean_trips(batch.rows, zones)), FACT_KEY, SURVIVOR_ORDER)
 
     return start(staged, apply, [fact], settings)
 
@@ -71,7 +69,7 @@ def load_feed(
         accepted = judged.where(F.isnull("reason")).select(*batch.rows.columns, earliness)
         latest = keep_greatest(accepted, schemas.BUSINESS_KEY, _feed_order("earliness"))
         trips = schemas.conform(with_trip_times(latest), schemas.SILVER_FEED_TRIP)
-        _upsert_newer(silver, trips, schemas.BUSINESS_KEY, _feed_order(earliness))
+        upsert_newer(silver, trips, schemas.BUSINESS_KEY, _feed_order(earliness))
 
     feed = stage_trips(read_landing(warehouse.spark, landing, schemas.FEED, settings))
     return start(feed, apply, [silver, quarantine], settings)
@@ -81,13 +79,6 @@ def _feed_order(earliness: Column | str) -> list[Column | str]:
     return ["message_id", earliness, *schemas.TRIP_DETAILS]
 
 
-def _upsert_newer(
-    table: Table, rows: DataFrame, key: Sequence[str], order: Sequence[Column | str]
-) -> None:
-    with cached(rows):
-        upsert(table, newer_than_stored(table, rows, key, order), key)
-
-
 def apply_corrections(
     warehouse: Warehouse, landing: str, zones: DataFrame, settings: StreamSettings
 ) -> StreamingQuery:
