@@ -1,5 +1,6 @@
-"""How busy the fleet is, found by sweeping over trip starts and ends instead of pairing trips.
+"""How busy the fleet is and how fast it moves.
 
+Overlaps and waits are found by sweeping over trip starts and ends instead of pairing trips.
 Events of one instant are summed before any window, and windows span a minute or an hour. The
 clock's resolution therefore bounds what a task sorts, however busy a day, vendor or zone is.
 """
@@ -18,8 +19,14 @@ from farehouse.functions.clock import (
     tick,
     tick_start,
 )
+from farehouse.functions.dates import is_weekend
+from farehouse.models.marts import summed, trip_count
+from farehouse.models.star import with_borough
 from farehouse.operators.frames import fan_out
 
+# A faster trip is a fault of the meter or its clock.
+MAX_SPEED_MPH = 80
+
 
 def peak_concurrency(fact: DataFrame) -> DataFrame:
     """Each date's greatest number of trips under way at once, and when it was first reached.
@@ -111,3 +118,28 @@ def next_pickup_waits(fact: DataFrame, horizon: timedelta = HOUR) -> DataFrame:
         F.coalesce(F.sum(followed), F.lit(0)).alias("followed"),
         (F.sum(followed * F.col("wait")) / F.sum(followed)).alias("avg_wait_seconds"),
     )
+
+
+def speed_profile(fact: DataFrame, dim_zone: DataFrame) -> DataFrame:
+    """Miles driven per hour driven, by pickup borough, kind of day and hour.
+
+    ``relative_speed`` compares that with the borough's speed at all times, so congested hours lie
+    below 1. Trips that stood still or were faster than a cab can be are left out.
+    """
+    miles, hours = F.col("trip_distance"), seconds_between("pickup_ts", "dropoff_ts") / 3600
+    when = [is_weekend("pickup_date").alias("is_weekend"), "pickup_hour"]
+    zones = (
+        fact.where((miles > 0) & (miles <= hours * MAX_SPEED_MPH))
+        .groupBy("pu_zone_id", *when)
+        .agg(trip_count(), F.sum(miles).alias("miles"), F.sum(hours).alias("hours"))
+    )
+    borough = Window.partitionBy("pickup_borough")
+    usual_speed = F.sum("miles").over(borough) / F.sum("hours").over(borough)
+    return (
+        with_borough(zones, dim_zone)
+        .groupBy("pickup_borough", "is_weekend", "pickup_hour")
+        .agg(*summed("trip_count", "miles", "hours"))
+        .withColumn("speed_mph", F.col("miles") / F.col("hours"))
+        .withColumn("relative_speed", F.col("speed_mph") / usual_speed)
+        .drop("miles", "hours")
+    )

@@ -62,6 +62,12 @@ def next_pickup_wait(spark: SparkSession, data_dir: str) -> DataFrame:
     return fleet.next_pickup_waits(Dataset(spark, data_dir).fact)
 
 
+def borough_speed_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How fast cabs move from each borough, by hour on weekdays and weekends."""
+    data = Dataset(spark, data_dir)
+    return fleet.speed_profile(data.fact, data.dim_zone)
+
+
 def od_rank_movement(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each month's top origin-destination pairs stood the month before."""
     return routes.rank_movement(Dataset(spark, data_dir).fact)

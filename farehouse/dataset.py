@@ -12,6 +12,7 @@ from farehouse.models.silver import clean_trips
 from farehouse.models.staging import stage_months, stage_zones
 from farehouse.models.star import trip_facts, zone_dimension
 from farehouse.sources.catalogue import Catalogue, month_table
+from farehouse.sources.declared import read_declared
 from farehouse.sources.trips import read_month
 from farehouse.sources.zones import read_zone_lookup
 
@@ -80,4 +81,4 @@ class Dataset:
         return self._read("zone_revisions", schemas.ZONE_REVISIONS)
 
     def _read(self, table: str, schema: StructType) -> DataFrame:
-        return self.spark.read.schema(schema).parquet(self.path(table))
+        return read_declared(self.spark, self.path(table), schema)

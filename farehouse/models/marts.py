@@ -65,13 +65,22 @@ def top_routes(fact: DataFrame, top: int = TOP_ROUTES) -> DataFrame:
 
 def tip_rates(fact: DataFrame, dim_zone: DataFrame) -> DataFrame:
     """The mean of each trip's tip as a percentage of its fare, by pickup borough and hour."""
+    return tip_rates_from_sums(tip_sums(fact), dim_zone)
+
+
+def tip_sums(fact: DataFrame, *also_by: Column) -> DataFrame:
+    """What the tip rates are made of, per pickup zone and hour. These sums can be added up."""
     rate = _ratio("tip_amount", "fare_amount") * 100
-    by_zone = fact.groupBy("pu_zone_id", "pickup_hour").agg(
+    return fact.groupBy(*also_by, "pu_zone_id", "pickup_hour").agg(
         trip_count(), F.sum(rate).alias("rate_sum"), F.count(rate).alias("rated_trips")
     )
+
+
+def tip_rates_from_sums(sums: DataFrame, dim_zone: DataFrame) -> DataFrame:
+    """The tip rates of all the trips that some ``tip_sums`` cover."""
     mean_rate = F.try_divide(F.sum("rate_sum"), F.sum("rated_trips"))
     return (
-        with_borough(by_zone, dim_zone)
+        with_borough(sums, dim_zone)
         .groupBy("pickup_borough", "pickup_hour")
         .agg(*summed("trip_count"), F.round(mean_rate, 2).alias("tip_rate_pct"))
     )

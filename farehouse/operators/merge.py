@@ -71,21 +71,17 @@ def _sizes_of_partitions_hit(table: Table, among: list[str], keys: DataFrame) ->
 
 
 def upsert_newer(
-    table: Table,
-    rows: DataFrame,
-    key: Sequence[str],
-    order: Sequence[Column | str],
-    properties: Properties | None = None,
+    table: Table, rows: DataFrame, key: Sequence[str], order: Sequence[Column | str]
 ) -> None:
     """Upsert only the rows that beat the stored one by ``order``, or have none to beat.
 
     The outcome then depends neither on the order in which rows arrive nor on repeats.
     """
     if not table.partitions:
-        table.append(rows, properties)
+        table.append(rows)
         return
     with cached(rows):
-        upsert(table, newer_than_stored(table, rows, key, order), key, properties)
+        upsert(table, newer_than_stored(table, rows, key, order), key)
 
 
 def not_yet_stored(table: Table, rows: DataFrame, key: Sequence[str]) -> DataFrame:

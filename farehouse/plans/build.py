@@ -11,14 +11,15 @@ from pyspark.sql import functions as F
 
 from farehouse.models import marts
 from farehouse.models.silver import clean_trips
-from farehouse.models.star import date_dimension, zone_dimension
+from farehouse.models.star import date_dimension, trip_facts, zone_dimension
 from farehouse.operators.frames import union_all
-from farehouse.plans.fact_loads import load_by_high_water_mark
+from farehouse.plans.fact_loads import MONTH_WATERMARK, load_by_high_water_mark
 from farehouse.plans.layout import MODELS, Warehouse
+from farehouse.plans.refresh import reflecting
 from farehouse.session import concurrently
 from farehouse.sources.catalogue import Catalogue
 from farehouse.storage.files import Location
-from farehouse.storage.table import Table
+from farehouse.storage.table import Properties, Table
 
 log = logging.getLogger(__name__)
 
@@ -40,16 +41,22 @@ class Run:
     built: list[str] = field(default_factory=list)
     kept: list[str] = field(default_factory=list)
 
-    def store(self, name: str, rows: DataFrame, load: Callable = Table.overwrite) -> DataFrame:
-        """Load a model's table unless this run has finished it, and return the stored rows."""
+    def store(
+        self,
+        name: str,
+        rows: DataFrame,
+        properties: Properties | None = None,
+        load: Callable[[Table, DataFrame, Properties], object] = Table.overwrite,
+    ) -> Table:
+        """Load a model's table from ``rows``, unless this run has already finished it."""
         table = self.warehouse.table(name, before_commit=partial(self._stop_if_asked, name))
         if table.properties.get(BUILT_BY) == self.run_id:
             self.kept.append(name)
         else:
-            load(table, rows, {BUILT_BY: self.run_id})
+            load(table, rows, {**(properties or {}), BUILT_BY: self.run_id})
             self.built.append(name)
             log.info("built %s", name)
-        return table.read()
+        return table
 
     def _stop_if_asked(self, name: str) -> None:
         if self.should_stop and self.should_stop(name):
@@ -57,19 +64,24 @@ class Run:
 
 
 def build_warehouse(
-    warehouse: Warehouse, catalogue: Catalogue, should_stop: Callable[[str], bool] | None = None
+    warehouse: Warehouse,
+    catalogue: Catalogue,
+    full_refresh: bool = False,
+    should_stop: Callable[[str], bool] | None = None,
 ) -> Run:
     """Build every model from the stored models it depends on. Serves first and later runs alike.
 
-    Tables are replaced, except that an existing fact table is extended by high-water mark. If the
-    last run never finished and the input files are unchanged, it is resumed: each table records,
-    in the commit of its rows, the run that finished it. ``should_stop`` is asked with a model's
-    name when its files are written but not yet in force; a yes raises ``BuildStopped``.
+    Tables are replaced, except that an existing fact table is extended by high-water mark unless
+    ``full_refresh`` is set. If the last run never finished and the input files are unchanged, it
+    is resumed: each table records, in the commit of its rows, the run that finished it.
+    ``should_stop`` is asked with a model's name when its files are written but not yet in force;
+    a yes raises ``BuildStopped``.
     """
     spark, journal = warehouse.spark, warehouse.runs()
     inputs = {
         "catalogue": {"months": dict(catalogue.months), "zones": catalogue.zones},
         "files": [Location(spark, path).fingerprint() for path in catalogue.named_paths().values()],
+        "full_refresh": full_refresh,
         "finished": False,
     }
     if any(journal.latest.get(key) != value for key, value in inputs.items()):
@@ -82,29 +94,31 @@ def build_warehouse(
     silver, dim_zone = concurrently(
         spark,
         [
-            partial(run.store, "silver_trips", clean_trips(staged, zones)),
-            partial(run.store, "dim_zone", zone_dimension(zones)),
+            lambda: run.store("silver_trips", clean_trips(staged, zones)).read(),
+            lambda: run.store("dim_zone", zone_dimension(zones)).read(),
         ],
     )
-    load_fact = partial(load_by_high_water_mark, arranged=True)
     fact, _ = concurrently(
         spark,
         [
-            partial(run.store, "fact_trip", silver, load_fact),
-            partial(run.store, "dim_date", date_dimension(silver)),
+            lambda: _store_fact(run, silver, max(catalogue.months), full_refresh),
+            lambda: run.store("dim_date", date_dimension(silver)),
         ],
     )
-    concurrently(spark, [partial(run.store, *mart) for mart in _marts(fact, dim_zone).items()])
+    reports = _marts(fact.read(), dim_zone).items()
+    concurrently(spark, [partial(run.store, *report, reflecting(fact)) for report in reports])
 
     journal.add({**journal.latest, "finished": True})
     return run
 
 
-def refresh_marts(warehouse: Warehouse) -> None:
-    """Rebuild the marts and the date dimension after a merge has changed the fact table."""
-    fact = warehouse.read("fact_trip")
-    dim_zone = warehouse.read("dim_zone")
-    warehouse.overwrite({"dim_date": date_dimension(fact), **_marts(fact, dim_zone)})
+def _store_fact(run: Run, silver: DataFrame, newest_month: str, full_refresh: bool) -> Table:
+    if run.warehouse.table("fact_trip").exists and not full_refresh:
+        return run.store("fact_trip", silver, load=load_by_high_water_mark)
+    # Silver is stored by pickup date too, so a full load needs no shuffle. It skips no trip, so
+    # later merges can start after its newest month.
+    load = partial(Table.overwrite, arranged=True)
+    return run.store("fact_trip", trip_facts(silver), {MONTH_WATERMARK: newest_month}, load)
 
 
 def _marts(fact: DataFrame, dim_zone: DataFrame) -> dict[str, DataFrame]:

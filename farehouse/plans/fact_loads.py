@@ -1,17 +1,17 @@
-"""Two ways to extend the stored fact table with a new month.
+"""The ways to add a month to the stored fact table.
 
-The high-water-mark load is the simpler, but it passes over late trips and is stalled by one stray
-future date. The merge goes by the file a trip came in, and ends equal to a full rebuild. Each is a
-single commit, so a load that stops midway is simply run again.
+The high-water-mark load is the simplest, but it passes over late trips and is stalled by one stray
+future date. The merge and the backfill go by the file a trip came in, and end equal to a full
+rebuild. Each is a single commit, so a load that stops midway is simply run again.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from farehouse.models.silver import clean_trips
+from farehouse.models.silver import SURVIVOR_ORDER, clean_trips
 from farehouse.models.staging import stage_months, stage_zones
 from farehouse.models.star import trip_facts
-from farehouse.operators.merge import upsert
+from farehouse.operators.merge import upsert, upsert_newer
 from farehouse.schemas import TRIP_DETAILS
 from farehouse.sources.catalogue import Catalogue
 from farehouse.sources.zones import read_zone_lookup
@@ -36,19 +36,15 @@ def _year_month_day(label: str) -> list[int]:
 
 
 def load_by_high_water_mark(
-    fact: Table, silver: DataFrame, properties: Properties | None = None, arranged: bool = False
+    fact: Table, silver: DataFrame, properties: Properties | None = None
 ) -> None:
     """Load all of ``silver`` if there is no table yet, else upsert its trips from the mark on.
 
-    The mark's own day is loaded again, because it may have been incomplete. ``arranged`` says
-    that silver is read from a table partitioned by pickup date, which saves a first load its
-    shuffle.
+    The mark's own day is loaded again, because it may have been incomplete.
     """
     if fact.exists:
-        recent = silver.where(F.col("pickup_date") >= high_water_mark(fact))
-        upsert(fact, trip_facts(recent), FACT_KEY, properties)
-    else:
-        fact.overwrite(trip_facts(silver), properties, arranged=arranged)
+        silver = silver.where(F.col("pickup_date") >= high_water_mark(fact))
+    upsert(fact, trip_facts(silver), FACT_KEY, properties)
 
 
 def skipped_by_high_water_mark(stored: DataFrame, incoming: DataFrame) -> DataFrame:
@@ -82,3 +78,8 @@ def merge_new_months(fact: Table, catalogue: Catalogue) -> list[str]:
         trips = trip_facts(clean_trips(stage_months(fact.spark, new), zones))
         upsert(fact, trips, FACT_KEY, {MONTH_WATERMARK: max(new)})
     return sorted(new)
+
+
+def backfill(fact: Table, staged: DataFrame, zones: DataFrame) -> None:
+    """Clean and load staged months of any age. A stored trip from a later file stays as it is."""
+    upsert_newer(fact, trip_facts(clean_trips(staged, zones)), FACT_KEY, SURVIVOR_ORDER)

@@ -46,6 +46,7 @@ SIDE_TABLES = {
     "invalid_zones": Model("quarantine", "table", by_month_of("pickup_date")),
     "rejected_corrections": Model("quarantine", "incremental", by_month_of("ingested_at")),
     "rejected_messages": Model("quarantine", "incremental", by_month_of("received_at")),
+    "monthly_tip_sums": Model("ledgers", "incremental"),
     "applied_corrections": Model("ledgers", "incremental", BY_PICKUP_DATE),
     "daily_metrics_trips": Model("ledgers", "incremental", by_date_of("pickup_ts")),
     "zone_demand_trips": Model("ledgers", "incremental", by_date_of("pickup_ts")),

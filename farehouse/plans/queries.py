@@ -25,6 +25,7 @@ from farehouse.plans.build import BuildStopped, build_warehouse, inventory
 from farehouse.plans.exports import export_marts, export_report
 from farehouse.plans.layout import Warehouse
 from farehouse.plans.monthly_batch import run_monthly_batch
+from farehouse.plans.refresh import refresh_marts
 from farehouse.quality.checks import Severity
 from farehouse.schemas import TRIP_COLUMNS
 from farehouse.storage.scratch import scratch_folder
@@ -140,6 +141,24 @@ def fact_trip_merge_new_month(spark: SparkSession, data_dir: str) -> DataFrame:
     return fact.read()
 
 
+def fact_trip_archive_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load three months, then the archived month before them; the stored fact table."""
+    data, warehouse = Dataset(spark, data_dir), _new_warehouse(spark)
+    fact = warehouse.table("fact_trip").overwrite(data.fact)
+    archive = landing.ingest_archive(data.archive_lines, ARCHIVED_MONTH, warehouse.root)
+    fact_loads.backfill(fact, archive.staged, data.zones)
+    return fact.read()
+
+
+def marts_incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge a month into a built warehouse and refresh what it changed; the stored tip rates."""
+    warehouse = _built_warehouse(spark, data_dir)
+    catalogue = Dataset(spark, data_dir, ALL_MONTHS).catalogue
+    fact_loads.merge_new_months(warehouse.table("fact_trip"), catalogue)
+    refresh_marts(warehouse)
+    return warehouse.read("tip_rate_borough_hour")
+
+
 def month_partition_overwrite(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store three months, then overwrite the fourth's partitions twice; the stored silver trips."""
     data, warehouse = Dataset(spark, data_dir), _new_warehouse(spark)

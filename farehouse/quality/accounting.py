@@ -1,4 +1,4 @@
-"""Accounts of what cleaning drops, and of where charged amounts do not add up."""
+"""Accounts of what cleaning drops, and of where charged amounts do not add up or do not last."""
 
 import operator
 from functools import reduce
@@ -12,7 +12,7 @@ from farehouse.models.marts import trip_count
 from farehouse.models.silver import DURATION_BOUNDS, first_fault, valid_trips, with_zone_fault
 from farehouse.models.staging import with_trip_times
 from farehouse.models.star import FACT_BUSINESS_KEY, FACT_NAMES
-from farehouse.operators.frames import fan_out, join_nulls_equal
+from farehouse.operators.frames import fan_out, join_nulls_equal, union_all
 from farehouse.schemas import BUSINESS_KEY, CHARGES
 
 # Larger amounts are meter faults, and their cents could overflow a sum.
@@ -107,15 +107,60 @@ def total_audit(fact: DataFrame) -> DataFrame:
     )
 
 
-def refunds(fact: DataFrame, staged: DataFrame) -> DataFrame:
-    """The trips that a refund reverses: a staged row with the same key but negated amounts."""
-    reversals = (
+def _reversed_trips(staged: DataFrame) -> DataFrame:
+    """Each refund row under the business key of the fact row that it would reverse."""
+    return (
         staged.where(F.col("fare_amount") < 0)
         .withColumns({amount: -F.col(amount) for amount in ("fare_amount", "total_amount")})
         .withColumnsRenamed(FACT_NAMES)
+    )
+
+
+def refunds(fact: DataFrame, staged: DataFrame) -> DataFrame:
+    """The trips that a refund reverses: a staged row with the same key but negated amounts."""
+    reversals = (
+        _reversed_trips(staged)
         .groupBy(*FACT_BUSINESS_KEY)
         .agg(F.count("*").alias("refund_rows"), F.min("source_month").alias("first_refund_month"))
     )
     return join_nulls_equal(fact, reversals, FACT_BUSINESS_KEY).select(
         "trip_sk", "pickup_date", "vendor_id", "total_amount", "refund_rows", "first_refund_month"
     )
+
+
+def revenue_bridge(fact: DataFrame, changes: DataFrame, staged: DataFrame) -> DataFrame:
+    """Per pickup month, trips and revenue as reported - withdrawn + added - refunded = net.
+
+    ``fact`` is as first reported, and ``changes`` holds each trip's winning correction. A refund
+    counts only against a trip that stands after the corrections, so nothing is deducted twice.
+    """
+    marks = union_all(
+        [
+            fact.select(*FACT_BUSINESS_KEY, F.lit(True).alias("reported")),
+            changes.select(*FACT_BUSINESS_KEY, (~F.col("is_void")).alias("upserted")),
+            _reversed_trips(staged).select(*FACT_BUSINESS_KEY, F.lit(True).alias("refunded")),
+        ]
+    )
+    trips = marks.groupBy(*FACT_BUSINESS_KEY).agg(
+        *(F.max(mark).alias(mark) for mark in ("reported", "upserted", "refunded"))
+    )
+
+    reported, refunded = F.isnotnull("reported"), F.isnotnull("refunded")
+    stands = F.coalesce("upserted", reported)
+    steps = {
+        "reported": reported,
+        "withdrawn": reported & ~stands,
+        "added": stands & ~reported,
+        "refunded": stands & refunded,
+        "net": stands & ~refunded,
+    }
+    figures = []
+    for step, applies in steps.items():
+        amount = F.coalesce(F.sum(F.when(applies, F.col("total_amount"))), F.lit(0.0))
+        figures += [F.count_if(applies).alias(f"{step}_trips"), amount.alias(f"{step}_revenue")]
+    return (
+        trips.where(reported | stands)
+        .groupBy(month_start(F.to_date("pickup_ts")).alias("pickup_month"))
+        .agg(*figures)
+        .withColumn("pickup_month", month_label("pickup_month"))
+    )

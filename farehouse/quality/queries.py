@@ -5,8 +5,9 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 
 from farehouse.dataset import ALL_MONTHS, FIRST_MONTHS, NEW_MONTH, Dataset
+from farehouse.models.corrections import judge_corrections, winning_changes
 from farehouse.models.staging import stage_single_month, stage_trips
-from farehouse.quality import accounting, profiling, violations
+from farehouse.quality import accounting, profiling, timeliness, violations
 from farehouse.quality.checks import QualityError
 from farehouse.quality.gate import run_gate
 from farehouse.quality.reconciliation import reconcile_feed
@@ -101,3 +102,21 @@ def feed_file_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The live feed against its month's final file: trips missing, agreeing and conflicting."""
     data = Dataset(spark, data_dir, [NEW_MONTH])
     return reconcile_feed(stage_trips(data.feed), data.staged)
+
+
+def late_arrival_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each month's trips was known after each monthly file."""
+    data = Dataset(spark, data_dir, ALL_MONTHS)
+    return timeliness.late_arrivals(data.staged, data.zones)
+
+
+def feed_latency_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long each vendor's live messages take to arrive, day by day."""
+    return timeliness.feed_latency(stage_trips(Dataset(spark, data_dir).feed))
+
+
+def revenue_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each month's revenue from first report to net, through corrections and refunds."""
+    data = Dataset(spark, data_dir)
+    changes = winning_changes(judge_corrections(data.corrections, data.zones))
+    return accounting.revenue_bridge(data.fact, changes, data.staged)

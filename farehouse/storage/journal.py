@@ -37,6 +37,9 @@ class Journal:
             raise ConcurrentChangeError(f"another job has written {taken}") from None
         self.length, self.latest = self.length + 1, entry
 
+    def entry(self, number: int) -> dict[str, Any]:
+        """An entry by its number, counted from 1."""
+        return json.loads((self._folder / _file_name(number)).read_text())
+
     def _read(self, number: int) -> None:
-        text = (self._folder / _file_name(number)).read_text()
-        self.length, self.latest = number, json.loads(text)
+        self.length, self.latest = number, self.entry(number)

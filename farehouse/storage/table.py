@@ -96,9 +96,14 @@ class Table:
     def path(self) -> str:
         return self._root.path
 
+    @property
+    def version(self) -> int:
+        """How many changes the table has had."""
+        return self._commits.length
+
     @property
     def exists(self) -> bool:
-        return self._commits.length > 0
+        return self.version > 0
 
     @property
     def properties(self) -> Properties:
@@ -114,6 +119,11 @@ class Table:
         self._commits.catch_up()
         return self
 
+    def changed_since(self, version: int) -> list[str]:
+        """Labels of the partitions added, changed or emptied after an earlier ``version``."""
+        then, now = self._commits.entry(version)["folders"], self._folders_in_force
+        return sorted(label for label in {*then, *now} if then.get(label) != now.get(label))
+
     def partitions_of(self, rows: DataFrame) -> list[str]:
         """Labels of the partitions that some rows fall into."""
         return sorted(self.count_by_partition(rows))
@@ -194,7 +204,7 @@ class Table:
         return self
 
     def _write(self, rows: DataFrame, arranged: bool) -> str:
-        load = f"load={self._commits.length + 1}-{uuid.uuid4().hex[:8]}"
+        load = f"load={self.version + 1}-{uuid.uuid4().hex[:8]}"
         if split := self.partitioning:
             rows = rows if arranged else split.arrange(rows)
             writer = rows.withColumn(split.column, split.value()).write.partitionBy(split.column)

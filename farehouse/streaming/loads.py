@@ -8,16 +8,14 @@ from pyspark.sql.types import StructType
 from farehouse import schemas
 from farehouse.functions.clock import MICROSECOND, tick
 from farehouse.models.corrections import CORRECTION_ORDER, judge_corrections, winning_changes
-from farehouse.models.silver import SURVIVOR_ORDER, clean_trips, with_rejection_reason
+from farehouse.models.silver import with_rejection_reason
 from farehouse.models.staging import stage_trips, with_trip_times
-from farehouse.models.star import trip_facts
 from farehouse.operators.dedupe import keep_greatest
 from farehouse.operators.frames import cached
 from farehouse.operators.merge import newer_than_stored, upsert_newer
 from farehouse.plans.corrections import apply_changes, quarantine_rejected
-from farehouse.plans.fact_loads import FACT_KEY
+from farehouse.plans.fact_loads import FACT_KEY, backfill
 from farehouse.plans.layout import Warehouse
-from farehouse.storage.table import Table
 from farehouse.streaming.runner import Batch, StreamSettings, read_landing, start
 
 # A monthly file, or folder of files, ends in its month: trips_2024_01.parquet or x_2024-01.parquet.
@@ -33,14 +31,15 @@ def load_monthly_files(
 ) -> StreamingQuery:
     """Clean each monthly file as it lands and upsert it into the fact table.
 
-    The table ends as a batch build over the same files would leave it.
+    The table ends as a batch build over the same files would leave it. A file whose column types
+    do not fit ``schema`` fails the stream before anything of its batch is stored.
     """
     fact = warehouse.table("fact_trip")
     files = read_landing(warehouse.spark, landing, schema, settings)
     staged = stage_trips(files.withColumn("source_month", _month_of_file()))
 
     def apply(batch: Batch) -> None:
-        upsert_newer(fact, trip_facts(clean_trips(batch.rows, zones)), FACT_KEY, SURVIVOR_ORDER)
+        backfill(fact, batch.rows, zones)
 
     return start(staged, apply, [fact], settings)
 

@@ -35,9 +35,9 @@ def match_corrections(
     matches, ledger = warehouse.table("correction_matches"), warehouse.table("match_events")
 
     def apply(batch: Batch) -> None:
-        events = batch.rows.distinct()
+        events, trips = batch.rows.distinct(), batch.rows.dropDuplicates(list(BUSINESS_KEY))
         with (
-            cached(stored_matches(ledger, batch.rows, BUSINESS_KEY)) as earlier,
+            cached(stored_matches(ledger, trips, BUSINESS_KEY)) as earlier,
             cached(join_nulls_equal(events, earlier, events.columns, "left_anti")) as new,
         ):
             if batch.is_new_to(matches):

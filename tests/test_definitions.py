@@ -1,26 +1,13 @@
 """Every query that has a SQL definition returns exactly the rows of that definition."""
 
-import inspect
-
 import pytest
 
-from farehouse.analytics import queries as analytics
 from farehouse.definitions import definition, has_definition
-from farehouse.models import queries as models
-from farehouse.plans import queries as plans
-from farehouse.quality import queries as quality
-from farehouse.streaming import queries as streaming
+from farehouse.queries import QUERIES
 from tests.comparing import assert_same_rows, connect
 
-DEFINED_QUERIES = {
-    name: query
-    for module in (models, quality, plans, analytics, streaming)
-    for name, query in inspect.getmembers(module, inspect.isfunction)
-    if query.__module__ == module.__name__ and has_definition(name)
-}
-
 
-@pytest.mark.parametrize("name", DEFINED_QUERIES)
+@pytest.mark.parametrize("name", [name for name in QUERIES if has_definition(name)])
 def test_query_matches_its_definition(spark, data_dir, name):
     expected = connect(data_dir).sql(definition(name)).to_arrow_table()
-    assert_same_rows(DEFINED_QUERIES[name](spark, data_dir), expected)
+    assert_same_rows(QUERIES[name](spark, data_dir), expected)
