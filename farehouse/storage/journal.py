@@ -18,7 +18,7 @@ class Journal:
     """The entries under one folder, as of opening and of this object's own additions."""
 
     def __init__(self, folder: Location):
-        self._folder = folder
+        self.folder = folder
         self.length = 0
         self.latest: dict[str, Any] = {}
         if entries := [name for name in folder.names() if name.endswith(".json")]:
@@ -26,20 +26,20 @@ class Journal:
 
     def catch_up(self) -> None:
         """Take in the entries that other jobs have added, without listing the folder again."""
-        while (self._folder / _file_name(self.length + 1)).exists():
+        while (self.folder / _file_name(self.length + 1)).exists():
             self._read(self.length + 1)
 
     def add(self, entry: dict[str, Any]) -> None:
         """Add the next entry, unless another job has taken its number."""
         try:
-            self._folder.add_file(_file_name(self.length + 1), json.dumps(entry))
+            self.folder.add_file(_file_name(self.length + 1), json.dumps(entry))
         except FileExistsError as taken:
             raise ConcurrentChangeError(f"another job has written {taken}") from None
         self.length, self.latest = self.length + 1, entry
 
     def entry(self, number: int) -> dict[str, Any]:
         """An entry by its number, counted from 1."""
-        return json.loads((self._folder / _file_name(number)).read_text())
+        return json.loads((self.folder / _file_name(number)).read_text())
 
     def _read(self, number: int) -> None:
         self.length, self.latest = number, self.entry(number)

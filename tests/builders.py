@@ -87,8 +87,7 @@ def delivered(spark: SparkSession, rows: Sequence[Record], schema: StructType) -
 
 
 def staged(spark: SparkSession, trips: Sequence[Record]) -> DataFrame:
-    schema = StructType([*schemas.STAGED_TRIP, StructField("source_month", schemas.TEXT)])
-    return frame(spark, trips, schema)
+    return frame(spark, trips, schemas.STAGED_MONTH)
 
 
 def fact(spark: SparkSession, trips: Sequence[Record]) -> DataFrame:

@@ -9,6 +9,8 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 
+from farehouse.definitions import definition
+
 # Columns that are rounded, and their last place. A value at a half may go either way.
 ROUNDED_TO = {"avg_fare_per_mile": 1e-4, "tip_rate_pct": 1e-2, "share_pct": 1e-2}
 
@@ -26,6 +28,19 @@ def records(rows: DataFrame | pa.Table) -> list[dict]:
     return _arrow(rows).to_pylist()
 
 
+def values(rows: DataFrame, *columns: str) -> list:
+    """One column's values, or tuples of several columns' or of all, sorted with nulls last."""
+    table = _arrow(rows.select(*columns) if columns else rows)
+    ordered = table.sort_by([(name, "ascending") for name in table.column_names])
+    tuples = [tuple(row.values()) for row in ordered.to_pylist()]
+    return [value for (value,) in tuples] if len(columns) == 1 else tuples
+
+
+def defined(data_dir: str, name: str) -> pa.Table:
+    """The rows of a SQL definition over a folder's tables."""
+    return connect(data_dir).sql(definition(name)).to_arrow_table()
+
+
 def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> None:
     """Same column names, order and types, and the same rows up to floating-point error."""
     actual, expected = _arrow(actual), _arrow(expected)

@@ -2,12 +2,11 @@
 
 import pytest
 
-from farehouse.definitions import definition, has_definition
+from farehouse.definitions import has_definition
 from farehouse.queries import QUERIES
-from tests.comparing import assert_same_rows, connect
+from tests.comparing import assert_same_rows, defined
 
 
 @pytest.mark.parametrize("name", [name for name in QUERIES if has_definition(name)])
 def test_query_matches_its_definition(spark, data_dir, name):
-    expected = connect(data_dir).sql(definition(name)).to_arrow_table()
-    assert_same_rows(QUERIES[name](spark, data_dir), expected)
+    assert_same_rows(QUERIES[name](spark, data_dir), defined(data_dir, name))
