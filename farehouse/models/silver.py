@@ -12,7 +12,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from farehouse.functions.clock import MINUTE
+from farehouse.functions.clock import DAY, MINUTE
 from farehouse.functions.numbers import above, at_least
 from farehouse.models.staging import with_trip_times
 from farehouse.operators.dedupe import keep_greatest
@@ -57,7 +57,8 @@ def _lasts_within(duration: Bounds) -> Column:
     """Whether a trip that does not end before it starts has a duration within the bounds."""
     minutes = F.col("trip_duration_min")
     # One subtraction settles nearly every trip, however its minutes are counted.
-    clearly_short = F.col("dropoff_ts") - F.col("pickup_ts") <= MINUTE * math.floor(duration.high)
+    safe_span = MINUTE * math.floor(min(duration.high, DAY / MINUTE))
+    clearly_short = F.col("dropoff_ts") - F.col("pickup_ts") <= safe_span
     short_enough = clearly_short | (minutes <= duration.high)
     return short_enough & (minutes >= duration.low) if duration.low > 0 else short_enough
 

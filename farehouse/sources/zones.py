@@ -20,10 +20,17 @@ def read_zone_lookup(spark: SparkSession, path: str) -> DataFrame:
     """
     if is_csv(path):
         reader = spark.read.schema(ZONE_LOOKUP_CSV).options(**CSV_DIALECT)
-        return reader.options(header=True, enforceSchema=False, mode="FAILFAST").csv(path)
+        strict = reader.options(header=True, enforceSchema=False, mode="FAILFAST")
+        return strict.option("lineSep", _line_end(spark, path)).csv(path)
     zones = spark.read.parquet(path)
     delivered = {name.lower() for name in zones.columns}
     layouts = (ZONE_LOOKUP, ZONE_LOOKUP_CSV)
     if not any({name.lower() for name in layout.names} <= delivered for layout in layouts):
         raise SchemaError(f"{path} needs the columns {', '.join(ZONE_LOOKUP.names)}")
     return zones
+
+
+def _line_end(spark: SparkSession, path: str) -> str:
+    # Left to find this out itself, the CSV reader also rewrites the line breaks within quotes.
+    header = spark.read.text(path, lineSep="\n").first()
+    return "\r\n" if header and header.value.endswith("\r") else "\n"
