@@ -7,7 +7,7 @@ side is still an aggregate.
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from farehouse.functions.clock import MICROSECOND, MINUTE, tick
@@ -35,7 +35,7 @@ def near_duplicate_groups(fact: DataFrame, tolerance: timedelta = MINUTE) -> Dat
         tick("pickup_ts", MICROSECOND).alias("x"),
         tick("dropoff_ts", MICROSECOND).alias("y"),
     )
-    trips = with_cluster(materialize(points.distinct(), "candidates"), tolerance // MICROSECOND)
+    trips = with_cluster(materialize(points, "candidates"), tolerance // MICROSECOND)
     groups = trips.groupBy("cluster").agg(
         F.min_by("trip_sk", F.struct("x", "y")).alias("group_sk"), F.count("*").alias("group_size")
     )
@@ -47,13 +47,16 @@ def near_duplicate_groups(fact: DataFrame, tolerance: timedelta = MINUTE) -> Dat
 def _not_alone(fact: DataFrame, tolerance: timedelta) -> DataFrame:
     """Screen out the many trips that share their signature with no other in their period.
 
-    A trip near the end of a period also counts in the next, so no linked trip is lost, though
-    some come twice. A hash collision only lets a trip through needlessly.
+    A trip near the end of a period also counts in the next, so no linked trip is lost. A hash
+    collision only lets a trip through needlessly.
     """
-    period = tolerance * _SCREENING_PERIOD
-    periods = F.sequence(tick("pickup_ts", period), tick(F.col("pickup_ts") + tolerance, period))
-    binned = fact.withColumn("period", F.explode(periods)).withColumn(
-        "bin", F.xxhash64(*_SIGNATURE, "period")
-    )
-    shared = binned.groupBy("bin").count().where(F.col("count") > 1).select("bin")
-    return binned.join(materialize(shared, "shared-bins"), "bin", "left_semi")
+    pickup, number = F.col("pickup_ts"), F.col("bin")
+
+    def bin_at(time: Column) -> Column:
+        # Halving the hash leaves room to count the periods on from it.
+        return F.shiftright(F.xxhash64(*_SIGNATURE), 1) + tick(time, tolerance * _SCREENING_PERIOD)
+
+    bins = F.explode(F.sequence(bin_at(pickup), bin_at(pickup + tolerance))).alias("bin")
+    shared = fact.select(bins).groupBy("bin").count().where(F.col("count") > 1)
+    involved = shared.select(F.explode(F.array(number - 1, number)).alias("bin"))
+    return fact.join(materialize(involved, "shared-bins"), bin_at(pickup) == number, "left_semi")

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from farehouse.functions.dates import month_label
 from farehouse.functions.numbers import is_finite
 from farehouse.models.marts import TOP_ROUTES, ranked_routes
-from farehouse.operators.frames import fan_out
+from farehouse.operators.frames import fan_out, join_nulls_equal
 from farehouse.operators.percentiles import order_statistics, percentile
 from farehouse.schemas import ROUTE
 from farehouse.storage.scratch import materialize
@@ -64,9 +64,11 @@ def fare_outliers(fact: DataFrame, min_trips: int = 5, factor: float = 2.0) -> D
     medians = order_statistics(trips, ROUTE, "fare_amount", {"median_fare": percentile(50)})
     # Once stored, the medians are known to be small, and the trips need no shuffle by route.
     usual = materialize(medians.where(F.col("size") >= min_trips), "route-fares")
+    too_dear = F.col("fare_amount") > factor * F.col("median_fare")
     return (
-        trips.join(usual, list(ROUTE))
-        .where(F.col("fare_amount") > factor * F.col("median_fare"))
+        # Unlike an inner join, a semi join moves ahead of any shuffle that made the trips.
+        join_nulls_equal(trips, usual, ROUTE, "left_semi", too_dear)
+        .join(usual, list(ROUTE))
         .select(
             "trip_sk",
             *ROUTE,

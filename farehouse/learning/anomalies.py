@@ -18,6 +18,19 @@ SIGNAL_PEERS = {
     "tip": ("payment_type",),
 }
 
+# All that learning and scoring read of a trip.
+SCORED_COLUMNS = (
+    "trip_sk",
+    "pickup_date",
+    "vendor_id",
+    *ROUTE,
+    "trip_distance",
+    "trip_duration_min",
+    "fare_amount",
+    "tip_amount",
+    "payment_type",
+)
+
 # With fewer peers than this, a trip is compared with all trips.
 MIN_PEERS = 20
 

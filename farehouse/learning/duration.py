@@ -20,6 +20,9 @@ TERMS = {
     "route": ("pu_zone_id", "do_zone_id"),
 }
 
+# All that fitting reads of a trip.
+TRAINING_COLUMNS = ("pu_zone_id", "do_zone_id", "pickup_date", "pickup_hour", "trip_duration_min")
+
 # Each effect is estimated as if this many more trips had shown none.
 _PRIOR_TRIPS = 1.0
 
@@ -59,7 +62,8 @@ class DurationModel:
             effect = materialize(cells.groupBy(*key).agg(shrunk), term)
             effects.append(effect.withColumn("term", F.lit(term)))
             still_left = F.col("left") - F.col("trips") * F.col("effect")
-            cells = join_nulls_equal(cells, effect, key).withColumn("left", still_left).drop("effect")
+            explained = join_nulls_equal(cells, effect, key)
+            cells = explained.withColumn("left", still_left).drop("effect")
         return cls(intercept, union_all(effects), int(baseline))
 
     def save(self, table: Table) -> None:

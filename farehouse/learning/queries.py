@@ -1,6 +1,7 @@
 """Models fitted and applied to a folder of delivered tables.
 
-A model that scores trips is saved to a scratch folder first and applied as loaded back.
+A model that scores trips is saved to a scratch folder first and applied as loaded back. Trips that
+a model reads twice are stored too, so that they are cleaned only once.
 """
 
 from datetime import date
@@ -13,10 +14,10 @@ from pyspark.sql.types import StructType
 from farehouse.analytics.revenue import card_trips
 from farehouse.dataset import Dataset
 from farehouse.learning import anomalies, demand, tips
-from farehouse.learning.duration import DurationModel
+from farehouse.learning.duration import TRAINING_COLUMNS, DurationModel
 from farehouse.learning.tariff import fit_tariffs
 from farehouse.operators.frames import empty_frame
-from farehouse.storage.scratch import scratch_folder, scratch_table
+from farehouse.storage.scratch import materialize, scratch_folder, scratch_table
 
 # Trips from these dates on are held out from training, and predicted.
 SCORED_FROM = date(2024, 3, 1)
@@ -42,6 +43,7 @@ def duration_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
     """The held-out trips' actual and predicted minutes, beside the training trips' median."""
     data = Dataset(spark, data_dir)
     training, held_out = _split(data.fact)
+    training = materialize(training.select(*TRAINING_COLUMNS), "training-trips")
     fitted = DurationModel.fit(training, data.dim_zone)
     if fitted is None:
         return empty_frame(spark, StructType.fromDDL(_DURATION_SCORES))
@@ -83,6 +85,7 @@ def zone_profile_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 def trip_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every trip scored for an unusual distance, duration, fare or tip."""
     data = Dataset(spark, data_dir)
+    trips = materialize(data.fact.select(*anomalies.SCORED_COLUMNS), "scored-trips")
     norms = scratch_table(spark, "trip_norms")
-    norms.overwrite(anomalies.learn_norms(data.fact, data.dim_zone))
-    return anomalies.score_trips(data.fact, data.dim_zone, norms.read())
+    norms.overwrite(anomalies.learn_norms(trips, data.dim_zone))
+    return anomalies.score_trips(trips, data.dim_zone, norms.read())
