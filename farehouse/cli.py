@@ -18,16 +18,17 @@ from farehouse.models.zone_history import zone_history
 from farehouse.plans import audits, compaction, corrections, fact_loads, landing, quarantine
 from farehouse.plans.build import build_warehouse
 from farehouse.plans.exports import export_marts
+from farehouse.plans.fact_store import FactStore
 from farehouse.plans.layout import MODELS, SIDE_TABLES, Warehouse
 from farehouse.plans.month_overwrite import overwrite_month
 from farehouse.plans.monthly_batch import run_monthly_batch
 from farehouse.plans.refresh import refresh_marts
+from farehouse.plans.update import update_warehouse
 from farehouse.quality.checks import QualityError, Severity
 from farehouse.queries import QUERIES
 from farehouse.session import build_session
 from farehouse.sources.catalogue import Catalogue, check_month
 from farehouse.sources.declared import read_declared
-from farehouse.storage.outputs import write_parquet
 from farehouse.streaming import loads, matching, metrics, monitoring
 from farehouse.streaming.runner import StreamSettings
 
@@ -85,7 +86,7 @@ _OPTIONS = {
         "help": "file size to aim for (default: %(default)s)",
     },
     "--every": {"help": "keep running, with a batch every interval, such as '5 minutes'"},
-    "--save": {"help": "write the rows to this Parquet folder instead of showing the first"},
+    "--save": {"help": "write the rows to this new Parquet folder instead of showing the first"},
     "stream": {"choices": list(_ZONE_STREAMS)},
     "query": {"choices": sorted(QUERIES), "metavar": "QUERY", "help": "a name that 'list' prints"},
     "statement": {"help": "Spark SQL over the models' names"},
@@ -106,7 +107,7 @@ def _command(name: str, *options: str) -> Callable[[Handler], Handler]:
 
 def _present(rows: DataFrame, save: str | None = None) -> None:
     if save:
-        write_parquet(rows, save)
+        rows.write.parquet(save)
     else:
         rows.show(_SHOWN_ROWS, truncate=False)
 
@@ -158,11 +159,11 @@ def _export(spark: SparkSession, args: Namespace) -> None:
     export_marts(Warehouse(spark, args.warehouse), args.output)
 
 
-@_command("merge-months", "--catalogue", "--warehouse")
-def _merge_months(spark: SparkSession, args: Namespace) -> None:
-    """Merge the catalogue's new months into the fact table, late trips included."""
-    fact = Warehouse(spark, args.warehouse).table("fact_trip")
-    merged = fact_loads.merge_new_months(fact, Catalogue.load(spark, args.catalogue))
+@_command("update", "--catalogue", "--warehouse")
+def _update(spark: SparkSession, args: Namespace) -> None:
+    """Merge the catalogue's new months, late trips included, and refresh the marts."""
+    catalogue = Catalogue.load(spark, args.catalogue)
+    merged = update_warehouse(Warehouse(spark, args.warehouse), catalogue)
     log.info("merged %s", ", ".join(merged) or "nothing: there is no new month")
 
 
@@ -179,7 +180,7 @@ def _backfill_archive(spark: SparkSession, args: Namespace) -> None:
     warehouse = Warehouse(spark, args.warehouse)
     lines = read_declared(spark, args.lines, schemas.ARCHIVE_LINES)
     archive = landing.ingest_archive(lines, args.month, warehouse.root)
-    fact_loads.backfill(warehouse.table("fact_trip"), archive.staged, warehouse.read("stg_zones"))
+    fact_loads.backfill(FactStore.of(warehouse), archive.staged, warehouse.read("stg_zones"))
 
 
 @_command("merge-corrections", "--corrections", "--warehouse", "--before")
@@ -280,8 +281,9 @@ def main(argv: Sequence[str] | None = None) -> int:
     """Run one command and return its exit status."""
     args = _parser().parse_args(argv)
     if args.command == "list":
+        width = max(map(len, QUERIES))
         for name, query in QUERIES.items():
-            print(f"{name:30}{query.__doc__}")
+            print(f"{name:{width}}  {query.__doc__}")
         return 0
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("farehouse").setLevel(logging.INFO)

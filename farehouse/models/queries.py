@@ -10,7 +10,7 @@ from farehouse.models import marts
 from farehouse.models.corrections import judge_corrections, version_history
 from farehouse.models.silver import clean_single_month
 from farehouse.models.staging import stage_months, stage_single_month
-from farehouse.models.star import date_dimension, named_dates
+from farehouse.models.star import date_dimension, named_dates, trip_facts
 from farehouse.models.zone_history import zone_history
 from farehouse.storage.outputs import write_parquet
 from farehouse.storage.scratch import scratch_folder, scratch_table
@@ -51,7 +51,8 @@ def silver_trips_single_month(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fact_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """The silver trips under their hashed surrogate keys."""
-    return _stored(Dataset(spark, data_dir).fact, "fact_trip", BY_PICKUP_DATE)
+    trips = trip_facts(BY_PICKUP_DATE.arrange(Dataset(spark, data_dir).silver))
+    return scratch_table(spark, "fact_trip", BY_PICKUP_DATE).overwrite(trips, arranged=True).read()
 
 
 def dim_zone(spark: SparkSession, data_dir: str) -> DataFrame:

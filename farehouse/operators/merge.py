@@ -20,6 +20,23 @@ MAX_BROADCAST_KEYS = 500_000
 MAX_RESHUFFLED_ROWS = 1_000_000
 
 
+class _Incoming:
+    """Rows that are about to meet a table, counted by its partitions."""
+
+    def __init__(self, table: Table, rows: DataFrame, key: Sequence[str]):
+        self._keys = rows.select(*key, table.partitioning.label().alias("_partition"))
+        self._counts = table.count_by_partition(rows)
+        self.shared_partitions = [label for label in table.partitions if label in self._counts]
+
+    def are_few_in(self, partitions: Iterable[str]) -> bool:
+        return sum(self._counts[label] for label in partitions) <= MAX_BROADCAST_KEYS
+
+    def keys_in(self, partitions: list[str]) -> DataFrame:
+        """Their keys in some partitions. Few keys are broadcast, so the table is not shuffled."""
+        keys = self._keys.where(F.col("_partition").isin(partitions)).drop("_partition")
+        return F.broadcast(keys) if self.are_few_in(partitions) else keys
+
+
 def upsert(
     table: Table,
     changes: DataFrame,
@@ -38,20 +55,13 @@ def upsert(
         table.append(additions, properties)
         return
     with cached(changes):
-        incoming = table.count_by_partition(changes)
-
-        def are_few(partitions: Iterable[str]) -> bool:
-            return sum(incoming[label] for label in partitions) <= MAX_BROADCAST_KEYS
-
-        def keys_in(partitions: list[str]) -> DataFrame:
-            keys = changes.where(table.partitioning.label().isin(partitions)).select(*key)
-            return F.broadcast(keys) if are_few(partitions) else keys
-
-        shared = [label for label in table.partitions if label in incoming]
-        sizes = _sizes_of_partitions_hit(table, shared, keys_in(shared))
+        incoming = _Incoming(table, changes, key)
+        shared = incoming.shared_partitions
+        sizes = _sizes_of_partitions_hit(table, shared, incoming.keys_in(shared))
         rewritten = sorted(sizes)
-        kept = join_nulls_equal(table.read(rewritten), keys_in(rewritten), key, "left_anti")
-        in_place = are_few(rewritten) and sum(sizes.values()) > MAX_RESHUFFLED_ROWS
+        replaced = incoming.keys_in(rewritten)
+        kept = join_nulls_equal(table.read(rewritten), replaced, key, "left_anti")
+        in_place = incoming.are_few_in(rewritten) and sum(sizes.values()) > MAX_RESHUFFLED_ROWS
         if in_place:
             additions = table.partitioning.arrange(additions)
         table.replace(rewritten, kept.unionByName(additions), properties, arranged=in_place)
@@ -86,6 +96,8 @@ def upsert_newer(
 
 def not_yet_stored(table: Table, rows: DataFrame, key: Sequence[str]) -> DataFrame:
     """The rows whose key the table lacks. ``rows`` is read several times, so cache it."""
+    if not table.partitions:
+        return rows
     return join_nulls_equal(rows, stored_matches(table, rows, key).select(*key), key, "left_anti")
 
 
@@ -96,6 +108,8 @@ def newer_than_stored(
 
     ``rows`` is read several times, so cache it.
     """
+    if not table.partitions:
+        return rows
     rank = F.struct(*order)
     stored = stored_matches(table, rows, key).select(*key, rank.alias("_stored_rank"))
     return join_nulls_equal(rows, stored, key, "left_anti", F.col("_stored_rank") >= rank)
@@ -119,6 +133,6 @@ def stored_matches(table: Table, rows: DataFrame, key: Sequence[str]) -> DataFra
     """The stored rows that share a key with one of ``rows``, which holds one row per key."""
     if not table.partitions:
         return rows.limit(0)
-    # With the table on the left, Spark can broadcast a small batch and leave the table unshuffled.
-    stored = table.read(table.partitions_of(rows))
-    return join_nulls_equal(stored, rows.select(*key), key, "left_semi")
+    incoming = _Incoming(table, rows, key)
+    shared = incoming.shared_partitions
+    return join_nulls_equal(table.read(shared), incoming.keys_in(shared), key, "left_semi")

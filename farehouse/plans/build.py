@@ -14,6 +14,7 @@ from farehouse.models.silver import clean_trips
 from farehouse.models.star import date_dimension, trip_facts, zone_dimension
 from farehouse.operators.frames import union_all
 from farehouse.plans.fact_loads import MONTH_WATERMARK, load_by_high_water_mark
+from farehouse.plans.fact_store import FactStore
 from farehouse.plans.layout import MODELS, Warehouse
 from farehouse.plans.refresh import reflecting
 from farehouse.session import concurrently
@@ -79,7 +80,7 @@ def build_warehouse(
     """
     spark, journal = warehouse.spark, warehouse.runs()
     inputs = {
-        "catalogue": {"months": dict(catalogue.months), "zones": catalogue.zones},
+        "catalogue": catalogue.as_json(),
         "files": [Location(spark, path).fingerprint() for path in catalogue.named_paths().values()],
         "full_refresh": full_refresh,
         "finished": False,
@@ -91,17 +92,18 @@ def build_warehouse(
     staged, zones = warehouse.read("stg_trips"), warehouse.read("stg_zones")
     staged.createOrReplaceTempView("stg_trips")
     zones.createOrReplaceTempView("stg_zones")
+    watermark = {MONTH_WATERMARK: max(catalogue.months)}
     silver, dim_zone = concurrently(
         spark,
         [
-            lambda: run.store("silver_trips", clean_trips(staged, zones)).read(),
+            lambda: run.store("silver_trips", clean_trips(staged, zones), watermark).read(),
             lambda: run.store("dim_zone", zone_dimension(zones)).read(),
         ],
     )
     fact, _ = concurrently(
         spark,
         [
-            lambda: _store_fact(run, silver, max(catalogue.months), full_refresh),
+            lambda: _store_fact(run, silver, watermark, full_refresh),
             lambda: run.store("dim_date", date_dimension(silver)),
         ],
     )
@@ -112,13 +114,21 @@ def build_warehouse(
     return run
 
 
-def _store_fact(run: Run, silver: DataFrame, newest_month: str, full_refresh: bool) -> Table:
-    if run.warehouse.table("fact_trip").exists and not full_refresh:
-        return run.store("fact_trip", silver, load=load_by_high_water_mark)
+def _store_fact(run: Run, silver: DataFrame, watermark: Properties, full_refresh: bool) -> Table:
+    fact = FactStore.of(run.warehouse)
+
+    def extend(table: Table, trips: DataFrame, properties: Properties) -> None:
+        load_by_high_water_mark(FactStore(table, fact.ledger), trips, properties)
+
+    if fact.table.exists and not full_refresh:
+        return run.store("fact_trip", silver, load=extend)
+    if fact.ledger.exists:
+        # The new table holds no corrections, so none may count as applied.
+        run.store("applied_corrections", fact.ledger.read(partitions=()))
     # Silver is stored by pickup date too, so a full load needs no shuffle. It skips no trip, so
     # later merges can start after its newest month.
     load = partial(Table.overwrite, arranged=True)
-    return run.store("fact_trip", trip_facts(silver), {MONTH_WATERMARK: newest_month}, load)
+    return run.store("fact_trip", trip_facts(silver), watermark, load)
 
 
 def _marts(fact: DataFrame, dim_zone: DataFrame) -> dict[str, DataFrame]:

@@ -29,6 +29,8 @@ def compact(table: Table, target_bytes: int = TARGET_FILE_BYTES) -> list[str]:
     Every new file gets a task of its own, so a large partition is spread like any other. All new
     files replace the old in one commit.
     """
+    if not (table.exists and table.partitioning):
+        raise ValueError(f"there is no partitioned table at {table.path}")
     needed = F.ceil(F.col("bytes") / target_bytes)
     crowded = file_counts(table).where(F.col("files") > needed).select("partition", needed)
     files_wanted = dict(crowded.collect())

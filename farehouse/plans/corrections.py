@@ -6,21 +6,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from farehouse.functions.clock import wall_clock
-from farehouse.models.corrections import (
-    CORRECTION_ORDER,
-    counting,
-    judge_corrections,
-    winning_changes,
-)
+from farehouse.models.corrections import counting, judge_corrections, winning_changes
 from farehouse.models.marts import daily_metrics
 from farehouse.operators.frames import cached
-from farehouse.operators.merge import not_yet_stored, upsert
-from farehouse.plans.fact_loads import FACT_KEY
+from farehouse.operators.merge import not_yet_stored
+from farehouse.plans.fact_store import FactStore
 from farehouse.plans.layout import Warehouse
 from farehouse.storage.scratch import materialize
-from farehouse.storage.table import Properties, Table
+from farehouse.storage.table import Table
 
-# The fact table's property that holds the greatest ``ingested_at`` merged.
+# The property of the fact table's ledger that holds the greatest ``ingested_at`` merged.
 CORRECTION_WATERMARK = "corrections_merged_through"
 
 
@@ -29,11 +24,11 @@ def merge_corrections(
 ) -> None:
     """Merge the corrections ingested since the last load, up to ``before`` if it is given.
 
-    Rejects are quarantined first, which can be repeated. The fact rows and the watermark then
-    change in one commit, so a load that stops midway is simply run again.
+    Quarantining the rejects and changing the fact rows can both be repeated, and the watermark
+    advances only after them, so a load that stops midway is simply run again.
     """
-    fact, ingested_at = warehouse.table("fact_trip"), F.col("ingested_at")
-    if watermark := fact.properties.get(CORRECTION_WATERMARK):
+    fact, ingested_at = FactStore.of(warehouse), F.col("ingested_at")
+    if watermark := fact.ledger.properties.get(CORRECTION_WATERMARK):
         corrections = corrections.where(ingested_at > wall_clock(watermark))
     if before:
         corrections = corrections.where(ingested_at < wall_clock(before))
@@ -42,7 +37,7 @@ def merge_corrections(
         return
     judged = judge_corrections(corrections, zones)
     quarantine_rejected(warehouse.table("rejected_corrections"), judged)
-    apply_changes(fact, winning_changes(judged), {CORRECTION_WATERMARK: newest})
+    fact.correct(winning_changes(judged), {CORRECTION_WATERMARK: newest})
 
 
 def quarantine_rejected(quarantine: Table, judged: DataFrame) -> None:
@@ -51,11 +46,6 @@ def quarantine_rejected(quarantine: Table, judged: DataFrame) -> None:
         quarantine.append(not_yet_stored(quarantine, rejected, ("correction_id",)))
 
 
-def apply_changes(fact: Table, changes: DataFrame, properties: Properties | None = None) -> None:
-    """Insert, update and delete fact rows as each trip's winning change says."""
-    upsert(fact, changes.drop(*CORRECTION_ORDER), FACT_KEY, properties, delete_flag="is_void")
-
-
 def touched_dates(corrections: DataFrame, zones: DataFrame) -> DataFrame:
     """Each ``pickup_date`` that a counting correction names, whether or not it wins."""
     named = counting(judge_corrections(corrections, zones)).where(F.isnotnull("pickup_ts"))

@@ -5,20 +5,19 @@ future date. The merge and the backfill go by the file a trip came in, and end e
 rebuild. Each is a single commit, so a load that stops midway is simply run again.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from farehouse.models.silver import SURVIVOR_ORDER, clean_trips
+from farehouse.models.silver import clean_trips
 from farehouse.models.staging import stage_months, stage_zones
-from farehouse.models.star import trip_facts
-from farehouse.operators.merge import upsert, upsert_newer
+from farehouse.plans.fact_store import FactStore
 from farehouse.schemas import TRIP_DETAILS
 from farehouse.sources.catalogue import Catalogue
 from farehouse.sources.zones import read_zone_lookup
 from farehouse.storage.table import Properties, Table
 
-FACT_KEY = ("trip_sk",)
-
 # The high-water mark of a table without rows.
 EMPTY_MARK = "1900-01-01"
 
@@ -36,15 +35,15 @@ def _year_month_day(label: str) -> list[int]:
 
 
 def load_by_high_water_mark(
-    fact: Table, silver: DataFrame, properties: Properties | None = None
+    fact: FactStore, silver: DataFrame, properties: Properties | None = None
 ) -> None:
     """Load all of ``silver`` if there is no table yet, else upsert its trips from the mark on.
 
     The mark's own day is loaded again, because it may have been incomplete.
     """
-    if fact.exists:
-        silver = silver.where(F.col("pickup_date") >= high_water_mark(fact))
-    upsert(fact, trip_facts(silver), FACT_KEY, properties)
+    if fact.table.exists:
+        silver = silver.where(F.col("pickup_date") >= high_water_mark(fact.table))
+    fact.load(silver, properties)
 
 
 def skipped_by_high_water_mark(stored: DataFrame, incoming: DataFrame) -> DataFrame:
@@ -66,20 +65,26 @@ def skipped_by_high_water_mark(stored: DataFrame, incoming: DataFrame) -> DataFr
     )
 
 
-def merge_new_months(fact: Table, catalogue: Catalogue) -> list[str]:
-    """Clean and upsert the monthly files above the table's watermark, and return their months.
+def merge_new_months(fact: FactStore, catalogue: Catalogue) -> list[str]:
+    """Upsert all trips of the monthly files not yet merged, and return those files' months."""
+    return load_new_months(fact.table, catalogue, fact.load)
+
+
+def load_new_months(
+    table: Table, catalogue: Catalogue, load: Callable[[DataFrame, Properties], None]
+) -> list[str]:
+    """Clean the monthly files above a table's watermark, ``load`` them, and return their months.
 
-    No file already merged is opened. The watermark advances in the same commit as the rows.
+    No file already merged is opened. ``load`` gets the new watermark, to commit with the rows.
     """
-    watermark = fact.properties.get(MONTH_WATERMARK, "")
+    watermark = table.properties.get(MONTH_WATERMARK, "")
     new = {month: path for month, path in catalogue.months.items() if month > watermark}
     if new:
-        zones = stage_zones(read_zone_lookup(fact.spark, catalogue.zones))
-        trips = trip_facts(clean_trips(stage_months(fact.spark, new), zones))
-        upsert(fact, trips, FACT_KEY, {MONTH_WATERMARK: max(new)})
+        zones = stage_zones(read_zone_lookup(table.spark, catalogue.zones))
+        load(clean_trips(stage_months(table.spark, new), zones), {MONTH_WATERMARK: max(new)})
     return sorted(new)
 
 
-def backfill(fact: Table, staged: DataFrame, zones: DataFrame) -> None:
+def backfill(fact: FactStore, staged: DataFrame, zones: DataFrame) -> None:
     """Clean and load staged months of any age. A stored trip from a later file stays as it is."""
-    upsert_newer(fact, trip_facts(clean_trips(staged, zones)), FACT_KEY, SURVIVOR_ORDER)
+    fact.load_unless_outdated(clean_trips(staged, zones))

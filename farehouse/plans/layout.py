@@ -47,7 +47,7 @@ SIDE_TABLES = {
     "rejected_corrections": Model("quarantine", "incremental", by_month_of("ingested_at")),
     "rejected_messages": Model("quarantine", "incremental", by_month_of("received_at")),
     "monthly_tip_sums": Model("ledgers", "incremental"),
-    "applied_corrections": Model("ledgers", "incremental", BY_PICKUP_DATE),
+    "applied_corrections": Model("ledgers", "incremental", by_month_of("pickup_date")),
     "daily_metrics_trips": Model("ledgers", "incremental", by_date_of("pickup_ts")),
     "zone_demand_trips": Model("ledgers", "incremental", by_date_of("pickup_ts")),
     "match_events": Model("ledgers", "incremental", by_date_of("pickup_ts")),
@@ -76,11 +76,11 @@ class Warehouse:
         concurrently(self.spark, writes)
 
     def runs(self) -> Journal:
-        """The record of builds begun and finished."""
+        """The record of builds begun and finished, and of updates."""
         return Journal(Location(self.spark, self.root) / "_runs")
 
     def catalogue(self) -> Catalogue:
-        """The sources of the latest build."""
+        """The sources of the latest build or update."""
         run = self.runs().latest
         if not run:
             raise FileNotFoundError(f"no warehouse has been built at {self.root}")

@@ -10,10 +10,7 @@ from farehouse.models.silver import (
     valid_trips,
     with_zone_fault,
 )
-from farehouse.models.star import trip_facts
-from farehouse.operators.frames import cached
-from farehouse.operators.merge import not_yet_stored
-from farehouse.plans.fact_loads import FACT_KEY
+from farehouse.plans.fact_store import FactStore
 from farehouse.plans.layout import Warehouse
 
 
@@ -41,11 +38,10 @@ def replay_quarantine(warehouse: Warehouse, history: DataFrame) -> DataFrame:
     enter the fact table, unless already there, before they leave the quarantine. A replay that
     stops in between loses nothing, and the next one completes it.
     """
-    fact, quarantine = warehouse.table("fact_trip"), warehouse.table("invalid_zones")
+    quarantine = warehouse.table("invalid_zones")
     trips = _with_status(quarantine.read(), history)
     is_held = F.col("status") == "held"
-    with cached(trip_facts(trips.where(~is_held))) as released:
-        fact.append(not_yet_stored(fact, released, FACT_KEY))
+    FactStore.of(warehouse).add_missing(trips.where(~is_held))
     quarantine.overwrite(trips.where(is_held).drop("status"))
     return trips
 

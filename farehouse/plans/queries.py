@@ -4,6 +4,7 @@ Each works in a new scratch folder and returns what it finds stored there afterw
 """
 
 import logging
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,11 +24,13 @@ from farehouse.operators.frames import union_all
 from farehouse.plans import audits, corrections, fact_loads, landing, month_overwrite, quarantine
 from farehouse.plans.build import BuildStopped, build_warehouse, inventory
 from farehouse.plans.exports import export_marts, export_report
+from farehouse.plans.fact_store import FactStore
 from farehouse.plans.layout import Warehouse
 from farehouse.plans.monthly_batch import run_monthly_batch
-from farehouse.plans.refresh import refresh_marts
+from farehouse.plans.update import update_warehouse
 from farehouse.quality.checks import Severity
 from farehouse.schemas import TRIP_COLUMNS
+from farehouse.session import concurrently
 from farehouse.storage.scratch import scratch_folder
 
 log = logging.getLogger(__name__)
@@ -121,10 +124,10 @@ def marts_csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fact_trip_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load three months, then a fourth by high-water mark; the stored fact table."""
-    fact = _new_warehouse(spark).table("fact_trip")
+    fact = FactStore.of(_new_warehouse(spark))
     for months in (FIRST_MONTHS, ALL_MONTHS):
         fact_loads.load_by_high_water_mark(fact, Dataset(spark, data_dir, months).silver)
-    return fact.read()
+    return fact.table.read()
 
 
 def incremental_skipped_trips(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -135,27 +138,26 @@ def incremental_skipped_trips(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fact_trip_merge_new_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load three months, then merge a fourth by ingestion watermark; the stored fact table."""
-    fact = _new_warehouse(spark).table("fact_trip")
+    fact = FactStore.of(_new_warehouse(spark))
     for months in (FIRST_MONTHS, ALL_MONTHS):
         fact_loads.merge_new_months(fact, Dataset(spark, data_dir, months).catalogue)
-    return fact.read()
+    return fact.table.read()
 
 
 def fact_trip_archive_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load three months, then the archived month before them; the stored fact table."""
     data, warehouse = Dataset(spark, data_dir), _new_warehouse(spark)
-    fact = warehouse.table("fact_trip").overwrite(data.fact)
+    fact = FactStore.of(warehouse)
+    fact.load(data.silver)
     archive = landing.ingest_archive(data.archive_lines, ARCHIVED_MONTH, warehouse.root)
     fact_loads.backfill(fact, archive.staged, data.zones)
-    return fact.read()
+    return fact.table.read()
 
 
 def marts_incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge a month into a built warehouse and refresh what it changed; the stored tip rates."""
     warehouse = _built_warehouse(spark, data_dir)
-    catalogue = Dataset(spark, data_dir, ALL_MONTHS).catalogue
-    fact_loads.merge_new_months(warehouse.table("fact_trip"), catalogue)
-    refresh_marts(warehouse)
+    update_warehouse(warehouse, Dataset(spark, data_dir, ALL_MONTHS).catalogue)
     return warehouse.read("tip_rate_borough_hour")
 
 
@@ -173,17 +175,27 @@ def month_partition_overwrite(spark: SparkSession, data_dir: str) -> DataFrame:
 def fact_trip_merge_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the fact table and merge the corrections in two loads; the stored fact table."""
     data, warehouse = Dataset(spark, data_dir), _new_warehouse(spark)
-    warehouse.table("fact_trip").overwrite(data.fact)
+    FactStore.of(warehouse).load(data.silver)
     corrections.merge_corrections(warehouse, data.corrections, data.zones, before=SECOND_LOAD_FROM)
     corrections.merge_corrections(warehouse, data.corrections, data.zones)
     return warehouse.read("fact_trip")
 
 
+def fact_trip_month_after_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge the corrections, then a month that must not undo them; the stored fact table."""
+    data, warehouse = Dataset(spark, data_dir), _new_warehouse(spark)
+    fact_loads.merge_new_months(FactStore.of(warehouse), data.catalogue)
+    corrections.merge_corrections(warehouse, data.corrections, data.zones)
+    catalogue = data.catalogue.with_month(NEW_MONTH, data.month_path(NEW_MONTH))
+    fact_loads.merge_new_months(FactStore.of(warehouse), catalogue)
+    return warehouse.read("fact_trip")
+
+
 def daily_metrics_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the corrections and restate the dates they touch; each date before and after."""
     data, warehouse = Dataset(spark, data_dir), _new_warehouse(spark)
-    fact = warehouse.table("fact_trip").overwrite(data.fact).read()
-    warehouse.table("daily_metrics").overwrite(daily_metrics(fact))
+    FactStore.of(warehouse).load(data.silver)
+    warehouse.table("daily_metrics").overwrite(daily_metrics(warehouse.read("fact_trip")))
     corrections.merge_corrections(warehouse, data.corrections, data.zones)
     dates = corrections.touched_dates(data.corrections, data.zones)
     return corrections.restate_daily_metrics(warehouse, dates)
@@ -200,7 +212,8 @@ def quarantine_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay the quarantine against the revised zone list; which trips were released or held."""
     data, warehouse = Dataset(spark, data_dir), _new_warehouse(spark)
     held = quarantine.trips_with_unknown_zones(data.staged, data.zones)
-    warehouse.overwrite({"fact_trip": data.fact, "invalid_zones": held})
+    store_fact = partial(FactStore.of(warehouse).load, data.silver)
+    concurrently(spark, [store_fact, partial(warehouse.table("invalid_zones").overwrite, held)])
     history = zone_history(data.dim_zone, data.zone_revisions)
     return quarantine.replay_quarantine(warehouse, history).select(
         trip_key().alias("trip_sk"),

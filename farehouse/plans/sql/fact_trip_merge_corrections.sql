@@ -1,11 +1,5 @@
--- The uncorrected trips, and each corrected trip's last correction if that is an upsert.
--- uses: fact_trip, counting_corrections
+-- The uncorrected trips, and what the corrections leave of the others.
+-- uses: fact_trip, counting_corrections, corrected_trips
 SELECT * FROM fact_trip ANTI JOIN counting_corrections USING (trip_sk)
 UNION ALL
-SELECT
-    trip_sk, vendor_id, pickup_ts, dropoff_ts, pickup_date, pickup_hour, pu_location_id,
-    do_location_id, passenger_count, trip_distance, fare_amount, extra, mta_tax, tip_amount,
-    tolls_amount, improvement_surcharge, total_amount, payment_type, trip_duration_min, source_month
-FROM counting_corrections
-QUALIFY change_type = 'upsert'
-    AND row_number() OVER (PARTITION BY trip_sk ORDER BY ingested_at DESC, correction_id DESC) = 1
+SELECT * FROM corrected_trips

@@ -46,6 +46,9 @@ class Catalogue:
         """Read a JSON file of the form ``{"months": {"2024-01": path}, "zones": path}``."""
         return cls(**json.loads(Location(spark, path).read_text()))
 
+    def as_json(self) -> dict[str, object]:
+        return {"months": dict(self.months), "zones": self.zones}
+
     def with_month(self, month: str, path: str) -> "Catalogue":
         return Catalogue({**self.months, month: path}, self.zones)
 

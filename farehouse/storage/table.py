@@ -126,7 +126,8 @@ class Table:
 
     def partitions_of(self, rows: DataFrame) -> list[str]:
         """Labels of the partitions that some rows fall into."""
-        return sorted(self.count_by_partition(rows))
+        labels = rows.select(self.partitioning.label()).distinct()
+        return sorted(label for (label,) in labels.collect())
 
     def count_by_partition(self, rows: DataFrame) -> dict[str, int]:
         """How many of some rows fall into each partition, by its label."""

@@ -7,14 +7,14 @@ from pyspark.sql.types import StructType
 
 from farehouse import schemas
 from farehouse.functions.clock import MICROSECOND, tick
-from farehouse.models.corrections import CORRECTION_ORDER, judge_corrections, winning_changes
+from farehouse.models.corrections import judge_corrections, winning_changes
 from farehouse.models.silver import with_rejection_reason
 from farehouse.models.staging import stage_trips, with_trip_times
 from farehouse.operators.dedupe import keep_greatest
-from farehouse.operators.frames import cached
-from farehouse.operators.merge import newer_than_stored, upsert_newer
-from farehouse.plans.corrections import apply_changes, quarantine_rejected
-from farehouse.plans.fact_loads import FACT_KEY, backfill
+from farehouse.operators.merge import upsert_newer
+from farehouse.plans.corrections import quarantine_rejected
+from farehouse.plans.fact_loads import backfill
+from farehouse.plans.fact_store import FactStore
 from farehouse.plans.layout import Warehouse
 from farehouse.streaming.runner import Batch, StreamSettings, read_landing, start
 
@@ -34,14 +34,14 @@ def load_monthly_files(
     The table ends as a batch build over the same files would leave it. A file whose column types
     do not fit ``schema`` fails the stream before anything of its batch is stored.
     """
-    fact = warehouse.table("fact_trip")
+    fact = FactStore.of(warehouse)
     files = read_landing(warehouse.spark, landing, schema, settings)
     staged = stage_trips(files.withColumn("source_month", _month_of_file()))
 
     def apply(batch: Batch) -> None:
         backfill(fact, batch.rows, zones)
 
-    return start(staged, apply, [fact], settings)
+    return start(staged, apply, [fact.table, fact.ledger], settings)
 
 
 def _month_of_file() -> Column:
@@ -83,22 +83,14 @@ def apply_corrections(
 ) -> StreamingQuery:
     """Apply corrections to the fact table in whatever order they come, quarantining rejects.
 
-    A ledger remembers the corrections applied to each trip, voids too, so that an older one
-    neither overwrites a newer one nor brings a withdrawn trip back. It is written after the fact
-    table: a failure in between only makes the same changes again.
+    An older correction neither overwrites a newer one nor brings a withdrawn trip back.
     """
-    tables = map(warehouse.table, ("fact_trip", "applied_corrections", "rejected_corrections"))
-    fact, ledger, quarantine = tables
+    fact, quarantine = FactStore.of(warehouse), warehouse.table("rejected_corrections")
 
     def apply(batch: Batch) -> None:
         judged = judge_corrections(batch.rows, zones)
         quarantine_rejected(quarantine, judged)
-        with (
-            cached(winning_changes(judged)) as winners,
-            cached(newer_than_stored(ledger, winners, FACT_KEY, CORRECTION_ORDER)) as changes,
-        ):
-            apply_changes(fact, changes)
-            ledger.append(changes.select(*FACT_KEY, "pickup_date", *CORRECTION_ORDER))
+        fact.correct(winning_changes(judged))
 
     corrections = read_landing(warehouse.spark, landing, schemas.CORRECTIONS, settings)
-    return start(corrections, apply, [fact, ledger, quarantine], settings)
+    return start(corrections, apply, [fact.table, fact.ledger, quarantine], settings)

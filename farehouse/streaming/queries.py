@@ -13,6 +13,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from farehouse.dataset import FIRST_MONTHS, SECOND_LOAD_FROM, Dataset
 from farehouse.functions.clock import wall_clock
+from farehouse.plans.fact_store import FactStore
 from farehouse.plans.layout import Warehouse
 from farehouse.sources.catalogue import month_table
 from farehouse.storage.scratch import scratch_folder
@@ -88,7 +89,7 @@ def stream_corrections_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fact table after a stream of corrections and withdrawals has been applied to it."""
     data = Dataset(spark, data_dir)
     warehouse, landing, settings = _workplace(spark)
-    warehouse.table("fact_trip").overwrite(data.fact)
+    FactStore.of(warehouse).load(data.silver)
     replay(
         _two_deliveries(landing, data.corrections, "ingested_at"),
         partial(loads.apply_corrections, warehouse, landing, data.zones, settings),
