@@ -1,5 +1,6 @@
 """Merging the small files that repeated loads leave in a partitioned table."""
 
+from collections.abc import Sequence
 from itertools import accumulate
 
 import pyarrow as pa
@@ -12,27 +13,29 @@ from farehouse.storage.table import Table
 TARGET_FILE_BYTES = 128 * 1024 * 1024
 
 
-def file_counts(table: Table) -> DataFrame:
-    """The number of data ``files`` and their ``bytes`` in each ``partition``. No file is opened."""
+def file_counts(table: Table, partitions: Sequence[str] | None = None) -> DataFrame:
+    """The number of data ``files`` and their ``bytes`` per ``partition``. No file is opened."""
     reader = table.spark.read.format("binaryFile").option("recursiveFileLookup", True)
     partition = F.regexp_extract("path", r"=([^/=]*)/[^/]*$", 1).alias("partition")
     return (
-        reader.load(table.folders())
+        reader.load(table.folders(partitions))
         .groupBy(partition)
         .agg(F.count("*").cast("int").alias("files"), F.sum("length").alias("bytes"))
     )
 
 
-def compact(table: Table, target_bytes: int = TARGET_FILE_BYTES) -> list[str]:
+def compact(
+    table: Table, target_bytes: int = TARGET_FILE_BYTES, among: Sequence[str] | None = None
+) -> list[str]:
     """Rewrite the partitions that have more files than their size calls for, and return them.
 
     Every new file gets a task of its own, so a large partition is spread like any other. All new
-    files replace the old in one commit.
+    files replace the old in one commit. ``among`` limits the search to some partitions.
     """
     if not (table.exists and table.partitioning):
         raise ValueError(f"there is no partitioned table at {table.path}")
     needed = F.ceil(F.col("bytes") / target_bytes)
-    crowded = file_counts(table).where(F.col("files") > needed).select("partition", needed)
+    crowded = file_counts(table, among).where(F.col("files") > needed).select("partition", needed)
     files_wanted = dict(crowded.collect())
     if not files_wanted:
         return []
@@ -57,6 +60,16 @@ def compact(table: Table, target_bytes: int = TARGET_FILE_BYTES) -> list[str]:
     return sorted(files_wanted)
 
 
+def compact_if_fragmented(table: Table, max_loads: int) -> None:
+    """Compact the partitions that more than ``max_loads`` loads have added to.
+
+    The table knows their number, so this costs nothing while there is no such partition.
+    """
+    fragmented = [label for label in table.partitions if len(table.folders([label])) > max_loads]
+    if fragmented:
+        compact(table, among=fragmented)
+
+
 def compact_trips(table: Table, target_bytes: int = TARGET_FILE_BYTES) -> DataFrame:
     """Compact a table of trips, and report each pickup date's trips, revenue and files."""
 

@@ -1,6 +1,7 @@
 """Merging late corrections into the fact table, and restating the daily metrics they touch."""
 
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,10 +13,11 @@ from farehouse.operators.frames import cached
 from farehouse.operators.merge import not_yet_stored
 from farehouse.plans.fact_store import FactStore
 from farehouse.plans.layout import Warehouse
+from farehouse.session import concurrently
 from farehouse.storage.scratch import materialize
 from farehouse.storage.table import Table
 
-# The property of the fact table's ledger that holds the greatest ``ingested_at`` merged.
+# The fact table's property that holds the greatest ``ingested_at`` merged.
 CORRECTION_WATERMARK = "corrections_merged_through"
 
 
@@ -24,23 +26,28 @@ def merge_corrections(
 ) -> None:
     """Merge the corrections ingested since the last load, up to ``before`` if it is given.
 
-    Quarantining the rejects and changing the fact rows can both be repeated, and the watermark
-    advances only after them, so a load that stops midway is simply run again.
+    The watermark advances last, so a load that stops midway is simply run again.
     """
     fact, ingested_at = FactStore.of(warehouse), F.col("ingested_at")
-    if watermark := fact.ledger.properties.get(CORRECTION_WATERMARK):
+    if watermark := fact.table.properties.get(CORRECTION_WATERMARK):
         corrections = corrections.where(ingested_at > wall_clock(watermark))
     if before:
         corrections = corrections.where(ingested_at < wall_clock(before))
     newest = corrections.agg(F.max(ingested_at).cast("string")).first()[0]
     if newest is None:
         return
-    judged = judge_corrections(corrections, zones)
-    quarantine_rejected(warehouse.table("rejected_corrections"), judged)
-    fact.correct(winning_changes(judged), {CORRECTION_WATERMARK: newest})
+    quarantine = warehouse.table("rejected_corrections")
+    apply_judged(fact, quarantine, judge_corrections(corrections, zones))
+    fact.table.set_properties({CORRECTION_WATERMARK: newest})
 
 
-def quarantine_rejected(quarantine: Table, judged: DataFrame) -> None:
+def apply_judged(fact: FactStore, quarantine: Table, judged: DataFrame) -> None:
+    """Apply the corrections that count and quarantine the others. A repeat changes nothing."""
+    correct = partial(fact.correct, winning_changes(judged))
+    concurrently(quarantine.spark, [correct, partial(_quarantine_rejected, quarantine, judged)])
+
+
+def _quarantine_rejected(quarantine: Table, judged: DataFrame) -> None:
     """Keep each rejected correction once, with its reason, however often it comes."""
     with cached(judged.where(F.isnotnull("reason")).distinct()) as rejected:
         quarantine.append(not_yet_stored(quarantine, rejected, ("correction_id",)))

@@ -51,7 +51,7 @@ class FactStore(NamedTuple):
         with cached(self._uncorrected(silver)) as trips:
             self.table.append(not_yet_stored(self.table, trips, FACT_KEY))
 
-    def correct(self, winners: DataFrame, ledger_properties: Properties | None = None) -> None:
+    def correct(self, winners: DataFrame) -> None:
         """Insert, update and delete as each trip's winning change says, unless a newer one has.
 
         The ledger is written last: a failure before that only makes the same changes again.
@@ -61,8 +61,7 @@ class FactStore(NamedTuple):
             cached(newer_than_stored(self.ledger, winners, FACT_KEY, CORRECTION_ORDER)) as changes,
         ):
             upsert(self.table, changes.drop(*CORRECTION_ORDER), FACT_KEY, delete_flag="is_void")
-            applied = changes.select(*FACT_KEY, "pickup_date", *CORRECTION_ORDER)
-            self.ledger.append(applied, ledger_properties)
+            self.ledger.append(changes.select(*FACT_KEY, "pickup_date", *CORRECTION_ORDER))
 
     @property
     def _is_blank(self) -> bool:

@@ -181,6 +181,10 @@ class Table:
         kept = {label: old for label, old in self._folders_in_force.items() if label not in emptied}
         return self._commit(rows, kept, {**self.properties, **(properties or {})}, arranged)
 
+    def set_properties(self, properties: Properties) -> None:
+        """Set the given properties of an existing table, changing no row."""
+        self._commits.add({**self._commits.latest, "properties": {**self.properties, **properties}})
+
     def superseded_folders(self) -> list[str]:
         """Paths of replaced or never committed data, safe to remove while no job uses the table."""
         loads = (name for name in self._root.names() if name.startswith("load="))

@@ -1,21 +1,32 @@
 """Streams that upsert trips. A row only replaces one that it beats, so order does not matter."""
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from farehouse import schemas
 from farehouse.functions.clock import MICROSECOND, tick
-from farehouse.models.corrections import judge_corrections, winning_changes
+from farehouse.models.corrections import judge_corrections
 from farehouse.models.silver import with_rejection_reason
 from farehouse.models.staging import stage_trips, with_trip_times
 from farehouse.operators.dedupe import keep_greatest
 from farehouse.operators.merge import upsert_newer
-from farehouse.plans.corrections import quarantine_rejected
+from farehouse.plans.corrections import apply_judged
 from farehouse.plans.fact_loads import backfill
 from farehouse.plans.fact_store import FactStore
 from farehouse.plans.layout import Warehouse
+from farehouse.schemas import (
+    BUSINESS_KEY,
+    CORRECTIONS,
+    DELIVERED_TRIP,
+    FEED,
+    SILVER_FEED_TRIP,
+    TRIP_DETAILS,
+    conform,
+)
+from farehouse.session import concurrently
 from farehouse.streaming.runner import Batch, StreamSettings, read_landing, start
 
 # A monthly file, or folder of files, ends in its month: trips_2024_01.parquet or x_2024-01.parquet.
@@ -27,7 +38,7 @@ def load_monthly_files(
     landing: str,
     zones: DataFrame,
     settings: StreamSettings,
-    schema: StructType = schemas.DELIVERED_TRIP,
+    schema: StructType = DELIVERED_TRIP,
 ) -> StreamingQuery:
     """Clean each monthly file as it lands and upsert it into the fact table.
 
@@ -63,19 +74,21 @@ def load_feed(
 
     def apply(batch: Batch) -> None:
         judged = with_rejection_reason(batch.rows, zones)
-        if batch.is_new_to(quarantine):
-            quarantine.append(judged.where(F.isnotnull("reason")), batch.receipt)
         accepted = judged.where(F.isnull("reason")).select(*batch.rows.columns, earliness)
-        latest = keep_greatest(accepted, schemas.BUSINESS_KEY, _feed_order("earliness"))
-        trips = schemas.conform(with_trip_times(latest), schemas.SILVER_FEED_TRIP)
-        upsert_newer(silver, trips, schemas.BUSINESS_KEY, _feed_order(earliness))
+        latest = keep_greatest(accepted, BUSINESS_KEY, _feed_order("earliness"))
+        trips = conform(with_trip_times(latest), SILVER_FEED_TRIP)
+        writes = [partial(upsert_newer, silver, trips, BUSINESS_KEY, _feed_order(earliness))]
+        if batch.is_new_to(quarantine):
+            rejected = judged.where(F.isnotnull("reason"))
+            writes.append(partial(quarantine.append, rejected, batch.receipt))
+        concurrently(warehouse.spark, writes)
 
-    feed = stage_trips(read_landing(warehouse.spark, landing, schemas.FEED, settings))
+    feed = stage_trips(read_landing(warehouse.spark, landing, FEED, settings))
     return start(feed, apply, [silver, quarantine], settings)
 
 
 def _feed_order(earliness: Column | str) -> list[Column | str]:
-    return ["message_id", earliness, *schemas.TRIP_DETAILS]
+    return ["message_id", earliness, *TRIP_DETAILS]
 
 
 def apply_corrections(
@@ -88,9 +101,7 @@ def apply_corrections(
     fact, quarantine = FactStore.of(warehouse), warehouse.table("rejected_corrections")
 
     def apply(batch: Batch) -> None:
-        judged = judge_corrections(batch.rows, zones)
-        quarantine_rejected(quarantine, judged)
-        fact.correct(winning_changes(judged))
+        apply_judged(fact, quarantine, judge_corrections(batch.rows, zones))
 
-    corrections = read_landing(warehouse.spark, landing, schemas.CORRECTIONS, settings)
+    corrections = read_landing(warehouse.spark, landing, CORRECTIONS, settings)
     return start(corrections, apply, [fact.table, fact.ledger, quarantine], settings)

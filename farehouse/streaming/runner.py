@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from farehouse.plans.compaction import compact_if_fragmented
 from farehouse.storage.table import Properties, Table
 
 # The table property that names the last batch applied.
@@ -19,12 +20,14 @@ class StreamSettings:
     """How a stream runs.
 
     It takes a batch ``every`` interval, such as '5 minutes'. Without one it takes all that has
-    arrived and stops. ``files_per_batch`` spreads a backlog over several batches.
+    arrived and stops. ``files_per_batch`` spreads a backlog over several batches. A partition is
+    compacted once more than ``loads_per_partition`` batches have left their small files in it.
     """
 
     checkpoint: str
     every: str | None = None
     files_per_batch: int = 10_000
+    loads_per_partition: int = 24
 
 
 class Batch(NamedTuple):
@@ -66,6 +69,8 @@ def start(
         for table in tables:
             table.refresh()
         apply(Batch(rows, f"{query_id or settings.checkpoint}/{number}"))
+        for table in tables:
+            compact_if_fragmented(table, settings.loads_per_partition)
 
     trigger = {"processingTime": settings.every} if settings.every else {"availableNow": True}
     writer = stream.writeStream.outputMode(output_mode).foreachBatch(handle).trigger(**trigger)
