@@ -28,9 +28,9 @@ def records(rows: DataFrame | pa.Table) -> list[dict]:
     return _arrow(rows).to_pylist()
 
 
-def values(rows: DataFrame, *columns: str) -> list:
+def values(rows: DataFrame | pa.Table, *columns: str) -> list:
     """One column's values, or tuples of several columns' or of all, sorted with nulls last."""
-    table = _arrow(rows.select(*columns) if columns else rows)
+    table = _arrow(rows.select(list(columns)) if columns else rows)
     ordered = table.sort_by([(name, "ascending") for name in table.column_names])
     tuples = [tuple(row.values()) for row in ordered.to_pylist()]
     return [value for (value,) in tuples] if len(columns) == 1 else tuples
@@ -46,10 +46,15 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
     actual, expected = _arrow(actual), _arrow(expected)
     assert _columns(actual) == _columns(expected), f"{_columns(actual)} != {_columns(expected)}"
     assert actual.num_rows == expected.num_rows, f"{actual.num_rows} rows, not {expected.num_rows}"
-    for got, wanted in zip(_sorted_records(actual), _sorted_records(expected), strict=True):
-        if got != wanted:
-            wrong = [name for name in got if not _close(name, got[name], wanted[name])]
-            assert not wrong, f"{wrong} differ:\n{got}\n{wanted}"
+    actual, expected = _sorted(actual), _sorted(expected)
+    for name in actual.column_names:
+        if actual[name].equals(expected[name]):
+            continue
+        pairs = zip(actual[name].to_pylist(), expected[name].to_pylist(), strict=True)
+        for at, (got, wanted) in enumerate(pairs):
+            assert _close(name, got, wanted), (
+                f"{name} differs:\n{records(actual.slice(at, 1))}\n{records(expected.slice(at, 1))}"
+            )
 
 
 def _arrow(rows: DataFrame | pa.Table) -> pa.Table:
@@ -60,9 +65,9 @@ def _columns(table: pa.Table) -> list[tuple[str, str]]:
     return [(field.name, str(field.type)) for field in table.schema]
 
 
-def _sorted_records(table: pa.Table) -> list[dict]:
+def _sorted(table: pa.Table) -> pa.Table:
     exact_first = sorted(table.schema, key=lambda field: pa.types.is_floating(field.type))
-    return table.sort_by([(field.name, "ascending") for field in exact_first]).to_pylist()
+    return table.sort_by([(field.name, "ascending") for field in exact_first])
 
 
 def _close(name: str, got: object, wanted: object) -> bool:

@@ -1,17 +1,23 @@
 import os
 from collections.abc import Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import DataFrame, SparkSession
 
 from farehouse.models.staging import stage_zones
 from farehouse.models.star import zone_dimension
 from farehouse.plans.layout import Warehouse
+from farehouse.queries import QUERIES
 from farehouse.schemas import ZONE_LOOKUP
 from farehouse.session import build_session
 from tests.awkward import write_awkward_tables
 from tests.builders import ZONES, frame, write_tables
 
+# On tables this small, one query at a time leaves most cores idle.
+QUERIES_AT_ONCE = 6
+
 
 @pytest.fixture(scope="session")
 def spark() -> Iterator[SparkSession]:
@@ -30,6 +36,12 @@ def spark() -> Iterator[SparkSession]:
     session.stop()
 
 
+@pytest.fixture
+def session(spark) -> SparkSession:
+    """A session whose settings a test may change."""
+    return spark.newSession()
+
+
 @pytest.fixture(scope="session")
 def small_dir() -> str:
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
@@ -56,6 +68,24 @@ def data_dir(request) -> str:
     return request.getfixturevalue(request.param)
 
 
+@pytest.fixture(scope="session")
+def query_outcomes(request, spark, data_dir) -> dict[str, Future]:
+    """The rows, or the error, of each query that a selected test is marked with."""
+
+    def run(name: str) -> pa.Table:
+        return QUERIES[name](spark, data_dir).toArrow()
+
+    names = {mark.args[0] for test in request.session.items for mark in test.iter_markers("query")}
+    with ThreadPoolExecutor(QUERIES_AT_ONCE) as pool:
+        return {name: pool.submit(run, name) for name in sorted(names)}
+
+
+@pytest.fixture
+def result(request, query_outcomes) -> pa.Table:
+    """What the query in the test's ``query`` mark returns for ``data_dir``."""
+    return query_outcomes[request.node.get_closest_marker("query").args[0]].result()
+
+
 @pytest.fixture(scope="session")
 def zones(spark) -> DataFrame:
     return stage_zones(frame(spark, ZONES, ZONE_LOOKUP))

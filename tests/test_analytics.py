@@ -9,7 +9,6 @@ from operator import itemgetter
 
 import pytest
 
-from farehouse.analytics import queries
 from farehouse.analytics.near_duplicates import near_duplicate_groups
 from tests import brute_force
 from tests.builders import at, fact, trip
@@ -23,12 +22,13 @@ def trips(data_dir) -> list[dict]:
     return records(defined(data_dir, "described_trips"))
 
 
-def test_fare_quantiles_are_real_fares_within_their_rank_error(spark, data_dir, trips):
+@pytest.mark.query("approx_fare_quantiles")
+def test_fare_quantiles_are_real_fares_within_their_rank_error(result, trips):
     fares = defaultdict(list)
     for row in trips:
         if math.isfinite(row["fare_amount"]):
             fares[row["pickup_month"], row["pickup_borough"]].append(row["fare_amount"])
-    for line in records(queries.approx_fare_quantiles(spark, data_dir)):
+    for line in records(result):
         group = sorted(fares.pop((line["pickup_month"], line["pickup_borough"])))
         assert line["trip_count"] == len(group)
         for percent in (50, 90, 99):
@@ -39,30 +39,33 @@ def test_fare_quantiles_are_real_fares_within_their_rank_error(spark, data_dir,
     assert not fares
 
 
-def test_route_sketches_combine_to_within_five_percent(spark, data_dir, trips):
+@pytest.mark.query("approx_distinct_routes")
+def test_route_sketches_combine_to_within_five_percent(result, trips):
     routes = defaultdict(list)
     for row in trips:
         labels = {"day": str(row["pickup_date"]), "month": row["pickup_month"], "all": "all"}
         for period in labels.items():
             routes[period].append(route_of(row))
-    for kind, label, trip_count, estimate in values(queries.approx_distinct_routes(spark, data_dir)):
+    for kind, label, trip_count, estimate in values(result):
         driven = routes.pop((kind, label))
         assert trip_count == len(driven)
         assert estimate == pytest.approx(len(set(driven)), rel=0.05)
     assert not routes
 
 
-def test_flow_rank_solves_the_linear_system(spark, data_dir, trips):
+@pytest.mark.query("zone_flow_rank")
+def test_flow_rank_solves_the_linear_system(result, data_dir, trips):
     zone_ids = defined(data_dir, "dim_zone")["zone_id"].to_pylist()
     scores = brute_force.page_rank(zone_ids, Counter(map(route_of, trips)))
     out, into = (Counter(row[end] for row in trips) for end in ("pu_zone_id", "do_zone_id"))
-    assert values(queries.zone_flow_rank(spark, data_dir)) == [
+    assert values(result) == [
         (zone, out[zone], into[zone], pytest.approx(scores[zone], rel=1e-7))
         for zone in sorted(zone_ids)
     ]
 
 
-def test_fastest_paths_equal_those_of_trying_every_stopover(spark, data_dir):
+@pytest.mark.query("zone_fastest_paths")
+def test_fastest_paths_equal_those_of_trying_every_stopover(result, data_dir):
     legs = {
         route_of(route): route["p50_duration_min"]
         for route in records(defined(data_dir, "route_duration_percentiles"))
@@ -70,7 +73,7 @@ def test_fastest_paths_equal_those_of_trying_every_stopover(spark, data_dir):
     }
     paths = sorted(brute_force.shortest_paths(legs).items())
     expected = [(*pair, *cost, legs.get(pair)) for pair, cost in paths]
-    assert values(queries.zone_fastest_paths(spark, data_dir)) == expected
+    assert values(result) == expected
 
 
 def groups_by_trying_all_pairs(trips: list[dict]) -> list[tuple]:
@@ -93,8 +96,9 @@ def groups_by_trying_all_pairs(trips: list[dict]) -> list[tuple]:
     )
 
 
-def test_near_duplicates_equal_those_of_trying_all_pairs(spark, data_dir, trips):
-    found = values(queries.near_duplicate_trip_groups(spark, data_dir))
+@pytest.mark.query("near_duplicate_trip_groups")
+def test_near_duplicates_equal_those_of_trying_all_pairs(result, trips):
+    found = values(result)
     assert found == groups_by_trying_all_pairs(trips)
 
 

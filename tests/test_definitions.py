@@ -1,33 +1,16 @@
 """Every query that has a SQL definition returns exactly the rows of that definition."""
 
-from collections.abc import Iterator
-from concurrent.futures import Future, ThreadPoolExecutor
-
-import pyarrow as pa
 import pytest
 
 from farehouse.definitions import has_definition
 from farehouse.queries import QUERIES
 from tests.comparing import assert_same_rows, defined
 
-# On tables this small, one query at a time leaves most cores idle.
-QUERIES_AT_ONCE = 6
-
-
-@pytest.fixture(scope="module")
-def results(request, spark, data_dir) -> Iterator[dict[str, Future]]:
-    """The coming rows of each query whose test has been selected."""
-
-    def run(name: str) -> pa.Table:
-        return QUERIES[name](spark, data_dir).toArrow()
-
-    selected = (item for item in request.session.items if item.module is request.module)
-    names = dict.fromkeys(item.callspec.params["name"] for item in selected)
-    pool = ThreadPoolExecutor(QUERIES_AT_ONCE)
-    yield {name: pool.submit(run, name) for name in names}
-    pool.shutdown(cancel_futures=True)
+DEFINED = [
+    pytest.param(name, marks=pytest.mark.query(name)) for name in QUERIES if has_definition(name)
+]
 
 
-@pytest.mark.parametrize("name", [name for name in QUERIES if has_definition(name)])
-def test_query_matches_its_definition(results, data_dir, name):
-    assert_same_rows(results[name].result(), defined(data_dir, name))
+@pytest.mark.parametrize("name", DEFINED)
+def test_query_matches_its_definition(result, data_dir, name):
+    assert_same_rows(result, defined(data_dir, name))

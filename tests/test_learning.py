@@ -9,7 +9,6 @@ from statistics import median_low
 import numpy as np
 import pandas as pd
 import pytest
-from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from farehouse.learning import anomalies, demand, queries, tips
@@ -21,10 +20,6 @@ from tests.builders import at, fact, trip
 from tests.comparing import assert_same_rows, defined, records, values
 
 
-def table(rows: DataFrame) -> pd.DataFrame:
-    return rows.toArrow().to_pandas()
-
-
 @pytest.fixture(scope="module")
 def trips(data_dir) -> list[dict]:
     return records(defined(data_dir, "fact_trip"))
@@ -36,13 +31,14 @@ def is_realistic(data_dir, sample_dir) -> bool:
     return data_dir == sample_dir
 
 
-def test_tariffs_equal_a_least_squares_solver(spark, data_dir, trips):
+@pytest.mark.query("fare_model_fit")
+def test_tariffs_equal_a_least_squares_solver(result, trips):
     months = defaultdict(list)
     for row in trips:
         if 0 < row["trip_distance"] <= 100 and math.isfinite(row["fare_amount"]):
             inputs = 1, row["trip_distance"], row["trip_duration_min"]
             months[row["source_month"]].append((*inputs, row["fare_amount"]))
-    for month, trip_count, *figures in values(queries.fare_model_fit(spark, data_dir)):
+    for month, trip_count, *figures in values(result):
         points = np.array(months.pop(month))
         prices, (squares,), *_ = np.linalg.lstsq(points[:, :3], points[:, 3], rcond=None)
         assert trip_count == len(points)
@@ -69,8 +65,9 @@ def test_a_tariff_is_null_unless_one_fit_is_best(spark):
     ]
 
 
-def test_predicted_durations_beat_the_training_median(spark, data_dir, trips, is_realistic):
-    scores = table(queries.duration_prediction(spark, data_dir))
+@pytest.mark.query("duration_prediction")
+def test_predicted_durations_beat_the_training_median(result, trips, is_realistic):
+    scores = result.to_pandas()
     minutes = {row["trip_sk"]: row["trip_duration_min"] for row in trips}
     held_out = {row["trip_sk"] for row in trips if row["pickup_date"] >= queries.SCORED_FROM}
     assert sorted(scores.trip_sk) == sorted(held_out)
@@ -100,8 +97,9 @@ def test_a_saved_duration_model_uses_only_what_is_known_at_pickup(spark, dim_zon
     assert near < unseen < far == pytest.approx(40, abs=0.5)
 
 
-def test_generous_tips_are_ranked_above_others(spark, data_dir, trips, is_realistic):
-    scores = table(queries.generous_tip_prediction(spark, data_dir))
+@pytest.mark.query("generous_tip_prediction")
+def test_generous_tips_are_ranked_above_others(result, trips, is_realistic):
+    scores = result.to_pandas()
     assert sorted(zip(scores.trip_sk, scores.generous, strict=True)) == sorted(
         (row["trip_sk"], row["tip_amount"] / row["fare_amount"] >= 0.2)
         for row in trips
@@ -127,8 +125,9 @@ def test_a_tip_probability_ignores_the_trips_own_tip(spark, dim_zone, other_tip)
     assert 0.5 < low == high <= 1
 
 
-def test_the_forecast_beats_last_weeks_counts_and_zero(spark, data_dir, trips, is_realistic):
-    week = table(queries.zone_demand_forecast(spark, data_dir))
+@pytest.mark.query("zone_demand_forecast")
+def test_the_forecast_beats_last_weeks_counts_and_zero(result, data_dir, trips, is_realistic):
+    week = result.to_pandas()
     slots = list(zip(week.zone_id, week.hour_start, strict=True))
     assert len(set(slots)) == len(slots) == 168 * defined(data_dir, "dim_zone").num_rows
     counts = Counter((row["pu_zone_id"], pd.Timestamp(row["pickup_ts"]).floor("h")) for row in trips)
@@ -152,12 +151,13 @@ def test_trips_of_the_forecast_week_do_not_change_it(spark, dim_zone):
     assert_same_rows(*forecasts)
 
 
-def test_every_zone_is_nearest_to_its_own_clusters_centre(spark, data_dir, trips):
+@pytest.mark.query("zone_profile_clusters")
+def test_every_zone_is_nearest_to_its_own_clusters_centre(result, trips):
     hours = defaultdict(lambda: np.zeros(24))
     for row in trips:
         hours[row["pu_zone_id"]][row["pickup_hour"]] += 1
     profiles = {zone: counts / counts.sum() for zone, counts in hours.items() if counts.sum() >= 20}
-    found = values(queries.zone_profile_clusters(spark, data_dir))
+    found = values(result)
     assert [(zone, size) for zone, size, *_ in found] == [
         (zone, hours[zone].sum()) for zone in sorted(profiles)
     ]
@@ -172,8 +172,9 @@ def test_every_zone_is_nearest_to_its_own_clusters_centre(spark, data_dir, trips
         assert distance <= min(to.values()) + 1e-9
 
 
-def test_every_trip_gets_a_finite_anomaly_score(spark, data_dir, trips, is_realistic):
-    scores = table(queries.trip_anomaly_scores(spark, data_dir))
+@pytest.mark.query("trip_anomaly_scores")
+def test_every_trip_gets_a_finite_anomaly_score(result, trips, is_realistic):
+    scores = result.to_pandas()
     assert sorted(scores.trip_sk) == sorted(row["trip_sk"] for row in trips)
     assert np.isfinite(scores.anomaly_score).all()
     if is_realistic:

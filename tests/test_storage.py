@@ -112,11 +112,6 @@ def test_a_report_too_large_for_one_file_is_written_whole_and_in_order(spark, tm
     assert [int(number) for _, *rows in files for (number,) in rows] == list(range(100))
 
 
-@pytest.fixture
-def session(spark):
-    return spark.newSession()
-
-
 def test_intermediate_results_go_to_the_sessions_shared_folder(session, tmp_path):
     session.conf.set("spark.sql.legacy.setCommandRejectsSparkCoreConfs", False)
     session.conf.set(scratch.CHECKPOINT_SETTING, str(tmp_path))

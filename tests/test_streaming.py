@@ -10,6 +10,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql.streaming import StreamingQuery
 
+from farehouse.plans.compaction import file_counts
 from farehouse.schemas import CORRECTIONS, FEED, MONTHLY_FILE
 from farehouse.streaming import loads, matching, metrics, monitoring
 from farehouse.streaming.runner import StreamSettings
@@ -117,6 +118,15 @@ def test_a_trip_counts_in_four_windows_however_the_files_are_batched(
     }
 
 
+def test_a_stream_compacts_the_small_files_that_it_leaves(warehouse, landing, zones, settings):
+    for number, row in enumerate([MORNING, NOON, MORNING]):
+        write_file(landing / f"{number}.parquet", [message(number, "2024-04-11", row)], FEED)
+    eager = replace(settings, files_per_batch=1, loads_per_partition=1)
+    metrics.track_daily_metrics(warehouse, str(landing), zones, eager).awaitTermination()
+    assert values(file_counts(warehouse.table("daily_metrics_trips")), "files") == [1]
+    assert values(warehouse.read("live_daily_metrics"), "trip_count") == [2]
+
+
 def test_the_monitor_counts_every_delivery_once(warehouse, starter, deliver_twice):
     deliver_twice(starter(monitoring.monitor_quality))
     report = warehouse.read("feed_quality")
