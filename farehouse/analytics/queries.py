@@ -83,6 +83,11 @@ def route_fare_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     return routes.fare_outliers(Dataset(spark, data_dir).fact)
 
 
+def flat_fare_routes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The routes on which most trips pay one fare whatever their distance, as to an airfield."""
+    return routes.flat_fares(Dataset(spark, data_dir).fact)
+
+
 def zone_flow_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     """Zones scored by where a cab that keeps following passengers would end up."""
     data = Dataset(spark, data_dir)

@@ -8,6 +8,7 @@ from farehouse.functions.numbers import is_finite
 from farehouse.models.marts import TOP_ROUTES, ranked_routes
 from farehouse.operators.frames import fan_out, join_nulls_equal
 from farehouse.operators.percentiles import order_statistics, percentile
+from farehouse.quality.rules import DISTANCE_BOUNDS
 from farehouse.schemas import ROUTE
 from farehouse.storage.scratch import materialize
 
@@ -79,3 +80,27 @@ def fare_outliers(fact: DataFrame, min_trips: int = 5, factor: float = 2.0) -> D
             (F.col("fare_amount") / F.col("median_fare")).alias("fare_ratio"),
         )
     )
+
+
+def flat_fares(fact: DataFrame, min_trips: int = 5, min_spread: float = 0.5) -> DataFrame:
+    """The routes that are charged a flat fare instead of by the meter.
+
+    Such a fare is paid on most of a route's trips, at least ``min_trips`` of them, although their
+    distances have a standard deviation of ``min_spread`` miles or more. Trips without a plausible
+    distance or a finite fare are left out.
+    """
+    miles = F.col("trip_distance")
+    fares = (
+        fact.where((miles > 0) & (miles <= DISTANCE_BOUNDS.high) & is_finite("fare_amount"))
+        .groupBy(*ROUTE, F.col("fare_amount").alias("flat_fare"))
+        .agg(F.count("*").alias("flat_trips"), F.stddev_pop(miles).alias("distance_spread"))
+    )
+    commonest = F.max(F.struct("flat_trips", "flat_fare", "distance_spread")).alias("commonest")
+    flat_trips = F.col("flat_trips")
+    return (
+        fares.groupBy(*ROUTE)
+        .agg(F.sum(flat_trips).alias("route_trips"), commonest)
+        .select(*ROUTE, "route_trips", "commonest.*")
+        .where((flat_trips * 2 > F.col("route_trips")) & (flat_trips >= min_trips))
+        .where(F.col("distance_spread") >= min_spread)
+    )

@@ -7,12 +7,12 @@ from pyspark.sql import DataFrame, SparkSession
 from farehouse.dataset import ALL_MONTHS, FIRST_MONTHS, NEW_MONTH, Dataset
 from farehouse.models.corrections import judge_corrections, winning_changes
 from farehouse.models.staging import stage_single_month, stage_trips
-from farehouse.quality import accounting, profiling, timeliness, violations
+from farehouse.quality import accounting, outages, profiling, timeliness, violations
 from farehouse.quality.checks import QualityError
 from farehouse.quality.gate import run_gate
 from farehouse.quality.reconciliation import reconcile_feed
 from farehouse.quality.rules import staging_checks
-from farehouse.sources.catalogue import first_day
+from farehouse.sources.catalogue import day_after, first_day
 from farehouse.storage.scratch import scratch_table
 
 log = logging.getLogger(__name__)
@@ -76,6 +76,12 @@ def hourly_volume_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiling.volume_anomalies(fact, first_day(FIRST_MONTHS[0]), first_day(NEW_MONTH))
 
 
+def vendor_outages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The spells for which the monthly files lack a vendor's trips, and how many are missing."""
+    staged = Dataset(spark, data_dir, ALL_MONTHS).staged
+    return outages.vendor_outages(staged, first_day(ALL_MONTHS[0]), day_after(ALL_MONTHS[-1]))
+
+
 def silver_row_accounting(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every raw row accounted for: kept in silver, or dropped for which reason."""
     data = Dataset(spark, data_dir)

@@ -4,7 +4,7 @@ import json
 import re
 from collections.abc import Mapping
 from dataclasses import dataclass
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import SparkSession
 
@@ -23,6 +23,11 @@ def first_day(month: str) -> date:
     return date.fromisoformat(f"{check_month(month)}-01")
 
 
+def day_after(month: str) -> date:
+    """The first date after a ``yyyy-MM`` month."""
+    return (first_day(month) + timedelta(days=31)).replace(day=1)
+
+
 def month_table(month: str) -> str:
     """The table name of a month's trip file."""
     return f"trips_{month.replace('-', '_')}"
