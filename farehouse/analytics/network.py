@@ -27,7 +27,8 @@ def fastest_paths(fact: DataFrame, min_trips: int = 3) -> DataFrame:
     A leg is a route with at least ``min_trips`` trips, and takes their median duration.
     """
     trips = fact.withColumnsRenamed(_AS_EDGE)
-    routes = order_statistics(trips, ("src", "dst"), "trip_duration_min", {"length": percentile(50)})
+    median = {"length": percentile(50)}
+    routes = order_statistics(trips, ("src", "dst"), "trip_duration_min", median)
     legs = materialize(routes.where(F.col("size") >= min_trips), "legs")
     direct = legs.select("src", "dst", F.col("length").alias("direct_minutes"))
     return (

@@ -1,7 +1,10 @@
 -- Each date's peak, found by counting the trips under way at every instant at which one starts.
 -- uses: fact_trip
 WITH dated AS (
-    SELECT pickup_ts, dropoff_ts, unnest(list_distinct([pickup_date, dropoff_ts::DATE])) AS service_date
+    SELECT
+        pickup_ts,
+        dropoff_ts,
+        unnest(list_distinct([pickup_date, dropoff_ts::DATE])) AS service_date
     FROM fact_trip
 ),
 spans AS (

@@ -125,7 +125,9 @@ def cluster_zones(fact: DataFrame, clusters: int = 4, min_trips: int = 20) -> Da
     """
     by_hour = fact.groupBy(F.col("pu_zone_id").alias("zone_id"), "pickup_hour").agg(trip_count())
     counts = F.map_from_entries(F.collect_list(F.struct("pickup_hour", "trip_count")))
-    zones = by_hour.groupBy("zone_id").agg(F.sum("trip_count").alias("weight"), counts.alias("hours"))
+    zones = by_hour.groupBy("zone_id").agg(
+        F.sum("trip_count").alias("weight"), counts.alias("hours")
+    )
     profile = F.transform(
         F.sequence(F.lit(0), F.lit(23)),
         lambda hour: F.coalesce(F.col("hours")[hour], F.lit(0)) / F.col("weight"),

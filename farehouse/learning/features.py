@@ -7,7 +7,7 @@ from farehouse.functions.dates import is_weekend
 
 
 def with_context(trips: DataFrame, dim_zone: DataFrame) -> DataFrame:
-    """Add ``is_weekend``, and the borough and service zone of both ends, as ``pickup_borough`` etc."""
+    """Add ``is_weekend``, and both ends' borough and service zone, such as ``pickup_borough``."""
     for role, zone_id in (("pickup", "pu_zone_id"), ("dropoff", "do_zone_id")):
         described = dim_zone.select(
             F.col("zone_id").alias(zone_id),

@@ -7,11 +7,12 @@ from farehouse.functions.dates import month_label
 from farehouse.functions.keys import trip_key
 from farehouse.models.silver import with_rejection_reason
 from farehouse.models.staging import stage_trips, with_trip_times
-from farehouse.models.star import trip_facts
+from farehouse.models.star import FACT_BUSINESS_KEY, look_up_trips, trip_facts
 from farehouse.operators.dedupe import keep_greatest
 from farehouse.operators.frames import union_all
 from farehouse.operators.sequence import with_position_and_next
 from farehouse.schemas import BUSINESS_KEY, TRIP_COLUMNS
+from farehouse.storage.scratch import materialize
 
 # Of a trip's corrections, the greatest by these columns is in force.
 CORRECTION_ORDER = ("ingested_at", "correction_id")
@@ -62,7 +63,8 @@ def version_history(fact: DataFrame, judged: DataFrame) -> DataFrame:
         *(F.when(~_is_void(), F.col(name)).alias(name) for name in _AUDITED),
         "note",
     ).distinct()
-    originals = fact.join(keyed.select("trip_sk").distinct(), "trip_sk", "left_semi").select(
+    named = keyed.select(*BUSINESS_KEY).distinct().toDF(*FACT_BUSINESS_KEY)
+    originals = look_up_trips(fact, materialize(named, "corrected-trips")).select(
         "trip_sk", F.lit("original").alias("change_type"), *_AUDITED
     )
     versions = union_all([originals, corrected])

@@ -18,6 +18,18 @@ PAYMENT_LABELS = {CARD: "card", CASH: "cash"}
 
 TOP_ROUTES = 10
 
+# All that the marts read of the fact table.
+MART_INPUTS = (
+    "pickup_date",
+    "pickup_hour",
+    *ROUTE,
+    "trip_distance",
+    "fare_amount",
+    "tip_amount",
+    "total_amount",
+    "payment_type",
+)
+
 
 def trip_count() -> Column:
     return F.count("*").alias("trip_count")
@@ -105,3 +117,13 @@ def payment_shares(trips: DataFrame) -> DataFrame:
         .where(F.col("trip_count") > 0)
         .withColumn("share_pct", F.round(_ratio("trip_count", "month_trip_count") * 100, 2))
     )
+
+
+def all_marts(fact: DataFrame, dim_zone: DataFrame) -> dict[str, DataFrame]:
+    """The four marts by their table names."""
+    return {
+        "daily_metrics": daily_metrics(fact),
+        "top_od_pairs_monthly": top_routes(fact),
+        "tip_rate_borough_hour": tip_rates(fact, dim_zone),
+        "card_vs_cash_share": payment_shares(fact),
+    }

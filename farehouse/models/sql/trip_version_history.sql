@@ -1,7 +1,8 @@
 -- Every version of every corrected trip with its period.
 -- uses: fact_trip, counting_corrections
 WITH versions AS (
-    SELECT 'original' AS change_type, * FROM fact_trip SEMI JOIN counting_corrections USING (trip_sk)
+    SELECT 'original' AS change_type, *
+    FROM fact_trip SEMI JOIN counting_corrections USING (trip_sk)
     UNION ALL BY NAME SELECT * FROM counting_corrections
 )
 SELECT

@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from farehouse.operators.frames import times_first
+
 
 def keep_greatest(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Keep each key's greatest row by the ``order`` columns, null lowest and nulls equal in keys.
@@ -14,15 +16,8 @@ def keep_greatest(rows: DataFrame, key: Sequence[str], order: Sequence[str]) ->
     reduced to a plain ``distinct`` when only key columns are used downstream.
     """
     values = [*order, *(name for name in rows.columns if name not in (*key, *order))]
-    return (
-        rows.groupBy(*_times_first(rows, key))
-        .agg(F.max(F.struct(*values)).alias("_greatest"))
-        .select("*", "_greatest.*")
-        .to(rows.schema.toNullable())
-    )
-
-
-def _times_first(rows: DataFrame, key: Sequence[str]) -> list[str]:
-    # The aggregate sorts by its key, and sorts fastest when the first column rarely repeats.
-    types = dict(rows.dtypes)
-    return sorted(key, key=lambda name: not types[name].startswith("timestamp"))
+    greatest = F.max(F.struct(*values))
+    # Spark computes the maximum once. Unpacking it in a later step would keep joins on the key from
+    # moving ahead of the shuffle.
+    unpacked = (greatest[name].alias(name) for name in values)
+    return rows.groupBy(*times_first(rows, key)).agg(*unpacked).to(rows.schema.toNullable())

@@ -28,6 +28,12 @@ def fan_out(*variants: dict[str, Column]) -> Column:
     return F.inline(F.array(*structs))
 
 
+def times_first(rows: DataFrame, key: Sequence[str]) -> list[str]:
+    """A key's columns in the order that sorts fastest: led by one that rarely repeats."""
+    types = dict(rows.dtypes)
+    return sorted(key, key=lambda name: not types[name].startswith("timestamp"))
+
+
 def join_nulls_equal(
     left: DataFrame,
     right: DataFrame,
@@ -39,7 +45,7 @@ def join_nulls_equal(
 
     ``where`` is a further condition on columns outside the key.
     """
-    renamed = {name: f"_right_{name}" for name in key}
+    renamed = {name: f"_right_{name}" for name in times_first(left, key)}
     conditions = [F.col(name).eqNullSafe(F.col(other)) for name, other in renamed.items()]
     if where is not None:
         conditions.append(where)

@@ -117,7 +117,7 @@ def _total_change(earlier: DataFrame, later: DataFrame) -> float:
 
 
 def shortest_paths(edges: DataFrame) -> DataFrame:
-    """For all reachable pairs of different nodes, the least total ``length`` and its fewest ``legs``.
+    """For all reachable pairs of different nodes, the least ``length`` and its fewest ``legs``.
 
     Edges are directed, one per pair, and have whole, non-negative lengths. A best path of more
     than k legs begins with a best path of exactly k, so each pass extends only those, by all best

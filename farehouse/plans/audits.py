@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from farehouse.plans.layout import Warehouse
 from farehouse.quality.checks import QualityError, Severity
-from farehouse.quality.reconciliation import reconcile_marts
+from farehouse.quality.reconciliation import RECONCILED_TABLES, reconcile_marts
 from farehouse.quality.suite import suite_report
 
 log = logging.getLogger(__name__)
@@ -27,7 +27,7 @@ def run_tests(warehouse: Warehouse, severity: Severity = Severity.ERROR) -> Data
 
 def run_reconciliation(warehouse: Warehouse, severity: Severity = Severity.ERROR) -> DataFrame:
     """Compare the marts with the fact table. With severity ERROR, raise if a month disagrees."""
-    months = reconcile_marts(warehouse.models())
+    months = reconcile_marts({name: warehouse.read(name) for name in RECONCILED_TABLES})
     report = warehouse.table("mart_reconciliation").overwrite(months).read()
     failed = [
         f"the marts disagree with the fact table in {line.pickup_month}"

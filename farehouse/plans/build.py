@@ -9,7 +9,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from farehouse.models import marts
+from farehouse.models.marts import all_marts
 from farehouse.models.silver import clean_trips
 from farehouse.models.star import date_dimension, trip_facts, zone_dimension
 from farehouse.operators.frames import union_all
@@ -107,7 +107,7 @@ def build_warehouse(
             lambda: run.store("dim_date", date_dimension(silver)),
         ],
     )
-    reports = _marts(fact.read(), dim_zone).items()
+    reports = all_marts(fact.read(), dim_zone).items()
     concurrently(spark, [partial(run.store, *report, reflecting(fact)) for report in reports])
 
     journal.add({**journal.latest, "finished": True})
@@ -131,15 +131,6 @@ def _store_fact(run: Run, silver: DataFrame, watermark: Properties, full_refresh
     return run.store("fact_trip", trip_facts(silver), watermark, load)
 
 
-def _marts(fact: DataFrame, dim_zone: DataFrame) -> dict[str, DataFrame]:
-    return {
-        "daily_metrics": marts.daily_metrics(fact),
-        "top_od_pairs_monthly": marts.top_routes(fact),
-        "tip_rate_borough_hour": marts.tip_rates(fact, dim_zone),
-        "card_vs_cash_share": marts.payment_shares(fact),
-    }
-
-
 def inventory(warehouse: Warehouse) -> DataFrame:
     """One line per built model: its rows, and the trips they cover if it holds or counts trips."""
 

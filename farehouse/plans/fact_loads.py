@@ -12,10 +12,12 @@ from pyspark.sql import functions as F
 
 from farehouse.models.silver import clean_trips
 from farehouse.models.staging import stage_months, stage_zones
+from farehouse.models.star import look_up_trips
 from farehouse.plans.fact_store import FactStore
 from farehouse.schemas import TRIP_DETAILS
 from farehouse.sources.catalogue import Catalogue
 from farehouse.sources.zones import read_zone_lookup
+from farehouse.storage.scratch import materialize
 from farehouse.storage.table import Properties, Table
 
 # The high-water mark of a table without rows.
@@ -49,10 +51,12 @@ def load_by_high_water_mark(
 def skipped_by_high_water_mark(stored: DataFrame, incoming: DataFrame) -> DataFrame:
     """The ``incoming`` fact rows dated before the mark that are 'new' or 'changed' to the table."""
     mark = stored.agg(F.coalesce(F.max("pickup_date"), F.lit(EMPTY_MARK).cast("date"))).scalar()
-    late = incoming.withColumn("mark_date", mark).where(F.col("pickup_date") < F.col("mark_date"))
+    marked = incoming.withColumn("mark_date", mark)
+    late = materialize(marked.where(F.col("pickup_date") < F.col("mark_date")), "late-trips")
     details, held = F.struct(*TRIP_DETAILS), F.col("held")
+    counterparts = look_up_trips(stored, late).select("trip_sk", details.alias("held"))
     return (
-        late.join(stored.select("trip_sk", details.alias("held")), "trip_sk", "left")
+        late.join(counterparts, "trip_sk", "left")
         .where(~details.eqNullSafe(held))
         .select(
             "trip_sk",

@@ -5,7 +5,6 @@ from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from farehouse.functions.dates import month_start
 from farehouse.models.marts import daily_metrics, payment_shares

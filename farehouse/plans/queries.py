@@ -18,7 +18,8 @@ from farehouse.dataset import (
     Dataset,
 )
 from farehouse.functions.keys import trip_key
-from farehouse.models.marts import daily_metrics, revenue, trip_count
+from farehouse.models.marts import MART_INPUTS, all_marts, daily_metrics, revenue, trip_count
+from farehouse.models.star import date_dimension
 from farehouse.models.zone_history import zone_history
 from farehouse.operators.frames import union_all
 from farehouse.plans import audits, corrections, fact_loads, landing, month_overwrite, quarantine
@@ -31,7 +32,7 @@ from farehouse.plans.update import update_warehouse
 from farehouse.quality.checks import Severity
 from farehouse.schemas import TRIP_COLUMNS
 from farehouse.session import concurrently
-from farehouse.storage.scratch import scratch_folder
+from farehouse.storage.scratch import materialize, scratch_folder
 
 log = logging.getLogger(__name__)
 
@@ -46,6 +47,11 @@ def _built_warehouse(spark: SparkSession, data_dir: str) -> Warehouse:
     return warehouse
 
 
+def _store_marts_and_dimensions(warehouse: Warehouse, fact: DataFrame, dim_zone: DataFrame) -> None:
+    dimensions = {"dim_zone": dim_zone, "dim_date": date_dimension(fact)}
+    warehouse.overwrite(all_marts(fact, dim_zone) | dimensions)
+
+
 def monthly_batch_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the single-month job on the first month, checks only warning; its daily metrics."""
     data, month = Dataset(spark, data_dir), FIRST_MONTHS[0]
@@ -111,14 +117,20 @@ def warehouse_resume_after_stop(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def mart_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build the warehouse and reconcile its stored marts with its fact table, month by month."""
-    return audits.run_reconciliation(_built_warehouse(spark, data_dir))
+    """Store the fact table and its marts, and reconcile them month by month."""
+    data, warehouse = Dataset(spark, data_dir), _new_warehouse(spark)
+    FactStore.of(warehouse).load(data.silver)
+    _store_marts_and_dimensions(warehouse, warehouse.read("fact_trip"), data.dim_zone)
+    return audits.run_reconciliation(warehouse)
 
 
 def marts_csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build the warehouse and export its marts and dimensions; what each CSV file holds."""
-    folder = scratch_folder(spark, "exports")
-    export_marts(_built_warehouse(spark, data_dir), folder)
+    """Store the marts and dimensions and export them; what each CSV file holds."""
+    data, warehouse = Dataset(spark, data_dir), _new_warehouse(spark)
+    trips = materialize(data.fact.select(*MART_INPUTS), "mart-inputs")
+    _store_marts_and_dimensions(warehouse, trips, data.dim_zone)
+    folder = f"{warehouse.root}/exports"
+    export_marts(warehouse, folder)
     return export_report(spark, folder)
 
 

@@ -13,7 +13,8 @@ FROM (
         FROM daily_metrics
     UNION ALL SELECT 'top_od_pairs_monthly', 'marts', 'table', count(), coalesce(sum(trip_count), 0)
         FROM top_od_pairs_monthly
-    UNION ALL SELECT 'tip_rate_borough_hour', 'marts', 'table', count(), coalesce(sum(trip_count), 0)
+    UNION ALL
+    SELECT 'tip_rate_borough_hour', 'marts', 'table', count(), coalesce(sum(trip_count), 0)
         FROM tip_rate_borough_hour
     UNION ALL SELECT 'card_vs_cash_share', 'marts', 'table', count(), coalesce(sum(trip_count), 0)
         FROM card_vs_cash_share

@@ -11,9 +11,10 @@ from farehouse.functions.dates import month_label, month_start
 from farehouse.models.marts import trip_count
 from farehouse.models.silver import DURATION_BOUNDS, first_fault, valid_trips, with_zone_fault
 from farehouse.models.staging import with_trip_times
-from farehouse.models.star import FACT_BUSINESS_KEY, FACT_NAMES
+from farehouse.models.star import FACT_BUSINESS_KEY, FACT_NAMES, look_up_trips
 from farehouse.operators.frames import fan_out, join_nulls_equal, union_all
 from farehouse.schemas import BUSINESS_KEY, CHARGES
+from farehouse.storage.scratch import materialize
 
 # Larger amounts are meter faults, and their cents could overflow a sum.
 MAX_AUDITED_AMOUNT = 1e9
@@ -118,12 +119,13 @@ def _reversed_trips(staged: DataFrame) -> DataFrame:
 
 def refunds(fact: DataFrame, staged: DataFrame) -> DataFrame:
     """The trips that a refund reverses: a staged row with the same key but negated amounts."""
-    reversals = (
+    reversals = materialize(
         _reversed_trips(staged)
         .groupBy(*FACT_BUSINESS_KEY)
-        .agg(F.count("*").alias("refund_rows"), F.min("source_month").alias("first_refund_month"))
+        .agg(F.count("*").alias("refund_rows"), F.min("source_month").alias("first_refund_month")),
+        "reversals",
     )
-    return join_nulls_equal(fact, reversals, FACT_BUSINESS_KEY).select(
+    return join_nulls_equal(look_up_trips(fact, reversals), reversals, FACT_BUSINESS_KEY).select(
         "trip_sk", "pickup_date", "vendor_id", "total_amount", "refund_rows", "first_refund_month"
     )
 

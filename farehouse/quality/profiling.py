@@ -1,13 +1,15 @@
 """Profiles that show when a delivery is incomplete or has changed in character."""
 
+from collections import defaultdict
 from collections.abc import Sequence
 from datetime import date
 from itertools import pairwise
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from farehouse.functions.clock import DAY, HOUR, SECOND, WEEK, wall_clock, whole_units
+from farehouse.functions.dates import month_label
 from farehouse.functions.numbers import is_finite
 from farehouse.models.marts import trip_count
 from farehouse.operators.frames import fan_out, union_all
@@ -21,24 +23,28 @@ FRESH_WITHIN, STALE_BEYOND = HOUR, DAY
 # An hour is unusual if it lies more than this many usual deviations from the usual count.
 ANOMALY_DEVIATIONS = 5
 
-# Unpivoted values keep their type in one of these columns: no single type holds them all exactly.
-_SLOTS = {"whole": "bigint", "real": "double", "time": "timestamp_ntz"}
+# No single type holds all values exactly, so they are unpivoted into these columns or "whole".
+_SLOTS = {"double": "real", "timestamp_ntz": "time"}
 
 
 def _value_counts(staged: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """How many ``rows`` of each file hold each value of each column, in one scan."""
-    types = dict(staged.dtypes)
-
-    def unpivoted(name: str) -> dict[str, Column]:
-        own_type = types[name] if types[name] in _SLOTS.values() else "bigint"
-        values = {
-            slot: (F.col(name) if slot_type == own_type else F.lit(None)).cast(slot_type)
-            for slot, slot_type in _SLOTS.items()
-        }
-        return {"column_name": F.lit(name), **values}
+    """How many ``rows`` of each file hold each value of each column, reading each column once."""
+    types, by_slot = dict(staged.dtypes), defaultdict(list)
+    for name in columns:
+        by_slot[_SLOTS.get(types[name], "whole")].append(name)
+
+    def counted(slot: str, names: list[str]) -> DataFrame:
+        # Counting by date and position instead of by two texts takes half the time.
+        values = F.posexplode(F.array(*names)).alias("position", slot)
+        column_name = F.get(F.lit(names), "position").alias("column_name")
+        return (
+            staged.select(F.col("source_month").cast("date"), values)
+            .groupBy("source_month", "position", slot)
+            .agg(F.count("*").alias("rows"))
+            .select(month_label("source_month").alias("source_month"), column_name, slot, "rows")
+        )
 
-    values = staged.select("source_month", fan_out(*map(unpivoted, columns)))
-    return values.groupBy(*values.columns).agg(F.count("*").alias("rows"))
+    return union_all(counted(slot, names) for slot, names in by_slot.items())
 
 
 def column_profile(staged: DataFrame) -> DataFrame:
@@ -74,16 +80,17 @@ def distribution_drift(
     month, rows, none = F.col("source_month"), F.col("rows"), F.lit(0).cast("bigint")
     next_month = F.create_map(*(F.lit(label) for step in steps for label in step))[month]
     key = ["source_month", "column_name"]
+    slots = counts.drop(*key, "rows").columns
     paired = (
         counts.select(
             "column_name",
-            *_SLOTS,
+            *slots,
             fan_out(
                 {"source_month": month, "now": rows, "before": none},
                 {"source_month": next_month, "now": none, "before": rows},
             ),
         )
-        .groupBy(*key, *_SLOTS)
+        .groupBy(*key, *slots)
         .agg(F.sum("now").alias("now"), F.sum("before").alias("before"))
     )
     sizes = paired.groupBy(*key).agg(

@@ -9,6 +9,14 @@ from farehouse.functions.dates import month_label
 from farehouse.operators.frames import union_all
 from farehouse.schemas import BUSINESS_KEY, TRIP_COLUMNS
 
+RECONCILED_TABLES = (
+    "fact_trip",
+    "dim_date",
+    "daily_metrics",
+    "top_od_pairs_monthly",
+    "card_vs_cash_share",
+)
+
 _MEASURES = (
     "fact_trips",
     "daily_trips",
@@ -20,7 +28,7 @@ _MEASURES = (
 
 
 def reconcile_marts(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """Per month, what each of the warehouse's ``tables`` counts, and whether they agree."""
+    """Per month, what each of the ``RECONCILED_TABLES`` counts, and whether they agree."""
 
     def measured(rows: DataFrame, month: Column, **measures: Column) -> DataFrame:
         named = (value.alias(name) for name, value in measures.items())

@@ -15,7 +15,8 @@ WITH cells AS (
     )
     UNION ALL BY NAME
     SELECT source_month, column_name, moment
-    FROM stg_trips_new_month UNPIVOT INCLUDE NULLS (moment FOR column_name IN (pickup_ts, dropoff_ts))
+    FROM stg_trips_new_month
+    UNPIVOT INCLUDE NULLS (moment FOR column_name IN (pickup_ts, dropoff_ts))
 )
 SELECT
     source_month, column_name,

@@ -1,6 +1,7 @@
 -- Nearest-rank percentiles of the seconds from dropoff to a message's first arrival.
 WITH messages AS (
-    SELECT message_id, vendorid AS vendor_id, tpep_dropoff_datetime AS sent, min(received_at) AS came
+    SELECT
+        message_id, vendorid AS vendor_id, tpep_dropoff_datetime AS sent, min(received_at) AS came
     FROM trip_feed
     WHERE tpep_dropoff_datetime IS NOT NULL
     GROUP BY ALL

@@ -10,7 +10,8 @@ arrivals AS (
     SELECT
         left(pickup_date::VARCHAR, 7) AS pickup_month,
         first_source_month,
-        date_diff('month', pickup_date, (first_source_month || '-01')::DATE)::INTEGER AS months_late,
+        date_diff('month', pickup_date, (first_source_month || '-01')::DATE)::INTEGER
+            AS months_late,
         count() AS trip_count,
         sum(total_amount) AS revenue
     FROM trips

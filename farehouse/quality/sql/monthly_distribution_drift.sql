@@ -11,7 +11,9 @@ WITH features AS (
     FROM stg_trips_new_month
 ),
 shares AS (
-    SELECT month_no, feature, value, count() / sum(count()) OVER (PARTITION BY month_no, feature) AS share
+    SELECT
+        month_no, feature, value,
+        count() / sum(count()) OVER (PARTITION BY month_no, feature) AS share
     FROM features UNPIVOT INCLUDE NULLS (value FOR feature IN (COLUMNS(* EXCLUDE month_no)))
     GROUP BY month_no, feature, value
 ),

@@ -29,7 +29,7 @@ SESSION_GAP = timedelta(minutes=30)
 
 def hourly_faults(feed: DataFrame, zones: DataFrame) -> DataFrame:
     """Per hour of arrival and vendor, how many staged deliveries fail each staging check."""
-    unlisted = (F.isnotnull(column) & ~F.col(f"{role}_known") for role, column in ZONE_ROLES.items())
+    unlisted = (F.isnotnull(zone) & ~F.col(f"{role}_known") for role, zone in ZONE_ROLES.items())
     faults = {
         "null_rows": reduce(operator.or_, map(F.isnull, rules.REQUIRED_COLUMNS)),
         "bad_payment": rules.ACCEPTED_PAYMENT.fails(),
@@ -51,7 +51,7 @@ def hourly_faults(feed: DataFrame, zones: DataFrame) -> DataFrame:
 def monitor_quality(
     warehouse: Warehouse, landing: str, zones: DataFrame, settings: StreamSettings
 ) -> StreamingQuery:
-    """Keep the stored ``hourly_faults`` up to date. Batches carry totals, so a repeat is harmless."""
+    """Keep the ``hourly_faults`` stored. Batches carry totals, so a repeat is harmless."""
     report = warehouse.table("feed_quality")
 
     def apply(batch: Batch) -> None:

@@ -3,12 +3,15 @@ WITH instants AS (
     SELECT
         vendorid AS vendor_id, received_at,
         count() AS deliveries,
-        epoch(received_at - lag(received_at) OVER (PARTITION BY vendorid ORDER BY received_at)) AS gap
+        epoch(received_at - lag(received_at) OVER (PARTITION BY vendorid ORDER BY received_at))
+            AS gap
     FROM trip_feed
     GROUP BY vendorid, received_at
 ),
 numbered AS (
-    SELECT *, count() FILTER (gap > 1800) OVER (PARTITION BY vendor_id ORDER BY received_at) AS session
+    SELECT
+        *,
+        count() FILTER (gap > 1800) OVER (PARTITION BY vendor_id ORDER BY received_at) AS session
     FROM instants
 )
 SELECT

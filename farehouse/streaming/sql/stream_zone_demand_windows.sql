@@ -1,6 +1,10 @@
 -- The feed's distinct valid trips per zone in one-hour windows that start every quarter hour.
 -- uses: stream_feed_to_silver
-SELECT pu_location_id, window_start, window_start + INTERVAL 1 HOUR AS window_end, count() AS trip_count
+SELECT
+    pu_location_id,
+    window_start,
+    window_start + INTERVAL 1 HOUR AS window_end,
+    count() AS trip_count
 FROM (
     SELECT
         pu_location_id,

@@ -3,7 +3,6 @@ import math
 from datetime import date, timedelta
 
 import pytest
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from farehouse.functions import clock, dates, numbers

@@ -130,7 +130,9 @@ def test_the_forecast_beats_last_weeks_counts_and_zero(result, data_dir, trips,
     week = result.to_pandas()
     slots = list(zip(week.zone_id, week.hour_start, strict=True))
     assert len(set(slots)) == len(slots) == 168 * defined(data_dir, "dim_zone").num_rows
-    counts = Counter((row["pu_zone_id"], pd.Timestamp(row["pickup_ts"]).floor("h")) for row in trips)
+    counts = Counter(
+        (row["pu_zone_id"], pd.Timestamp(row["pickup_ts"]).floor("h")) for row in trips
+    )
     for column, days in (("actual_trips", 0), ("week_before_trips", 7)):
         assert list(week[column]) == [counts[zone, hour - timedelta(days)] for zone, hour in slots]
     assert week.forecast_trips.between(0, math.inf, inclusive="left").all()

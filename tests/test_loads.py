@@ -136,7 +136,8 @@ def test_overwriting_a_month_touches_no_other(warehouse, silver, catalogue, zone
 def test_a_replay_releases_only_trips_whose_zone_was_listed_at_pickup(
     spark, loaded, zones, dim_zone
 ):
-    unknown = [row | {"do_location_id": 9} for row in (LATE, NEW)] + [NEW | {"pu_location_id": None}]
+    unknown = [row | {"do_location_id": 9} for row in (LATE, NEW)]
+    unknown.append(NEW | {"pu_location_id": None})
     quarantine.store_silver_and_quarantine(loaded, staged(spark, [OLD, RECENT, *unknown]), zones)
     added = {"revision_id": 1, "locationid": 9, "effective_at": NEW["pickup_ts"]}
     history = zone_history(dim_zone, frame(spark, [added], schemas.ZONE_REVISIONS))

@@ -107,7 +107,11 @@ def test_components_of_a_long_chain_a_star_and_a_loop(spark):
 
 @pytest.mark.parametrize(
     "weights",
-    [{}, {(1, 2): 5, (2, 1): 1, (3, 1): 2}, {(1, 1): 9, (1, 2): 1, (2, 3): 4, (2, 4): 1, (4, 1): 2}],
+    [
+        {},
+        {(1, 2): 5, (2, 1): 1, (3, 1): 2},
+        {(1, 1): 9, (1, 2): 1, (2, 3): 4, (2, 4): 1, (4, 1): 2},
+    ],
     ids=["no edges", "swinging pair", "loops and dead ends"],
 )
 def test_page_rank_reaches_the_fixed_point(spark, weights):

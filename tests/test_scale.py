@@ -10,6 +10,7 @@ from farehouse.analytics.estimates import stratified_sample
 from farehouse.dataset import Dataset
 from farehouse.models import marts
 from farehouse.models.staging import stage_single_month
+from farehouse.models.star import look_up_trips
 from farehouse.operators.merge import stored_matches
 from farehouse.plans.fact_loads import high_water_mark
 from farehouse.quality.gate import gate_report
@@ -51,6 +52,11 @@ def test_cleaning_filters_and_collapses_copies_before_its_only_shuffle(data, pla
     assert "IsNotNull(fare_amount)" in plan(data.fact, "formatted")
 
 
+def test_a_few_trips_are_picked_before_cleanings_shuffle(data, stored_fact, plan):
+    after, before = re.split(r"\bExchange ", plan(look_up_trips(data.fact, stored_fact.read())))
+    assert "Join" not in after and "_right_pickup_ts" in before
+
+
 def test_a_zone_list_too_large_to_broadcast_is_shuffled_to_the_same_result(data, session, plan):
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", 1)
     silver = Dataset(session, data.folder).silver

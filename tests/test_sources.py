@@ -35,7 +35,9 @@ def test_drift_names_added_missing_and_retyped_columns():
 def test_a_drifted_month_is_staged_by_name_and_reported(spark, tmp_path, caplog):
     months = {
         "2024-04": write_file(tmp_path / "april", [trip(airport_fee=1.75)], DRIFTED_FILE),
-        "2024-01": write_file(tmp_path / "jan", [trip(store_and_fwd_flag="Y")], schemas.MONTHLY_FILE),
+        "2024-01": write_file(
+            tmp_path / "jan", [trip(store_and_fwd_flag="Y")], schemas.MONTHLY_FILE
+        ),
     }
     rows = stage_months(spark, months, keep_optional=True)
     assert records(rows.orderBy("source_month")) == [

@@ -179,7 +179,8 @@ def test_matches_are_written_once_whichever_side_comes_first(warehouse, landing,
 
     early = [message(1, "2024-04-10 09:00:00", MORNING)]
     write_file(feed / "first.parquet", early, FEED)
-    write_file(corrections / "first.parquet", [correction(1, "2024-04-11", None, NOON)], CORRECTIONS)
+    ahead_of_its_trip = [correction(1, "2024-04-11", None, NOON)]
+    write_file(corrections / "first.parquet", ahead_of_its_trip, CORRECTIONS)
     catch_up()
 
     followers = [
