@@ -60,7 +60,7 @@ def fit_tip_model(trips: DataFrame, dim_zone: DataFrame) -> PipelineModel | None
         weightCol="count",
         regParam=_PENALTY / trip_total,
         standardization=False,
-        tol=1e-5,
+        tol=1e-4,
     )
     return Pipeline(stages=[hasher, regression]).fit(cells)
 
