@@ -14,12 +14,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from farehouse import schemas
 from farehouse.models.silver import DURATION_BOUNDS, Bounds
+from farehouse.models.star import zone_dimension
 from farehouse.models.zone_history import zone_history
 from farehouse.plans import audits, compaction, corrections, fact_loads, landing, quarantine
 from farehouse.plans.build import build_warehouse
 from farehouse.plans.exports import export_marts
 from farehouse.plans.fact_store import FactStore
-from farehouse.plans.layout import MODELS, SIDE_TABLES, Warehouse
+from farehouse.plans.layout import STORED_TABLES, Warehouse
 from farehouse.plans.month_overwrite import overwrite_month
 from farehouse.plans.monthly_batch import run_monthly_batch
 from farehouse.plans.refresh import refresh_marts
@@ -29,6 +30,7 @@ from farehouse.queries import QUERIES
 from farehouse.session import build_session
 from farehouse.sources.catalogue import Catalogue, check_month
 from farehouse.sources.declared import read_declared
+from farehouse.sources.trips import read_month
 from farehouse.streaming import loads, matching, metrics, monitoring
 from farehouse.streaming.runner import StreamSettings
 
@@ -39,12 +41,8 @@ FAILED_CHECK, UNUSABLE_INPUT = 1, 2
 _MEGABYTE = 2**20
 _SHOWN_ROWS = 50
 
-_TABLES = {**MODELS, **SIDE_TABLES}
-_STORED = [name for name, model in _TABLES.items() if model.materialization != "view"]
-
 # The streams that read one landing folder and need the zone list.
 _ZONE_STREAMS = {
-    "monthly-files": loads.load_monthly_files,
     "feed": loads.load_feed,
     "corrections": loads.apply_corrections,
     "daily-metrics": metrics.track_daily_metrics,
@@ -69,7 +67,7 @@ _OPTIONS = {
     "--output": _needed("folder to write under, in place of earlier output"),
     "--landing": _needed("folder in which the stream's Parquet files arrive"),
     "--checkpoint": _needed("folder in which the stream keeps its progress"),
-    "--table": _needed("name of a stored table", choices=_STORED, metavar="TABLE"),
+    "--table": _needed("name of a stored table", choices=list(STORED_TABLES), metavar="TABLE"),
     "--data": _needed("folder with one <table>.parquet per delivered table"),
     "--severity": {
         "choices": [severity.value for severity in Severity],
@@ -86,10 +84,11 @@ _OPTIONS = {
         "help": "file size to aim for (default: %(default)s)",
     },
     "--every": {"help": "keep running, with a batch every interval, such as '5 minutes'"},
+    "--schema-of": {"help": "a monthly file with the column types that files have from now on"},
     "--save": {"help": "write the rows to this new Parquet folder instead of showing the first"},
     "stream": {"choices": list(_ZONE_STREAMS)},
     "query": {"choices": sorted(QUERIES), "metavar": "QUERY", "help": "a name that 'list' prints"},
-    "statement": {"help": "Spark SQL over the models' names"},
+    "statement": {"help": "Spark SQL that names tables without their layer"},
 }
 
 Handler = Callable[[SparkSession, Namespace], None]
@@ -204,7 +203,8 @@ def _replay_quarantine(spark: SparkSession, args: Namespace) -> None:
     """Release into the fact table the quarantined trips whose zones have been added."""
     warehouse = Warehouse(spark, args.warehouse)
     revisions = read_declared(spark, args.revisions, schemas.ZONE_REVISIONS)
-    quarantine.replay_quarantine(warehouse, zone_history(warehouse.read("dim_zone"), revisions))
+    history = zone_history(zone_dimension(warehouse.read("stg_zones")), revisions)
+    quarantine.replay_quarantine(warehouse, history)
 
 
 @_command("refresh", "--warehouse")
@@ -234,6 +234,15 @@ def _stream(spark: SparkSession, args: Namespace) -> None:
     start(warehouse, args.landing, warehouse.read("stg_zones"), _settings(args)).awaitTermination()
 
 
+@_command("stream-months", "--landing", "--checkpoint", "--warehouse", "--every", "--schema-of")
+def _stream_months(spark: SparkSession, args: Namespace) -> None:
+    """Load each monthly file into the fact table as it arrives."""
+    warehouse = Warehouse(spark, args.warehouse)
+    schema = read_month(spark, args.schema_of).schema if args.schema_of else schemas.DELIVERED_TRIP
+    zones, settings = warehouse.read("stg_zones"), _settings(args)
+    loads.load_monthly_files(warehouse, args.landing, zones, settings, schema).awaitTermination()
+
+
 @_command("stream-sessions", "--landing", "--checkpoint", "--warehouse", "--every")
 def _stream_sessions(spark: SparkSession, args: Namespace) -> None:
     """Track each vendor's unbroken spells of live reporting."""
@@ -254,9 +263,8 @@ def _settings(args: Namespace) -> StreamSettings:
 
 @_command("sql", "statement", "--warehouse", "--save")
 def _sql(spark: SparkSession, args: Namespace) -> None:
-    """Run a SQL statement over the warehouse's models."""
-    Warehouse(spark, args.warehouse).register_views()
-    _present(spark.sql(args.statement), args.save)
+    """Run a SQL statement over the warehouse's tables and staging views."""
+    _present(Warehouse(spark, args.warehouse).sql(args.statement), args.save)
 
 
 @_command("query", "query", "--data", "--save")

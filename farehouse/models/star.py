@@ -35,6 +35,11 @@ def zone_dimension(zones: DataFrame) -> DataFrame:
     return zones.withColumnRenamed("location_id", "zone_id")
 
 
+def with_further_zones(dim_zone: DataFrame, others: DataFrame) -> DataFrame:
+    """The zone dimension, and those of the ``others`` whose id it lacks."""
+    return dim_zone.unionByName(others.join(dim_zone, "zone_id", "left_anti").to(dim_zone.schema))
+
+
 def with_borough(
     rows: DataFrame, dim_zone: DataFrame, zone_id: str = "pu_zone_id", name: str = "pickup_borough"
 ) -> DataFrame:

@@ -1,5 +1,6 @@
 """Where each table of a warehouse lives: one folder per layer, one table per subfolder."""
 
+import re
 from collections.abc import Callable, Mapping
 from functools import partial
 from typing import NamedTuple
@@ -55,6 +56,10 @@ SIDE_TABLES = {
     "mart_reconciliation": Model("audit", "table"),
 }
 
+STORED_TABLES = {
+    name: model for name, model in (MODELS | SIDE_TABLES).items() if model.materialization != "view"
+}
+
 
 class Warehouse:
     """The tables and views under one root folder."""
@@ -65,9 +70,9 @@ class Warehouse:
 
     def table(self, name: str, before_commit: Callable[[], None] | None = None) -> Table:
         """Open a stored table as it is now."""
-        layer, materialization, partitioning = (MODELS | SIDE_TABLES)[name]
-        if materialization == "view":
-            raise ValueError(f"{name} is a view over the sources, not a stored table")
+        if name not in STORED_TABLES:
+            raise ValueError(f"{name} is not one of a warehouse's stored tables")
+        layer, _, partitioning = STORED_TABLES[name]
         return Table(self.spark, f"{self.root}/{layer}/{name}", partitioning, before_commit)
 
     def overwrite(self, tables: Mapping[str, DataFrame]) -> None:
@@ -98,7 +103,10 @@ class Warehouse:
         """Every model's rows, by name."""
         return {name: self.read(name) for name in MODELS}
 
-    def register_views(self) -> None:
-        """Make every model available to ``spark.sql`` under its name."""
-        for name, rows in self.models().items():
-            rows.createOrReplaceTempView(name)
+    def sql(self, statement: str) -> DataFrame:
+        """Run Spark SQL over the models and side tables. Only those that it names are opened."""
+        words = set(re.findall(r"\w+", statement.lower()))
+        for name in words & (MODELS | SIDE_TABLES).keys():
+            if name not in STORED_TABLES or self.table(name).exists:
+                self.read(name).createOrReplaceTempView(name)
+        return self.spark.sql(statement)

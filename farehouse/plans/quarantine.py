@@ -10,6 +10,7 @@ from farehouse.models.silver import (
     valid_trips,
     with_zone_fault,
 )
+from farehouse.models.star import with_further_zones
 from farehouse.plans.fact_store import FactStore
 from farehouse.plans.layout import Warehouse
 
@@ -36,9 +37,12 @@ def replay_quarantine(warehouse: Warehouse, history: DataFrame) -> DataFrame:
 
     Returns the quarantine as it was, with each trip's ``status``: 'released' or 'held'. Trips
     enter the fact table, unless already there, before they leave the quarantine. A replay that
-    stops in between loses nothing, and the next one completes it.
+    stops in between loses nothing, and the next one completes it. A stored zone dimension gains the
+    added zones first, so that no trip ever names a zone that it lacks.
     """
-    quarantine = warehouse.table("invalid_zones")
+    quarantine, dim_zone = warehouse.table("invalid_zones"), warehouse.table("dim_zone")
+    if dim_zone.exists:
+        dim_zone.overwrite(with_further_zones(dim_zone.read(), history.where("is_current")))
     trips = _with_status(quarantine.read(), history)
     is_held = F.col("status") == "held"
     FactStore.of(warehouse).add_missing(trips.where(~is_held))

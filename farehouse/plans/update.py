@@ -5,7 +5,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 
 from farehouse.models.staging import stage_zones
-from farehouse.models.star import zone_dimension
+from farehouse.models.star import with_further_zones, zone_dimension
 from farehouse.operators.merge import upsert
 from farehouse.plans.fact_loads import load_new_months, merge_new_months
 from farehouse.plans.fact_store import FactStore
@@ -26,7 +26,9 @@ def update_warehouse(warehouse: Warehouse, catalogue: Catalogue) -> list[str]:
     months that were new to the fact table.
     """
     spark, silver = warehouse.spark, warehouse.table("silver_trips")
-    zones = stage_zones(read_zone_lookup(spark, catalogue.zones))
+    listed = zone_dimension(stage_zones(read_zone_lookup(spark, catalogue.zones)))
+    # Stored trips are not judged again, so a zone that the lookup no longer lists must stay.
+    dim_zone = with_further_zones(listed, warehouse.read("dim_zone"))
 
     def merge_into_silver(trips: DataFrame, watermark: Properties) -> None:
         upsert(silver, trips, BUSINESS_KEY, watermark)
@@ -36,7 +38,7 @@ def update_warehouse(warehouse: Warehouse, catalogue: Catalogue) -> list[str]:
         [
             partial(merge_new_months, FactStore.of(warehouse), catalogue),
             partial(load_new_months, silver, catalogue, merge_into_silver),
-            partial(warehouse.table("dim_zone").overwrite, zone_dimension(zones)),
+            partial(warehouse.table("dim_zone").overwrite, dim_zone),
         ],
     )
     refresh_marts(warehouse)

@@ -43,7 +43,8 @@ def load_monthly_files(
     """Clean each monthly file as it lands and upsert it into the fact table.
 
     The table ends as a batch build over the same files would leave it. A file whose column types
-    do not fit ``schema`` fails the stream before anything of its batch is stored.
+    do not fit ``schema`` fails the stream before anything of its batch is stored; start it again
+    from its checkpoint with the new schema.
     """
     fact = FactStore.of(warehouse)
     files = read_landing(warehouse.spark, landing, schema, settings)

@@ -12,7 +12,7 @@ from farehouse.dataset import ALL_MONTHS, Dataset
 from farehouse.plans import audits
 from farehouse.plans.build import BuildStopped, build_warehouse
 from farehouse.plans.corrections import merge_corrections
-from farehouse.plans.layout import MODELS, Warehouse
+from farehouse.plans.layout import MODELS, STORED_TABLES, Warehouse
 from farehouse.plans.refresh import refresh_marts
 from farehouse.plans.update import update_warehouse
 from farehouse.quality.checks import QualityError
@@ -33,7 +33,7 @@ MONTHS = {
         trip("2024-04-10 10:00:00", pu_location_id=3),
     ],
 }
-STORED_MODELS = [name for name, model in MODELS.items() if model.materialization != "view"]
+STORED_MODELS = MODELS.keys() & STORED_TABLES.keys()
 
 
 @pytest.fixture

@@ -50,6 +50,8 @@ def test_a_warehouse_is_built_updated_corrected_tested_and_exported(
     assert exported.read_text().splitlines()[1:] == ["2024-04-10,2024,4,10,3,Wednesday,0"]
     assert run("sql", "SELECT zone FROM fact_trip JOIN dim_zone ON do_zone_id = zone_id") == 0
     assert "Harbour" in capsys.readouterr().out
+    assert run("sql", "SELECT column_name FROM test_results WHERE NOT passed") == 0
+    assert "payment_type" in capsys.readouterr().out
 
 
 def test_a_saved_result_never_replaces_an_existing_folder(spark, data, tmp_path):

@@ -139,11 +139,13 @@ def test_a_replay_releases_only_trips_whose_zone_was_listed_at_pickup(
     unknown = [row | {"do_location_id": 9} for row in (LATE, NEW)]
     unknown.append(NEW | {"pu_location_id": None})
     quarantine.store_silver_and_quarantine(loaded, staged(spark, [OLD, RECENT, *unknown]), zones)
+    loaded.table("dim_zone").overwrite(dim_zone)
     added = {"revision_id": 1, "locationid": 9, "effective_at": NEW["pickup_ts"]}
     history = zone_history(dim_zone, frame(spark, [added], schemas.ZONE_REVISIONS))
 
     run_despite_stops(partial(quarantine.replay_quarantine, loaded, history))
     assert values(loaded.read("fact_trip"), "do_zone_id") == [2, 2, 9]
+    assert values(loaded.read("dim_zone"), "zone_id") == [1, 2, 3, 9]
     assert values(loaded.read("invalid_zones"), "pickup_date", "reason") == [
         (date(2024, 1, 20), "dropoff_zone"),
         (date(2024, 2, 5), "pickup_zone"),

@@ -14,7 +14,7 @@ from farehouse.plans.compaction import file_counts
 from farehouse.schemas import CORRECTIONS, FEED, MONTHLY_FILE
 from farehouse.streaming import loads, matching, metrics, monitoring
 from farehouse.streaming.runner import StreamSettings
-from tests.builders import Record, at, correction, fact, message, trip, write_file
+from tests.builders import DRIFTED_FILE, Record, at, correction, fact, message, trip, write_file
 from tests.comparing import values
 from tests.stopping import run_despite_stops
 
@@ -83,6 +83,16 @@ def test_a_file_that_names_no_month_fails_the_stream(warehouse, starter, landing
     assert not warehouse.table("fact_trip").exists
 
 
+def test_a_retyped_month_fails_the_stream_until_its_schema_is_declared(warehouse, starter, landing):
+    fractional = MORNING | {"passenger_count": 1.5}
+    write_file(landing / "trips_2024_04.parquet", [fractional], DRIFTED_FILE)
+    start = starter(loads.load_monthly_files)
+    with pytest.raises(StreamingQueryException, match="passenger_count"):
+        start().awaitTermination()
+    start(schema=DRIFTED_FILE).awaitTermination()
+    assert values(warehouse.read("fact_trip"), "passenger_count") == [1.5]
+
+
 def test_the_feed_keeps_each_trips_newest_message_as_first_received(
     warehouse, starter, deliver_twice
 ):
