@@ -10,7 +10,8 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from farehouse.operators.frames import cached, join_nulls_equal
+from farehouse.operators.frames import join_nulls_equal
+from farehouse.storage.scratch import held
 from farehouse.storage.table import Properties, Table
 
 # Keys are counted, and sent to every executor only up to this number: some 50 MB of them.
@@ -38,33 +39,66 @@ class _Incoming:
 
 
 def upsert(
+    table: Table, rows: DataFrame, key: Sequence[str], properties: Properties | None = None
+) -> None:
+    """Let each row replace the stored one with its key, or add it. No key may come twice."""
+    if not table.partitions:
+        table.append(rows, properties)
+        return
+    meeting, apart = _split(table, rows)
+    with held(meeting) as changes:
+        replace_rows(table, changes, changes.unionByName(apart), key, properties)
+
+
+def upsert_newer(
+    table: Table, rows: DataFrame, key: Sequence[str], order: Sequence[Column | str]
+) -> None:
+    """Upsert only the rows that beat the stored one by ``order``, or have none to beat.
+
+    The outcome then depends neither on the order in which rows arrive nor on repeats.
+    """
+    if not table.partitions:
+        table.append(rows)
+        return
+    meeting, apart = _split(table, rows)
+    with held(meeting) as rivals, held(newer_than_stored(table, rivals, key, order)) as changes:
+        replace_rows(table, changes, changes.unionByName(apart), key)
+
+
+def _split(table: Table, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows that fall into stored partitions, and those that need no comparing.
+
+    Nearly all of a new month is of the second kind, and goes straight into the table.
+    """
+    meets_stored = table.partitioning.label().isin(table.partitions)
+    return rows.where(meets_stored), rows.where(~meets_stored)
+
+
+def replace_rows(
     table: Table,
-    changes: DataFrame,
+    removed: DataFrame,
+    added: DataFrame,
     key: Sequence[str],
     properties: Properties | None = None,
-    delete_flag: str | None = None,
 ) -> None:
-    """Let each change replace the stored row with its key, or add it.
+    """Remove any stored rows with the keys of ``removed``, and add the ``added`` rows.
 
-    ``changes`` holds one row per key. A change whose boolean ``delete_flag`` column is true only
-    removes the stored row. Partitions that merely gain rows are appended to, not rewritten. When
-    few changes meet many stored rows, those are filtered where they lie and never shuffled.
+    Partitions that merely gain rows are appended to, not rewritten. When few keys meet many stored
+    rows, those are filtered where they lie and never shuffled. ``removed`` holds one row per key
+    and is read several times, so store it first.
     """
-    additions = changes.where(~F.col(delete_flag)).drop(delete_flag) if delete_flag else changes
     if not table.partitions:
-        table.append(additions, properties)
+        table.append(added, properties)
         return
-    with cached(changes):
-        incoming = _Incoming(table, changes, key)
-        shared = incoming.shared_partitions
-        sizes = _sizes_of_partitions_hit(table, shared, incoming.keys_in(shared))
-        rewritten = sorted(sizes)
-        replaced = incoming.keys_in(rewritten)
-        kept = join_nulls_equal(table.read(rewritten), replaced, key, "left_anti")
-        in_place = incoming.are_few_in(rewritten) and sum(sizes.values()) > MAX_RESHUFFLED_ROWS
-        if in_place:
-            additions = table.partitioning.arrange(additions)
-        table.replace(rewritten, kept.unionByName(additions), properties, arranged=in_place)
+    incoming = _Incoming(table, removed, key)
+    shared = incoming.shared_partitions
+    sizes = _sizes_of_partitions_hit(table, shared, incoming.keys_in(shared))
+    rewritten = sorted(sizes)
+    kept = join_nulls_equal(table.read(rewritten), incoming.keys_in(rewritten), key, "left_anti")
+    in_place = incoming.are_few_in(rewritten) and sum(sizes.values()) > MAX_RESHUFFLED_ROWS
+    if in_place:
+        added = table.partitioning.arrange(added)
+    table.replace(rewritten, kept.unionByName(added), properties, arranged=in_place)
 
 
 def _sizes_of_partitions_hit(table: Table, among: list[str], keys: DataFrame) -> dict[str, int]:
@@ -80,22 +114,8 @@ def _sizes_of_partitions_hit(table: Table, among: list[str], keys: DataFrame) ->
     return dict(sizes.dropna().collect())
 
 
-def upsert_newer(
-    table: Table, rows: DataFrame, key: Sequence[str], order: Sequence[Column | str]
-) -> None:
-    """Upsert only the rows that beat the stored one by ``order``, or have none to beat.
-
-    The outcome then depends neither on the order in which rows arrive nor on repeats.
-    """
-    if not table.partitions:
-        table.append(rows)
-        return
-    with cached(rows):
-        upsert(table, newer_than_stored(table, rows, key, order), key)
-
-
 def not_yet_stored(table: Table, rows: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The rows whose key the table lacks. ``rows`` is read several times, so cache it."""
+    """The rows whose key the table lacks. ``rows`` is read several times, so store it first."""
     if not table.partitions:
         return rows
     return join_nulls_equal(rows, stored_matches(table, rows, key).select(*key), key, "left_anti")
@@ -106,7 +126,7 @@ def newer_than_stored(
 ) -> DataFrame:
     """The rows whose key the table lacks, or holds only with rows that are lower by ``order``.
 
-    ``rows`` is read several times, so cache it.
+    ``rows`` is read several times, so store it first.
     """
     if not table.partitions:
         return rows
@@ -123,9 +143,9 @@ def add_totals(
         table.append(increments, properties)
         return
     sums = [F.sum(name).alias(name) for name in increments.columns if name not in key]
-    with cached(increments):
-        touched = table.partitions_of(increments)
-        totals = table.read(touched).unionByName(increments).groupBy(*key).agg(*sums)
+    with held(increments) as added:
+        touched = table.partitions_of(added)
+        totals = table.read(touched).unionByName(added).groupBy(*key).agg(*sums)
         table.replace(touched, totals, properties)
 
 

@@ -9,12 +9,11 @@ from pyspark.sql import functions as F
 from farehouse.functions.clock import wall_clock
 from farehouse.models.corrections import counting, judge_corrections, winning_changes
 from farehouse.models.marts import daily_metrics
-from farehouse.operators.frames import cached
 from farehouse.operators.merge import not_yet_stored
 from farehouse.plans.fact_store import FactStore
 from farehouse.plans.layout import Warehouse
 from farehouse.session import concurrently
-from farehouse.storage.scratch import materialize
+from farehouse.storage.scratch import held, materialize
 from farehouse.storage.table import Table
 
 # The fact table's property that holds the greatest ``ingested_at`` merged.
@@ -49,7 +48,7 @@ def apply_judged(fact: FactStore, quarantine: Table, judged: DataFrame) -> None:
 
 def _quarantine_rejected(quarantine: Table, judged: DataFrame) -> None:
     """Keep each rejected correction once, with its reason, however often it comes."""
-    with cached(judged.where(F.isnotnull("reason")).distinct()) as rejected:
+    with held(judged.where(F.isnotnull("reason")).distinct()) as rejected:
         quarantine.append(not_yet_stored(quarantine, rejected, ("correction_id",)))
 
 

@@ -8,13 +8,14 @@ in any order, in batches or from streams, and the table ends the same.
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from farehouse.models.corrections import CORRECTION_ORDER
 from farehouse.models.silver import SURVIVOR_ORDER
 from farehouse.models.star import trip_facts
-from farehouse.operators.frames import cached
-from farehouse.operators.merge import newer_than_stored, not_yet_stored, upsert, upsert_newer
+from farehouse.operators import merge
 from farehouse.plans.layout import Warehouse
+from farehouse.storage.scratch import held
 from farehouse.storage.table import Properties, Table
 
 FACT_KEY = ("trip_sk",)
@@ -37,19 +38,19 @@ class FactStore(NamedTuple):
             trips = trip_facts(self.table.partitioning.arrange(silver))
             self.table.append(trips, properties, arranged=True)
         else:
-            upsert(self.table, self._uncorrected(silver), FACT_KEY, properties)
+            merge.upsert(self.table, self._uncorrected(silver), FACT_KEY, properties)
 
     def load_unless_outdated(self, silver: DataFrame) -> None:
         """As ``load``, but a stored trip from a later file stays as it is."""
         if self._is_blank:
             self.load(silver)
         else:
-            upsert_newer(self.table, self._uncorrected(silver), FACT_KEY, SURVIVOR_ORDER)
+            merge.upsert_newer(self.table, self._uncorrected(silver), FACT_KEY, SURVIVOR_ORDER)
 
     def add_missing(self, silver: DataFrame) -> None:
         """Add the silver trips that the table lacks, rewriting nothing."""
-        with cached(self._uncorrected(silver)) as trips:
-            self.table.append(not_yet_stored(self.table, trips, FACT_KEY))
+        with held(self._uncorrected(silver)) as trips:
+            self.table.append(merge.not_yet_stored(self.table, trips, FACT_KEY))
 
     def correct(self, winners: DataFrame) -> None:
         """Insert, update and delete as each trip's winning change says, unless a newer one has.
@@ -57,11 +58,12 @@ class FactStore(NamedTuple):
         The ledger is written last: a failure before that only makes the same changes again.
         """
         with (
-            cached(winners),
-            cached(newer_than_stored(self.ledger, winners, FACT_KEY, CORRECTION_ORDER)) as changes,
+            held(winners) as latest,
+            held(merge.newer_than_stored(self.ledger, latest, FACT_KEY, CORRECTION_ORDER)) as new,
         ):
-            upsert(self.table, changes.drop(*CORRECTION_ORDER), FACT_KEY, delete_flag="is_void")
-            self.ledger.append(changes.select(*FACT_KEY, "pickup_date", *CORRECTION_ORDER))
+            versions = new.where(~F.col("is_void")).drop("is_void", *CORRECTION_ORDER)
+            merge.replace_rows(self.table, new, versions, FACT_KEY)
+            self.ledger.append(new.select(*FACT_KEY, "pickup_date", *CORRECTION_ORDER))
 
     @property
     def _is_blank(self) -> bool:

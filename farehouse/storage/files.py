@@ -1,6 +1,8 @@
 """Folder listings and small text files on any file system that Spark can reach."""
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -60,5 +62,15 @@ class Location:
         self._fs.deleteOnExit(folder._path)
         return folder
 
+    @contextmanager
+    def passing_folder(self, prefix: str) -> Iterator["Location"]:
+        """As ``add_temporary_folder``, but the folder goes away at the end of the block."""
+        folder = self.add_temporary_folder(prefix)
+        try:
+            yield folder
+        finally:
+            self._fs.delete(folder._path, True)
+            self._fs.cancelDeleteOnExit(folder._path)
+
     def _qualified(self) -> str:
         return self._fs.makeQualified(self._path).toString()

@@ -1,6 +1,8 @@
 """Intermediate results that outlive any executor, kept under ``spark.checkpoint.dir``."""
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -29,10 +31,24 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     This cuts their lineage, and Spark then plans joins with their true size: it broadcasts them
     if they are below its threshold and shuffles them if not.
     """
+    return _written(rows, scratch_folder(rows.sparkSession, label))
+
+
+@contextmanager
+def held(rows: DataFrame) -> Iterator[DataFrame]:
+    """As ``materialize``, for the actions of one block, so that a stream leaves nothing behind.
+
+    Caching instead would keep one task per configured shuffle partition, however few the rows.
+    """
     spark = rows.sparkSession
-    path = f"{scratch_folder(spark, label)}/rows"
+    with Location(spark, _shared_root(spark)).passing_folder("held") as folder:
+        yield _written(rows, folder.path)
+
+
+def _written(rows: DataFrame, folder: str) -> DataFrame:
+    path = f"{folder}/rows"
     rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
 def _shared_root(spark: SparkSession) -> str:

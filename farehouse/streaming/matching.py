@@ -8,10 +8,11 @@ from pyspark.sql.streaming import StreamingQuery
 
 from farehouse.functions.clock import SECOND, WEEK, tick, whole_units
 from farehouse.models.staging import stage_trips
-from farehouse.operators.frames import cached, join_nulls_equal, union_all
+from farehouse.operators.frames import join_nulls_equal, union_all
 from farehouse.operators.merge import stored_matches
 from farehouse.plans.layout import Warehouse
 from farehouse.schemas import BUSINESS_KEY, CORRECTIONS, FEED
+from farehouse.storage.scratch import held
 from farehouse.streaming.runner import Batch, StreamSettings, read_landing, start
 
 _DELIVERY = ("message_id", "received_at")
@@ -37,8 +38,8 @@ def match_corrections(
     def apply(batch: Batch) -> None:
         events, trips = batch.rows.distinct(), batch.rows.dropDuplicates(list(BUSINESS_KEY))
         with (
-            cached(stored_matches(ledger, trips, BUSINESS_KEY)) as earlier,
-            cached(join_nulls_equal(events, earlier, events.columns, "left_anti")) as new,
+            held(stored_matches(ledger, trips, BUSINESS_KEY)) as earlier,
+            held(join_nulls_equal(events, earlier, events.columns, "left_anti")) as new,
         ):
             if batch.is_new_to(matches):
                 pairs = _pairs(new, new.unionByName(earlier), within)

@@ -12,10 +12,10 @@ from farehouse.models.marts import revenue, summed, trip_count
 from farehouse.models.silver import in_known_zones, valid_trips
 from farehouse.models.staging import stage_trips
 from farehouse.models.star import with_borough, zone_dimension
-from farehouse.operators.frames import cached
 from farehouse.operators.merge import add_totals, not_yet_stored
 from farehouse.plans.layout import Warehouse
 from farehouse.schemas import BUSINESS_KEY, FEED
+from farehouse.storage.scratch import held
 from farehouse.storage.table import Table
 from farehouse.streaming.runner import Batch, StreamSettings, read_landing, start
 
@@ -86,8 +86,8 @@ def _count_trips_once(
     """
 
     def apply(batch: Batch) -> None:
-        trips = in_known_zones(valid_trips(batch.rows), zones).select(*BUSINESS_KEY).distinct()
-        with cached(trips), cached(not_yet_stored(ledger, trips, BUSINESS_KEY)) as new:
+        valid = in_known_zones(valid_trips(batch.rows), zones).select(*BUSINESS_KEY).distinct()
+        with held(valid) as trips, held(not_yet_stored(ledger, trips, BUSINESS_KEY)) as new:
             if batch.is_new_to(report):
                 add_totals(report, totals(new), key, batch.receipt)
             ledger.append(new)

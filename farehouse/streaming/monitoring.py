@@ -14,10 +14,11 @@ from pyspark.sql.streaming import StreamingQuery
 from farehouse.functions.clock import HOUR, floor_to, tick
 from farehouse.models.silver import ZONE_ROLES, with_zone_flags
 from farehouse.models.staging import stage_trips, with_trip_times
-from farehouse.operators.merge import upsert
+from farehouse.operators.merge import replace_rows
 from farehouse.plans.layout import Warehouse
 from farehouse.quality import rules
 from farehouse.schemas import FEED
+from farehouse.storage.scratch import held
 from farehouse.streaming.runner import Batch, StreamSettings, read_landing, start
 
 # A message is late if it is received more than this after its dropoff.
@@ -55,7 +56,8 @@ def monitor_quality(
     report = warehouse.table("feed_quality")
 
     def apply(batch: Batch) -> None:
-        upsert(report, batch.rows, ("hour_start", "vendor_id"))
+        with held(batch.rows) as totals:
+            replace_rows(report, totals, totals, ("hour_start", "vendor_id"))
 
     feed = stage_trips(read_landing(warehouse.spark, landing, FEED, settings))
     return start(hourly_faults(feed, zones), apply, [report], settings, output_mode="update")

@@ -25,7 +25,7 @@ def table(spark, tmp_path, request) -> Table:
     [None, "MAX_RESHUFFLED_ROWS", "MAX_BROADCAST_KEYS"],
     ids=["small table", "large table", "many changes"],
 )
-def test_an_upsert_rewrites_only_partitions_that_lose_a_row(spark, table, monkeypatch, limit):
+def test_a_change_rewrites_only_partitions_that_lose_a_row(spark, table, monkeypatch, limit):
     if limit:
         monkeypatch.setattr(merge, limit, 0)
     changes = [
@@ -36,7 +36,8 @@ def test_an_upsert_rewrites_only_partitions_that_lose_a_row(spark, table, monkey
         (APRIL, 9, 0, True),
         (MAY, 1, 70, False),
     ]
-    merge.upsert(table, frame(spark, changes, f"{ROW}, gone boolean"), KEY, delete_flag="gone")
+    named = frame(spark, changes, f"{ROW}, gone boolean")
+    merge.replace_rows(table, named, named.where("NOT gone").drop("gone"), KEY)
     assert values(table.read()) == [
         (JANUARY, 1, 10),
         (JANUARY, None, None),
@@ -49,6 +50,11 @@ def test_an_upsert_rewrites_only_partitions_that_lose_a_row(spark, table, monkey
     assert [label[:7] for label in replaced] == ["2024-01", "2024-02"]
 
 
+def test_an_upsert_replaces_and_adds_in_stored_and_new_partitions(spark, table):
+    merge.upsert(table, frame(spark, [(JANUARY, None, 3), (MARCH, 2, 2), (MAY, 1, 1)], ROW), KEY)
+    assert values(table.read(), "n") == [1, 2, 3, 10, 20, 40, 50, 60]
+
+
 def test_an_empty_upsert_only_sets_its_properties(spark, table):
     folders = table.folders()
     merge.upsert(table, frame(spark, [], ROW), KEY, {"mark": "2"})

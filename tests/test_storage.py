@@ -120,6 +120,16 @@ def test_intermediate_results_go_to_the_sessions_shared_folder(session, tmp_path
     assert all(str(tmp_path) in file for file in stored.inputFiles())
 
 
+def test_held_rows_leave_nothing_behind_even_after_a_failure(session, tmp_path):
+    session.conf.set("spark.sql.legacy.setCommandRejectsSparkCoreConfs", False)
+    session.conf.set(scratch.CHECKPOINT_SETTING, str(tmp_path))
+    (tmp_path / "of another job").mkdir()
+    with pytest.raises(InterruptedError), scratch.held(session.range(2)) as rows:
+        assert values(rows, "id") == [0, 1]
+        raise InterruptedError
+    assert [folder.name for folder in tmp_path.iterdir()] == ["of another job"]
+
+
 def test_a_cluster_without_a_shared_folder_is_refused(session, monkeypatch):
     session.conf.set("spark.sql.legacy.setCommandRejectsSparkCoreConfs", False)
     session.conf.set(scratch.CHECKPOINT_SETTING, "")
