@@ -1,4 +1,4 @@
-"""Adding months to a built warehouse at a cost that does not grow with its history."""
+"""Adding months to a built warehouse from their files alone."""
 
 from functools import partial
 
