@@ -34,7 +34,7 @@ def _value_counts(staged: DataFrame, columns: Sequence[str]) -> DataFrame:
         by_slot[_SLOTS.get(types[name], "whole")].append(name)
 
     def counted(slot: str, names: list[str]) -> DataFrame:
-        # Counting by date and position instead of by two texts takes half the time.
+        # A date and a position are cheaper to group by than two texts.
         values = F.posexplode(F.array(*names)).alias("position", slot)
         column_name = F.get(F.lit(names), "position").alias("column_name")
         return (
