@@ -44,12 +44,12 @@ class Location:
         finally:
             stream.close()
 
-    def add_file(self, name: str, text: str) -> None:
-        """Add a new file to this folder. Readers see all of its text or no file."""
+    def add_file(self, name: str, content: str | bytes) -> None:
+        """Add a new file to this folder. Readers see all of its content or no file."""
         draft, final = self / f".draft-{uuid.uuid4().hex}", self / name
         stream = self._fs.create(draft._path, False)
         try:
-            stream.write(text.encode())
+            stream.write(content.encode() if isinstance(content, str) else content)
         finally:
             stream.close()
         if final.exists() or not self._fs.rename(draft._path, final._path):
