@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from farehouse.llm.arrays import from_lists
 from farehouse.llm.columns import text_of
 from farehouse.llm.tokenizing import library_encoder, share_tokenizer
-from farehouse.llm.workers import BATCH_BYTES, prepare_workers, slices
+from farehouse.llm.workers import SLICE_BYTES, prepare_workers, slices
 
 _TOKENS = "doc_id long, part int, offset long, n_tokens long, ids array<int>"
 _PARTS = "part int, base long, n_tokens long"
@@ -132,7 +132,7 @@ def write_token_files(
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         part, written = TaskContext.get().partitionId(), 0
         for batch in batches:
-            for doc_ids, texts in slices(BATCH_BYTES, *batch.columns):
+            for doc_ids, texts in slices(SLICE_BYTES, *batch.columns):
                 ids = library_encoder(shared.value).encode(texts, end_id)
                 offsets = written + from_lists(ids)[1]
                 written = offsets[-1]

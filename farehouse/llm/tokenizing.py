@@ -13,6 +13,7 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from tokenizers import Tokenizer
@@ -23,7 +24,7 @@ from farehouse.llm.workers import vectorised
 
 CACHE_BYTES = 48 << 20
 
-_CHUNKS_AT_ONCE = 20_000
+_CHUNKS_AT_ONCE = 10_000
 
 # One character of each class that split patterns tell apart.
 _PROBE_CHARACTERS = "sZé7.' \n\xa0"
@@ -107,19 +108,24 @@ class CachingEncoder:
         return to_lists(ended, offsets + np.arange(len(offsets)))
 
     def _ids_of(self, chunks: pa.Array) -> pa.ListArray:
-        seen = len(self._known)
-        coded = pa.concat_arrays([self._known, chunks]).dictionary_encode()
-        known = coded.dictionary
+        coded = chunks.dictionary_encode()
+        # Streaming the cache past the batch's few chunks needs no hash table of the cache's size.
+        in_batch = pc.index_in(self._known, coded.dictionary).fill_null(-1).to_numpy()
+        place = np.full(len(coded.dictionary), -1, np.int32)
+        place[in_batch[in_batch >= 0]] = np.flatnonzero(in_batch >= 0)
+        new = coded.dictionary.filter(place < 0)
+        place[place < 0] = len(self._known) + np.arange(len(new))
         new_ids = [
-            self._encode_chunks(known[at : at + _CHUNKS_AT_ONCE].to_numpy(False).tolist())
-            for at in range(seen, len(known), _CHUNKS_AT_ONCE)
+            self._encode_chunks(new[at : at + _CHUNKS_AT_ONCE].to_numpy(False).tolist())
+            for at in range(0, len(new), _CHUNKS_AT_ONCE)
         ]
-        known_ids = pa.concat_arrays([self._known_ids, *new_ids])
-        ids = known_ids.take(coded.indices[seen:])
+        self._known = pa.concat_arrays([self._known, new])
+        self._known_ids = pa.concat_arrays([self._known_ids, *new_ids])
+        ids = self._known_ids.take(place[coded.indices.to_numpy()])
         # Frequent chunks are met first, so the older half of a full cache is the one to keep.
-        while known.nbytes + known_ids.nbytes > CACHE_BYTES:
-            known, known_ids = known[: len(known) // 2], known_ids[: len(known) // 2]
-        self._known, self._known_ids = known, known_ids
+        while self._known.nbytes + self._known_ids.nbytes > CACHE_BYTES:
+            half = len(self._known) // 2
+            self._known, self._known_ids = self._known[:half], self._known_ids[:half]
         return ids
 
     def _cut(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:

@@ -16,6 +16,7 @@ from farehouse.storage.files import Location
 from farehouse.storage.scratch import scratch_folder
 
 BATCH_BYTES = 8 << 20
+SLICE_BYTES = 4 << 20
 
 _BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _LIBRARY = Path(__file__).parents[1]
@@ -40,7 +41,7 @@ def vectorised(
     spark: SparkSession,
     function: Callable[..., pa.Array],
     returns: str,
-    slice_bytes: int = BATCH_BYTES,
+    slice_bytes: int = SLICE_BYTES,
 ) -> Callable[..., Column]:
     """An Arrow UDF that hands ``function`` about ``slice_bytes`` of text at a time."""
     prepare_workers(spark)
@@ -52,7 +53,10 @@ def vectorised(
 
 
 def slices(size: int, *columns: pa.Array) -> Iterator[list[pa.Array]]:
-    """Cut columns between rows, so that a slice exceeds ``size`` bytes of text by one row at most."""
+    """Cut columns between rows, so that a slice exceeds ``size`` bytes of text by a row at most.
+
+    Arrow keeps the memory that it frees, so that is handed back to the executor after each slice.
+    """
     row_bytes = np.ones(len(columns[0]), np.int64)
     for column in columns:
         if column.type in (pa.string(), pa.large_string()):
@@ -60,6 +64,7 @@ def slices(size: int, *columns: pa.Array) -> Iterator[list[pa.Array]]:
     cuts = np.flatnonzero(np.diff((np.cumsum(row_bytes) - row_bytes) // size)) + 1
     for start, end in zip([0, *cuts], [*cuts, len(row_bytes)]):
         yield [column[start:end] for column in columns]
+        pa.default_memory_pool().release_unused()
 
 
 def _zipped_library() -> bytes:
