@@ -25,7 +25,7 @@ def _level_floors() -> np.ndarray:
     return np.array(floors)
 
 
-# The least count of levels 1, 2, ..., and what levels 0, 1, ... are read as: their geometric middle.
+# The least count of levels 1, 2, ..., and what levels 0, 1, ... read as: their geometric middle.
 _FLOORS = _level_floors()
 _COUNT_AT = np.sqrt(np.concatenate([[0], _FLOORS[:-1] * (_FLOORS[1:] - 1.0)]))
 
@@ -42,7 +42,7 @@ def build_filter(keys: np.ndarray, counts: np.ndarray) -> np.ndarray:
 def read_counts(
     words: np.ndarray, keys: np.ndarray, start: np.ndarray, size: np.ndarray
 ) -> np.ndarray:
-    """Each key's count, from the filter that lies at its own ``start`` and ``size`` in ``words``."""
+    """Each key's count, from the filter at its own ``start`` and ``size`` in ``words``."""
     levels = np.zeros(len(keys), np.int64)
     rising = np.arange(len(keys))
     while len(rising) and levels[rising[0]] < len(_COUNT_AT) - 1:

@@ -41,7 +41,11 @@ def encode(docs: DataFrame, tokenizer: str, text: str = "text", output: str = "i
     """
     shared = share_tokenizer(docs.sparkSession, tokenizer)
     _require_supported(json.loads(shared.value))
-    ids = vectorised(docs.sparkSession, lambda texts: _codec(shared.value).encode(texts), "array<int>")
+
+    def encode_batch(texts: pa.Array) -> pa.Array:
+        return _codec(shared.value).encode(texts)
+
+    ids = vectorised(docs.sparkSession, encode_batch, "array<int>")
     return docs.withColumn(output, ids(text_of(text)))
 
 
@@ -53,7 +57,11 @@ def decode(rows: DataFrame, tokenizer: str, ids: str = "ids", output: str = "dec
     """
     shared = share_tokenizer(rows.sparkSession, tokenizer)
     _require_supported(json.loads(shared.value))
-    texts = vectorised(rows.sparkSession, lambda lists: _codec(shared.value).decode(lists), "string")
+
+    def decode_batch(lists: pa.Array) -> pa.Array:
+        return _codec(shared.value).decode(lists)
+
+    texts = vectorised(rows.sparkSession, decode_batch, "string")
     return rows.withColumn(output, texts(ids))
 
 
@@ -89,7 +97,8 @@ class SpeculativeMerger:
                 spelling = spellings[left] + spellings[right]
                 if self.merge_exactly(spelling) == [merged]:
                     spellings[merged] = spelling
-                    self._made_at[merged], self._head[merged], self._tail[merged] = rank, left, right
+                    self._made_at[merged] = rank
+                    self._head[merged], self._tail[merged] = left, right
         self._trie, self._token_at = _trie_of(spellings)
 
     def merge(self, letters: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -70,7 +70,9 @@ def score(
         return _score_by_shuffle(docs, counts, text)
     spark, scores = docs.sparkSession, _scorer(counts)
     shared = spark.sparkContext.broadcast(counts.load())
-    scored = vectorised(spark, lambda texts: scores(texts, shared.value), _SCORES_TYPE, _SLICE_BYTES)
+    scored = vectorised(
+        spark, lambda texts: scores(texts, shared.value), _SCORES_TYPE, _SLICE_BYTES
+    )
     return with_fields(docs, scored(text_of(text)))
 
 
@@ -135,11 +137,16 @@ def _probed(keys: DataFrame, counts: NgramCounts, replicas: int) -> DataFrame:
 
     def probe(asked: pa.Table, shard: pa.Table) -> pa.Table:
         loaded, own = LoadedShards.of(width, shard), asked["key"].to_numpy()
-        return pa.table({"key": own, "estimated": loaded.estimated(own), "exact": loaded.exact(own)})
+        return pa.table(
+            {"key": own, "estimated": loaded.estimated(own), "exact": loaded.exact(own)}
+        )
 
     routed = keys.withColumns(
         {"shard": F.expr(f"key div {width}"), "replica": F.pmod("key", F.lit(replicas)).cast("int")}
     )
-    copies = counts.shards.withColumn("replica", F.explode(F.sequence(F.lit(0), F.lit(replicas - 1))))
+    copies = counts.shards.withColumn(
+        "replica", F.explode(F.sequence(F.lit(0), F.lit(replicas - 1)))
+    )
     paired = routed.groupBy("shard", "replica").cogroup(copies.groupBy("shard", "replica"))
-    return paired.applyInArrow(probe, "key long, estimated double, exact long").where("estimated > 0")
+    answers = paired.applyInArrow(probe, "key long, estimated double, exact long")
+    return answers.where("estimated > 0")

@@ -52,8 +52,8 @@ def near_duplicate_classes(docs: DataFrame, similarity: Similarity = Similarity(
     """Each row's ``doc_id``, its ``class_id`` (the least id in its class) and the ``class_size``.
 
     Texts without words, null ones too, make one class. A text shorter than a shingle matches only
-    the same words. Repeated rows all stay and count, a null id names a class only if it has no other
-    id, and columns besides ``doc_id`` and ``text`` are not read.
+    the same words. Repeated rows all stay and count, a null id names a class only if it has no
+    other id, and columns besides ``doc_id`` and ``text`` are not read.
     """
     rows, texts = _classified(docs, similarity)
     classes = texts.groupBy("label").agg(
@@ -70,7 +70,9 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     """
     _, texts = _classified(docs, similarity)
     by_id = F.isnull("doc_id"), "doc_id"
-    keepers = texts.groupBy("label").agg(F.min(F.struct(*by_id, "digest"))["digest"].alias("digest"))
+    keepers = texts.groupBy("label").agg(
+        F.min(F.struct(*by_id, "digest"))["digest"].alias("digest")
+    )
     row = F.struct("*")
     ranked = docs.select(
         digest_of(text_of("text")).alias("digest"),
@@ -100,9 +102,13 @@ def _classified(docs: DataFrame, similarity: Similarity) -> tuple[DataFrame, Dat
     corpus = docs.select("doc_id", text_of("text").alias("text"))
     corpus = corpus.withColumn("digest", digest_of(F.col("text")))
 
-    rows = materialize(corpus.select("doc_id", "digest", sketch_of("text").alias("sketch")), "sketches")
+    rows = materialize(
+        corpus.select("doc_id", "digest", sketch_of("text").alias("sketch")), "sketches"
+    )
     distinct = rows.groupBy("digest").agg(
-        F.min("doc_id").alias("doc_id"), F.count("*").alias("copies"), F.first("sketch").alias("sketch")
+        F.min("doc_id").alias("doc_id"),
+        F.count("*").alias("copies"),
+        F.first("sketch").alias("sketch"),
     )
     texts = materialize(distinct.withColumn("node", F.monotonically_increasing_id()), "texts")
     banded = texts.select("node", "sketch.size", F.explode("sketch.keys").alias("key"))

@@ -1,9 +1,9 @@
 """The n-gram counts of a corpus, kept as shards of a log-frequency Bloom filter.
 
 Tokens are the words of a text with A-Z in lower case, then an end token, which also stands before
-the first word. An n-gram is known by a 62-bit hash, its key. Each shard holds one range of keys, and
-their number grows with the corpus, so every n-gram is counted and no shard outgrows a task. Beside
-its filter, a shard has the exact counts of its single tokens.
+the first word. An n-gram is known by a 62-bit hash, its key. Each shard holds one range of keys,
+and their number grows with the corpus, so every n-gram is counted and no shard outgrows a task.
+Beside its filter, a shard has the exact counts of its single tokens.
 """
 
 import math

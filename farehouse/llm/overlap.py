@@ -91,7 +91,8 @@ def _block_pairs(groups: DataFrame, block_shingles: int) -> DataFrame:
     sided = groups.join(largest, "hub").withColumn("stray", F.col("label") != F.col("main"))
     stray = F.col("stray")
     sized = sided.groupBy("hub").agg(
-        _blocks(stray, block_shingles).alias("strays"), _blocks(~stray, block_shingles).alias("mains")
+        _blocks(stray, block_shingles).alias("strays"),
+        _blocks(~stray, block_shingles).alias("mains"),
     )
     block = F.when(stray, _block_among("strays")).otherwise(F.col("strays") + _block_among("mains"))
     placed = sided.join(sized, "hub").withColumns(
@@ -143,7 +144,9 @@ def _links(cells: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
 
 def _merged(labels: DataFrame, links: DataFrame) -> DataFrame:
     merged = labels.join(connected_components(links).toDF("label", "component"), "label", "left")
-    return materialize(merged.select("node", F.coalesce("component", "label").alias("label")), "labels")
+    return materialize(
+        merged.select("node", F.coalesce("component", "label").alias("label")), "labels"
+    )
 
 
 def overlaps(sets: pa.ListArray) -> np.ndarray:

@@ -88,7 +88,9 @@ def certain_spans(text: Column) -> Column:
         valid = F.filter(matches(text, kind.certain), lambda match: kind.valid(match["value"]))
         return F.transform(valid, lambda match: span(match["start"], F.lit(number), match["end"]))
 
-    return F.sort_array(F.concat(*(of_kind(n, kind) for n, kind in enumerate(KINDS) if kind.certain)))
+    return F.sort_array(
+        F.concat(*(of_kind(n, kind) for n, kind in enumerate(KINDS) if kind.certain))
+    )
 
 
 def proposed_spans(text: Column) -> Column:
@@ -109,7 +111,7 @@ def proposed_spans(text: Column) -> Column:
         match = proposal["match"]
         features = [
             *(proposal[name] for name in ("kind", "valid", "cued")),
-            *(F.regexp_count(match["value"], F.lit(pattern)) for pattern in _FORMAT_COUNTS.values()),
+            *(F.regexp_count(match["value"], F.lit(regex)) for regex in _FORMAT_COUNTS.values()),
             *map(match["before"].rlike, _BEFORE.values()),
             *map(match["after"].rlike, _AFTER.values()),
         ]

@@ -54,7 +54,9 @@ USUALLY_PERSONAL = {
         "0# ## ## ## ##",
     ),
     "ssn": ("1##-1#-1###", "5##-##-####"),
-    "iban": ("DE?? #### #### #### #### ##", "GB??^^^^##############", "FR??#######################"),
+    "iban": (
+        "DE?? #### #### #### #### ##", "GB??^^^^##############", "FR??#######################"
+    ),
     "secret": ("AKIA" + "^" * 16, "ghp_" + "*" * 36, "sk-" + "*" * 32),
 }
 
@@ -123,7 +125,9 @@ def generated_examples(spark: SparkSession, count: int) -> DataFrame:
     masks, names, cues = zip(*cases)
     case = (F.col("id") % len(cases)).cast("int")
     cue = _one_of(F.split(F.lit(["|".join(own) for own in cues])[case], r"\|"), "cue")
-    before = F.concat(_one_of(F.lit([*_OPENINGS]), "opening"), cue, _one_of(F.lit([*_LINKS]), "link"))
+    before = F.concat(
+        _one_of(F.lit([*_OPENINGS]), "opening"), cue, _one_of(F.lit([*_LINKS]), "link")
+    )
     parts = record(
         kind=F.lit([*names])[case],
         before=_filled(before, "before"),
@@ -166,5 +170,7 @@ def _with_checksum(value: Column) -> Column:
         F.sequence(F.lit(0), F.lit(99)),
         lambda digits: F.replace(value, F.lit("??"), F.format_string("%02d", digits)),
     )
-    valid = F.filter(trials, lambda one: F.when(one.rlike("^[A-Z]"), iban(one)).otherwise(card(one)))
+    valid = F.filter(
+        trials, lambda one: F.when(one.rlike("^[A-Z]"), iban(one)).otherwise(card(one))
+    )
     return F.when(value.contains("??"), valid[0]).otherwise(value)

@@ -74,14 +74,16 @@ def _has_key_prefix(value: Column) -> Column:
     return value.rlike("^(?:AKIA|AIza|gh[pos]_|sk[-_]|xox[bp]-|eyJ)")
 
 
-_AT = r"(?:@| ?[\[(]at[\])] ?| at (?=[\p{L}0-9-]++ dot ))"
+_MAILBOX = r"[\p{L}0-9._%+-]"
+_LABEL = r"[\p{L}0-9-]++"
+_AT = rf"(?:@| ?[\[(]at[\])] ?| at (?={_LABEL} dot ))"
 _DOT = r"(?:\.| ?[\[(]dot[\])] ?| dot )"
 _KEY = "[A-Za-z0-9_+/-]"
 
 KINDS = (
     Kind(
         "email",
-        (rf"(?i)(?<![\p{{L}}0-9._%+-])[\p{{L}}0-9._%+-]++{_AT}[\p{{L}}0-9-]++(?:{_DOT}[\p{{L}}0-9-]++)*+",),
+        (rf"(?i)(?<!{_MAILBOX}){_MAILBOX}++{_AT}{_LABEL}(?:{_DOT}{_LABEL})*+",),
         ("email", "e-mail", "mail", "contact", "write to", "courriel", "correo"),
         _has_domain,
         r"(?:\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++",
@@ -109,7 +111,8 @@ KINDS = (
     Kind(
         "phone",
         (
-            r"(?<![0-9])(?:\+?1[ .-]?)?(?:\([0-9]{3}\)|[0-9]{3})[ .-]?[0-9]{3}[ .-]?[0-9]{4}(?![0-9])",
+            r"(?<![0-9])(?:\+?1[ .-]?)?(?:\([0-9]{3}\)|[0-9]{3})"
+            r"[ .-]?[0-9]{3}[ .-]?[0-9]{4}(?![0-9])",
             r"(?<![0-9])[+(]?[0-9](?:[ ()./-]{0,2}[0-9]){6,14}(?!\.?[0-9])",
         ),
         ("phone", "tel", "call", "mobile", "fax", "telefon", "téléphone", "teléfono"),

@@ -68,10 +68,14 @@ def fit_span_model(
     platt = LogisticRegression(regParam=1e-3, maxIter=15).fit(
         margins.withColumn("features", array_to_vector(F.array("margin")))
     )
-    calibrated = f"1 / (1 + exp(-({platt.intercept!r}D + {float(platt.coefficients[0])!r}D * (%s))))"
-    scored = margins.withColumn("probability", F.expr(calibrated % "margin")).collect()
+    (slope,) = platt.coefficients.toArray().tolist()
+
+    def calibrated(margin_sql: str) -> str:
+        return f"1 / (1 + exp(-({platt.intercept!r}D + {slope!r}D * ({margin_sql}))))"
+
+    scored = margins.withColumn("probability", F.expr(calibrated("margin"))).collect()
     by_kind = ([row for row in scored if row.kind == kind] for kind in range(len(KINDS)))
-    return SpanModel(calibrated % margin, tuple(_cheapest_cut(own, miss_cost) for own in by_kind))
+    return SpanModel(calibrated(margin), tuple(_cheapest_cut(own, miss_cost) for own in by_kind))
 
 
 def _labelled_candidates(examples: DataFrame) -> DataFrame:
@@ -92,7 +96,7 @@ def _labelled_candidates(examples: DataFrame) -> DataFrame:
 
 
 def _tree_sql(lines: Iterator[str]) -> str:
-    """One tree from MLlib's description of it: "If (feature 3 <= 0.5)", "Else ...", "Predict: 1.0"."""
+    """One tree from MLlib's description: "If (feature 3 <= 0.5)", "Else ...", "Predict: 1"."""
     words = next(lines).strip(" )").split()
     if words[0] == "Predict:":
         return f"{words[1]}D"

@@ -42,7 +42,9 @@ def redact(docs: DataFrame, model: SpanModel | None = None, text: str = "text")
 def _found(docs: DataFrame, kept: list[Column], model: SpanModel | None, text: str) -> DataFrame:
     model = model or default_model(docs.sparkSession)
     searched = let(text_of(text), lambda whole: F.when(whole.rlike(ANY_TRACE), whole).otherwise(""))
-    both = let(searched, lambda own: record(certain=certain_spans(own), proposed=proposed_spans(own)))
+    both = let(
+        searched, lambda own: record(certain=certain_spans(own), proposed=proposed_spans(own))
+    )
     thresholds = ", ".join(f"{threshold!r}D" for threshold in model.thresholds)
     selected = F.expr(
         f"filter(proposed, candidate -> {model.probability}"
@@ -58,7 +60,7 @@ def _with_reach(spans: Column) -> Column:
     return let(
         running(spans["end"], F.greatest),
         lambda ends: F.transform(
-            spans, lambda span, at: record(span=span, reach=F.coalesce(F.get(ends, at - 1), F.lit(0)))
+            spans, lambda span, at: record(span=span, reach=F.zeroifnull(F.get(ends, at - 1)))
         ),
     )
 
@@ -67,7 +69,9 @@ def _with_outermost(certain: Column, selected: Column) -> Column:
     """The certain spans and those selected ones that lie within no other, by start and kind."""
     longest_first = F.transform(
         F.concat(certain, selected),
-        lambda span, at: record(start=span["start"], back=-span["end"], at=at, end=span["end"], own=span),
+        lambda span, at: record(
+            start=span["start"], back=-span["end"], at=at, end=span["end"], own=span
+        ),
     )
     staying = F.filter(
         let(F.sort_array(longest_first), _with_reach),
@@ -77,7 +81,7 @@ def _with_outermost(certain: Column, selected: Column) -> Column:
 
 
 def _redacted(text: Column, spans: Column) -> Column:
-    # In UTF-32 a substring is found by arithmetic; in UTF-8 each would scan the text from its start.
+    # In UTF-32 a substring is found by arithmetic; in UTF-8 each would scan from the start.
     def between(wide: Column, start: Column, end: Column) -> Column:
         piece = wide.substr(4 * start + 1, 4 * (end - start))
         return F.decode(F.concat(F.lit(codecs.BOM_UTF32_BE), piece), "UTF-32")

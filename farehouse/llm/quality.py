@@ -86,11 +86,11 @@ def assess(docs: DataFrame, rules: Rules = Rules(), text: str = "text") -> DataF
     """Add each document's statistics, its cleaned text and the verdict.
 
     Of the text as it came: ``n_words``, ``word_chars``, ``n_symbols``, ``n_dup_lines`` (lines with
-    a word that equal an earlier one) and ``n_repeat_words`` (words in a five-word window that occurs
-    more than once). ``base_failed`` says that it has too few words or too many repeated ones.
+    a word that equal an earlier one) and ``n_repeat_words`` (words in a five-word window that
+    occurs more than once). ``base_failed`` says that it has too few words or too many repeated.
 
-    Of the cleaning: the failed lines per rule, such as ``n_navigation_lines``, the ``lost_share`` of
-    the characters in lines, and the ``cleaned_text``. Blank lines stay. ``kept`` is false if the
+    Of the cleaning: the failed lines per rule, such as ``n_navigation_lines``, the ``lost_share``
+    of the characters in lines, and the ``cleaned_text``. Blank lines stay. ``kept`` is false if the
     base failed or too much was lost, so a null or empty text, whose counts are all 0, is not kept.
     """
     return with_fields(docs, let(text_of(text), lambda whole: _assessment(whole, rules)))
@@ -107,7 +107,9 @@ def line_fault(line: Column, rules: Rules = Rules()) -> Column:
 
     def fault(words: Column) -> Column:
         separators = F.regexp_count(line, F.lit(_MENU_SEPARATOR))
-        is_menu = let(separators, lambda n: (n > 0) & (words - n <= rules.menu_item_words * (n + 1)))
+        is_menu = let(
+            separators, lambda n: (n > 0) & (words - n <= rules.menu_item_words * (n + 1))
+        )
         is_short = F.length(line) <= rules.notice_chars
         is_notice = line.rlike(rf"(?iu)\b(?:{_any_of(rules.boilerplate_phrases)})\b")
         is_caption = line.rlike(rf"(?iuU)^\W*(?:{_any_of(rules.navigation_phrases)})\W*$")

@@ -68,7 +68,8 @@ def document_shards(spark: SparkSession, folder: str) -> DataFrame:
         F.crc32(text).alias("text_crc32"),
         F.lit("key").alias("law"),
     )
-    return assign_shards(described, SHARDS).withColumn("grown_shard", shard_of("doc_id", SHARDS + 1))
+    placed = assign_shards(described, SHARDS)
+    return placed.withColumn("grown_shard", shard_of("doc_id", SHARDS + 1))
 
 
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:

@@ -6,7 +6,7 @@
     corpus/parts/part-....parquet          part, base, n_tokens: one row per token file
 
 The files hold the documents in ascending ``doc_id``, in the order of their names. A document
-starts at its file's ``base`` plus its own ``offset``, so all files are written at once, in one pass.
+starts at its file's ``base`` plus its own ``offset``, so one pass writes all files at once.
 Both ``doc_id`` and ``offset`` ascend, which lets row-group statistics and page indexes narrow a
 read of some documents or token positions to a few pages. ``parts`` is written last: a corpus
 without it is unfinished.

@@ -53,7 +53,8 @@ def with_token_ids(
     def encode(texts: pa.Array) -> pa.Array:
         return library_encoder(shared.value).encode(texts, end_id)
 
-    return docs.withColumn("ids", vectorised(docs.sparkSession, encode, "array<int>")(text_of(text)))
+    ids = vectorised(docs.sparkSession, encode, "array<int>")
+    return docs.withColumn("ids", ids(text_of(text)))
 
 
 def with_token_counts(

@@ -121,7 +121,8 @@ def test_decoding_passes_over_what_is_no_token(spark):
 
 
 def test_no_rows_stay_none_and_other_models_are_refused(spark, tmp_path):
-    assert bpe.decode(bpe.encode(numbered(spark, []), WORD_TOKENIZER), WORD_TOKENIZER).collect() == []
+    encoded = bpe.encode(numbered(spark, []), WORD_TOKENIZER)
+    assert bpe.decode(encoded, WORD_TOKENIZER).collect() == []
     library = library_tokenizer(WORD_TOKENIZER)
     library.pre_tokenizer = pre_tokenizers.Whitespace()
     library.save(str(tmp_path / "other.json"))

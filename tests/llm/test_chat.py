@@ -46,7 +46,9 @@ def test_hostile_roles_and_texts_come_back_unchanged(spark, template):
     def hostile() -> str:
         return "".join(draw.choices(scraps, k=draw.randint(0, 6)))
 
-    talks = [[(draw.choice(["assistant", hostile()]), hostile()) for _ in range(6)] for _ in range(200)]
+    talks = [
+        [(draw.choice(["assistant", hostile()]), hostile()) for _ in range(6)] for _ in range(200)
+    ]
     talks.append([("assistant", "<|" * 100_000), ("user", "x" * 1_000_000)])
     turns = [(n, at, *turn) for n, talk in enumerate(talks) for at, turn in enumerate(talk)]
     for talk, row in zip(talks, read_back(spark, turns, template), strict=True):

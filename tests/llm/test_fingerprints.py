@@ -14,7 +14,15 @@ def test_fingerprints_are_equal_exactly_for_equal_texts(spark):
     # A Thue-Morse word and its complement collide under every base modulo 2**64.
     morse = "".join("ab"[at.bit_count() % 2] for at in range(4096))
     long = prose(1, 150_000)
-    texts = [*ODD_TEXTS, "\x00", "\x00\x00", morse, morse.translate({97: 98, 98: 97}), long, long[:-1] + "!"]
+    texts = [
+        *ODD_TEXTS,
+        "\x00",
+        "\x00\x00",
+        morse,
+        morse.translate({97: 98, 98: 97}),
+        long,
+        long[:-1] + "!",
+    ]
     rows = by_id(with_fingerprint(numbered(spark, texts * 2)))
     for one, other in itertools.combinations(rows, 2):
         same = (one["text"] or "") == (other["text"] or "")
@@ -28,7 +36,8 @@ def test_a_span_has_the_fingerprint_of_its_text(spark):
         "span", F.expr("substr(text, greatest(start, 0) + 1, coalesce(length, 99))")
     )
     hashed = with_fingerprint(docs, "text", F.col("start"), F.col("length"))
-    assert all(row.fingerprint == row.own for row in with_fingerprint(hashed, "span", output="own").collect())
+    both = with_fingerprint(hashed, "span", output="own").collect()
+    assert all(row.fingerprint == row.own for row in both)
 
 
 def test_common_extensions_equal_brute_force(spark):
@@ -36,7 +45,9 @@ def test_common_extensions_equal_brute_force(spark):
     texts = ["".join(draw.choices("a😀", [9, 1], k=draw.randint(0, 60))) for _ in range(400)]
     pairs = [*zip(range(200), texts, texts[200:]), (200, None, "a"), (201, None, None)]
     starts = F.col("doc_id") % 7, F.col("doc_id") % 11
-    extended = with_common_extension(spark.createDataFrame(pairs, PAIRS), "a", starts[0], "b", starts[1])
+    extended = with_common_extension(
+        spark.createDataFrame(pairs, PAIRS), "a", starts[0], "b", starts[1]
+    )
     expected = [len(commonprefix([(a or "")[n % 7 :], (b or "")[n % 11 :]])) for n, a, b in pairs]
     assert [row["extension"] for row in by_id(extended)] == expected
 

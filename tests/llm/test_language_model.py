@@ -49,7 +49,9 @@ def exact_scores(training: list, texts: list, order: int) -> list[dict]:
 
 def assert_near_exact(rows: list[dict], expected: list[dict]) -> None:
     for name in ("n_tokens", "n_known", "train_tokens", "base_score"):
-        assert [row[name] for row in rows] == pytest.approx([own[name] for own in expected], rel=1e-9)
+        assert [row[name] for row in rows] == pytest.approx(
+            [own[name] for own in expected], rel=1e-9
+        )
     # Quantising two counts moves a token by up to 0.18; a false positive can add a few more.
     errors = np.array([abs(row["score"] - own["score"]) for row, own in zip(rows, expected)])
     sizes = np.array([row["n_tokens"] for row in rows])

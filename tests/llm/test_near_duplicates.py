@@ -68,7 +68,8 @@ def test_classes_equal_those_of_comparing_all_pairs(spark):
     repeats = ["a b c d e " * count for count in (10, 11, 40)]
     texts = [*at_threshold, *below_threshold, *chain, *repeats, long, edited(long, 1, 500)]
     texts += ODD_TEXTS * 2
-    rows, expected = by_id(near_duplicate_classes(numbered(spark, texts))), classes_by_all_pairs(texts)
+    rows = by_id(near_duplicate_classes(numbered(spark, texts)))
+    expected = classes_by_all_pairs(texts)
     assert expected[:4] == [0, 0, 2, 3]
     assert [row["class_id"] for row in rows] == expected
     assert [row["class_size"] for row in rows] == list(map(expected.count, expected))
@@ -88,7 +89,9 @@ def test_exactly_one_row_of_each_class_stays_as_it_was(spark):
     first, second, third = (prose(seed, 100) for seed in range(3))
     rows = [(4, first), (3, edited(first, 1, 1)), (None, first), (5, second), (5, second)]
     rows += [(5, third), (None, "only here"), (9, None), (8, " ")]
-    docs = documents(spark, rows).withColumns({name: F.lit(name) for name in ("digest", "row", "label")})
+    docs = documents(spark, rows).withColumns(
+        {name: F.lit(name) for name in ("digest", "row", "label")}
+    )
     kept = drop_near_duplicates(docs)
     assert kept.columns == docs.columns
     assert Counter(values(kept, "doc_id", "text")) == Counter(rows[at] for at in (1, 3, 5, 6, 8))

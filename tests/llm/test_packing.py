@@ -47,7 +47,11 @@ def test_every_token_has_one_place_in_any_row_order(spark):
     docs += [(7, 20)] * 1500 + [(None, 256), (None, 257), (-1, 100_000)]
     unplaced = [(-2, 0), (-3, None), (-4, -5)]
     forth, back = (
-        pack(spark.createDataFrame(rows, LENGTHS).withColumn("group", F.lit(0)), costs, pieces_per_group=500)
+        pack(
+            spark.createDataFrame(rows, LENGTHS).withColumn("group", F.lit(0)),
+            costs,
+            pieces_per_group=500,
+        )
         for rows in (docs + unplaced, unplaced + docs[::-1])
     )
     expected = [(n, at, min(256, total - at)) for n, total in docs for at in range(0, total, 256)]
@@ -65,7 +69,9 @@ def test_sequences_hold_the_documents_ids_and_padding(spark):
         assert row.ids[ends[-1] :] == [-1] * (row.capacity - ends[-1])
         pieces.update((n, *row.ids[a:b]) for n, a, b in zip(row.doc_ids, [0, *ends], ends))
     encoded = [[*ids, END_ID] for ids in library_ids(library_tokenizer(TRAINING_TOKENIZER), texts)]
-    cut = [(n, *ids[at : at + 128]) for n, ids in enumerate(encoded) for at in range(0, len(ids), 128)]
+    cut = [
+        (n, *ids[at : at + 128]) for n, ids in enumerate(encoded) for at in range(0, len(ids), 128)
+    ]
     assert pieces == Counter(cut * 2)
 
 

@@ -48,7 +48,8 @@ def test_certain_spans_equal_plain_matching_and_always_stay(spark):
     texts = ["".join(draw.choices(scraps, k=draw.randint(0, 12))) for _ in range(1500)] + ODD_TEXTS
     for row in by_id(find_personal_data(numbered(spark, texts))):
         assert row["certain_spans"] == certain(row["text"]), row["text"]
-        assert [span for span in row["spans"] if span in row["certain_spans"]] == row["certain_spans"]
+        staying = [span for span in row["spans"] if span in row["certain_spans"]]
+        assert staying == row["certain_spans"]
 
 
 def test_format_and_context_decide_what_is_redacted(spark):
@@ -91,7 +92,9 @@ def test_examples_that_the_model_has_not_seen_are_judged_right(spark):
 
 def test_very_long_words_and_very_many_spans_take_no_quadratic_time(spark):
     long_runs = ["a" * 300_000 + " 1", "7" * 300_000, "1." * 2 + "1" * 300_000]
-    rows = by_id(redact(numbered(spark, [*long_runs, "a@" + "b." * 100_000, "at 10.0.0.1, " * 10_000])))
+    rows = by_id(
+        redact(numbered(spark, [*long_runs, "a@" + "b." * 100_000, "at 10.0.0.1, " * 10_000]))
+    )
     assert [row["text"] for row in rows] == [*long_runs, "[EMAIL].", "at [IP], " * 10_000]
 
 
@@ -99,7 +102,8 @@ def test_redaction_is_native_and_keeps_all_rows_and_columns(spark):
     clashing = {name: F.lit(0) for name in ("n_chars", "spans", "row", "certain")}
     docs = numbered(spark, ["to a@b.co", "to a@b.co", None]).withColumns(clashing)
     redacted = redact(docs)
-    assert redacted.columns == docs.columns and not runs_python(redacted) and shuffles(redacted) == 0
+    assert redacted.columns == docs.columns
+    assert not runs_python(redacted) and shuffles(redacted) == 0
     assert [row["n_chars"] for row in by_id(redacted)] == [10, 10, None]
     assert find_personal_data(docs.limit(0)).collect() == []
 
@@ -112,6 +116,9 @@ def test_examples_without_look_alikes_are_refused(spark):
 def test_the_report_counts_the_certain_spans_and_leaves_plain_documents_alone(spark, sample_dir):
     for text, row in zip(sample_texts(sample_dir), by_id(personal_data_spans(spark, sample_dir))):
         spans = certain(text)
-        assert all(row[f"n_{kind}"] == [span["kind"] for span in spans].count(kind) for kind in PLAIN_RULES)
-        assert {"{kind}:{start}:{end}".format(**span) for span in spans} <= set(row["spans"].split(","))
+        assert all(
+            row[f"n_{kind}"] == [span["kind"] for span in spans].count(kind) for kind in PLAIN_RULES
+        )
+        listed = {"{kind}:{start}:{end}".format(**span) for span in spans}
+        assert listed <= set(row["spans"].split(","))
         assert re.search("[0-9]{3}|@|[0-9.]{7}", text) or not row["spans"]

@@ -33,7 +33,8 @@ def test_statistics_equal_brute_force(spark):
     texts += [f"a b c d e {prose(1, n)} a b c d e" for n in (39, 40)] + [prose(1, 9), prose(1, 10)]
     texts += [*ODD_TEXTS, *ODD_TEXTS, prose(2, 50_000) * 2, "same " * 50_000, "line.\n" * 20_000]
     rows = by_id(assess(numbered(spark, texts)))
-    assert [{name: row[name] for name in statistics("")} for row in rows] == list(map(statistics, texts))
+    found = [{name: row[name] for name in statistics("")} for row in rows]
+    assert found == list(map(statistics, texts))
     assert not any(row["kept"] and row["base_failed"] for row in rows)
 
 
@@ -64,14 +65,16 @@ def test_failed_lines_go_and_so_does_a_document_that_loses_over_half(spark):
     body = prose(1, 30)
     texts = [body, f"Home | News\n{body}\n\nAll rights reserved.\nEnd."]
     texts += [f"{body}\n{'x' * (len(body) + more)}" for more in (0, 1)] + [None]
-    docs = numbered(spark, texts).withColumns({name: F.lit(0) for name in ("n_chars", "kept", "row")})
+    docs = numbered(spark, texts).withColumns(
+        {name: F.lit(0) for name in ("n_chars", "kept", "row")}
+    )
     kept = keep_clean(docs)
     assert kept.columns == docs.columns
     expected = [body, f"{body}\n\nEnd.", body]
     assert [(row["text"], row["n_chars"]) for row in by_id(kept)] == [(t, len(t)) for t in expected]
     assert not runs_python(kept) and shuffles(kept) == 0
     mended = by_id(assess(docs))[1]
-    assert (mended["kept"], mended["n_navigation_lines"], mended["n_boilerplate_lines"]) == (True, 1, 1)
+    assert mended["kept"] and mended["n_navigation_lines"] == mended["n_boilerplate_lines"] == 1
 
 
 def test_no_rows_stay_none(spark):

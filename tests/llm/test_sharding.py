@@ -25,7 +25,8 @@ def test_shares_follow_the_weights_whatever_the_type_of_the_key(keys):
 
 
 def test_a_new_shard_takes_its_share_and_nothing_else_moves(keys):
-    assert Counter(values(moved_rows(keys, 16, 17), "new_shard")) == pytest.approx({16: KEYS / 17}, 0.06)
+    moves = Counter(values(moved_rows(keys, 16, 17), "new_shard"))
+    assert moves == pytest.approx({16: KEYS / 17}, 0.06)
 
 
 def test_only_the_rows_of_a_retired_shard_move(keys):
@@ -60,5 +61,7 @@ def test_no_rows_stay_none_and_useless_weights_are_refused(spark):
 
 def test_the_report_has_sizes_and_grows_only_into_the_new_shard(spark, small_dir):
     rows = by_id(document_shards(spark, small_dir))
-    assert [row["size"] for row in rows] == [len(text.encode()) + 1 for text in sample_texts(small_dir)]
+    assert [row["size"] for row in rows] == [
+        len(text.encode()) + 1 for text in sample_texts(small_dir)
+    ]
     assert all(row["grown_shard"] in (row["shard"], SHARDS) for row in rows)

@@ -41,7 +41,8 @@ def test_documents_come_back_with_their_places(spark, corpus):
     rows, expected = by_id(TokenFiles(spark, str(corpus)).documents()), ended(TEXTS)
     assert [row["ids"] for row in rows] == expected
     ends = list(itertools.accumulate(map(len, expected)))
-    assert [(row["start"], row["start"] + row["n_tokens"]) for row in rows] == list(zip([0, *ends], ends))
+    places = [(row["start"], row["start"] + row["n_tokens"]) for row in rows]
+    assert places == list(zip([0, *ends], ends))
 
 
 def test_files_ascend_and_have_the_encoding_row_groups_and_page_indexes(corpus):
@@ -52,7 +53,9 @@ def test_files_ascend_and_have_the_encoding_row_groups_and_page_indexes(corpus):
     assert len(groups) > len(files) == 3
     wanted = "RLE_DICTIONARY" if corpus.name.startswith("dictionary") else "DELTA_BINARY_PACKED"
     assert all(wanted in group.column(4).encodings for group in groups)
-    assert all(group.column(0).has_column_index and group.column(4).has_offset_index for group in groups)
+    assert all(
+        group.column(0).has_column_index and group.column(4).has_offset_index for group in groups
+    )
 
 
 def test_a_span_is_that_stretch_of_all_ids(spark, corpus):
@@ -88,5 +91,7 @@ def test_no_rows_make_an_empty_corpus_that_is_not_overwritten(spark, tmp_path):
 
 
 def test_the_contents_report_has_each_documents_checksum(spark, small_dir):
-    expected = [zlib.crc32(struct.pack(f"<{len(ids)}I", *ids)) for ids in ended(sample_texts(small_dir))]
+    expected = [
+        zlib.crc32(struct.pack(f"<{len(ids)}I", *ids)) for ids in ended(sample_texts(small_dir))
+    ]
     assert [row["ids_crc32"] for row in by_id(token_file_contents(spark, small_dir))] == expected
