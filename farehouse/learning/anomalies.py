@@ -37,8 +37,8 @@ MIN_PEERS = 20
 # A trip is suspect from this score.
 SUSPECT_SCORE = 6.0
 
-# The deviation given to a NaN or infinite reading, and the most that any signal counts for.
-MAX_DEVIATION = 100.0
+# The deviation given to a NaN or infinite reading.
+UNMEASURABLE_DEVIATION = 100.0
 
 # A normal distribution's 95th percentile, in standard deviations.
 _P95_IN_SIGMAS = 1.645
@@ -126,5 +126,9 @@ def _deviation(reading: Column, norm: Column) -> Column:
     excess = reading - norm["usual"]
     tail = F.when(excess > 0, norm["high"] - norm["usual"]).otherwise(norm["usual"] - norm["low"])
     sigmas = excess / F.greatest(tail / _P95_IN_SIGMAS, F.lit(_MIN_SIGMA))
-    capped = F.greatest(F.least(sigmas, F.lit(MAX_DEVIATION)), F.lit(-MAX_DEVIATION))
-    return F.when(reading.isNull(), 0.0).otherwise(capped)
+    return (
+        F.when(reading.isNull(), 0.0)
+        .when(is_finite(sigmas), sigmas)
+        .when(reading < 0, -UNMEASURABLE_DEVIATION)
+        .otherwise(UNMEASURABLE_DEVIATION)
+    )

@@ -11,10 +11,10 @@ from farehouse.models.marts import trip_count
 from farehouse.operators.clustering import k_means
 from farehouse.storage.scratch import materialize
 
-HISTORY_WEEKS = 12
-
-# The days before the forecast that set its overall level.
+# The latest days of service set the forecast's overall level. A date with less than this share of
+# its weekday's usual trips is no such day, but a stray date from a wrong clock.
 _RECENT_DAYS = 14
+_MIN_SHARE_OF_USUAL = 0.1
 
 # How many trips it takes for a zone's own pattern to weigh as much as the broader one.
 _PRIOR_TRIPS = 10.0
@@ -23,7 +23,7 @@ _SLOT = ["zone_id", "weekday", "pickup_hour"]
 
 
 def forecast_week(fact: DataFrame, dim_zone: DataFrame, first_day: date) -> DataFrame:
-    """Every zone's pickups for each hour of the week from ``first_day``, learnt from before it.
+    """Every zone's pickups for each hour of the week from ``first_day``, learnt from all before.
 
     A forecast is the city's expected trips on that weekday times the share of them that falls to
     the zone and hour. The actual count and that of a week earlier stand beside it. The trips are
@@ -31,7 +31,7 @@ def forecast_week(fact: DataFrame, dim_zone: DataFrame, first_day: date) -> Data
     """
     day = F.col("pickup_date")
     hourly = materialize(
-        fact.where((day >= first_day - HISTORY_WEEKS * WEEK) & (day < first_day + WEEK))
+        fact.where(day < first_day + WEEK)
         .groupBy(F.col("pu_zone_id").alias("zone_id"), day, "pickup_hour")
         .agg(F.count("*").alias("trips"))
         .withColumn("weekday", F.weekday(day)),
@@ -47,7 +47,7 @@ def forecast_week(fact: DataFrame, dim_zone: DataFrame, first_day: date) -> Data
         trips_if((day >= first_day - WEEK) & (day < first_day)).alias("week_before_trips"),
     )
     slots = _week_slots(dim_zone, first_day).join(observed, _SLOT, "left").fillna(0)
-    levels = _weekday_levels(hourly.where(day < first_day), first_day)
+    levels = _weekday_levels(hourly.where(day < first_day))
     return (
         _with_share_of_day(slots)
         .join(levels, "weekday", "left")
@@ -105,17 +105,24 @@ def _with_share_of_day(slots: DataFrame) -> DataFrame:
     )
 
 
-def _weekday_levels(history: DataFrame, first_day: date) -> DataFrame:
-    """The city's expected trips per weekday. Medians keep storms and festivals out of it."""
+def _weekday_levels(history: DataFrame) -> DataFrame:
+    """The city's expected trips per weekday.
+
+    Medians keep storms and festivals out of it. Each date weighs as much as its trips, so any
+    number of stray dates with a trip or two cannot drag the median down.
+    """
+    usual_day = F.percentile("trips", 0.5, F.col("trips")).over(Window.partitionBy("weekday"))
     days = (
         history.groupBy("pickup_date", "weekday")
         .agg(F.sum("trips").alias("trips"))
-        .withColumn("usual", F.median("trips").over(Window.partitionBy("weekday")))
+        .withColumn("usual", usual_day)
+        .withColumn("ratio", F.col("trips") / F.col("usual"))
     )
-    recent = days.where(F.datediff(F.lit(first_day), "pickup_date") <= _RECENT_DAYS)
-    trend = recent.agg(F.median(F.col("trips") / F.col("usual"))).scalar()
+    in_service = days.where(F.col("ratio") >= _MIN_SHARE_OF_USUAL)
+    recent = in_service.orderBy(F.desc("pickup_date")).limit(_RECENT_DAYS)
+    trend = recent.agg(F.median("ratio")).scalar()
     usual = days.groupBy("weekday").agg(F.max("usual").alias("usual"))
-    return usual.select("weekday", (F.col("usual") * F.coalesce(trend, F.lit(1.0))).alias("level"))
+    return usual.select("weekday", (F.col("usual") * trend).alias("level"))
 
 
 def cluster_zones(fact: DataFrame, clusters: int = 4, min_trips: int = 20) -> DataFrame:

@@ -153,6 +153,14 @@ def test_trips_of_the_forecast_week_do_not_change_it(spark, dim_zone):
     assert_same_rows(*forecasts)
 
 
+def test_an_old_history_counts_and_stray_dates_do_not_drag_it_down(spark, dim_zone):
+    history = [trip(at("2023-01-02 10:00:00") + timedelta(days)) for days in range(14)] * 100
+    strays = [trip(at("2024-03-24 10:00:00") - timedelta(days)) for days in range(70)]
+    week = demand.forecast_week(fact(spark, history + strays), dim_zone, date(2024, 3, 25))
+    busy = week.where("zone_id = 1 AND hour(hour_start) = 10")
+    assert values(busy, "forecast_trips") == pytest.approx([100] * 7)
+
+
 @pytest.mark.query("zone_profile_clusters")
 def test_every_zone_is_nearest_to_its_own_clusters_centre(result, trips):
     hours = defaultdict(lambda: np.zeros(24))
@@ -211,3 +219,12 @@ def test_planted_faults_and_no_other_trips_are_suspect(spark, dim_zone):
         (13, "distance"),
         (14, "tip"),
     ]
+
+
+def test_the_more_extreme_of_two_extreme_trips_scores_higher(spark, dim_zone):
+    extremes = [trip(vendor_id=2, fare_amount=1e6), trip(vendor_id=3, fare_amount=1e9)]
+    rows = fact(spark, [trip()] * 100 + extremes)
+    norms = materialize(anomalies.learn_norms(rows, dim_zone), "norms")
+    scores = anomalies.score_trips(rows, dim_zone, norms)
+    (_, high), (_, higher) = values(scores.where("is_suspect"), "vendor_id", "fare_deviation")
+    assert anomalies.UNMEASURABLE_DEVIATION < high < higher
