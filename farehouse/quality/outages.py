@@ -17,8 +17,9 @@ def vendor_outages(
 ) -> DataFrame:
     """Each vendor's outages from ``first_day`` until before ``end_day``, in whole hours.
 
-    ``expected_trips`` is the vendor's share of the period's rows times the rows that the others
-    delivered meanwhile. Judging by that, and not by length, spares small vendors and quiet nights.
+    ``expected_trips`` is the rows that the others delivered meanwhile, times the vendor's rows per
+    row of theirs in the rest of the period. Judging by that, and not by length, spares small
+    vendors and quiet nights. A silence outside of which the others have no row cannot be judged.
     All work after the first aggregate is on counts per vendor and hour.
     """
     start, end, pickup = wall_clock(first_day), wall_clock(end_day), F.col("pickup_ts")
@@ -30,21 +31,23 @@ def vendor_outages(
 
     vendor, hour = Window.partitionBy("vendor_id"), F.col("hour")
     following = F.coalesce(F.lead(hour).over(vendor.orderBy(hour)), tick(end, HOUR))
-    share = F.sum("count").over(vendor) / active.agg(F.sum("count")).scalar()
+    own = F.sum("count").over(vendor)
     described = active.withColumns(
-        {"is_first": hour == F.min(hour).over(vendor), "following": following, "share": share}
+        {"is_first": hour == F.min(hour).over(vendor), "following": following, "own_trips": own}
     )
     silences = fan_out(
         {"since": F.when(F.col("is_first"), tick(start, HOUR)), "until": hour},
         {"since": hour + 1, "until": F.col("following")},
     )
     since, until = F.col("since"), F.col("until")
+    all_others = active.agg(F.sum("count")).scalar() - F.col("own_trips")
+    per_other_trip = F.try_divide("own_trips", all_others - F.col("other_trips"))
     return (
-        described.select("vendor_id", "share", silences)
+        described.select("vendor_id", "own_trips", silences)
         .where(since < until)
         .withColumn("hour", F.explode(F.sequence(since, until - 1)))
         .join(active.groupBy("hour").agg(F.sum("count").alias("other_trips")), "hour")
-        .groupBy("vendor_id", "share", "since", "until")
+        .groupBy("vendor_id", "own_trips", "since", "until")
         .agg(F.sum("other_trips").alias("other_trips"))
         .select(
             "vendor_id",
@@ -52,7 +55,7 @@ def vendor_outages(
             tick_start(until, HOUR).alias("silent_until"),
             (until - since).alias("silent_hours"),
             "other_trips",
-            (F.col("share") * F.col("other_trips")).alias("expected_trips"),
+            (per_other_trip * F.col("other_trips")).alias("expected_trips"),
         )
         .where(F.col("expected_trips") >= min_missing)
     )

@@ -22,13 +22,13 @@ SELECT * FROM (
     SELECT
         s.*,
         date_diff('hour', silent_from, silent_until) AS silent_hours,
-        count() AS other_trips,
-        count() * any_value(vendor_share) AS expected_trips
+        sum(n) FILTER (hour_start >= silent_from AND hour_start < silent_until)::BIGINT
+            AS other_trips,
+        sum(n) FILTER (t.vendor_id = s.vendor_id) / sum(n) FILTER (
+            t.vendor_id <> s.vendor_id AND (hour_start < silent_from OR hour_start >= silent_until)
+        ) * other_trips AS expected_trips
     FROM silences s
-    JOIN trips ON hour_start >= silent_from AND hour_start < silent_until
-    JOIN (
-        SELECT vendor_id, count() / sum(count()) OVER () AS vendor_share FROM trips GROUP BY 1
-    ) shares ON shares.vendor_id = s.vendor_id
-    GROUP BY ALL
+    JOIN (SELECT *, count() AS n FROM trips GROUP BY ALL) t ON silent_from < silent_until
+    GROUP BY s.vendor_id, silent_from, silent_until
 )
 WHERE expected_trips >= 20
