@@ -1,8 +1,8 @@
 """How busy the fleet is and how fast it moves.
 
 Overlaps and waits are found by sweeping over trip starts and ends instead of pairing trips.
-Events of one instant are summed before any window, and windows span a minute or an hour. The
-clock's resolution therefore bounds what a task sorts, however busy a day, vendor or zone is.
+Events of one instant are summed before any window. Overlaps are then swept minute by minute, and
+waits in range slices of even size, however busy a day, vendor or zone is.
 """
 
 from datetime import timedelta
@@ -23,6 +23,7 @@ from farehouse.functions.dates import is_weekend
 from farehouse.models.marts import summed, trip_count
 from farehouse.models.star import with_borough
 from farehouse.operators.frames import fan_out
+from farehouse.operators.sequence import with_least_later
 
 # A faster trip is a fault of the meter or its clock.
 MAX_SPEED_MPH = 80
@@ -76,39 +77,29 @@ def _first_peak() -> Column:
 
 
 def next_pickup_waits(fact: DataFrame, horizon: timedelta = HOUR) -> DataFrame:
-    """Per zone and hour of dropoff, how often and how soon the same vendor picks up there next.
-
-    This is an as-of join, cut into periods as long as the ``horizon``. A dropoff's match lies in
-    its own period or is the first pickup of the next, which is therefore carried back into it.
-    """
-    no_time = F.lit(None).cast("timestamp_ntz")
+    """Per zone and hour of dropoff, how often and how soon the same vendor picks up there next."""
     pickup = {
         "zone_id": F.col("pu_zone_id"),
-        "period": tick("pickup_ts", horizon),
         "at": F.col("pickup_ts"),
         "pickup": F.when(F.isnotnull("vendor_id"), F.col("pickup_ts")),
         "dropoffs": F.lit(0),
     }
-    carried_back = pickup | {"period": pickup["period"] - 1, "at": no_time}
     dropoff = {
         "zone_id": F.col("do_zone_id"),
-        "period": tick("dropoff_ts", horizon),
         "at": F.col("dropoff_ts"),
-        "pickup": no_time,
+        "pickup": F.lit(None).cast("timestamp_ntz"),
         "dropoffs": F.lit(1),
     }
-    key = ("vendor_id", "zone_id", "period")
-    strictly_later = (
-        Window.partitionBy(*key)
-        .orderBy(F.desc_nulls_first("at"))
-        .rowsBetween(Window.unboundedPreceding, -1)
-    )
-    waits = (
-        fact.select("vendor_id", fan_out(pickup, carried_back, dropoff))
+    key = ("vendor_id", "zone_id")
+    instants = (
+        fact.select("vendor_id", fan_out(pickup, dropoff))
         .groupBy(*key, "at")
         .agg(F.min("pickup").alias("pickup"), F.sum("dropoffs").alias("dropoffs"))
-        .withColumn("wait", seconds_between("at", F.min("pickup").over(strictly_later)))
+    )
+    waits = (
+        with_least_later(instants, key, "at", "pickup")
         .where(F.col("dropoffs") > 0)
+        .withColumn("wait", seconds_between("at", "least_later"))
     )
     followed = F.when(F.col("wait") <= horizon.total_seconds(), F.col("dropoffs"))
     return waits.groupBy(

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from farehouse.operators.frames import join_nulls_equal
@@ -19,11 +19,7 @@ def with_position_and_next(
     one row per key and slice carries the count and the successor across the cuts. ``order`` must
     leave no ties. ``slices`` defaults to what Spark chooses for a shuffle.
     """
-    columns = [*key, *order]
-    ranged = rows.repartitionByRange(*([slices] if slices else []), *columns)
-    # Range bounds come from a sample, so the slices are fixed on disk before they are used twice.
-    sliced = materialize(ranged.withColumn("_slice", F.spark_partition_id()), "slices")
-
+    sliced = _sliced(rows, [*key, *order], slices)
     slice_key = [*key, "_slice"]
     across = Window.partitionBy(*key).orderBy("_slice")
     carried = (
@@ -43,3 +39,35 @@ def with_position_and_next(
         (F.coalesce("_before", F.lit(0)) + F.row_number().over(within)).alias("position"),
         F.coalesce(F.lead(F.struct(*order)).over(within), "_after").alias("next"),
     )
+
+
+def with_least_later(
+    rows: DataFrame, key: Sequence[str], order: str, value: str, slices: int | None = None
+) -> DataFrame:
+    """Add ``least_later``: the least non-null ``value`` among the later rows of the same key.
+
+    This is an as-of join for keys of any size, cut into range slices like
+    ``with_position_and_next``. ``order`` must leave no ties.
+    """
+
+    def least_after(window: WindowSpec, position: str) -> Column:
+        later = window.orderBy(F.desc(position)).rowsBetween(Window.unboundedPreceding, -1)
+        return F.min(value).over(later)
+
+    sliced, slice_key = _sliced(rows, [*key, order], slices), [*key, "_slice"]
+    carried = (
+        sliced.groupBy(*slice_key)
+        .agg(F.min(value).alias(value))
+        .select(*slice_key, least_after(Window.partitionBy(*key), "_slice").alias("_after"))
+        .where(F.isnotnull("_after"))
+    )
+    within = least_after(Window.partitionBy(*slice_key), order)
+    return join_nulls_equal(sliced, materialize(carried, "cuts"), slice_key, "left").select(
+        *rows.columns, F.least(within, "_after").alias("least_later")
+    )
+
+
+def _sliced(rows: DataFrame, columns: Sequence[str], slices: int | None) -> DataFrame:
+    ranged = rows.repartitionByRange(*([slices] if slices else []), *columns)
+    # Range bounds come from a sample, so the slices are fixed on disk before they are used twice.
+    return materialize(ranged.withColumn("_slice", F.spark_partition_id()), "slices")
