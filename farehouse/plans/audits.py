@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from farehouse.plans.layout import Warehouse
 from farehouse.quality.checks import QualityError, Severity
 from farehouse.quality.reconciliation import RECONCILED_TABLES, reconcile_marts
-from farehouse.quality.suite import suite_report
+from farehouse.quality.suite import failure_messages, suite_report
 
 log = logging.getLogger(__name__)
 
@@ -17,11 +17,7 @@ log = logging.getLogger(__name__)
 def run_tests(warehouse: Warehouse, severity: Severity = Severity.ERROR) -> DataFrame:
     """Run all declared tests. With severity ERROR, raise ``QualityError`` if any fails."""
     report = warehouse.table("test_results").overwrite(suite_report(warehouse.models())).read()
-    failed = [
-        f"{line.model}.{line.column_name}: {line.failures} failures of {line.test_name}"
-        for line in report.where(~F.col("passed")).collect()
-    ]
-    _signal(failed, severity)
+    signal(list(failure_messages(report).values()), severity)
     return report
 
 
@@ -33,11 +29,12 @@ def run_reconciliation(warehouse: Warehouse, severity: Severity = Severity.ERROR
         f"the marts disagree with the fact table in {line.pickup_month}"
         for line in report.where(~F.col("reconciled")).collect()
     ]
-    _signal(failed, severity)
+    signal(failed, severity)
     return report
 
 
-def _signal(failures: Sequence[str], severity: Severity) -> None:
+def signal(failures: Sequence[str], severity: Severity) -> None:
+    """Raise one ``QualityError`` for all failures, or log each of them."""
     if failures and Severity(severity) is Severity.ERROR:
         raise QualityError("; ".join(sorted(failures)))
     for failure in sorted(failures):

@@ -1,4 +1,4 @@
-"""Declarative checks on a table. All checks that judge single rows share one scan."""
+"""Declarative checks on a table. They share one scan, but for each further check of uniqueness."""
 
 import logging
 from abc import ABC, abstractmethod
@@ -34,6 +34,14 @@ class Check(ABC):
     name: ClassVar[str]
     column: str
 
+    @property
+    @abstractmethod
+    def rule(self) -> str:
+        """What must hold, in words."""
+
+    def message(self, table: str, failures: int) -> str:
+        return f"{table}.{self.column}: {failures} failures of {self.name} ({self.rule})"
+
 
 class RowCheck(Check):
     """A check that each row passes or fails on its own. Its failures are rows."""
@@ -50,13 +58,18 @@ class ValueCheck(Check):
     """A check on the column's distinct non-null values, so a hot value costs no more than any."""
 
     @abstractmethod
-    def offenders(self, values: DataFrame, tables: Mapping[str, DataFrame]) -> DataFrame:
-        """From each ``value`` and its ``row_count``, those at fault with their ``failures``."""
+    def offends(self, tables: Mapping[str, DataFrame]) -> Column:
+        """True for a ``_value`` at fault, which stands beside its ``row_count``."""
+
+    def failures(self, offends: Column) -> Column:
+        """The aggregate that counts the failures of the values at fault."""
+        return F.count_if(offends)
 
 
 @dataclass(frozen=True)
 class NotNull(RowCheck):
     name = "not_null"
+    rule = "no value may be null"
 
     def fails(self) -> Column:
         return F.isnull(self.column)
@@ -69,6 +82,10 @@ class AcceptedValues(RowCheck):
     name = "accepted_values"
     values: Sequence[object]
 
+    @property
+    def rule(self) -> str:
+        return f"values must be one of {', '.join(map(str, self.values))}"
+
     def fails(self) -> Column:
         return F.isnotnull(self.column) & ~F.col(self.column).isin(*self.values)
 
@@ -81,6 +98,10 @@ class InRange(RowCheck):
     low: float
     high: float
 
+    @property
+    def rule(self) -> str:
+        return f"values must lie from {self.low} to {self.high}"
+
     def fails(self) -> Column:
         return outside(self.column, self.low, self.high)
 
@@ -90,20 +111,25 @@ class AcceptedCodes(ValueCheck):
     """As ``AcceptedValues``, but each unaccepted value is one failure, however often it occurs."""
 
     name = "accepted_values"
+    rule = AcceptedValues.rule
     values: Sequence[object]
 
-    def offenders(self, values: DataFrame, tables: Mapping[str, DataFrame]) -> DataFrame:
-        return values.where(~F.col("value").isin(*self.values)).withColumn("failures", F.lit(1))
+    def offends(self, tables: Mapping[str, DataFrame]) -> Column:
+        return ~F.col("_value").isin(*self.values)
+
+    def failures(self, offends: Column) -> Column:
+        return F.count_distinct(F.when(offends, F.col(self.column)))
 
 
 @dataclass(frozen=True)
 class Unique(ValueCheck):
-    """No value occurs twice. Each repeated value is one failure."""
+    """Each repeated value is one failure."""
 
     name = "unique"
+    rule = "no value may occur twice"
 
-    def offenders(self, values: DataFrame, tables: Mapping[str, DataFrame]) -> DataFrame:
-        return values.where(F.col("row_count") > 1).withColumn("failures", F.lit(1))
+    def offends(self, tables: Mapping[str, DataFrame]) -> Column:
+        return F.col("row_count") > 1
 
 
 @dataclass(frozen=True)
@@ -114,9 +140,16 @@ class Relationship(ValueCheck):
     parent: str
     parent_column: str
 
-    def offenders(self, values: DataFrame, tables: Mapping[str, DataFrame]) -> DataFrame:
-        listed = tables[self.parent].select(F.col(self.parent_column).alias("value"))
-        return values.join(listed, "value", "left_anti").withColumn("failures", F.col("row_count"))
+    @property
+    def rule(self) -> str:
+        return f"values must occur in {self.parent}.{self.parent_column}"
+
+    def offends(self, tables: Mapping[str, DataFrame]) -> Column:
+        listed = tables[self.parent].select(F.col(self.parent_column).alias("_listed"))
+        return ~listed.where(F.col("_listed") == F.col("_value").outer()).exists()
+
+    def failures(self, offends: Column) -> Column:
+        return F.sum(F.when(offends, F.col("row_count")))
 
 
 def evaluate(
@@ -128,21 +161,36 @@ def evaluate(
     """
     if not checks:
         raise ValueError("there are no checks to evaluate")
-    by_row = {no: check for no, check in enumerate(checks, 1) if isinstance(check, RowCheck)}
-    by_value = {no: check for no, check in enumerate(checks, 1) if isinstance(check, ValueCheck)}
-    reports = []
-    if by_row:
-        failed = (F.count_if(check.fails()).alias(f"check_{no}") for no, check in by_row.items())
-        reports.append(_as_report(rows.agg(*failed), by_row))
+    by_row, by_value, unique = {}, {}, []
+    for no, check in enumerate(checks, 1):
+        if isinstance(check, Unique):
+            unique.append({no: check})
+        else:
+            (by_row if isinstance(check, RowCheck) else by_value)[no] = check
+    first, *further = [by_value, *unique] if by_value or not unique else unique
+    scans = [(by_row, first), *(({}, alone) for alone in further)]
+    return union_all(_scan(rows, *scan, tables or {}) for scan in scans)
+
+
+def _scan(
+    rows: DataFrame,
+    by_row: Mapping[int, RowCheck],
+    by_value: Mapping[int, ValueCheck],
+    tables: Mapping[str, DataFrame],
+) -> DataFrame:
+    """Count the rows, and those that fail, per combination of the values to be checked."""
+    failed = [F.count_if(check.fails()).alias(f"check_{no}") for no, check in by_row.items()]
+    if not by_value:
+        return _as_report(rows.agg(*failed), by_row)
+    columns = dict.fromkeys(check.column for check in by_value.values())
+    values = rows.groupBy(*columns).agg(F.count("*").alias("row_count"), *failed)
+    totals = {f"check_{no}": F.sum(f"check_{no}") for no in by_row}
     for no, check in by_value.items():
-        values = (
-            rows.where(F.isnotnull(check.column))
-            .groupBy(F.col(check.column).alias("value"))
-            .agg(F.count("*").alias("row_count"))
-        )
-        failures = F.coalesce(F.sum("failures"), F.lit(0)).alias(f"check_{no}")
-        reports.append(_as_report(check.offenders(values, tables or {}).agg(failures), {no: check}))
-    return union_all(reports)
+        values = values.withColumn("_value", F.col(check.column))
+        values = values.withColumn(f"check_{no}", F.isnotnull("_value") & check.offends(tables))
+        totals[f"check_{no}"] = check.failures(F.col(f"check_{no}"))
+    counts = values.agg(*(F.zeroifnull(total).alias(name) for name, total in totals.items()))
+    return _as_report(counts, {**by_row, **by_value})
 
 
 def _as_report(counts: DataFrame, checks: Mapping[int, Check]) -> DataFrame:
@@ -158,12 +206,14 @@ def _as_report(counts: DataFrame, checks: Mapping[int, Check]) -> DataFrame:
     return counts.select(fan_out(*lines))
 
 
-def enforce(report: DataFrame, table: str, severity: Severity = Severity.ERROR) -> None:
+def enforce(
+    report: DataFrame, checks: Sequence[Check], table: str, severity: Severity = Severity.ERROR
+) -> None:
     """Act on a report of ``evaluate``: raise for the first failed check, or log each of them."""
     stops = Severity(severity) is Severity.ERROR
-    failed = report.where(F.col("failures") > 0).collect()
-    for check in sorted(failed, key=lambda line: line.check_no):
-        message = f"{table}.{check.column_name}: {check.failures} failures of {check.check_name}"
+    failed = report.where(F.col("failures") > 0).select("check_no", "failures").collect()
+    for no, failures in sorted(failed):
+        message = checks[no - 1].message(table, failures)
         if stops:
             raise QualityError(message)
         log.warning(message)
@@ -171,16 +221,20 @@ def enforce(report: DataFrame, table: str, severity: Severity = Severity.ERROR)
 
 def assert_not_null(rows: DataFrame, columns: Sequence[str], table: str) -> None:
     """Raise ``QualityError`` if any of the columns holds a null."""
-    enforce(evaluate(rows, [NotNull(column) for column in columns]), table)
+    _assert_all(rows, [NotNull(column) for column in columns], table)
 
 
 def assert_accepted_values(
     rows: DataFrame, column: str, values: Sequence[object], table: str
 ) -> None:
     """Raise ``QualityError`` if the column holds anything but these values and null."""
-    enforce(evaluate(rows, [AcceptedValues(column, values)]), table)
+    _assert_all(rows, [AcceptedValues(column, values)], table)
 
 
 def assert_range(rows: DataFrame, column: str, low: float, high: float, table: str) -> None:
     """Raise ``QualityError`` if the column holds a value outside the closed range."""
-    enforce(evaluate(rows, [InRange(column, low, high)]), table)
+    _assert_all(rows, [InRange(column, low, high)], table)
+
+
+def _assert_all(rows: DataFrame, checks: Sequence[Check], table: str) -> None:
+    enforce(evaluate(rows, checks), checks, table)

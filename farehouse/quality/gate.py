@@ -31,7 +31,7 @@ def run_gate(
     """Check staged rows in one scan, store the report in ``record``, then act on the outcome.
 
     Call this before writing anything downstream. With severity ERROR it raises ``QualityError``
-    naming the table, column and count of the first failed check.
+    naming the table, column, count and rule of the first failed check.
     """
     report = record.overwrite(gate_report(staged, checks)).read()
-    enforce(report.withColumnRenamed("failed_rows", "failures"), table, severity)
+    enforce(report.withColumnRenamed("failed_rows", "failures"), checks, table, severity)

@@ -10,6 +10,8 @@ from farehouse.operators.frames import union_all
 from farehouse.quality.checks import Check, evaluate
 from farehouse.quality.rules import WAREHOUSE_TESTS
 
+TEST_KEY = ("model", "test_name", "column_name")
+
 
 def suite_report(
     models: Mapping[str, DataFrame], tests: Mapping[str, Sequence[Check]] = WAREHOUSE_TESTS
@@ -28,3 +30,17 @@ def suite_report(
         )
 
     return union_all(map(outcomes, tests))
+
+
+def failure_messages(
+    report: DataFrame, tests: Mapping[str, Sequence[Check]] = WAREHOUSE_TESTS
+) -> dict[str, str]:
+    """What each failed test of a report found and asks for, by 'model.test_name.column_name'."""
+    named = report.where(~F.col("passed")).select(F.concat_ws(".", *TEST_KEY), "failures")
+    failures = dict(named.collect())
+    return {
+        name: test.message(model, failures[name])
+        for model, declared in tests.items()
+        for test in declared
+        if (name := f"{model}.{test.name}.{test.column}") in failures
+    }

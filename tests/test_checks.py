@@ -34,13 +34,13 @@ def test_null_fails_only_the_null_check(spark):
 
 
 def test_an_unaccepted_value_fails_once_per_row(spark):
-    with pytest.raises(QualityError, match="t.x: 2 failures of accepted_values"):
+    with pytest.raises(QualityError, match="t.x: 2 failures of accepted_values .* one of 1, 2"):
         checks.assert_accepted_values(column(spark, 1.0, 7.0, 7.0), "x", [1, 2], "t")
 
 
 @pytest.mark.parametrize("number", [-0.01, 100.01, math.inf, math.nan])
 def test_a_value_outside_the_range_fails(spark, number):
-    with pytest.raises(QualityError, match="t.x: 1 failures of range"):
+    with pytest.raises(QualityError, match="t.x: 1 failures of range .* from 0 to 100"):
         checks.assert_range(column(spark, 50.0, number), "x", 0, 100, "t")
 
 
@@ -83,6 +83,6 @@ def test_a_gate_that_only_warns_logs_every_failure(spark, record, caplog):
     rows = month(spark, trip(pickup_ts=None, trip_distance=101.0))
     run_gate(rows, staging_checks(), "stg", record, Severity.WARN)
     assert caplog.messages == [
-        "stg.pickup_ts: 1 failures of not_null",
-        "stg.trip_distance: 1 failures of range",
+        "stg.pickup_ts: 1 failures of not_null (no value may be null)",
+        "stg.trip_distance: 1 failures of range (values must lie from 0 to 100)",
     ]

@@ -7,14 +7,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from farehouse.analytics.estimates import stratified_sample
+from farehouse.analytics.fleet import next_pickup_waits
 from farehouse.dataset import Dataset
+from farehouse.functions.clock import MICROSECOND, wall_clock
 from farehouse.models import marts
 from farehouse.models.staging import stage_single_month
 from farehouse.models.star import look_up_trips
+from farehouse.operators import sequence
 from farehouse.operators.merge import stored_matches
 from farehouse.plans.fact_loads import high_water_mark
+from farehouse.quality.checks import evaluate
 from farehouse.quality.gate import gate_report
-from farehouse.quality.rules import staging_checks
+from farehouse.quality.rules import WAREHOUSE_TESTS, staging_checks
 from farehouse.storage.table import BY_PICKUP_DATE, Table
 from tests.builders import fact, trip
 from tests.comparing import assert_same_rows, values
@@ -69,6 +73,11 @@ def test_all_staging_checks_share_one_scan(data, plan):
     assert plan(report).count("FileScan") == 1
 
 
+def test_a_models_tests_share_one_scan_but_for_uniqueness(data, stored_fact, plan):
+    report = evaluate(stored_fact.read(), WAREHOUSE_TESTS["fact_trip"], {"dim_zone": data.dim_zone})
+    assert len(re.findall(r"FileScan parquet \[[^]]*(?:trip_sk|zone_id)", plan(report))) == 2
+
+
 def test_a_mart_reads_only_its_columns_and_shuffles_only_partial_sums(stored_fact, plan):
     metrics = marts.daily_metrics(stored_fact.read())
     assert shuffles(plan(metrics)) == 1 and "partial_sum" in plan(metrics)
@@ -102,3 +111,19 @@ def test_a_date_with_a_third_of_all_rows_is_spread_over_several_writers(session)
     placed = BY_PICKUP_DATE.arrange(rows).withColumn("task", F.spark_partition_id()).toArrow()
     sizes = values(placed.group_by("task").aggregate([([], "count_all")]), "count_all")
     assert sum(sizes) == 300_000 and max(sizes) < 30_000
+
+
+def test_one_vendors_busy_second_in_one_zone_is_swept_in_many_slices(session, monkeypatch):
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
+    cut, slices = sequence._sliced, []
+    monkeypatch.setattr(sequence, "_sliced", lambda *given: slices.append(cut(*given)) or slices[0])
+    pickup = wall_clock("2024-01-10 10:00:00") + F.lit(10 * MICROSECOND) * F.col("id")
+    trips = session.range(40_000).withColumns(
+        {
+            **dict.fromkeys(["vendor_id", "pu_zone_id", "do_zone_id"], F.lit(1)),
+            "pickup_ts": pickup,
+            "dropoff_ts": pickup + F.lit(3 * MICROSECOND),
+        }
+    )
+    assert values(next_pickup_waits(trips)) == [(1, 10, 40_000, 39_999, pytest.approx(7e-6))]
+    assert max(values(slices[0].groupBy("_slice").count(), "count")) < 80_000 / 4
