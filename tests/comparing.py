@@ -11,14 +11,17 @@ from pyspark.sql import DataFrame
 
 from farehouse.definitions import definition
 
-# Columns that are rounded, and their last place. A value at a half may go either way.
-ROUNDED_TO = {"avg_fare_per_mile": 1e-4, "tip_rate_pct": 1e-2, "share_pct": 1e-2}
+# Ratios that are rounded. Only one that lies this close to a half may go either way.
+ROUNDED_RATIOS = {"avg_fare_per_mile", "tip_rate_pct", "share_pct"}
+AT_A_HALF = 1e-10
 
 
 @cache
-def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
-    """An in-process DuckDB that holds a folder's trip and zone tables."""
+def connect(data_dir: str, nudge: float = 0) -> duckdb.DuckDBPyConnection:
+    """An in-process DuckDB with a folder's trip and zone tables. It nudges what it rounds."""
     database = duckdb.connect()
+    if nudge:
+        database.execute(f"CREATE MACRO round(x, n := 0) AS system.main.round(x + {nudge}, n)")
     for path in [*Path(data_dir).glob("trip*.parquet"), *Path(data_dir).glob("zone*.parquet")]:
         database.from_arrow(pq.read_table(path)).create(path.stem)
     return database
@@ -41,18 +44,29 @@ def defined(data_dir: str, name: str) -> pa.Table:
     return connect(data_dir).sql(definition(name)).to_arrow_table()
 
 
-def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> None:
+def assert_as_stated(actual: DataFrame | pa.Table, data_dir: str, statement: str) -> None:
+    """The rows of a SQL statement, where a ratio at a half may be rounded down or up."""
+    actual = _arrow(actual)
+    nudges = (-AT_A_HALF, AT_A_HALF) if ROUNDED_RATIOS & set(actual.column_names) else (0,)
+    stated = (connect(data_dir, nudge).sql(statement).to_arrow_table() for nudge in nudges)
+    assert_same_rows(actual, *stated)
+
+
+def assert_same_rows(
+    actual: DataFrame | pa.Table, expected: DataFrame | pa.Table, or_else: pa.Table | None = None
+) -> None:
     """Same column names, order and types, and the same rows up to floating-point error."""
     actual, expected = _arrow(actual), _arrow(expected)
     assert _columns(actual) == _columns(expected), f"{_columns(actual)} != {_columns(expected)}"
     assert actual.num_rows == expected.num_rows, f"{actual.num_rows} rows, not {expected.num_rows}"
     actual, expected = _sorted(actual), _sorted(expected)
+    or_else = expected if or_else is None else _sorted(or_else)
     for name in actual.column_names:
         if actual[name].equals(expected[name]):
             continue
-        pairs = zip(actual[name].to_pylist(), expected[name].to_pylist(), strict=True)
-        for at, (got, wanted) in enumerate(pairs):
-            assert _close(name, got, wanted), (
+        columns = (table[name].to_pylist() for table in (actual, expected, or_else))
+        for at, (got, *allowed) in enumerate(zip(*columns, strict=True)):
+            assert any(_close(got, wanted) for wanted in allowed), (
                 f"{name} differs:\n{records(actual.slice(at, 1))}\n{records(expected.slice(at, 1))}"
             )
 
@@ -70,9 +84,9 @@ def _sorted(table: pa.Table) -> pa.Table:
     return table.sort_by([(field.name, "ascending") for field in exact_first])
 
 
-def _close(name: str, got: object, wanted: object) -> bool:
+def _close(got: object, wanted: object) -> bool:
     if not (isinstance(got, float) and isinstance(wanted, float)):
         return got == wanted
     if math.isnan(got) or math.isnan(wanted):
         return math.isnan(got) and math.isnan(wanted)
-    return math.isclose(got, wanted, rel_tol=1e-9, abs_tol=ROUNDED_TO.get(name, 0) + 1e-9)
+    return math.isclose(got, wanted, rel_tol=1e-9, abs_tol=1e-9)

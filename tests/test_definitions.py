@@ -2,9 +2,9 @@
 
 import pytest
 
-from farehouse.definitions import has_definition
+from farehouse.definitions import definition, has_definition
 from farehouse.queries import QUERIES
-from tests.comparing import assert_same_rows, defined
+from tests.comparing import assert_as_stated
 
 DEFINED = [
     pytest.param(name, marks=pytest.mark.query(name)) for name in QUERIES if has_definition(name)
@@ -13,4 +13,4 @@ DEFINED = [
 
 @pytest.mark.parametrize("name", DEFINED)
 def test_query_matches_its_definition(result, data_dir, name):
-    assert_same_rows(result, defined(data_dir, name))
+    assert_as_stated(result, data_dir, definition(name))
