@@ -7,30 +7,34 @@ cannot be used.
 import logging
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from farehouse import schemas
 from farehouse.models.silver import DURATION_BOUNDS, Bounds
+from farehouse.models.staging import stage_zones
 from farehouse.models.star import zone_dimension
 from farehouse.models.zone_history import zone_history
 from farehouse.plans import audits, compaction, corrections, fact_loads, landing, quarantine
 from farehouse.plans.build import build_warehouse
+from farehouse.plans.dictionary import publish_dictionary
 from farehouse.plans.exports import export_marts
 from farehouse.plans.fact_store import FactStore
 from farehouse.plans.layout import STORED_TABLES, Warehouse
 from farehouse.plans.month_overwrite import overwrite_month
 from farehouse.plans.monthly_batch import run_monthly_batch
 from farehouse.plans.refresh import refresh_marts
-from farehouse.plans.update import update_warehouse
+from farehouse.plans.release import release_months
+from farehouse.plans.update import update_warehouse, withdraw_month
 from farehouse.quality.checks import QualityError, Severity
 from farehouse.queries import QUERIES
 from farehouse.session import build_session
 from farehouse.sources.catalogue import Catalogue, check_month
 from farehouse.sources.declared import read_declared
 from farehouse.sources.trips import read_month
+from farehouse.sources.zones import read_zone_lookup
 from farehouse.streaming import loads, matching, metrics, monitoring
 from farehouse.streaming.runner import StreamSettings
 
@@ -55,6 +59,10 @@ def _needed(meaning: str, **details: object) -> dict[str, object]:
     return {"required": True, "help": meaning, **details}
 
 
+def _hours(text: str) -> timedelta:
+    return timedelta(hours=float(text))
+
+
 _OPTIONS = {
     "--warehouse": _needed("root folder of the warehouse"),
     "--catalogue": _needed("JSON file that names the monthly files and the zone lookup"),
@@ -76,6 +84,14 @@ _OPTIONS = {
     },
     "--min-minutes": {"type": float, "default": DURATION_BOUNDS.low, "help": "shortest trip kept"},
     "--max-minutes": {"type": float, "default": DURATION_BOUNDS.high, "help": "longest trip kept"},
+    "--add": {"action": "store_true", "help": "keep the other months of an earlier output"},
+    "--warn": {
+        "nargs": "+",
+        "default": [],
+        "metavar": "TEST",
+        "help": "tests that only warn: all of a kind, such as range, or MODEL.KIND.COLUMN",
+    },
+    "--grace-hours": {"type": _hours, "help": "how long replaced data stays for its readers"},
     "--full-refresh": {"action": "store_true", "help": "rebuild the fact table too"},
     "--before": {"type": datetime.fromisoformat, "help": "take only those ingested earlier"},
     "--target-mb": {
@@ -91,6 +107,8 @@ _OPTIONS = {
     "statement": {"help": "Spark SQL that names tables without their layer"},
 }
 
+_STREAM_OPTIONS = ("--landing", "--checkpoint", "--warehouse", "--every", "--grace-hours")
+
 Handler = Callable[[SparkSession, Namespace], None]
 
 _COMMANDS: dict[str, tuple[Handler, Sequence[str]]] = {}
@@ -120,11 +138,13 @@ def _present(rows: DataFrame, save: str | None = None) -> None:
     "--min-minutes",
     "--max-minutes",
     "--severity",
+    "--add",
 )
 def _monthly(spark: SparkSession, args: Namespace) -> None:
     """Land, check, clean and publish one month on its own."""
     duration, severity = Bounds(args.min_minutes, args.max_minutes), Severity(args.severity)
-    run_monthly_batch(spark, args.month, args.trips, args.zones, args.output, duration, severity)
+    paths = args.trips, args.zones, args.output
+    run_monthly_batch(spark, args.month, *paths, duration, severity, keep_other_months=args.add)
 
 
 @_command("land", "--catalogue", "--output")
@@ -166,11 +186,30 @@ def _update(spark: SparkSession, args: Namespace) -> None:
     log.info("merged %s", ", ".join(merged) or "nothing: there is no new month")
 
 
-@_command("overwrite-month", "--month", "--trips", "--warehouse")
+@_command("release", "--catalogue", "--warehouse", "--warn")
+def _release(spark: SparkSession, args: Namespace) -> None:
+    """As update, but readers see the result only once it has passed the declared tests."""
+    warehouse, catalogue = Warehouse(spark, args.warehouse), Catalogue.load(spark, args.catalogue)
+    _present(release_months(warehouse, catalogue, dict.fromkeys(args.warn, Severity.WARN)))
+
+
+@_command("withdraw-month", "--month", "--warehouse")
+def _withdraw_month(spark: SparkSession, args: Namespace) -> None:
+    """Take a monthly file's trips back out, restoring the versions that they had replaced."""
+    withdraw_month(Warehouse(spark, args.warehouse), args.month)
+
+
+@_command("dictionary", "--warehouse")
+def _dictionary(spark: SparkSession, args: Namespace) -> None:
+    """Store what every source and model holds, with its tests, size and inputs."""
+    _present(publish_dictionary(Warehouse(spark, args.warehouse)))
+
+
+@_command("overwrite-month", "--month", "--trips", "--zones", "--warehouse")
 def _overwrite_month(spark: SparkSession, args: Namespace) -> None:
-    """Replace one month of silver, the daily metrics and the payment shares."""
-    warehouse = Warehouse(spark, args.warehouse)
-    overwrite_month(warehouse, args.month, args.trips, warehouse.read("stg_zones"))
+    """Replace one month of silver and two reports, in a warehouse that keeps no fact table."""
+    zones = stage_zones(read_zone_lookup(spark, args.zones))
+    overwrite_month(Warehouse(spark, args.warehouse), args.month, args.trips, zones)
 
 
 @_command("backfill-archive", "--month", "--lines", "--warehouse")
@@ -220,21 +259,22 @@ def _compact(spark: SparkSession, args: Namespace) -> None:
     log.info("rewrote %d partitions", len(compaction.compact(table, args.target_mb * _MEGABYTE)))
 
 
-@_command("superseded", "--table", "--warehouse")
+@_command("superseded", "--warehouse", "--grace-hours")
 def _superseded(spark: SparkSession, args: Namespace) -> None:
-    """Print a table's folders that are no longer in force. Nothing is removed."""
-    for folder in Warehouse(spark, args.warehouse).table(args.table).superseded_folders():
-        print(folder)
+    """Print the tables' folders and files that are no longer needed. Nothing is removed."""
+    for table in map(Warehouse(spark, args.warehouse).table, STORED_TABLES):
+        for location in table.superseded(args.grace_hours or timedelta(0)):
+            print(location.path)
 
 
-@_command("stream", "stream", "--landing", "--checkpoint", "--warehouse", "--every")
+@_command("stream", "stream", *_STREAM_OPTIONS)
 def _stream(spark: SparkSession, args: Namespace) -> None:
     """Keep a table up to date from the files that arrive in a folder."""
     warehouse, start = Warehouse(spark, args.warehouse), _ZONE_STREAMS[args.stream]
     start(warehouse, args.landing, warehouse.read("stg_zones"), _settings(args)).awaitTermination()
 
 
-@_command("stream-months", "--landing", "--checkpoint", "--warehouse", "--every", "--schema-of")
+@_command("stream-months", *_STREAM_OPTIONS, "--schema-of")
 def _stream_months(spark: SparkSession, args: Namespace) -> None:
     """Load each monthly file into the fact table as it arrives."""
     warehouse = Warehouse(spark, args.warehouse)
@@ -243,14 +283,14 @@ def _stream_months(spark: SparkSession, args: Namespace) -> None:
     loads.load_monthly_files(warehouse, args.landing, zones, settings, schema).awaitTermination()
 
 
-@_command("stream-sessions", "--landing", "--checkpoint", "--warehouse", "--every")
+@_command("stream-sessions", *_STREAM_OPTIONS)
 def _stream_sessions(spark: SparkSession, args: Namespace) -> None:
     """Track each vendor's unbroken spells of live reporting."""
     warehouse = Warehouse(spark, args.warehouse)
     monitoring.track_vendor_sessions(warehouse, args.landing, _settings(args)).awaitTermination()
 
 
-@_command("stream-matches", "--landing", "--corrections", "--checkpoint", "--warehouse", "--every")
+@_command("stream-matches", *_STREAM_OPTIONS, "--corrections")
 def _stream_matches(spark: SparkSession, args: Namespace) -> None:
     """Match live messages with the corrections that follow them within a week."""
     warehouse, folders = Warehouse(spark, args.warehouse), (args.landing, args.corrections)
@@ -258,7 +298,7 @@ def _stream_matches(spark: SparkSession, args: Namespace) -> None:
 
 
 def _settings(args: Namespace) -> StreamSettings:
-    return StreamSettings(args.checkpoint, args.every)
+    return StreamSettings(args.checkpoint, args.every, grace=args.grace_hours)
 
 
 @_command("sql", "statement", "--warehouse", "--save")

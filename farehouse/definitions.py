@@ -2,6 +2,7 @@
 
 Each package keeps them in its ``sql`` folder. They share no code with the Spark jobs, and the
 tests compare the two. A statement can select from others by naming them in a ``-- uses:`` line.
+They cover the first three monthly files, unless it names others in a ``-- months:`` line.
 """
 
 import re
@@ -24,6 +25,8 @@ def with_dependencies(statement: str) -> str:
     used = _dependencies(statement)
     if not used:
         return statement
+    if months := re.search(r"^-- months: (.+)$", statement, re.MULTILINE):
+        used["loaded_months"] = f"SELECT unnest({months[1].split(', ')})\n"
     tables = ",\n".join(f"{name} AS (\n{text})" for name, text in used.items())
     return f"WITH {tables}\nSELECT * FROM (\n{statement})"
 

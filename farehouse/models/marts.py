@@ -54,9 +54,21 @@ def _rounded(rows: DataFrame, **decimals: int) -> DataFrame:
 
 def daily_metrics(trips: DataFrame) -> DataFrame:
     """Trips, revenue and the mean of each moving trip's fare per mile, by pickup date."""
+    return daily_metrics_from_totals(daily_totals(trips))
+
+
+def daily_totals(trips: DataFrame) -> DataFrame:
+    """Per pickup date, all that the daily metrics and the payment shares need, from one scan."""
     per_mile = F.avg(_ratio("fare_amount", "trip_distance")).alias("avg_fare_per_mile")
-    days = trips.groupBy("pickup_date").agg(trip_count(), revenue(), per_mile)
-    return _rounded(days, revenue=2, avg_fare_per_mile=4)
+    paid_by = (
+        F.count_if(F.col("payment_type") == code).alias(label)
+        for code, label in PAYMENT_LABELS.items()
+    )
+    return trips.groupBy("pickup_date").agg(trip_count(), revenue(), per_mile, *paid_by)
+
+
+def daily_metrics_from_totals(days: DataFrame) -> DataFrame:
+    return _rounded(days.drop(*PAYMENT_LABELS.values()), revenue=2, avg_fare_per_mile=4)
 
 
 def ranked_routes(fact: DataFrame) -> DataFrame:
@@ -100,12 +112,12 @@ def tip_rates_from_sums(sums: DataFrame, dim_zone: DataFrame) -> DataFrame:
 
 def payment_shares(trips: DataFrame) -> DataFrame:
     """Card and cash trips as percentages of all of a month's trips, however those were paid."""
-    months = trips.groupBy(month_start("pickup_date").alias("month")).agg(
-        F.count("*").alias("month_trip_count"),
-        *(
-            F.count_if(F.col("payment_type") == code).alias(label)
-            for code, label in PAYMENT_LABELS.items()
-        ),
+    return payment_shares_from_totals(daily_totals(trips))
+
+
+def payment_shares_from_totals(days: DataFrame) -> DataFrame:
+    months = days.groupBy(month_start("pickup_date").alias("month")).agg(
+        F.sum("trip_count").alias("month_trip_count"), *summed(*PAYMENT_LABELS.values())
     )
     methods = (
         {"payment_type": F.lit(code), "payment_label": F.lit(label), "trip_count": F.col(label)}

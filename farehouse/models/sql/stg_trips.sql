@@ -1,5 +1,5 @@
--- All rows of the first three monthly files.
--- uses: stg_trips_new_month
+-- All rows of the loaded monthly files.
+-- uses: stg_trips_new_month, loaded_months
 SELECT * EXCLUDE (store_and_fwd_flag, airport_fee)
 FROM stg_trips_new_month
-WHERE source_month <= '2024-03'
+WHERE source_month IN (FROM loaded_months)

@@ -1,18 +1,19 @@
 """Keyed changes to a partitioned table.
 
 In every function the key must determine a row's partition, as a trip's key determines its pickup
-date. Only the partitions that the incoming rows fall into are then read, and each change is one
-commit.
+date. Only the partitions that the incoming rows fall into are then read, only the files that lose a
+row are rewritten, and each change is one commit. Incoming rows are read several times, so store
+them first.
 """
 
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from farehouse.operators.frames import join_nulls_equal
 from farehouse.storage.scratch import held
-from farehouse.storage.table import Properties, Table
+from farehouse.storage.table import Properties, Table, file_of_row
 
 # Keys are counted, and sent to every executor only up to this number: some 50 MB of them.
 MAX_BROADCAST_KEYS = 500_000
@@ -42,36 +43,28 @@ def upsert(
     table: Table, rows: DataFrame, key: Sequence[str], properties: Properties | None = None
 ) -> None:
     """Let each row replace the stored one with its key, or add it. No key may come twice."""
-    if not table.partitions:
-        table.append(rows, properties)
-        return
-    meeting, apart = _split(table, rows)
-    with held(meeting) as changes:
-        replace_rows(table, changes, changes.unionByName(apart), key, properties)
+    replace_rows(table, rows, rows, key, properties)
 
 
 def upsert_newer(
-    table: Table, rows: DataFrame, key: Sequence[str], order: Sequence[Column | str]
+    table: Table,
+    rows: DataFrame,
+    key: Sequence[str],
+    order: Sequence[Column | str],
+    properties: Properties | None = None,
 ) -> None:
     """Upsert only the rows that beat the stored one by ``order``, or have none to beat.
 
-    The outcome then depends neither on the order in which rows arrive nor on repeats.
+    The outcome then depends neither on the order in which rows arrive nor on repeats. Rows outside
+    the stored partitions, as nearly all of a new month are, need no comparing.
     """
     if not table.partitions:
-        table.append(rows)
+        table.append(rows, properties)
         return
-    meeting, apart = _split(table, rows)
-    with held(meeting) as rivals, held(newer_than_stored(table, rivals, key, order)) as changes:
-        replace_rows(table, changes, changes.unionByName(apart), key)
-
-
-def _split(table: Table, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The rows that fall into stored partitions, and those that need no comparing.
-
-    Nearly all of a new month is of the second kind, and goes straight into the table.
-    """
     meets_stored = table.partitioning.label().isin(table.partitions)
-    return rows.where(meets_stored), rows.where(~meets_stored)
+    with held(newer_than_stored(table, rows.where(meets_stored), key, order)) as changes:
+        added = changes.unionByName(rows.where(~meets_stored))
+        replace_rows(table, changes, added, key, properties)
 
 
 def replace_rows(
@@ -81,41 +74,53 @@ def replace_rows(
     key: Sequence[str],
     properties: Properties | None = None,
 ) -> None:
-    """Remove any stored rows with the keys of ``removed``, and add the ``added`` rows.
+    """Remove any stored rows with the keys of ``removed``, one row per key, and add ``added``.
 
-    Partitions that merely gain rows are appended to, not rewritten. When few keys meet many stored
-    rows, those are filtered where they lie and never shuffled. ``removed`` holds one row per key
-    and is read several times, so store it first.
+    When few keys meet many stored rows, those are filtered where they lie and never shuffled.
     """
     if not table.partitions:
         table.append(added, properties)
         return
     incoming = _Incoming(table, removed, key)
     shared = incoming.shared_partitions
-    sizes = _sizes_of_partitions_hit(table, shared, incoming.keys_in(shared))
-    rewritten = sorted(sizes)
-    kept = join_nulls_equal(table.read(rewritten), incoming.keys_in(rewritten), key, "left_anti")
-    in_place = incoming.are_few_in(rewritten) and sum(sizes.values()) > MAX_RESHUFFLED_ROWS
+    hits = _partitions_hit(table, shared, incoming.keys_in(shared))
+    spared = {hit.partition: hit.spared for hit in hits}
+    touched = sorted(spared)
+    rewritten = table.read_files(file for hit in hits for file in hit.files)
+    kept = join_nulls_equal(rewritten, incoming.keys_in(touched), key, "left_anti")
+    in_place = incoming.are_few_in(touched) and sum(hit.rows for hit in hits) > MAX_RESHUFFLED_ROWS
     if in_place:
         added = table.partitioning.arrange(added)
-    table.replace(rewritten, kept.unionByName(added), properties, arranged=in_place)
+    table.replace(touched, kept.unionByName(added), properties, arranged=in_place, spared=spared)
 
 
-def _sizes_of_partitions_hit(table: Table, among: list[str], keys: DataFrame) -> dict[str, int]:
-    """The number of rows in each partition that holds any of the keys. Reads only key columns."""
+def _partitions_hit(table: Table, among: list[str], keys: DataFrame) -> list[Row]:
+    """Each ``partition`` that holds any of the keys. Reads only key columns.
+
+    ``files`` are those that hold one, ``rows`` counts all their rows, and ``spared`` are the rest.
+    """
     if not among:
-        return {}
-    flagged = keys.withColumn("_hit", F.lit(True))
-    sizes = (
-        join_nulls_equal(table.read(among), flagged, keys.columns, "left")
-        .groupBy(table.partitioning.label())
-        .agg(F.when(F.bool_or("_hit"), F.count("*")))
+        return []
+    hit, file = F.col("_hit"), F.col("_file")
+    place = table.partitioning.label().alias("_partition"), file_of_row().alias("_file")
+    stored = table.read(among).select(*keys.columns, *place)
+    return (
+        join_nulls_equal(stored, keys.withColumn("_hit", F.lit(True)), keys.columns, "left")
+        .groupBy("_partition", "_file")
+        .agg(F.bool_or(hit.isNotNull()).alias("_hit"), F.count("*").alias("rows"))
+        .groupBy(F.col("_partition").alias("partition"))
+        .agg(
+            F.collect_list(F.when(hit, file)).alias("files"),
+            F.sum(F.when(hit, F.col("rows"))).alias("rows"),
+            F.sort_array(F.collect_list(F.when(~hit, file))).alias("spared"),
+        )
+        .where(F.isnotnull("rows"))
+        .collect()
     )
-    return dict(sizes.dropna().collect())
 
 
 def not_yet_stored(table: Table, rows: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The rows whose key the table lacks. ``rows`` is read several times, so store it first."""
+    """The rows whose key the table lacks."""
     if not table.partitions:
         return rows
     return join_nulls_equal(rows, stored_matches(table, rows, key).select(*key), key, "left_anti")
@@ -124,10 +129,7 @@ def not_yet_stored(table: Table, rows: DataFrame, key: Sequence[str]) -> DataFra
 def newer_than_stored(
     table: Table, rows: DataFrame, key: Sequence[str], order: Sequence[Column | str]
 ) -> DataFrame:
-    """The rows whose key the table lacks, or holds only with rows that are lower by ``order``.
-
-    ``rows`` is read several times, so store it first.
-    """
+    """The rows whose key the table lacks, or holds only with rows that are lower by ``order``."""
     if not table.partitions:
         return rows
     rank = F.struct(*order)

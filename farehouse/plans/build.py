@@ -6,17 +6,18 @@ from collections.abc import Callable
 from dataclasses import dataclass, field
 from functools import partial
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from farehouse.models.marts import all_marts
+from farehouse.models import marts
 from farehouse.models.silver import clean_trips
-from farehouse.models.star import date_dimension, trip_facts, zone_dimension
+from farehouse.models.star import date_dimension, trip_facts, with_further_zones, zone_dimension
 from farehouse.operators.frames import union_all
-from farehouse.plans.fact_loads import MONTH_WATERMARK, load_by_high_water_mark
+from farehouse.plans.fact_loads import holding, load_by_high_water_mark
 from farehouse.plans.fact_store import FactStore
 from farehouse.plans.layout import MODELS, Warehouse
-from farehouse.plans.refresh import reflecting
+from farehouse.plans.refresh import monthly_tip_sums, reflecting
 from farehouse.session import concurrently
 from farehouse.sources.catalogue import Catalogue
 from farehouse.storage.files import Location
@@ -41,6 +42,17 @@ class Run:
     should_stop: Callable[[str], bool] | None = None
     built: list[str] = field(default_factory=list)
     kept: list[str] = field(default_factory=list)
+    _opened: dict[str, DataFrame] = field(default_factory=dict)
+
+    def inputs(self, name: str) -> list[DataFrame]:
+        """The rows of the models that a model is declared to be made from."""
+        return [self.read(source) for source in MODELS[name].inputs]
+
+    def read(self, name: str) -> DataFrame:
+        """The rows of a view or of a table that this run has finished, listed only once."""
+        if name not in self._opened:
+            self._opened[name] = self.warehouse.read(name)
+        return self._opened[name]
 
     def store(
         self,
@@ -73,10 +85,10 @@ def build_warehouse(
     """Build every model from the stored models it depends on. Serves first and later runs alike.
 
     Tables are replaced, except that an existing fact table is extended by high-water mark unless
-    ``full_refresh`` is set. If the last run never finished and the input files are unchanged, it
-    is resumed: each table records, in the commit of its rows, the run that finished it.
-    ``should_stop`` is asked with a model's name when its files are written but not yet in force;
-    a yes raises ``BuildStopped``.
+    ``full_refresh`` is set; the dimensions then keep the zones and dates of its trips. If the last
+    run never finished and the input files are unchanged, it is resumed: each table records, in the
+    commit of its rows, the run that finished it. ``should_stop`` is asked with a model's name when
+    its files are written but not yet in force; a yes raises ``BuildStopped``.
     """
     spark, journal = warehouse.spark, warehouse.runs()
     inputs = {
@@ -89,38 +101,69 @@ def build_warehouse(
         journal.add({"run_id": uuid.uuid4().hex, **inputs})
     run = Run(warehouse, journal.latest["run_id"], should_stop)
 
-    staged, zones = warehouse.read("stg_trips"), warehouse.read("stg_zones")
-    staged.createOrReplaceTempView("stg_trips")
-    zones.createOrReplaceTempView("stg_zones")
-    watermark = {MONTH_WATERMARK: max(catalogue.months)}
-    silver, dim_zone = concurrently(
-        spark,
-        [
-            lambda: run.store("silver_trips", clean_trips(staged, zones), watermark).read(),
-            lambda: run.store("dim_zone", zone_dimension(zones)).read(),
-        ],
-    )
-    fact, _ = concurrently(
-        spark,
-        [
-            lambda: _store_fact(run, silver, watermark, full_refresh),
-            lambda: run.store("dim_date", date_dimension(silver)),
-        ],
-    )
-    reports = all_marts(fact.read(), dim_zone).items()
-    concurrently(spark, [partial(run.store, *report, reflecting(fact)) for report in reports])
+    for view in ("stg_trips", "stg_zones"):
+        run.read(view).createOrReplaceTempView(view)
+    merged = holding(catalogue.months)
+    extends = warehouse.table("fact_trip").exists and not full_refresh
+    silver = clean_trips(*run.inputs("silver_trips"))
+    for steps in (
+        [partial(run.store, "silver_trips", silver, merged), partial(_store_zones, run, extends)],
+        [partial(_store_fact, run, merged, extends), partial(_store_dates, run, extends)],
+    ):
+        concurrently(spark, steps)
+    _store_marts(run)
 
     journal.add({**journal.latest, "finished": True})
     return run
 
 
-def _store_fact(run: Run, silver: DataFrame, watermark: Properties, full_refresh: bool) -> Table:
+def _store_zones(run: Run, extends: bool) -> None:
+    zones, earlier = zone_dimension(*run.inputs("dim_zone")), run.warehouse.table("dim_zone")
+    if extends and earlier.exists:
+        zones = with_further_zones(zones, earlier.read())
+    run.store("dim_zone", zones)
+
+
+def _store_dates(run: Run, extends: bool) -> None:
+    """Trips are stored by pickup date, so their dates are known without reading them."""
+    sources = [*MODELS["dim_date"].inputs, *(["fact_trip"] if extends else [])]
+    labels = [label for name in sources for label in run.warehouse.table(name).partitions]
+    dates = run.warehouse.spark.createDataFrame(pa.table({"label": pa.array(labels, pa.string())}))
+    days = dates.select(F.col("label").cast("date").alias("pickup_date"))
+    run.store("dim_date", date_dimension(days))
+
+
+def _store_marts(run: Run) -> None:
+    """Also store the summaries from which ``refresh_marts`` goes on."""
+    current = reflecting(run.warehouse.table("fact_trip"))
+    days = marts.daily_totals(*run.inputs("daily_metrics"))
+    routes = marts.top_routes(*run.inputs("top_od_pairs_monthly"))
+    tipped, dim_zone = run.inputs("tip_rate_borough_hour")
+
+    def store_by_date() -> None:
+        totals = run.store("daily_totals", days, current).read()
+        reports = {
+            "daily_metrics": marts.daily_metrics_from_totals(totals),
+            "card_vs_cash_share": marts.payment_shares_from_totals(totals),
+        }
+        concurrently(run.warehouse.spark, [partial(run.store, *each) for each in reports.items()])
+
+    def store_tips() -> None:
+        sums = run.store("monthly_tip_sums", monthly_tip_sums(tipped), current).read()
+        run.store("tip_rate_borough_hour", marts.tip_rates_from_sums(sums, dim_zone))
+
+    store_routes = partial(run.store, "top_od_pairs_monthly", routes, current)
+    concurrently(run.warehouse.spark, [store_by_date, store_tips, store_routes])
+
+
+def _store_fact(run: Run, merged: Properties, extends: bool) -> Table:
+    (silver,) = run.inputs("fact_trip")
     fact = FactStore.of(run.warehouse)
 
     def extend(table: Table, trips: DataFrame, properties: Properties) -> None:
         load_by_high_water_mark(FactStore(table, fact.ledger), trips, properties)
 
-    if fact.table.exists and not full_refresh:
+    if extends:
         return run.store("fact_trip", silver, load=extend)
     if fact.ledger.exists:
         # The new table holds no corrections, so none may count as applied.
@@ -128,7 +171,7 @@ def _store_fact(run: Run, silver: DataFrame, watermark: Properties, full_refresh
     # Silver is stored by pickup date too, so a full load needs no shuffle. It skips no trip, so
     # later merges can start after its newest month.
     load = partial(Table.overwrite, arranged=True)
-    return run.store("fact_trip", trip_facts(silver), watermark, load)
+    return run.store("fact_trip", trip_facts(silver), merged, load)
 
 
 def inventory(warehouse: Warehouse) -> DataFrame:

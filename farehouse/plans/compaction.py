@@ -65,7 +65,7 @@ def compact_if_fragmented(table: Table, max_loads: int) -> None:
 
     The table knows their number, so this costs nothing while there is no such partition.
     """
-    fragmented = [label for label in table.partitions if len(table.folders([label])) > max_loads]
+    fragmented = [label for label in table.partitions if table.loads_in(label) > max_loads]
     if fragmented:
         compact(table, among=fragmented)
 

@@ -5,9 +5,9 @@ future date. The merge and the backfill go by the file a trip came in, and end e
 rebuild. Each is a single commit, so a load that stops midway is simply run again.
 """
 
-from collections.abc import Callable
+from collections.abc import Collection
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farehouse.models.silver import clean_trips
@@ -23,8 +23,9 @@ from farehouse.storage.table import Properties, Table
 # The high-water mark of a table without rows.
 EMPTY_MARK = "1900-01-01"
 
-# The table property that names the newest monthly file merged.
+# The table properties that name the newest monthly file merged, and all of them.
 MONTH_WATERMARK = "merged_through_month"
+MERGED_MONTHS = "merged_months"
 
 
 def high_water_mark(fact: Table) -> Column:
@@ -69,23 +70,29 @@ def skipped_by_high_water_mark(stored: DataFrame, incoming: DataFrame) -> DataFr
     )
 
 
-def merge_new_months(fact: FactStore, catalogue: Catalogue) -> list[str]:
-    """Upsert all trips of the monthly files not yet merged, and return those files' months."""
-    return load_new_months(fact.table, catalogue, fact.load)
+def merged_months(table: Table) -> set[str]:
+    """The months of the files whose trips a table holds in full."""
+    return set(table.properties.get(MERGED_MONTHS, "").split())
 
 
-def load_new_months(
-    table: Table, catalogue: Catalogue, load: Callable[[DataFrame, Properties], None]
-) -> list[str]:
-    """Clean the monthly files above a table's watermark, ``load`` them, and return their months.
+def holding(months: Collection[str]) -> Properties:
+    """The properties to commit with a change that leaves a table with these months merged."""
+    return {MONTH_WATERMARK: max(months, default=""), MERGED_MONTHS: " ".join(sorted(months))}
 
-    No file already merged is opened. ``load`` gets the new watermark, to commit with the rows.
-    """
-    watermark = table.properties.get(MONTH_WATERMARK, "")
-    new = {month: path for month, path in catalogue.months.items() if month > watermark}
+
+def clean_months(spark: SparkSession, catalogue: Catalogue, months: Collection[str]) -> DataFrame:
+    """The silver trips of some monthly files. No other file is opened."""
+    staged = stage_months(spark, {month: catalogue.months[month] for month in sorted(months)})
+    return clean_trips(staged, stage_zones(read_zone_lookup(spark, catalogue.zones)))
+
+
+def merge_new_months(fact: FactStore, catalogue: Catalogue) -> list[str]:
+    """Upsert all trips of the monthly files above the watermark, and return those files' months."""
+    watermark = fact.table.properties.get(MONTH_WATERMARK, "")
+    new = {month for month in catalogue.months if month > watermark}
     if new:
-        zones = stage_zones(read_zone_lookup(table.spark, catalogue.zones))
-        load(clean_trips(stage_months(table.spark, new), zones), {MONTH_WATERMARK: max(new)})
+        trips = clean_months(fact.table.spark, catalogue, new)
+        fact.load(trips, holding(merged_months(fact.table) | new))
     return sorted(new)
 
 

@@ -5,6 +5,8 @@ therefore names each correction applied, voids too. With it, months and correcti
 in any order, in batches or from streams, and the table ends the same.
 """
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -38,18 +40,20 @@ class FactStore(NamedTuple):
             trips = trip_facts(self.table.partitioning.arrange(silver))
             self.table.append(trips, properties, arranged=True)
         else:
-            merge.upsert(self.table, self._uncorrected(silver), FACT_KEY, properties)
+            with self._held_uncorrected(silver) as trips:
+                merge.upsert(self.table, trips, FACT_KEY, properties)
 
-    def load_unless_outdated(self, silver: DataFrame) -> None:
+    def load_unless_outdated(self, silver: DataFrame, properties: Properties | None = None) -> None:
         """As ``load``, but a stored trip from a later file stays as it is."""
         if self._is_blank:
-            self.load(silver)
+            self.load(silver, properties)
         else:
-            merge.upsert_newer(self.table, self._uncorrected(silver), FACT_KEY, SURVIVOR_ORDER)
+            with self._held_uncorrected(silver) as trips:
+                merge.upsert_newer(self.table, trips, FACT_KEY, SURVIVOR_ORDER, properties)
 
     def add_missing(self, silver: DataFrame) -> None:
         """Add the silver trips that the table lacks, rewriting nothing."""
-        with held(self._uncorrected(silver)) as trips:
+        with self._held_uncorrected(silver) as trips:
             self.table.append(merge.not_yet_stored(self.table, trips, FACT_KEY))
 
     def correct(self, winners: DataFrame) -> None:
@@ -65,13 +69,23 @@ class FactStore(NamedTuple):
             merge.replace_rows(self.table, new, versions, FACT_KEY)
             self.ledger.append(new.select(*FACT_KEY, "pickup_date", *CORRECTION_ORDER))
 
+    def uncorrected(self, trips: DataFrame) -> DataFrame:
+        """The fact rows that no correction has changed. They are read twice: store them first."""
+        if not self.ledger.partitions:
+            return trips
+        corrected = self.ledger.read(self.ledger.partitions_of(trips))
+        return trips.join(corrected, list(FACT_KEY), "left_anti")
+
     @property
     def _is_blank(self) -> bool:
         return not (self.table.partitions or self.ledger.partitions)
 
-    def _uncorrected(self, silver: DataFrame) -> DataFrame:
-        trips = trip_facts(silver)
-        if not self.ledger.partitions:
-            return trips
-        corrected = self.ledger.read(self.ledger.partitions_of(silver))
-        return trips.join(corrected, list(FACT_KEY), "left_anti")
+    @contextmanager
+    def _held_uncorrected(self, silver: DataFrame) -> Iterator[DataFrame]:
+        """Silver trips as fact rows, cleaned and hashed only once however often they are read."""
+        with held(trip_facts(silver)) as trips:
+            if not self.ledger.partitions:
+                yield trips
+                return
+            with held(self.uncorrected(trips)) as remaining:
+                yield remaining

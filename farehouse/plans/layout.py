@@ -1,7 +1,7 @@
 """Where each table of a warehouse lives: one folder per layer, one table per subfolder."""
 
 import re
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 from functools import partial
 from typing import NamedTuple
 
@@ -17,23 +17,88 @@ from farehouse.storage.table import BY_PICKUP_DATE, Partitioning, Table, by_date
 
 
 class Model(NamedTuple):
+    """``inputs`` are the relations that a build makes it from."""
+
     layer: str
     materialization: str
     partitioning: Partitioning | None = None
+    inputs: tuple[str, ...] = ()
+    description: str = ""
+
+
+class ReleasePendingError(ValueError):
+    """A release has begun and not ended, so no other job may change the warehouse."""
 
 
+# Stands, among a model's inputs, for every monthly file of the catalogue.
+MONTHLY_FILES = "monthly_files"
+
 # What a build makes, in the order of their dependencies.
 MODELS = {
-    "stg_trips": Model("staging", "view"),
-    "stg_zones": Model("staging", "view"),
-    "silver_trips": Model("silver", "table", BY_PICKUP_DATE),
-    "fact_trip": Model("marts", "incremental", BY_PICKUP_DATE),
-    "dim_zone": Model("marts", "table"),
-    "dim_date": Model("marts", "table"),
-    "daily_metrics": Model("marts", "table", by_month_of("pickup_date")),
-    "top_od_pairs_monthly": Model("marts", "table"),
-    "tip_rate_borough_hour": Model("marts", "table"),
-    "card_vs_cash_share": Model("marts", "table", Partitioning("pickup_month")),
+    "stg_trips": Model(
+        "staging",
+        "view",
+        inputs=(MONTHLY_FILES,),
+        description="All delivered trip rows under one schema, each with the month of its file.",
+    ),
+    "stg_zones": Model(
+        "staging",
+        "view",
+        inputs=("zone_lookup",),
+        description="The zone lookup with typed ids and the warehouse's column names.",
+    ),
+    "silver_trips": Model(
+        "silver",
+        "table",
+        BY_PICKUP_DATE,
+        inputs=("stg_trips", "stg_zones"),
+        description="The latest delivery of every valid trip between two listed zones.",
+    ),
+    "fact_trip": Model(
+        "marts",
+        "incremental",
+        BY_PICKUP_DATE,
+        inputs=("silver_trips",),
+        description="One row per trip under its hashed key, which later loads extend and correct.",
+    ),
+    "dim_zone": Model(
+        "marts",
+        "table",
+        inputs=("stg_zones",),
+        description="One row per zone, for both ends of a trip. Only the id is unique.",
+    ),
+    "dim_date": Model(
+        "marts",
+        "table",
+        inputs=("silver_trips",),
+        description="One row per date with a pickup, and its place in the calendar.",
+    ),
+    "daily_metrics": Model(
+        "marts",
+        "table",
+        by_month_of("pickup_date"),
+        inputs=("fact_trip",),
+        description="Trips, revenue and mean fare per mile of each pickup date.",
+    ),
+    "top_od_pairs_monthly": Model(
+        "marts",
+        "table",
+        inputs=("fact_trip",),
+        description="Each month's ten busiest pairs of pickup and dropoff zone.",
+    ),
+    "tip_rate_borough_hour": Model(
+        "marts",
+        "table",
+        inputs=("fact_trip", "dim_zone"),
+        description="The mean tip as a percentage of the fare, by pickup borough and hour of day.",
+    ),
+    "card_vs_cash_share": Model(
+        "marts",
+        "table",
+        Partitioning("pickup_month"),
+        inputs=("fact_trip",),
+        description="The shares of each month's trips that were paid by card and in cash.",
+    ),
 }
 
 # What other jobs keep beside the models.
@@ -47,6 +112,7 @@ SIDE_TABLES = {
     "invalid_zones": Model("quarantine", "table", by_month_of("pickup_date")),
     "rejected_corrections": Model("quarantine", "incremental", by_month_of("ingested_at")),
     "rejected_messages": Model("quarantine", "incremental", by_month_of("received_at")),
+    "daily_totals": Model("ledgers", "incremental"),
     "monthly_tip_sums": Model("ledgers", "incremental"),
     "applied_corrections": Model("ledgers", "incremental", by_month_of("pickup_date")),
     "daily_metrics_trips": Model("ledgers", "incremental", by_date_of("pickup_ts")),
@@ -54,6 +120,8 @@ SIDE_TABLES = {
     "match_events": Model("ledgers", "incremental", by_date_of("pickup_ts")),
     "test_results": Model("audit", "table"),
     "mart_reconciliation": Model("audit", "table"),
+    "release_reports": Model("audit", "incremental"),
+    "data_dictionary": Model("audit", "table"),
 }
 
 STORED_TABLES = {
@@ -62,18 +130,22 @@ STORED_TABLES = {
 
 
 class Warehouse:
-    """The tables and views under one root folder."""
+    """The tables and views under one root folder.
+
+    While a release is pending, readers see the tables as they were before it, and only the
+    ``candidate`` view of the warehouse sees or makes its changes.
+    """
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, candidate: bool = False):
         self.spark = spark
         self.root = str(root).rstrip("/")
+        self._candidate = candidate
 
     def table(self, name: str, before_commit: Callable[[], None] | None = None) -> Table:
-        """Open a stored table as it is now."""
-        if name not in STORED_TABLES:
-            raise ValueError(f"{name} is not one of a warehouse's stored tables")
-        layer, _, partitioning = STORED_TABLES[name]
-        return Table(self.spark, f"{self.root}/{layer}/{name}", partitioning, before_commit)
+        """Open a stored table as it is now, to change it."""
+        if self._pending_release():
+            raise ReleasePendingError(f"a release of {self.root} has not ended; run it again")
+        return self._open(name, before_commit)
 
     def overwrite(self, tables: Mapping[str, DataFrame]) -> None:
         """Replace the rows of several tables at the same time, each in a commit of its own."""
@@ -82,31 +154,56 @@ class Warehouse:
 
     def runs(self) -> Journal:
         """The record of builds begun and finished, and of updates."""
-        return Journal(Location(self.spark, self.root) / "_runs")
+        return Journal(Location(self.spark, f"{self.root}/_runs"))
+
+    def releases(self) -> Journal:
+        """The record of releases. A pending one names the ``versions`` that readers still see."""
+        return Journal(Location(self.spark, f"{self.root}/_releases"))
 
     def catalogue(self) -> Catalogue:
         """The sources of the latest build or update."""
-        run = self.runs().latest
-        if not run:
-            raise FileNotFoundError(f"no warehouse has been built at {self.root}")
-        return Catalogue(**run["catalogue"])
+        return self._catalogue(self._pending_release())
 
     def read(self, name: str) -> DataFrame:
         """A model's rows: those stored, or for a staging view those of the latest sources."""
-        if name == "stg_trips":
-            return stage_months(self.spark, self.catalogue().months)
-        if name == "stg_zones":
-            return stage_zones(read_zone_lookup(self.spark, self.catalogue().zones))
-        return self.table(name).read()
+        return self._read(name, self._pending_release())
 
-    def models(self) -> dict[str, DataFrame]:
-        """Every model's rows, by name."""
-        return {name: self.read(name) for name in MODELS}
+    def models(self, names: Iterable[str] = MODELS) -> dict[str, DataFrame]:
+        """The rows of all models or the named ones, all from before a release or all from after."""
+        names, release = list(names), self._pending_release()
+        reads = [partial(self._read, name, release) for name in names]
+        return dict(zip(names, concurrently(self.spark, reads), strict=True))
 
     def sql(self, statement: str) -> DataFrame:
         """Run Spark SQL over the models and side tables. Only those that it names are opened."""
-        words = set(re.findall(r"\w+", statement.lower()))
-        for name in words & (MODELS | SIDE_TABLES).keys():
-            if name not in STORED_TABLES or self.table(name).exists:
-                self.read(name).createOrReplaceTempView(name)
+        named = set(re.findall(r"\w+", statement.lower())) & (MODELS | SIDE_TABLES).keys()
+        present = (name for name in named if name not in STORED_TABLES or self._open(name).exists)
+        for name, rows in self.models(present).items():
+            rows.createOrReplaceTempView(name)
         return self.spark.sql(statement)
+
+    def _pending_release(self) -> Mapping:
+        latest = {} if self._candidate else self.releases().latest
+        return latest if "versions" in latest else {}
+
+    def _open(self, name: str, before_commit: Callable[[], None] | None = None) -> Table:
+        if name not in STORED_TABLES:
+            raise ValueError(f"{name} is not one of a warehouse's stored tables")
+        model = STORED_TABLES[name]
+        path = f"{self.root}/{model.layer}/{name}"
+        return Table(self.spark, path, model.partitioning, before_commit)
+
+    def _catalogue(self, release: Mapping) -> Catalogue:
+        run = release or self.runs().latest
+        if not run:
+            raise FileNotFoundError(f"no warehouse has been built at {self.root}")
+        return Catalogue(**run["catalogue"])
+
+    def _read(self, name: str, release: Mapping) -> DataFrame:
+        if name == "stg_trips":
+            return stage_months(self.spark, self._catalogue(release).months)
+        if name == "stg_zones":
+            return stage_zones(read_zone_lookup(self.spark, self._catalogue(release).zones))
+        if version := release.get("versions", {}).get(name):
+            return self._open(name).read_version(version)
+        return self._open(name).read()

@@ -39,7 +39,10 @@ def overwrite_month(warehouse: Warehouse, month: str, path: str, zones: DataFram
 
     No other monthly file is read, and no stored file of another month is touched. The file's
     trips with other pickup dates are therefore left out. Loading a month again changes nothing.
+    The warehouse may be new. One with a fact table is refused, as its marts follow that table.
     """
+    if warehouse.table("fact_trip").exists:
+        raise ValueError(f"{warehouse.root} has a fact table: withdraw the month, then update")
     trips = clean_trips(stage_months(warehouse.spark, {month: path}), zones)
     in_month = month_start("pickup_date") == first_day(month)
 

@@ -3,8 +3,10 @@
 from functools import partial
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from farehouse.functions.dates import month_label, month_start
 from farehouse.models.marts import daily_metrics, payment_shares
 from farehouse.models.silver import DURATION_BOUNDS, Bounds, clean_single_month
 from farehouse.models.staging import stage_single_month, stage_zones
@@ -14,8 +16,8 @@ from farehouse.quality.checks import Severity
 from farehouse.quality.gate import run_gate
 from farehouse.quality.rules import staging_checks
 from farehouse.session import concurrently
-from farehouse.sources.catalogue import Catalogue
-from farehouse.storage.outputs import write_parquet, write_sorted_csv
+from farehouse.sources.catalogue import Catalogue, first_day
+from farehouse.storage.outputs import replace_partitions, write_parquet, write_sorted_csv
 from farehouse.storage.table import Table
 
 
@@ -37,39 +39,50 @@ def run_monthly_batch(
     root: str,
     duration: Bounds = DURATION_BOUNDS,
     severity: Severity = Severity.ERROR,
+    keep_other_months: bool = False,
 ) -> MonthlyOutputs:
     """Process one month into ``raw``, ``audit``, ``silver`` and ``output`` under ``root``.
 
     Each step reads what the step before has written, so the sources are read once and the reports
     describe exactly the stored silver trips. With severity ERROR a failed staging check raises
-    ``QualityError`` before silver is touched. A second run replaces every output.
+    ``QualityError`` before silver is touched.
+
+    A run replaces every output. With ``keep_other_months`` it replaces only its own month in them,
+    reads no trips stored for others, and leaves out the file's trips that are dated outside it.
     """
     catalogue = Catalogue({month: trips_path}, zones_path)
     raw_trips, raw_zones = land_sources(spark, catalogue, f"{root}/raw").values()
     staged, zones = stage_single_month(raw_trips), stage_zones(raw_zones).drop("service_zone")
 
-    checks = Table(spark, f"{root}/audit/staging_checks")
+    checks = Table(spark, f"{root}/audit/staging_checks/{month}")
     run_gate(staged, staging_checks(duration), "stg_trips", checks, severity)
 
-    cleaned = clean_single_month(staged, zones, duration)
+    def store(rows: DataFrame, name: str, partition: str) -> DataFrame:
+        if keep_other_months:
+            return replace_partitions(rows, f"{root}/{name}", partition, month)
+        return write_parquet(rows, f"{root}/{name}", [partition])
+
+    def publish(name: str, report: DataFrame, its_month: Column) -> DataFrame:
+        by_month = report.withColumn("pickup_month", its_month)
+        stored = store(by_month, f"output/{name}", "pickup_month").select(*report.columns)
+        write_sorted_csv(stored, f"{root}/output/csv/{name}", EXPORT_ORDER[name])
+        return stored
+
+    own = month_start("pickup_date") == first_day(month) if keep_other_months else F.lit(True)
+    cleaned = clean_single_month(staged.where(own), zones, duration)
     silver_trips, silver_zones = concurrently(
         spark,
         [
-            partial(write_parquet, cleaned, f"{root}/silver/trips", ["pickup_date"]),
+            partial(store, cleaned, "silver/trips", "pickup_date"),
             partial(write_parquet, zones, f"{root}/silver/zones"),
         ],
     )
-
-    def publish(name: str, report: DataFrame) -> DataFrame:
-        stored = write_parquet(report, f"{root}/output/{name}")
-        write_sorted_csv(stored, f"{root}/output/csv/{name}", EXPORT_ORDER[name])
-        return stored
-
+    trips = silver_trips.where(own)
     reports = concurrently(
         spark,
         [
-            partial(publish, "daily_metrics", daily_metrics(silver_trips)),
-            partial(publish, "card_vs_cash_share", payment_shares(silver_trips)),
+            partial(publish, "daily_metrics", daily_metrics(trips), month_label("pickup_date")),
+            partial(publish, "card_vs_cash_share", payment_shares(trips), F.col("pickup_month")),
         ],
     )
     return MonthlyOutputs(checks.read(), silver_trips, silver_zones, *reports)

@@ -4,6 +4,8 @@ Each works in a new scratch folder and returns what it finds stored there afterw
 """
 
 import logging
+from collections import Counter
+from datetime import timedelta
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,6 +19,7 @@ from farehouse.dataset import (
     SECOND_LOAD_FROM,
     Dataset,
 )
+from farehouse.functions.dates import month_label
 from farehouse.functions.keys import trip_key
 from farehouse.models.marts import MART_INPUTS, all_marts, daily_metrics, revenue, trip_count
 from farehouse.models.star import date_dimension
@@ -24,12 +27,15 @@ from farehouse.models.zone_history import zone_history
 from farehouse.operators.frames import union_all
 from farehouse.plans import audits, corrections, fact_loads, landing, month_overwrite, quarantine
 from farehouse.plans.build import BuildStopped, build_warehouse, inventory
+from farehouse.plans.dictionary import publish_dictionary
 from farehouse.plans.exports import export_marts, export_report
 from farehouse.plans.fact_store import FactStore
-from farehouse.plans.layout import Warehouse
-from farehouse.plans.monthly_batch import run_monthly_batch
-from farehouse.plans.update import update_warehouse
-from farehouse.quality.checks import Severity
+from farehouse.plans.layout import MODELS, STORED_TABLES, Warehouse
+from farehouse.plans.monthly_batch import MonthlyOutputs, run_monthly_batch
+from farehouse.plans.release import release_months
+from farehouse.plans.retention import apply_retention, rows_on_disk
+from farehouse.plans.update import update_warehouse, withdraw_month
+from farehouse.quality.checks import QualityError, Severity
 from farehouse.schemas import TRIP_COLUMNS
 from farehouse.session import concurrently
 from farehouse.storage.scratch import materialize, scratch_folder
@@ -52,14 +58,30 @@ def _store_marts_and_dimensions(warehouse: Warehouse, fact: DataFrame, dim_zone:
     warehouse.overwrite(all_marts(fact, dim_zone) | dimensions)
 
 
+def _run_month(data: Dataset, month: str, root: str, **options: bool) -> MonthlyOutputs:
+    sources = data.month_path(month), data.catalogue.zones
+    return run_monthly_batch(data.spark, month, *sources, root, severity=Severity.WARN, **options)
+
+
 def monthly_batch_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the single-month job on the first month, checks only warning; its daily metrics."""
-    data, month = Dataset(spark, data_dir), FIRST_MONTHS[0]
     root = scratch_folder(spark, "monthly-batch")
-    outputs = run_monthly_batch(
-        spark, month, data.month_path(month), data.catalogue.zones, root, severity=Severity.WARN
+    return _run_month(Dataset(spark, data_dir), FIRST_MONTHS[0], root).daily_metrics
+
+
+def monthly_batch_add_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Add a month to the single-month job's output; each date's stored and published figures."""
+    data, root = Dataset(spark, data_dir), scratch_folder(spark, "monthly-batch")
+    _run_month(data, FIRST_MONTHS[0], root)
+    outputs = _run_month(data, NEW_MONTH, root, keep_other_months=True)
+    months = outputs.card_vs_cash_share.select("pickup_month", "month_trip_count").distinct()
+    return (
+        outputs.silver_trips.groupBy("pickup_date")
+        .agg(F.count("*").alias("silver_count"))
+        .join(outputs.daily_metrics, "pickup_date", "left")
+        .join(months, month_label("pickup_date") == F.col("pickup_month"), "left")
+        .drop("pickup_month")
     )
-    return outputs.daily_metrics
 
 
 def raw_landing(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -116,6 +138,61 @@ def warehouse_resume_after_stop(spark: SparkSession, data_dir: str) -> DataFrame
     )
 
 
+def warehouse_gated_release(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Try to release a month strictly, then leniently; each test's outcome and what readers see."""
+    warehouse = _built_warehouse(spark, data_dir)
+    catalogue = Dataset(spark, data_dir, ALL_MONTHS).catalogue
+    lenient = dict.fromkeys(("accepted_values", "range"), Severity.WARN)
+    reports = []
+    for attempt, severities in enumerate(({}, lenient), 1):
+        try:
+            release_months(warehouse, catalogue, severities)
+        except QualityError as failure:
+            log.warning("release %d is blocked: %s", attempt, failure)
+        fact, daily = map(warehouse.read, ("fact_trip", "daily_metrics"))
+        visible = {
+            "visible_trips": fact.agg(F.count("*")).scalar(),
+            "visible_daily_trips": daily.agg(F.zeroifnull(F.sum("trip_count"))).scalar(),
+        }
+        own = warehouse.read("release_reports").where(F.col("attempt") == attempt)
+        reports.append(own.withColumns(visible))
+    return union_all(reports)
+
+
+def warehouse_month_withdrawal(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build the warehouse and withdraw its second month's file; the stored fact table."""
+    warehouse = _built_warehouse(spark, data_dir)
+    withdraw_month(warehouse, FIRST_MONTHS[1])
+    return warehouse.read("fact_trip")
+
+
+def warehouse_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Free space after a rebuild and after an update; each table's rows, on disk too, and gains."""
+    warehouse, files, freed = _built_warehouse(spark, data_dir), Counter(), Counter()
+    for change, months in ((build_warehouse, FIRST_MONTHS), (update_warehouse, ALL_MONTHS)):
+        change(warehouse, Dataset(spark, data_dir, months).catalogue)
+        for name, outcome in apply_retention(warehouse, timedelta(0)).items():
+            files[name] += outcome.files_removed
+            freed[name] += outcome.bytes_freed
+
+    def measured(name: str) -> DataFrame:
+        counted = warehouse.read(name).agg(F.count("*").alias("row_count"))
+        return counted.select(
+            F.lit(name).alias("model"),
+            "row_count",
+            rows_on_disk(warehouse.table(name)).scalar().alias("rows_on_disk"),
+            F.lit(files[name]).cast("bigint").alias("files_removed"),
+            F.lit(freed[name]).cast("bigint").alias("bytes_freed"),
+        )
+
+    return union_all(measured(name) for name in MODELS if name in STORED_TABLES)
+
+
+def warehouse_data_dictionary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build the warehouse and publish its dictionary; every column of every source and model."""
+    return publish_dictionary(_built_warehouse(spark, data_dir))
+
+
 def mart_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the fact table and its marts, and reconcile them month by month."""
     data, warehouse = Dataset(spark, data_dir), _new_warehouse(spark)
@@ -167,10 +244,12 @@ def fact_trip_archive_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def marts_incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge a month into a built warehouse and refresh what it changed; the stored tip rates."""
+    """Merge a month into a built warehouse and refresh what it changed; all marts and dates."""
     warehouse = _built_warehouse(spark, data_dir)
     update_warehouse(warehouse, Dataset(spark, data_dir, ALL_MONTHS).catalogue)
-    return warehouse.read("tip_rate_borough_hour")
+    refreshed = [name for name, model in MODELS.items() if "fact_trip" in model.inputs]
+    stored = warehouse.models([*refreshed, "dim_date"])
+    return union_all(rows.select(F.lit(name).alias("model"), "*") for name, rows in stored.items())
 
 
 def month_partition_overwrite(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,7 +1,8 @@
 """Bringing the marts up to date after a merge, reading only the part of the fact that changed.
 
-Each mart records, in the commit of its rows, the version of the fact table that it reflects. It
-therefore does not matter which jobs changed the fact table since, or where a refresh was stopped.
+The marts follow from three summaries of the fact table. Each records, in the commit of its rows,
+the version that it reflects. It therefore does not matter which jobs changed the fact table since,
+or where a refresh was stopped.
 """
 
 from collections.abc import Callable
@@ -32,16 +33,16 @@ class _Summary(NamedTuple):
         return day if self.period == "pickup_date" else day.rpartition("-")[0]
 
 
-def _monthly_tip_sums(fact: DataFrame) -> DataFrame:
+def monthly_tip_sums(fact: DataFrame) -> DataFrame:
+    """What the tip rates are made of, kept by month so that only changed months are summed anew."""
     sums = marts.tip_sums(fact, month_start("pickup_date").alias("pickup_month"))
     return sums.withColumn("pickup_month", month_label("pickup_month"))
 
 
-_SUMMARIES = {
-    "daily_metrics": _Summary(marts.daily_metrics, "pickup_date"),
+SUMMARIES = {
+    "daily_totals": _Summary(marts.daily_totals, "pickup_date"),
     "top_od_pairs_monthly": _Summary(marts.top_routes, "pickup_month"),
-    "card_vs_cash_share": _Summary(marts.payment_shares, "pickup_month"),
-    "monthly_tip_sums": _Summary(_monthly_tip_sums, "pickup_month"),
+    "monthly_tip_sums": _Summary(monthly_tip_sums, "pickup_month"),
 }
 
 
@@ -55,12 +56,18 @@ def refresh_marts(warehouse: Warehouse) -> None:
     fact = warehouse.table("fact_trip")
     updates = (
         partial(_update, warehouse.table(name), summary, fact)
-        for name, summary in _SUMMARIES.items()
+        for name, summary in SUMMARIES.items()
     )
     concurrently(warehouse.spark, updates)
-    tips = marts.tip_rates_from_sums(warehouse.read("monthly_tip_sums"), warehouse.read("dim_zone"))
-    dates = date_dimension(warehouse.read("daily_metrics"))
-    warehouse.overwrite({"tip_rate_borough_hour": tips, "dim_date": dates})
+    days, tips, dim_zone = map(warehouse.read, ("daily_totals", "monthly_tip_sums", "dim_zone"))
+    warehouse.overwrite(
+        {
+            "daily_metrics": marts.daily_metrics_from_totals(days),
+            "card_vs_cash_share": marts.payment_shares_from_totals(days),
+            "tip_rate_borough_hour": marts.tip_rates_from_sums(tips, dim_zone),
+            "dim_date": date_dimension(days),
+        }
+    )
 
 
 def _update(table: Table, summary: _Summary, fact: Table) -> None:

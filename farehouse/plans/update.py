@@ -1,46 +1,86 @@
-"""Adding months to a built warehouse from their files alone."""
+"""Adding monthly files to a built warehouse, and taking one back out, without a rebuild.
+
+Silver and the fact table each record, in the commit of their rows, which months they hold. A job
+that stops midway is therefore simply run again.
+"""
 
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from farehouse.models.staging import stage_zones
-from farehouse.models.star import with_further_zones, zone_dimension
-from farehouse.operators.merge import upsert
-from farehouse.plans.fact_loads import load_new_months, merge_new_months
-from farehouse.plans.fact_store import FactStore
+from farehouse.models.silver import SURVIVOR_ORDER, clean_trips
+from farehouse.models.staging import stage_months, stage_zones
+from farehouse.models.star import FACT_BUSINESS_KEY, trip_facts, with_further_zones, zone_dimension
+from farehouse.operators.frames import join_nulls_equal
+from farehouse.operators.merge import replace_rows, upsert_newer
+from farehouse.plans.fact_loads import clean_months, holding, merged_months
+from farehouse.plans.fact_store import FACT_KEY, FactStore
 from farehouse.plans.layout import Warehouse
 from farehouse.plans.refresh import refresh_marts
 from farehouse.schemas import BUSINESS_KEY
 from farehouse.session import concurrently
-from farehouse.sources.catalogue import Catalogue
+from farehouse.sources.catalogue import Catalogue, check_month
 from farehouse.sources.zones import read_zone_lookup
-from farehouse.storage.table import Properties
+from farehouse.storage.scratch import held
 
 
 def update_warehouse(warehouse: Warehouse, catalogue: Catalogue) -> list[str]:
-    """Merge the catalogue's new months into silver and the fact table, and refresh the marts.
+    """Merge the months that silver or the fact table lack, refresh the marts, and name the months.
 
-    Unlike a repeated build it opens no file already loaded and passes over no late trip. Each
-    table keeps its own watermark, so an update that stops midway is simply run again. Returns the
-    months that were new to the fact table.
+    Unlike a repeated build it opens no file already loaded and passes over no late trip. A month
+    may be older than those stored; it then replaces no trip of a later file.
     """
-    spark, silver = warehouse.spark, warehouse.table("silver_trips")
+    spark, silver, fact = warehouse.spark, warehouse.table("silver_trips"), FactStore.of(warehouse)
+    if dropped := merged_months(silver) - catalogue.months.keys():
+        raise ValueError(f"the catalogue lacks {', '.join(sorted(dropped))}: list or withdraw it")
     listed = zone_dimension(stage_zones(read_zone_lookup(spark, catalogue.zones)))
     # Stored trips are not judged again, so a zone that the lookup no longer lists must stay.
-    dim_zone = with_further_zones(listed, warehouse.read("dim_zone"))
-
-    def merge_into_silver(trips: DataFrame, watermark: Properties) -> None:
-        upsert(silver, trips, BUSINESS_KEY, watermark)
-
-    months, *_ = concurrently(
-        spark,
-        [
-            partial(merge_new_months, FactStore.of(warehouse), catalogue),
-            partial(load_new_months, silver, catalogue, merge_into_silver),
-            partial(warehouse.table("dim_zone").overwrite, dim_zone),
-        ],
-    )
+    warehouse.table("dim_zone").overwrite(with_further_zones(listed, warehouse.read("dim_zone")))
+
+    lacking = catalogue.months.keys() - (merged_months(silver) & merged_months(fact.table))
+    if lacking:
+        merged = holding(catalogue.months)
+        with held(clean_months(spark, catalogue, lacking)) as trips:
+            into_silver = partial(upsert_newer, silver, trips, BUSINESS_KEY, SURVIVOR_ORDER, merged)
+            concurrently(spark, [into_silver, partial(fact.load_unless_outdated, trips, merged)])
+    _finish(warehouse, catalogue)
+    return sorted(lacking)
+
+
+def withdraw_month(warehouse: Warehouse, month: str) -> None:
+    """Let each trip stored from a month's file give way to its best delivery in the other files.
+
+    A trip without one is removed, and one that a correction has changed stays. Only the withdrawn
+    trips' deliveries are shuffled. A later update can load the month again.
+    """
+    spark, silver, fact = warehouse.spark, warehouse.table("silver_trips"), FactStore.of(warehouse)
+    catalogue = warehouse.catalogue().without_month(check_month(month))
+    staged, zones = stage_months(spark, catalogue.months), warehouse.read("stg_zones")
+    from_file = F.col("source_month") == month
+
+    def among(trips: DataFrame, keys: DataFrame) -> DataFrame:
+        return join_nulls_equal(trips, keys, BUSINESS_KEY, "left_semi")
+
+    with (
+        held(silver.read().where(from_file)) as silver_trips,
+        held(fact.uncorrected(fact.table.read().where(from_file))) as fact_trips,
+    ):
+        silver_keys = silver_trips.select(*BUSINESS_KEY)
+        fact_keys = fact_trips.select(*FACT_BUSINESS_KEY).toDF(*BUSINESS_KEY)
+        with held(clean_trips(among(staged, silver_keys.union(fact_keys)), zones)) as restored:
+            changes = (
+                (silver, silver_trips, among(restored, silver_keys), BUSINESS_KEY),
+                (fact.table, fact_trips, trip_facts(among(restored, fact_keys)), FACT_KEY),
+            )
+            replacements = [
+                partial(replace_rows, table, *change, holding(merged_months(table) - {month}))
+                for table, *change in changes
+            ]
+            concurrently(spark, replacements)
+    _finish(warehouse, catalogue)
+
+
+def _finish(warehouse: Warehouse, catalogue: Catalogue) -> None:
     refresh_marts(warehouse)
     warehouse.runs().add({"catalogue": catalogue.as_json(), "finished": True})
-    return months

@@ -3,7 +3,7 @@
 import json
 import re
 from collections.abc import Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, field, replace
 from datetime import date, timedelta
 
 from pyspark.sql import SparkSession
@@ -35,10 +35,14 @@ def month_table(month: str) -> str:
 
 @dataclass(frozen=True)
 class Catalogue:
-    """The path of each monthly trip file by its ``yyyy-MM`` label, and of the zone lookup."""
+    """The path of each monthly trip file by its ``yyyy-MM`` label, and of the zone lookup.
+
+    ``descriptions`` says, by table name, what a source holds where the usual words do not fit.
+    """
 
     months: Mapping[str, str]
     zones: str
+    descriptions: Mapping[str, str] = field(default_factory=dict)
 
     def __post_init__(self) -> None:
         if not self.months:
@@ -52,10 +56,23 @@ class Catalogue:
         return cls(**json.loads(Location(spark, path).read_text()))
 
     def as_json(self) -> dict[str, object]:
-        return {"months": dict(self.months), "zones": self.zones}
+        described = {"descriptions": dict(self.descriptions)} if self.descriptions else {}
+        return {"months": dict(self.months), "zones": self.zones, **described}
 
     def with_month(self, month: str, path: str) -> "Catalogue":
-        return Catalogue({**self.months, month: path}, self.zones)
+        return replace(self, months={**self.months, month: path})
+
+    def without_month(self, month: str) -> "Catalogue":
+        return replace(self, months={key: at for key, at in self.months.items() if key != month})
+
+    def named_descriptions(self) -> dict[str, str]:
+        """Every source's description by its table name."""
+        usual = {
+            month_table(month): f"The trip records delivered for {month}, faults included."
+            for month in self.months
+        }
+        usual["zone_lookup"] = "The delivered list of zones, with boroughs and service areas."
+        return {name: self.descriptions.get(name, "").strip() or usual[name] for name in usual}
 
     def named_paths(self) -> dict[str, str]:
         """Every source's path by its table name, such as ``trips_2024_01``."""

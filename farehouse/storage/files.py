@@ -3,9 +3,19 @@
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from itertools import accumulate
+from typing import NamedTuple
 
 from pyspark.sql import SparkSession
 
+# The folders that this process has made. Nothing outside of them is ever removed.
+_own_folders: set[str] = set()
+
+
+class DataFile(NamedTuple):
+    size: int
+    modified_at: float
+
 
 class Location:
     """A file or folder behind Hadoop's file system interface (local, HDFS or an object store)."""
@@ -37,6 +47,21 @@ class Location:
         size = self._fs.getContentSummary(self._path).getLength()
         return f"{size}@{self._fs.getFileStatus(self._path).getModificationTime()}"
 
+    def modified_at(self) -> float:
+        """When a file was written, or a folder last gained or lost an entry, in epoch seconds."""
+        return self._fs.getFileStatus(self._path).getModificationTime() / 1000
+
+    def data_files(self) -> list[DataFile]:
+        """The Parquet files at or below this location."""
+        found, pending = [], list(self._fs.listStatus(self._path))
+        while pending:
+            entry = pending.pop()
+            if entry.isDirectory():
+                pending += self._fs.listStatus(entry.getPath())
+            elif entry.getPath().getName().endswith(".parquet"):
+                found.append(DataFile(entry.getLen(), entry.getModificationTime() / 1000))
+        return found
+
     def read_text(self) -> str:
         stream = self._fs.open(self._path)
         try:
@@ -55,9 +80,27 @@ class Location:
         if final.exists() or not self._fs.rename(draft._path, final._path):
             raise FileExistsError(final.path)
 
+    def new_folder(self, prefix: str) -> "Location":
+        """Name a subfolder, unlike any other, that this process will write and may remove again."""
+        folder = self / f"{prefix}-{uuid.uuid4().hex[:12]}"
+        _own_folders.add(folder.path)
+        return folder
+
+    def is_own(self) -> bool:
+        """Whether this is, or lies in, a ``new_folder`` of this process."""
+        parts = self.path.split("/")
+        above = accumulate(parts, lambda parent, name: f"{parent}/{name}")
+        return any(path in _own_folders and ".." not in parts[at:] for at, path in enumerate(above))
+
+    def remove(self) -> None:
+        """Remove a file or folder that this process has made. Any other is refused."""
+        if not self.is_own():
+            raise PermissionError(f"{self.path} was not made by this run")
+        self._fs.delete(self._path, True)
+
     def add_temporary_folder(self, prefix: str) -> "Location":
         """Make a new, uniquely named subfolder that goes away when the application ends."""
-        folder = self / f"{prefix}-{uuid.uuid4().hex}"
+        folder = self.new_folder(prefix)
         self._fs.mkdirs(folder._path)
         self._fs.deleteOnExit(folder._path)
         return folder
@@ -69,7 +112,7 @@ class Location:
         try:
             yield folder
         finally:
-            self._fs.delete(folder._path, True)
+            folder.remove()
             self._fs.cancelDeleteOnExit(folder._path)
 
     def _qualified(self) -> str:

@@ -41,5 +41,9 @@ class Journal:
         """An entry by its number, counted from 1."""
         return json.loads((self.folder / _file_name(number)).read_text())
 
+    def added_at(self, number: int) -> float:
+        """When an entry was added, in epoch seconds."""
+        return (self.folder / _file_name(number)).modified_at()
+
     def _read(self, number: int) -> None:
         self.length, self.latest = number, self.entry(number)

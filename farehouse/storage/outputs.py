@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from farehouse.storage.files import Location
+
 # Standard CSV in which any text survives: quotes are doubled, and backslashes and outer spaces
 # are ordinary characters.
 CSV_DIALECT = {
@@ -15,30 +17,43 @@ CSV_DIALECT = {
     "ignoreTrailingWhiteSpace": False,
 }
 
-SINGLE_FILE_MAX_ROWS = 5_000_000
-
 
 def write_parquet(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Write rows in place of earlier output and return them read back."""
+    _overwrite(rows, path, partition_by, "static")
+    return _read_back(rows, path)
+
+
+def replace_partitions(rows: DataFrame, path: str, column: str, prefix: str) -> DataFrame:
+    """Write rows in place of all partitions whose value begins with ``prefix``; return all rows.
+
+    Spark replaces only the partitions that get rows, so the others in that range are then emptied.
+    """
+    root = Location(rows.sparkSession, path)
+    in_range = [root / name for name in root.names() if name.startswith(f"{column}={prefix}")]
+    earlier = [(folder, folder.names()) for folder in in_range]
+    _overwrite(rows, path, [column], "dynamic")
+    for folder, files in earlier:
+        if folder.names() == files:
+            _overwrite(rows.drop(column).limit(0), folder.path, (), "static")
+    return _read_back(rows, path)
+
+
+def write_sorted_csv(rows: DataFrame, path: str, order: Sequence[str]) -> None:
+    """Write a report as one sorted CSV file with a header, in place of earlier output.
+
+    One file means one task. That suits reports whose rows the calendar and the zone list bound.
+    """
+    ordered = rows.repartition(1).sortWithinPartitions(*map(F.asc_nulls_last, order))
+    ordered.write.mode("overwrite").options(header=True, **CSV_DIALECT).csv(path)
+
+
+def _overwrite(rows: DataFrame, path: str, partition_by: Sequence[str], mode: str) -> None:
     if partition_by:
         rows = rows.hint("rebalance", *partition_by)
-    writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
+    writer = rows.write.mode("overwrite").option("partitionOverwriteMode", mode)
     writer.partitionBy(*partition_by).parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns)
-
 
-def write_sorted_csv(
-    rows: DataFrame, path: str, order: Sequence[str], max_rows: int = SINGLE_FILE_MAX_ROWS
-) -> None:
-    """Write a stored report as one sorted CSV file with a header, in place of earlier output.
 
-    One file means one task, so the rows are counted first. A report above ``max_rows`` is written
-    as several files instead, sorted throughout in the order of their names.
-    """
-    ascending = [F.asc_nulls_last(column) for column in order]
-    if rows.count() <= max_rows:
-        ordered = rows.repartition(1).sortWithinPartitions(*ascending)
-    else:
-        ordered = rows.orderBy(*ascending)
-    writer = ordered.write.mode("overwrite").options(**CSV_DIALECT)
-    writer.options(header=True, maxRecordsPerFile=max_rows).csv(path)
+def _read_back(rows: DataFrame, path: str) -> DataFrame:
+    return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns)

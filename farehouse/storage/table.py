@@ -2,19 +2,22 @@
 
 Overwriting a folder in place deletes before it renames, so a job that dies in between loses rows
 that exist nowhere else. Here every change is an ordinary Spark write into a new folder, followed
-by one journal entry that names the folders now in force::
+by one journal entry that names the folders now in force, or those of their files that still are::
 
     fact_trip/_commits/0000000002.json
     fact_trip/load=1-9f2c61d0/pickup_date=2024-03-31/part-....parquet
     fact_trip/load=2-07be44a1/pickup_date=2024-04-01/part-....parquet
 
 The same entry carries the job's properties, such as a watermark, so they advance with the data
-or not at all. Nothing is deleted; ``Table.superseded_folders`` says what retention may remove.
+or not at all. A change deletes nothing; ``Table.superseded`` says what retention may remove.
 """
 
-import uuid
-from collections.abc import Callable, Iterable, Mapping
+import math
+import time
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from dataclasses import dataclass
+from datetime import timedelta
+from pathlib import PurePosixPath
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -71,6 +74,11 @@ def by_month_of(column: str) -> Partitioning:
 BY_PICKUP_DATE = Partitioning("pickup_date")
 
 
+def file_of_row() -> Column:
+    """The file that a row of a partitioned table was read from, relative to the table."""
+    return F.substring_index("_metadata.file_path", "/", -3)
+
+
 class Table:
     """A stored table as of opening and of this object's own changes.
 
@@ -134,21 +142,29 @@ class Table:
         return dict(rows.groupBy(self.partitioning.label()).count().collect())
 
     def folders(self, partitions: Iterable[str] | None = None) -> list[str]:
-        """Paths of the Parquet folders in force, for all partitions or the given ones."""
+        """Paths of the folders and single files in force, for all partitions or the given ones."""
         labels = self.partitions if partitions is None else sorted(set(partitions))
         in_force = self._folders_in_force
         return [f"{self.path}/{folder}" for label in labels for folder in in_force.get(label, [])]
 
+    def loads_in(self, partition: str) -> int:
+        """How many changes have left files in a partition."""
+        return len({folder.partition("/")[0] for folder in self._folders_in_force[partition]})
+
     def read(self, partitions: Iterable[str] | None = None) -> DataFrame:
         """The rows of all partitions or the given ones. Later changes do not affect the result."""
         if not self.exists:
             raise FileNotFoundError(f"no finished table at {self.path}")
-        schema = StructType.fromJson(self._commits.latest["schema"])
-        folders = self.folders(partitions)
-        if not folders:
-            return empty_frame(self.spark, schema)
-        reader = self.spark.read.schema(schema).option("basePath", self.path)
-        return reader.parquet(*folders).to(schema)
+        return self._read(self.folders(partitions), self._commits.latest)
+
+    def read_files(self, files: Iterable[str]) -> DataFrame:
+        """The rows of some files, named as by ``file_of_row``."""
+        return self._read([f"{self.path}/{file}" for file in files], self._commits.latest)
+
+    def read_version(self, version: int) -> DataFrame:
+        """The rows as they were at an earlier ``version``."""
+        entry = self._commits.entry(version)
+        return self._read([f"{self.path}/{folder}" for folder in _in_force(entry)], entry)
 
     def overwrite(
         self, rows: DataFrame, properties: Properties | None = None, *, arranged: bool = False
@@ -169,32 +185,66 @@ class Table:
         properties: Properties | None = None,
         *,
         arranged: bool = False,
+        spared: Mapping[str, list[str]] | None = None,
     ) -> "Table":
         """Empty the given partitions, add the rows and set the given properties, in one step.
 
         Rows are first shuffled so that each partition gets few files of even size. ``arranged``
-        skips that for rows that already lie by partition.
+        skips that for rows that already lie by partition. ``spared`` names, by partition, files
+        that stay in force nevertheless.
         """
         if self.exists:
             rows = conform(rows, StructType.fromJson(self._commits.latest["schema"]))
         emptied = set(partitions)
         kept = {label: old for label, old in self._folders_in_force.items() if label not in emptied}
+        kept |= {label: files for label, files in (spared or {}).items() if files}
         return self._commit(rows, kept, {**self.properties, **(properties or {})}, arranged)
 
     def set_properties(self, properties: Properties) -> None:
         """Set the given properties of an existing table, changing no row."""
         self._commits.add({**self._commits.latest, "properties": {**self.properties, **properties}})
 
-    def superseded_folders(self) -> list[str]:
-        """Paths of replaced or never committed data, safe to remove while no job uses the table."""
+    def restore(self, version: int) -> None:
+        """Put the rows and properties of an earlier ``version`` back in force."""
+        if version != self.version:
+            self._commits.add(self._commits.entry(version))
+
+    def superseded(self, grace: timedelta = timedelta(0)) -> list[Location]:
+        """The table's folders and files that were replaced or abandoned at least ``grace`` ago."""
+        cutoff, needed = time.time() - grace.total_seconds(), set()
+        for version in range(self.refresh().version, 0, -1):
+            needed.update(_in_force(self._commits.entry(version)))
+            if self._commits.added_at(version) <= cutoff:
+                break
+        above_needed = {str(parent) for path in needed for parent in PurePosixPath(path).parents}
+
+        def unneeded(path: str) -> Iterator[Location]:
+            if path in above_needed:
+                for name in (self._root / path).names():
+                    if not name.startswith(("_", ".")):
+                        yield from unneeded(f"{path}/{name}")
+            elif path not in needed:
+                yield self._root / path
+
         loads = (name for name in self._root.names() if name.startswith("load="))
-        written = (folder for load in loads for folder in self._folders_of(load).values())
-        return sorted({f"{self.path}/{folder}" for folder in written} - set(self.folders()))
+        return [
+            location
+            for load in loads
+            for location in unneeded(load)
+            if max((file.modified_at for file in location.data_files()), default=math.inf) <= cutoff
+        ]
 
     @property
     def _folders_in_force(self) -> Mapping[str, list[str]]:
         return self._commits.latest.get("folders", {})
 
+    def _read(self, paths: list[str], entry: Mapping) -> DataFrame:
+        schema = StructType.fromJson(entry["schema"])
+        if not paths:
+            return empty_frame(self.spark, schema)
+        reader = self.spark.read.schema(schema).option("basePath", self.path)
+        return reader.parquet(*paths).to(schema)
+
     def _commit(
         self, rows: DataFrame, kept: dict[str, list[str]], properties: Properties, arranged: bool
     ) -> "Table":
@@ -209,7 +259,7 @@ class Table:
         return self
 
     def _write(self, rows: DataFrame, arranged: bool) -> str:
-        load = f"load={self.version + 1}-{uuid.uuid4().hex[:8]}"
+        load = self._root.new_folder(f"load={self.version + 1}").path.rpartition("/")[2]
         if split := self.partitioning:
             rows = rows if arranged else split.arrange(rows)
             writer = rows.withColumn(split.column, split.value()).write.partitionBy(split.column)
@@ -224,3 +274,7 @@ class Table:
         prefix = f"{self.partitioning.column}="
         names = (name for name in (self._root / load).names() if name.startswith(prefix))
         return {name.removeprefix(prefix): f"{load}/{name}" for name in names}
+
+
+def _in_force(entry: Mapping) -> list[str]:
+    return [folder for folders in entry["folders"].values() for folder in folders]

@@ -27,6 +27,7 @@ from farehouse.schemas import (
     conform,
 )
 from farehouse.session import concurrently
+from farehouse.storage.scratch import held
 from farehouse.streaming.runner import Batch, StreamSettings, read_landing, start
 
 # A monthly file, or folder of files, ends in its month: trips_2024_01.parquet or x_2024-01.parquet.
@@ -73,12 +74,16 @@ def load_feed(
     silver, quarantine = warehouse.table("feed_trips"), warehouse.table("rejected_messages")
     earliness = (-tick("received_at", MICROSECOND)).alias("earliness")
 
+    def upsert(trips: DataFrame) -> None:
+        with held(trips) as stored:
+            upsert_newer(silver, stored, BUSINESS_KEY, _feed_order(earliness))
+
     def apply(batch: Batch) -> None:
         judged = with_rejection_reason(batch.rows, zones)
         accepted = judged.where(F.isnull("reason")).select(*batch.rows.columns, earliness)
         latest = keep_greatest(accepted, BUSINESS_KEY, _feed_order("earliness"))
         trips = conform(with_trip_times(latest), SILVER_FEED_TRIP)
-        writes = [partial(upsert_newer, silver, trips, BUSINESS_KEY, _feed_order(earliness))]
+        writes = [partial(upsert, trips)]
         if batch.is_new_to(quarantine):
             rejected = judged.where(F.isnotnull("reason"))
             writes.append(partial(quarantine.append, rejected, batch.receipt))

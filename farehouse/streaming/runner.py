@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Iterable, Mapping
 from dataclasses import dataclass
+from datetime import timedelta
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,11 +10,16 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from farehouse.plans.compaction import compact_if_fragmented
+from farehouse.plans.retention import free_space
 from farehouse.storage.table import Properties, Table
 
 # The table property that names the last batch applied.
 LAST_BATCH = "last_batch"
 
+# By default Spark passes over a file dated a week before the newest it has seen, as a moved or
+# restored file can be.
+_ANY_FILE_AGE = "36500d"
+
 
 @dataclass(frozen=True)
 class StreamSettings:
@@ -22,12 +28,14 @@ class StreamSettings:
     It takes a batch ``every`` interval, such as '5 minutes'. Without one it takes all that has
     arrived and stops. ``files_per_batch`` spreads a backlog over several batches. A partition is
     compacted once more than ``loads_per_partition`` batches have left their small files in it.
+    With a ``grace`` period, the stream removes what it wrote and replaced that long ago.
     """
 
     checkpoint: str
     every: str | None = None
     files_per_batch: int = 10_000
     loads_per_partition: int = 24
+    grace: timedelta | None = None
 
 
 class Batch(NamedTuple):
@@ -48,9 +56,13 @@ class Batch(NamedTuple):
 def read_landing(
     spark: SparkSession, folder: str, schema: StructType, settings: StreamSettings
 ) -> DataFrame:
-    """The Parquet files that arrive anywhere below a folder."""
-    reader = spark.readStream.schema(schema).option("recursiveFileLookup", True)
-    return reader.option("maxFilesPerTrigger", settings.files_per_batch).parquet(folder)
+    """The Parquet files that arrive anywhere below a folder, however old they are."""
+    reader = spark.readStream.schema(schema).options(
+        recursiveFileLookup=True,
+        maxFileAge=_ANY_FILE_AGE,
+        maxFilesPerTrigger=settings.files_per_batch,
+    )
+    return reader.parquet(folder)
 
 
 def start(
@@ -71,6 +83,8 @@ def start(
         apply(Batch(rows, f"{query_id or settings.checkpoint}/{number}"))
         for table in tables:
             compact_if_fragmented(table, settings.loads_per_partition)
+            if settings.grace is not None:
+                free_space(table, settings.grace)
 
     trigger = {"processingTime": settings.every} if settings.every else {"availableNow": True}
     writer = stream.writeStream.outputMode(output_mode).foreachBatch(handle).trigger(**trigger)

@@ -9,15 +9,18 @@ from pyspark.sql import functions as F
 
 from farehouse import schemas
 from farehouse.dataset import ALL_MONTHS, Dataset
-from farehouse.plans import audits
+from farehouse.models.zone_history import zone_history
+from farehouse.plans import audits, quarantine
 from farehouse.plans.build import BuildStopped, build_warehouse
 from farehouse.plans.corrections import merge_corrections
+from farehouse.plans.fact_loads import backfill
+from farehouse.plans.fact_store import FactStore
 from farehouse.plans.layout import MODELS, STORED_TABLES, Warehouse
-from farehouse.plans.refresh import refresh_marts
-from farehouse.plans.update import update_warehouse
+from farehouse.plans.refresh import SUMMARIES, refresh_marts
+from farehouse.plans.update import update_warehouse, withdraw_month
 from farehouse.quality.checks import QualityError
 from farehouse.sources.catalogue import Catalogue
-from tests.builders import correction, delivered, trip, write_file, write_tables
+from tests.builders import at, correction, delivered, frame, staged, trip, write_file, write_tables
 from tests.comparing import assert_same_rows, values
 from tests.stopping import run_despite_stops
 
@@ -51,11 +54,11 @@ def test_a_stopped_build_is_resumed_without_rebuilding_finished_tables(warehouse
     with pytest.raises(BuildStopped):
         build_warehouse(warehouse, catalogues[0], should_stop=stop_at_fact)
     fact = warehouse.table("fact_trip")
-    assert fact.superseded_folders() and not fact.exists
+    assert fact.superseded() and not fact.exists
 
     run = build_warehouse(warehouse, catalogues[0])
     assert set(run.kept) == {"silver_trips", "dim_zone", "dim_date"}
-    assert sorted(run.kept + run.built) == sorted(STORED_MODELS)
+    assert sorted(run.kept + run.built) == sorted(STORED_MODELS | SUMMARIES.keys())
     assert values(warehouse.read("daily_metrics"), "trip_count") == [1, 1, 1]
     assert warehouse.spark.table("stg_trips").count() == 3
 
@@ -91,6 +94,55 @@ def test_an_update_needs_no_old_file_and_ends_as_a_full_build(warehouse, catalog
     assert warehouse.catalogue() == offline
 
 
+def test_the_first_update_reads_no_trips_of_an_unchanged_month(spark, warehouse, tmp_path):
+    folder = write_tables(tmp_path / "in", MONTHS | {"2024-04": MONTHS["2024-04"][1:]})
+    build_warehouse(warehouse, Dataset(spark, folder).catalogue)
+    january = list(Path(warehouse.root).glob("*/*/load=*/pickup_date=2024-01-10/*.parquet"))
+    assert len(january) == 2
+    for path in january:
+        path.write_bytes(b"damaged for the test")
+    update_warehouse(warehouse, Dataset(spark, folder, ALL_MONTHS).catalogue)
+    assert values(warehouse.read("daily_metrics"), "trip_count") == [1] * 5
+    assert values(warehouse.read("tip_rate_borough_hour"), "trip_count") == [1, 1, 3]
+
+
+def test_a_withdrawn_month_leaves_no_trace_and_can_be_loaded_again(spark, warehouse, tmp_path):
+    february = [JANUARY | {"tip_amount": 5.0}, FEBRUARY, MARCH | {"tip_amount": 6.0}]
+    months = MONTHS | {"2024-02": february, "2024-03": [MARCH, trip("2024-02-20 10:00:00")]}
+    whole = Dataset(spark, write_tables(tmp_path / "in", months)).catalogue
+    without = Warehouse(spark, str(tmp_path / "without"))
+    build_warehouse(without, whole.without_month("2024-02"))
+    build_warehouse(warehouse, whole)
+    before = warehouse.models()
+
+    with pytest.raises(ValueError, match="lacks 2024-02"):
+        update_warehouse(warehouse, without.catalogue())
+    run_despite_stops(partial(withdraw_month, warehouse, "2024-02"))
+    for name, rows in without.models().items():
+        assert_same_rows(warehouse.read(name), rows)
+
+    assert update_warehouse(warehouse, whole) == ["2024-02"]
+    for name, rows in before.items():
+        assert_same_rows(warehouse.read(name), rows)
+
+
+def test_a_build_keeps_the_zones_and_dates_of_released_and_backfilled_trips(
+    spark, warehouse, catalogues, zones, dim_zone
+):
+    build_warehouse(warehouse, catalogues[0])
+    unknown = staged(spark, [trip("2024-01-20 10:00:00", do_location_id=9)])
+    warehouse.table("invalid_zones").overwrite(quarantine.trips_with_unknown_zones(unknown, zones))
+    added = {"revision_id": 1, "locationid": 9, "effective_at": at("2024-01-01")}
+    history = zone_history(dim_zone, frame(spark, [added], schemas.ZONE_REVISIONS))
+    quarantine.replay_quarantine(warehouse, history)
+    december = staged(spark, [trip("2023-12-10 10:00:00", source_month="2023-12")])
+    backfill(FactStore.of(warehouse), december, zones)
+
+    build_warehouse(warehouse, catalogues[0])
+    audits.run_tests(warehouse)
+    assert values(audits.run_reconciliation(warehouse), "fact_trips") == [1, 1, 1, 2]
+
+
 def test_a_withdrawal_outlasts_a_build_but_not_a_full_refresh(spark, warehouse, catalogues, zones):
     void = delivered(spark, [correction(1, "2024-04-02", "void", MARCH)], schemas.CORRECTIONS)
     remaining = [date(2024, 1, 10), date(2024, 2, 10)]

@@ -38,6 +38,8 @@ def test_a_warehouse_is_built_updated_corrected_tested_and_exported(
         return path
 
     assert run("build", "--catalogue", catalogue(FIRST_MONTHS)) == 0
+    assert run("release", "--catalogue", catalogue(ALL_MONTHS), "--warn", "accepted_values") == 0
+    assert run("withdraw-month", "--month", "2024-04") == 0
     assert run("update", "--catalogue", catalogue(ALL_MONTHS)) == 0
     assert run("merge-corrections", "--corrections", data.path("trip_corrections")) == 0
     assert run("reconcile") == FAILED_CHECK
@@ -52,6 +54,19 @@ def test_a_warehouse_is_built_updated_corrected_tested_and_exported(
     assert "Harbour" in capsys.readouterr().out
     assert run("sql", "SELECT column_name FROM test_results WHERE NOT passed") == 0
     assert "payment_type" in capsys.readouterr().out
+    assert run("superseded", "--grace-hours", 1) == 0 and not capsys.readouterr().out
+    assert run("superseded") == 0 and "fact_trip/load=1-" in capsys.readouterr().out
+
+
+def test_months_are_overwritten_without_a_build_but_not_beside_a_fact_table(warehouse, data):
+    def overwrite(month: str) -> int:
+        sources = "--trips", data.month_path(month), "--zones", data.catalogue.zones
+        return main(["overwrite-month", "--month", month, *sources, "--warehouse", warehouse.root])
+
+    assert overwrite("2024-01") == overwrite("2024-04") == 0
+    assert values(warehouse.read("daily_metrics"), "trip_count") == [1, 1]
+    warehouse.table("fact_trip").overwrite(data.fact)
+    assert overwrite("2024-04") == UNUSABLE_INPUT
 
 
 def test_a_saved_result_never_replaces_an_existing_folder(spark, data, tmp_path):

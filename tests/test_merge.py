@@ -46,10 +46,22 @@ def test_a_change_rewrites_only_partitions_that_lose_a_row(spark, table, monkeyp
         (APRIL, 1, 60),
         (MAY, 1, 70),
     ]
-    replaced = [Path(folder).name.split("=")[1] for folder in table.superseded_folders()]
+    replaced = [Path(folder.path).name.split("=")[1] for folder in table.superseded()]
     assert [label[:7] for label in replaced] == ["2024-01", "2024-02"]
 
 
+def test_changing_one_row_leaves_its_partitions_other_files_in_force(spark, tmp_path):
+    one_per_file = frame(spark, [(JANUARY, n, 0) for n in range(3)], ROW).repartitionById(3, "id")
+    table = Table(spark, str(tmp_path / "a table"), Partitioning("day"))
+    table.overwrite(one_per_file, arranged=True)
+    for changed in (1, 2):
+        before = set(table.read().inputFiles())
+        merge.upsert(table, frame(spark, [(JANUARY, changed, 7)], ROW), KEY)
+        assert len(before) == 3 and len(before & set(table.read().inputFiles())) == 2
+    assert values(table.read(), "id", "n") == [(0, 0), (1, 7), (2, 7)]
+    assert [Path(file.path).suffix for file in table.superseded()] == [".parquet"] * 2
+
+
 def test_an_upsert_replaces_and_adds_in_stored_and_new_partitions(spark, table):
     merge.upsert(table, frame(spark, [(JANUARY, None, 3), (MARCH, 2, 2), (MAY, 1, 1)], ROW), KEY)
     assert values(table.read(), "n") == [1, 2, 3, 10, 20, 40, 50, 60]

@@ -64,6 +64,24 @@ def test_a_second_run_replaces_every_output(spark, sources, tmp_path):
     ]
 
 
+def test_an_added_month_replaces_only_itself(spark, sources, tmp_path):
+    root, (_, zones) = tmp_path / "out", sources
+    files = {
+        "2024-01": [trip(), trip("2024-04-02 10:00:00"), trip("2031-04-02 10:00:00")],
+        "2024-04": [trip("2024-04-10 10:00:00", payment_type=3), trip("2024-01-11 10:00:00")],
+    }
+    for month in ("2024-01", "2024-04", "2024-04"):
+        path = write_file(tmp_path / "in" / f"{month}.parquet", files[month], DRIFTED_FILE)
+        run_monthly_batch(spark, month, path, zones, str(root), keep_other_months=month > "2024-01")
+    dates = ["2024-01-10", "2024-04-10", "2031-04-02"]
+    silver = spark.read.parquet(str(root / "silver/trips"))
+    assert list(map(str, values(silver, "pickup_date"))) == dates
+    assert [line[:10] for line in csv_lines(root / "output/csv/daily_metrics")[1:]] == dates
+    shares = csv_lines(root / "output/csv/card_vs_cash_share")[1:]
+    assert [line[:7] for line in shares] == ["2024-01", "2031-04"]
+    assert len(list(root.glob("raw/trips_*"))) == 2
+
+
 def test_a_landed_copy_has_its_sources_columns_types_and_rows(spark, sources, tmp_path):
     trips, zones = sources
     land_sources(spark, Catalogue({"2024-01": trips}, zones), str(tmp_path / "raw"))

@@ -7,7 +7,7 @@ import pytest
 from farehouse.schemas import SchemaError
 from farehouse.storage import scratch
 from farehouse.storage.journal import ConcurrentChangeError
-from farehouse.storage.outputs import write_parquet, write_sorted_csv
+from farehouse.storage.outputs import replace_partitions, write_parquet, write_sorted_csv
 from farehouse.storage.table import Partitioning, Table, by_month_of
 from tests.builders import frame
 from tests.comparing import values
@@ -54,7 +54,8 @@ def test_a_change_stopped_before_its_commit_is_never_seen(spark, table):
         reopened(table, before_commit=stop).append(days(spark, (FEB_1, 3)), {"mark": "second"})
     now = reopened(table)
     assert (values(now.read(), "n"), now.properties) == ([1, 2], {"mark": "first"})
-    assert [Path(folder).name for folder in now.superseded_folders()] == ["day=2024-02-01"]
+    (abandoned,) = now.superseded()
+    assert "day=2024-02-01" in abandoned.names()
 
 
 def test_the_second_of_two_writers_fails_until_it_has_caught_up(spark, table):
@@ -105,11 +106,12 @@ def test_csv_output_is_one_sorted_file_that_other_readers_understand(spark, tmp_
     assert csv_files(tmp_path) == [[["text", "n"], *([text or "", "1"] for text in texts)]]
 
 
-def test_a_report_too_large_for_one_file_is_written_whole_and_in_order(spark, tmp_path):
-    write_sorted_csv(spark.range(100).repartition(4), str(tmp_path), ["id"], max_rows=30)
-    files = csv_files(tmp_path)
-    assert max(len(file) - 1 for file in files) <= 30
-    assert [int(number) for _, *rows in files for (number,) in rows] == list(range(100))
+def test_replacing_a_range_of_partitions_empties_those_that_get_no_rows(spark, tmp_path):
+    write_parquet(days(spark, (JAN_1, 1), (JAN_2, 2), (FEB_1, 3)), str(tmp_path), ["day"])
+    untouched = list(tmp_path.glob("day=2024-02-01/*"))
+    stored = replace_partitions(days(spark, (JAN_2, 4)), str(tmp_path), "day", "2024-01")
+    assert values(stored) == [(JAN_2, 4), (FEB_1, 3)]
+    assert list(tmp_path.glob("day=2024-02-01/*")) == untouched
 
 
 def test_intermediate_results_go_to_the_sessions_shared_folder(session, tmp_path):

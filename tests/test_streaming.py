@@ -1,5 +1,7 @@
-"""Each stream fed out of order, killed at every commit and restarted from its checkpoint."""
+"""Each stream fed out of order and with old files, killed at every commit and restarted."""
 
+import os
+import time
 from collections.abc import Callable, Sequence
 from dataclasses import replace
 from datetime import date
@@ -9,6 +11,7 @@ from pathlib import Path
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from farehouse.plans.compaction import file_counts
 from farehouse.schemas import CORRECTIONS, FEED, MONTHLY_FILE
@@ -34,6 +37,11 @@ LATE_MESSAGES = [
 ]
 
 
+def write_old_file(path: Path, rows: Sequence[Record], schema: StructType) -> None:
+    """Land a file that is dated 30 days back, as a move or a restore leaves it."""
+    os.utime(write_file(path, rows, schema), (time.time() - 30 * 86_400,) * 2)
+
+
 @pytest.fixture
 def landing(tmp_path) -> Path:
     return tmp_path / "landing"
@@ -46,7 +54,7 @@ def settings(tmp_path) -> StreamSettings:
 
 @pytest.fixture
 def deliver_twice(landing):
-    """Let a stream take one file undisturbed, and a second while it keeps being killed."""
+    """Let a stream take one file undisturbed, and an old one while it keeps being killed."""
 
     def run(
         start: Callable[[], StreamingQuery],
@@ -57,7 +65,7 @@ def deliver_twice(landing):
     ) -> None:
         write_file(landing / names[0], first, schema)
         start().awaitTermination()
-        write_file(landing / names[1], second, schema)
+        write_old_file(landing / names[1], second, schema)
         run_despite_stops(lambda: start().awaitTermination())
 
     return run
@@ -114,13 +122,13 @@ def test_live_metrics_count_each_trip_once(warehouse, starter, deliver_twice):
 
 
 def test_a_trip_counts_in_four_windows_however_the_files_are_batched(
-    warehouse, landing, zones, settings
+    warehouse, landing, zones, settings, deliver_twice
 ):
     neighbour = message(11, "2024-04-10 09:00:00", trip("2024-04-10 08:45:00"))
-    write_file(landing / "first.parquet", FIRST_MESSAGES, FEED)
-    write_file(landing / "second.parquet", [*LATE_MESSAGES[:4], neighbour], FEED)
+    write_file(landing / "late.parquet", LATE_MESSAGES[:4], FEED)
     one_by_one = replace(settings, files_per_batch=1)
-    metrics.track_zone_demand(warehouse, str(landing), zones, one_by_one).awaitTermination()
+    start = partial(metrics.track_zone_demand, warehouse, str(landing), zones, one_by_one)
+    deliver_twice(start, second=[neighbour])
     windows = warehouse.table("live_zone_demand").read(["2024-04-10"])
     counts = {f"{start:%H:%M}": n for start, n in values(windows, "window_start", "trip_count")}
     assert counts == dict.fromkeys(["07:15", "07:30", "07:45", "08:15", "08:30", "08:45"], 1) | {
@@ -198,8 +206,8 @@ def test_matches_are_written_once_whichever_side_comes_first(warehouse, landing,
         correction(3, "2024-04-17 09:00:00.000001", "void", MORNING),
         correction(4, "2024-04-10 08:59:59", "void", MORNING),
     ]
-    write_file(feed / "second.parquet", [*early, message(2, "2024-04-11", NOON)], FEED)
-    write_file(corrections / "second.parquet", followers * 2, CORRECTIONS)
+    write_old_file(feed / "second.parquet", [*early, message(2, "2024-04-11", NOON)], FEED)
+    write_old_file(corrections / "second.parquet", followers * 2, CORRECTIONS)
     run_despite_stops(catch_up)
     matches = warehouse.read("correction_matches")
     assert values(matches, "message_id", "correction_id", "change_type", "delay_seconds") == [
