@@ -4,7 +4,7 @@ A turn whose text holds a control string could end itself early and forge the ne
 is rendered, parsed again and compared with its source, and is escaped more heavily until the two
 agree: not at all, then its control strings, then every character that could begin one. An escape
 is a backslash after such a character. Ordinary turns thus stay exactly as they were written.
-Everything is built-in expressions, with one shuffle.
+Everything is built-in expressions, and all but very long conversations are shuffled once.
 """
 
 import operator
@@ -15,6 +15,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from farehouse.llm.columns import let, record, running, text_of
+from farehouse.operators.frames import join_nulls_equal
+from farehouse.operators.sequence import with_position_and_next
+from farehouse.storage.scratch import materialize
 
 TURNS_PER_PART = 256
 
@@ -98,19 +101,16 @@ def format_conversations(
 
     Returns ``conv_id``, ``part``, the ``formatted`` text, its ``loss_spans`` and
     ``n_escaped_turns``. The spans cover the texts of ``loss_role``, with ``start`` and exclusive
-    ``end`` in code points. Each ``turns_per_part`` turn numbers make a part, so an endless
-    conversation is spread over many rows and tasks; its text is that of its parts in order.
+    ``end`` in code points. Each ``turns_per_part`` turns make a part, numbered from 0, so an
+    endless conversation is spread over many rows and tasks; its text is that of its parts in order.
 
     A null role or text is empty. Rows with equal turn numbers all stay, ordered by role and text.
-    Rows without a turn number make a last part, null, and rows without an id one conversation.
-    Other columns are not read.
+    Rows without a turn number come last, and rows without an id make one conversation. Other
+    columns are not read.
     """
     source = record(role=text_of("role"), text=text_of("text"))
-    entries = turns.select(
-        "conv_id",
-        F.floor(F.col("turn") / turns_per_part).alias("part"),
-        record(number=F.col("turn"), source=source).alias("entry"),
-    )
+    entry = record(is_last=F.isnull("turn"), number=F.col("turn"), source=source)
+    entries = _with_part(turns.select("conv_id", entry.alias("entry")), turns_per_part)
     parts = entries.groupBy("conv_id", "part").agg(F.collect_list("entry").alias("entries"))
 
     def assemble(sources: Column) -> Column:
@@ -131,6 +131,19 @@ def loss_texts(formatted: Column, spans: Column, template: ChatTemplate = ChatTe
     )
 
 
+def _with_part(entries: DataFrame, turns_per_part: int) -> DataFrame:
+    """Only conversations of several parts need their turns numbered, which range slices do."""
+    key = ["conv_id"]
+    sizes = entries.groupBy(*key).count()
+    long = materialize(sizes.where(F.col("count") > turns_per_part).select(*key), "long")
+    if long.isEmpty():
+        return entries.withColumn("part", F.lit(0).cast("long"))
+    short = join_nulls_equal(entries, long, key, "left_anti").withColumn("position", F.lit(1))
+    numbered = with_position_and_next(join_nulls_equal(entries, long, key, "semi"), key, ["entry"])
+    part = F.floor((F.col("position") - 1) / turns_per_part)
+    return short.unionByName(numbered.drop("next")).withColumn("part", part)
+
+
 def _assembled(sources: Column, escaped: Column, template: ChatTemplate, loss_role: str) -> Column:
     def verified(formatted: Column) -> Column:
         failure = F.raise_error(F.lit("a conversation does not parse back under this template"))

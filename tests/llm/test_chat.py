@@ -63,9 +63,9 @@ def test_nulls_ties_and_long_conversations_have_their_places(spark):
     turns += [(1, 2, "user", "c"), (1, None, "user", "d"), (None, 0, "user", "e")]
     parts = read_back(spark, turns, turns_per_part=2)
     assert [(row.conv_id, row.part, [turn.text for turn in row.turns]) for row in parts] == [
-        (1, 0, ["a", "a", "b", ""]),
-        (1, 1, ["c"]),
-        (1, None, ["d"]),
+        (1, 0, ["a", "a"]),
+        (1, 1, ["b", ""]),
+        (1, 2, ["c", "d"]),
         (None, 0, ["e"]),
     ]
 
