@@ -58,12 +58,20 @@ def to_records(**fields: np.ndarray | pa.Array) -> pa.StructArray:
     return pa.StructArray.from_arrays(list(fields.values()), list(fields))
 
 
-def utf8_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Bytes and offsets of texts without nulls."""
-    wide = texts.cast(pa.large_binary())
+def pack(values: np.ndarray, offsets: np.ndarray) -> pa.Array:
+    """Each row's values as one binary value, which Spark moves without looking into it."""
+    buffers = (values.itemsize * offsets).astype(np.int32), values
+    return pa.Array.from_buffers(pa.binary(), len(offsets) - 1, [None, *map(pa.py_buffer, buffers)])
+
+
+def unpack(rows: pa.Array | pa.ChunkedArray, dtype: type) -> tuple[np.ndarray, np.ndarray]:
+    """Values and offsets of what ``pack`` has made, or the bytes of texts without nulls."""
+    wide = rows.cast(pa.large_binary())
+    wide = wide.combine_chunks() if isinstance(wide, pa.ChunkedArray) else wide
     _, offsets, data = wide.buffers()
     offsets = np.frombuffer(offsets, np.int64)[wide.offset : wide.offset + len(wide) + 1]
-    return np.frombuffer(data or b"", np.uint8)[offsets[0] : offsets[-1]], offsets - offsets[0]
+    values = np.frombuffer(data or b"", np.uint8)[offsets[0] : offsets[-1]].view(dtype)
+    return values, (offsets - offsets[0]) // values.itemsize
 
 
 def code_points(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:

@@ -6,7 +6,6 @@ hold; Heaps' law estimates it from the context's count. An n-gram's count is cap
 two parts, which removes many of the filter's false positives.
 """
 
-import math
 from collections.abc import Callable
 
 import numpy as np
@@ -14,10 +13,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from farehouse.llm.arrays import look_up, to_lists, to_records
+from farehouse.llm.arrays import pack, to_records, unpack
 from farehouse.llm.columns import digest_of, other_columns, text_of, with_fields
+from farehouse.llm.key_counts import pack_counts
 from farehouse.llm.ngram_counts import NO_KEY, LoadedShards, NgramCounts, ngram_keys, total_bytes
-from farehouse.llm.workers import vectorised
+from farehouse.llm.workers import SLICE_BYTES, prepare_workers, vectorised
 
 MAX_BROADCAST_BYTES = 192 << 20
 
@@ -36,19 +36,20 @@ _SCORES = {
 _SCORES_TYPE = f"struct<{', '.join(f'{name}: {kind}' for name, kind in _SCORES.items())}>"
 
 
-class _GatheredCounts:
-    """The counts that were fetched for a batch of texts, with the reads of ``LoadedShards``."""
+class _FetchedCounts:
+    """The counts that the shards sent for a batch's sorted keys, read as from ``LoadedShards``."""
 
-    def __init__(self, found: pa.ListArray):
-        columns = [column.to_numpy() for column in found.flatten().flatten()]
-        order = np.argsort(columns[0])
-        self._keys, self._estimated, self._exact = (column[order] for column in columns)
+    def __init__(self, keys: np.ndarray, answers: pa.Table):
+        answers = answers.sort_by("shard")
+        self._keys = keys
+        self._estimated = unpack(answers["estimated"], np.float64)[0]
+        self._exact = unpack(answers["exact"], np.int64)[0]
 
     def estimated(self, keys: np.ndarray) -> np.ndarray:
-        return look_up(self._keys, self._estimated, keys, 0)
+        return self._estimated[self._keys.searchsorted(keys)]
 
     def exact(self, keys: np.ndarray) -> np.ndarray:
-        return look_up(self._keys, self._exact, keys, 0)
+        return self._exact[self._keys.searchsorted(keys)]
 
 
 def score(
@@ -76,11 +77,11 @@ def score(
     return with_fields(docs, scored(text_of(text)))
 
 
-def _scorer(counts: NgramCounts) -> Callable[[pa.Array, LoadedShards | _GatheredCounts], pa.Array]:
+def _scorer(counts: NgramCounts) -> Callable[[pa.Array, LoadedShards | _FetchedCounts], pa.Array]:
     order, total = counts.order, counts.n_tokens
     mass = total + 0.5 * (counts.n_distinct_tokens + 1)
 
-    def scores(texts: pa.Array, table: LoadedShards | _GatheredCounts) -> pa.Array:
+    def scores(texts: pa.Array, table: LoadedShards | _FetchedCounts) -> pa.Array:
         (tokens, *longer), offsets = ngram_keys(texts, order)
         distinct, index = np.unique(tokens, return_inverse=True)
         exact = table.exact(distinct)[index]
@@ -105,48 +106,54 @@ def _scorer(counts: NgramCounts) -> Callable[[pa.Array, LoadedShards | _Gathered
 
 
 def _score_by_shuffle(docs: DataFrame, counts: NgramCounts, text: str) -> DataFrame:
-    spark, scores, order = docs.sparkSession, _scorer(counts), counts.order
-
-    def keys_of(texts: pa.Array) -> pa.Array:
-        keys, offsets = ngram_keys(texts, order)
-        return to_lists(np.column_stack(keys).ravel(), order * offsets)
-
-    def score_found(texts: pa.Array, found: pa.Array) -> pa.Array:
-        return scores(texts, _GatheredCounts(found))
-
-    digest = digest_of(text_of(text)).alias("digest")
-    texts = docs.select(digest, text_of(text).alias("text")).dropDuplicates(["digest"])
-    keys = vectorised(spark, keys_of, "array<long>", _SLICE_BYTES)("text")
-    wanted = texts.select("digest", F.explode(F.array_distinct(keys)).alias("key"))
-    # A corpus many times the training texts asks each shard for as many times more keys.
-    replicas = max(1, math.ceil(total_bytes(docs, text) / max(counts.text_bytes, 1)))
-    found = (
-        wanted.join(_probed(wanted.select("key").distinct(), counts, replicas), "key")
-        .groupBy("digest")
-        .agg(F.collect_list(F.struct("key", "estimated", "exact")).alias("found"))
+    """Distinct texts are dealt into batches, and each batch asks for each of its n-grams once."""
+    prepare_workers(docs.sparkSession)
+    scores, order, width = _scorer(counts), counts.order, counts.shard_width
+
+    def keys_of(batch: pa.Table) -> np.ndarray:
+        return np.concatenate(ngram_keys(batch["text"].combine_chunks(), order)[0])
+
+    def ask(batch: pa.Table) -> pa.Table:
+        asked = pa.table(pack_counts(keys_of(batch), width)).drop_columns("counts")
+        return asked.append_column("batch", pa.repeat(batch["batch"][0], len(asked)))
+
+    def score_batch(batch: pa.Table, answers: pa.Table) -> pa.Table:
+        keys, _ = np.unique(keys_of(batch), return_counts=True)
+        found = scores(batch["text"].combine_chunks(), _FetchedCounts(keys, answers))
+        return pa.table({"digest": batch["digest"], "scores": found})
+
+    text_bytes, digest = total_bytes(docs, text), digest_of(text_of(text)).alias("digest")
+    batches = (
+        docs.select(digest, text_of(text).alias("text"))
+        .dropDuplicates(["digest"])
+        .withColumn("batch", F.pmod(F.xxhash64("digest"), F.lit(1 + text_bytes // SLICE_BYTES)))
     )
-    scored = vectorised(spark, score_found, _SCORES_TYPE, _SLICE_BYTES)("text", "found")
-    by_text = texts.join(found, "digest", "left").select("digest", scored.alias("scores"))
+    asked = batches.groupBy("batch").applyInArrow(ask, "shard long, keys binary, batch long")
+    # A corpus many times the training texts asks each shard for as many times more keys.
+    answers = _answered(asked, counts, replicas=max(1, text_bytes // max(counts.text_bytes, 1)))
+    paired = batches.groupBy("batch").cogroup(answers.groupBy("batch"))
+    by_text = paired.applyInArrow(score_batch, f"digest binary, scores {_SCORES_TYPE}")
     rows = docs.select(digest, F.struct(*other_columns(docs, list(_SCORES))).alias("row"))
     return rows.join(by_text, "digest").select("row.*", "scores.*")
 
 
-def _probed(keys: DataFrame, counts: NgramCounts, replicas: int) -> DataFrame:
-    """The ``estimated`` and ``exact`` count of each distinct ``key`` that the filter knows."""
+def _answered(asked: DataFrame, counts: NgramCounts, replicas: int) -> DataFrame:
+    """The ``estimated`` and ``exact`` counts of the keys that each batch asks each shard for."""
     width = counts.shard_width
 
-    def probe(asked: pa.Table, shard: pa.Table) -> pa.Table:
-        loaded, own = LoadedShards.of(width, shard), asked["key"].to_numpy()
+    def probe(questions: pa.Table, shard: pa.Table) -> pa.Table:
+        loaded, (keys, offsets) = LoadedShards.of(width, shard), unpack(questions["keys"], np.int64)
         return pa.table(
-            {"key": own, "estimated": loaded.estimated(own), "exact": loaded.exact(own)}
+            {
+                "batch": questions["batch"],
+                "shard": questions["shard"],
+                "estimated": pack(loaded.estimated(keys), offsets),
+                "exact": pack(loaded.exact(keys), offsets),
+            }
         )
 
-    routed = keys.withColumns(
-        {"shard": F.expr(f"key div {width}"), "replica": F.pmod("key", F.lit(replicas)).cast("int")}
-    )
-    copies = counts.shards.withColumn(
-        "replica", F.explode(F.sequence(F.lit(0), F.lit(replicas - 1)))
-    )
+    routed = asked.withColumn("replica", F.pmod("batch", F.lit(replicas)).cast("int"))
+    each_replica = F.explode(F.sequence(F.lit(0), F.lit(replicas - 1)))
+    copies = counts.shards.withColumn("replica", each_replica)
     paired = routed.groupBy("shard", "replica").cogroup(copies.groupBy("shard", "replica"))
-    answers = paired.applyInArrow(probe, "key long, estimated double, exact long")
-    return answers.where("estimated > 0")
+    return paired.applyInArrow(probe, "batch long, shard long, estimated binary, exact binary")

@@ -6,7 +6,6 @@ and their number grows with the corpus, so every n-gram is counted and no shard
 Beside its filter, a shard has the exact counts of its single tokens.
 """
 
-import math
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 
@@ -16,17 +15,10 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from farehouse.llm.arrays import (
-    GOLDEN,
-    look_up,
-    mix,
-    offsets_of,
-    positions,
-    utf8_bytes,
-    word_hashes,
-)
+from farehouse.llm.arrays import GOLDEN, look_up, mix, offsets_of, positions, word_hashes
 from farehouse.llm.bloom import build_filter, read_counts
 from farehouse.llm.columns import text_of
+from farehouse.llm.key_counts import PACKED_COUNTS, pack_counts, shard_width, sum_counts
 from farehouse.llm.workers import BATCH_BYTES, prepare_workers, slices
 from farehouse.storage.scratch import materialize
 
@@ -35,7 +27,6 @@ TEXT_BYTES_PER_SHARD = 2 << 20
 # The key of an n-gram that would begin before its text. It is never counted.
 NO_KEY = -1
 
-_KEY_RANGE = 1 << 62
 _END = 0
 _SHARD = "shard long, bits binary, token_keys binary, token_counts binary, n_tokens long"
 _ARRAYS = ("bits", "token_keys", "token_counts")
@@ -69,8 +60,8 @@ class LoadedShards:
     number, bits, token keys and token counts.
     """
 
-    def __init__(self, shard_width: int, sizes: Sequence[tuple], shards: Iterable[tuple]):
-        self._width = shard_width
+    def __init__(self, width: int, sizes: Sequence[tuple], shards: Iterable[tuple]):
+        self._width = width
         self._numbers, bit_bytes, key_bytes = np.array(sorted(sizes), np.int64).reshape(-1, 3).T
         self._bit_offsets, key_offsets = offsets_of(bit_bytes // 8), offsets_of(key_bytes // 8)
         self._bits = np.empty(self._bit_offsets[-1], np.uint64)
@@ -84,9 +75,9 @@ class LoadedShards:
             self._token_counts[own] = np.frombuffer(token_counts, np.int64)
 
     @classmethod
-    def of(cls, shard_width: int, shards: pa.Table) -> "LoadedShards":
+    def of(cls, width: int, shards: pa.Table) -> "LoadedShards":
         rows = list(zip(*shards.select(["shard", *_ARRAYS]).to_pydict().values()))
-        return cls(shard_width, [(n, len(bits), len(keys)) for n, bits, keys, _ in rows], rows)
+        return cls(width, [(n, len(bits), len(keys)) for n, bits, keys, _ in rows], rows)
 
     def estimated(self, keys: np.ndarray) -> np.ndarray:
         """Quantised counts of any n-grams, by repeated probes."""
@@ -122,24 +113,24 @@ def total_bytes(docs: DataFrame, text: str) -> int:
 def count_ngrams(docs: DataFrame, order: int = 2, text: str = "text") -> NgramCounts:
     """Count every n-gram of up to ``order`` tokens in every text.
 
-    Each batch is counted before the shuffle and travels as packed arrays, so a frequent n-gram
-    costs one entry per batch. A null text is an end token alone, repeated rows count each time, and
-    no rows give counts that know no token.
+    A null text is an end token alone, repeated rows count each time, and no rows give counts that
+    know no token.
     """
     if order < 1:
         raise ValueError(f"the order is at least 1, not {order}")
     prepare_workers(docs.sparkSession)
     text_bytes = total_bytes(docs, text)
-    width = _KEY_RANGE // max(1, math.ceil(order * text_bytes / TEXT_BYTES_PER_SHARD)) + 1
+    width = shard_width(order * text_bytes / TEXT_BYTES_PER_SHARD)
 
     def count_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for (texts,) in slices(BATCH_BYTES, batch[0]):
                 for length, keys in enumerate(ngram_keys(texts, order)[0], 1):
-                    yield _packed_by_shard(keys[keys != NO_KEY], length, width)
+                    packed = pack_counts(keys[keys != NO_KEY], width)
+                    yield packed.append_column("length", pa.repeat(length, len(packed)))
 
     counted = docs.select(text_of(text).alias("text")).mapInArrow(
-        count_batches, "shard long, length long, keys binary, counts binary"
+        count_batches, f"{PACKED_COUNTS}, length long"
     )
     shards = materialize(counted.groupBy("shard").applyInArrow(_build_shard, _SHARD), "ngrams")
     size = sum(map(F.length, _ARRAYS)) + _BYTES_BESIDE_ARRAYS
@@ -148,37 +139,14 @@ def count_ngrams(docs: DataFrame, order: int = 2, text: str = "text") -> NgramCo
     return NgramCounts(shards, order, width, text_bytes, n_tokens, key_bytes // 8, size_bytes)
 
 
-def _packed_by_shard(keys: np.ndarray, length: int, width: int) -> pa.RecordBatch:
-    keys, counts = np.unique(keys, return_counts=True)
-    shards, starts = np.unique(keys // width, return_index=True)
-
-    def packed(values: np.ndarray) -> pa.Array:
-        return pa.array([part.tobytes() for part in np.split(values, starts)[1:]], pa.binary())
-
-    return pa.record_batch(
-        {
-            "shard": shards,
-            "length": np.full(len(shards), length),
-            "keys": packed(keys),
-            "counts": packed(counts.astype(np.uint32)),
-        }
-    )
-
-
 def _build_shard(parts: pa.Table) -> pa.Table:
-    token_keys, token_counts = _summed(parts.filter(pc.equal(parts["length"], 1)))
+    token_keys, token_counts = sum_counts(parts.filter(pc.equal(parts["length"], 1)))
     return pa.table(
         {
             "shard": parts["shard"][:1],
-            "bits": [build_filter(*_summed(parts)).tobytes()],
+            "bits": [build_filter(*sum_counts(parts)).tobytes()],
             "token_keys": [token_keys.tobytes()],
             "token_counts": [token_counts.tobytes()],
             "n_tokens": [token_counts.sum()],
         }
     )
-
-
-def _summed(parts: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-    keys, counts = (utf8_bytes(parts[name].combine_chunks())[0] for name in ("keys", "counts"))
-    distinct, index = np.unique(keys.view(np.int64), return_inverse=True)
-    return distinct, np.bincount(index, counts.view(np.uint32)).astype(np.int64)

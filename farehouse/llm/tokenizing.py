@@ -18,7 +18,7 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from tokenizers import Tokenizer
 
-from farehouse.llm.arrays import from_lists, offsets_of, to_lists, utf8_bytes
+from farehouse.llm.arrays import from_lists, offsets_of, pack, to_lists, unpack
 from farehouse.llm.columns import text_of
 from farehouse.llm.workers import vectorised
 
@@ -76,8 +76,7 @@ def id_bytes(spark: SparkSession, ids: str) -> Column:
 
 def _little_endian(lists: pa.Array) -> pa.Array:
     ids, offsets = from_lists(lists)
-    buffers = (4 * offsets).astype(np.int32), ids.to_numpy().astype("<u4")
-    return pa.Array.from_buffers(pa.binary(), len(lists), [None, *map(pa.py_buffer, buffers)])
+    return pack(ids.to_numpy().astype("<u4"), offsets)
 
 
 class CachingEncoder:
@@ -131,7 +130,7 @@ class CachingEncoder:
 
     def _cut(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
         """Cut before white space that follows none, and before a mark that follows a letter."""
-        data, offsets = utf8_bytes(texts)
+        data, offsets = unpack(texts, np.uint8)
         is_cut = np.zeros(len(data) + 1, bool)
         is_cut[offsets] = True
         marks, spaces = np.flatnonzero(self._marks[data]), np.flatnonzero(self._spaces[data])
