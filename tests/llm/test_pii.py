@@ -73,7 +73,7 @@ def test_format_and_context_decide_what_is_redacted(spark):
         "Tracking number 4111111111111112",
         "On 2024-03-15 at 12:30:45, or on 15.03.2024, pi was 3.14159265358979.",
         "From 1999-2004 it had 1 250 000 readers.",
-        "Install leftpad@1.13.0 from docs/release_2024/notes.",
+        "Install leftpad@latest from docs/release_2024/notes.",
         "ISBN 978-3-161-48410-0",
         prose(1, 200),
         *ODD_TEXTS,
