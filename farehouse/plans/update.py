@@ -51,8 +51,8 @@ def update_warehouse(warehouse: Warehouse, catalogue: Catalogue) -> list[str]:
 def withdraw_month(warehouse: Warehouse, month: str) -> None:
     """Let each trip stored from a month's file give way to its best delivery in the other files.
 
-    A trip without one is removed, and one that a correction has changed stays. Only the withdrawn
-    trips' deliveries are shuffled. A later update can load the month again.
+    A trip without one is removed, and one that a correction has changed stays. The other files are
+    searched only on the withdrawn trips' dates. A later update can load the month again.
     """
     spark, silver, fact = warehouse.spark, warehouse.table("silver_trips"), FactStore.of(warehouse)
     catalogue = warehouse.catalogue().without_month(check_month(month))
@@ -68,7 +68,9 @@ def withdraw_month(warehouse: Warehouse, month: str) -> None:
     ):
         silver_keys = silver_trips.select(*BUSINESS_KEY)
         fact_keys = fact_trips.select(*FACT_BUSINESS_KEY).toDF(*BUSINESS_KEY)
-        with held(clean_trips(among(staged, silver_keys.union(fact_keys)), zones)) as restored:
+        dates = {*silver.partitions_of(silver_trips), *fact.table.partitions_of(fact_trips)}
+        on_dates = staged.where(F.to_date("pickup_ts").cast("string").isin(dates))
+        with held(clean_trips(among(on_dates, silver_keys.union(fact_keys)), zones)) as restored:
             changes = (
                 (silver, silver_trips, among(restored, silver_keys), BUSINESS_KEY),
                 (fact.table, fact_trips, trip_facts(among(restored, fact_keys)), FACT_KEY),
