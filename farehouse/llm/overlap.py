@@ -6,9 +6,13 @@ group is one cell. A crowded group is first cut into blocks that each meet the h
 family of near copies in linear time. If it still holds several classes, as when unrelated texts
 share a passage, the texts are regrouped by their rarest shingles. That loses no pair (Bayardo, Ma
 and Srikant, 2007) and leaves few, which are then compared block against block.
+
+Whatever is summed up per group is stored before it is joined back to the members. Spark can then
+broadcast it or split a hot group, neither of which it does straight after an aggregate.
 """
 
 import math
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -16,8 +20,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from farehouse.llm.arrays import from_lists, look_up, offsets_of, owners, positions, to_lists
+from farehouse.llm.components import components, first_connected
+from farehouse.llm.key_counts import PACKED_COUNTS, pack_counts, shard_width, sum_counts
 from farehouse.llm.workers import prepare_workers, vectorised
-from farehouse.operators.graph import connected_components
 from farehouse.storage.scratch import materialize
 
 # The shingles in a block. Each text counts for a 512th of that besides, which bounds their number.
@@ -37,10 +42,10 @@ def hub_groups(keyed: DataFrame, label: str = "node") -> DataFrame:
     """
     hubs = (
         keyed.groupBy("key")
-        .agg(F.min("node").alias("hub"), (F.min(label) < F.max(label)).alias("mixed"))
+        .agg(F.min("node").alias("hub"), _is_mixed(label).alias("mixed"))
         .where("mixed")
     )
-    return keyed.join(hubs.drop("mixed"), "key").drop("key").distinct()
+    return keyed.join(materialize(hubs.drop("mixed"), "hubs"), "key").drop("key").distinct()
 
 
 def verified_classes(
@@ -53,7 +58,7 @@ def verified_classes(
     """
     prepare_workers(groups.sparkSession)
     sized = groups.groupBy("hub").agg(_blocks(F.lit(True), block_shingles).alias("blocks"))
-    members = materialize(groups.join(sized, "hub"), "members")
+    members = groups.join(materialize(sized, "blocks"), "hub")
     own_cells = F.when(F.col("node") == F.col("hub"), _below("blocks")).otherwise(
         F.array(_block_among("blocks"))
     )
@@ -62,14 +67,20 @@ def verified_classes(
     labels = _merged(labels, _links(cells, sets, threshold))
 
     crowded = members.where("blocks > 1").join(labels, "node")
-    unsettled = hub_groups(crowded.select(F.col("hub").alias("key"), "node", "label"), "label")
-    doubtful = materialize(unsettled.drop("hub").distinct().join(sets, "node"), "doubtful")
-    if doubtful.isEmpty():
+    mixed = crowded.groupBy("hub").agg(_is_mixed("label").alias("mixed")).where("mixed")
+    unsettled = materialize(mixed, "unsettled")
+    if unsettled.isEmpty():
         return labels
+    doubted = crowded.join(unsettled, "hub").select("node", "label").distinct()
+    doubtful = materialize(sets.join(doubted, "node"), "doubtful")
     regrouped = materialize(hub_groups(_rarest(doubtful, threshold), "label"), "regrouped")
     return _merged(labels, _links(_block_pairs(regrouped, block_shingles), sets, threshold))
 
 
+def _is_mixed(label: str) -> Column:
+    return F.min(label) < F.max(label)
+
+
 def _blocks(among: Column, block_shingles: int) -> Column:
     share = F.least(F.col("size") / block_shingles, F.lit(0.49)) + 1 / _TEXTS_PER_BLOCK
     # Decimals add up alike in any order, so a task that is run again cuts the same blocks.
@@ -88,14 +99,14 @@ def _block_pairs(groups: DataFrame, block_shingles: int) -> DataFrame:
     """Cells in which all of a group's pairs meet, except those within its largest class."""
     classes = groups.groupBy("hub", "label").count()
     largest = classes.groupBy("hub").agg(F.max(F.struct("count", "label"))["label"].alias("main"))
-    sided = groups.join(largest, "hub").withColumn("stray", F.col("label") != F.col("main"))
-    stray = F.col("stray")
+    sided = groups.join(materialize(largest, "largest"), "hub")
+    stray = F.col("label") != F.col("main")
     sized = sided.groupBy("hub").agg(
         _blocks(stray, block_shingles).alias("strays"),
         _blocks(~stray, block_shingles).alias("mains"),
     )
     block = F.when(stray, _block_among("strays")).otherwise(F.col("strays") + _block_among("mains"))
-    placed = sided.join(sized, "hub").withColumns(
+    placed = sided.join(materialize(sized, "blocks"), "hub").withColumns(
         {"block": block, "reach": F.col("strays") + F.when(stray, F.col("mains")).otherwise(0)}
     )
     own_cells = F.transform(
@@ -108,32 +119,49 @@ def _block_pairs(groups: DataFrame, block_shingles: int) -> DataFrame:
 def _rarest(sets: DataFrame, threshold: float) -> DataFrame:
     """Each node under so many of its rarest shingles that every similar node shares one."""
     spark = sets.sparkSession
-    (total,) = sets.agg(F.sum(F.size("shingles"))).first()
-    frequent = (
-        sets.select(F.explode("shingles").alias("key"))
-        .groupBy("key")
-        .count()
-        .where(F.col("count") >= max(2, math.ceil(total / MAX_RANKED_SHINGLES)))
-    )
-    ranked = frequent.toArrow().sort_by("key")
+    ranked, ranks_all = _shared_shingles(sets)
     shared = spark.sparkContext.broadcast([column.to_numpy() for column in ranked.columns])
 
     def prefixes(lists: pa.Array) -> pa.Array:
         shingles, offsets = from_lists(lists)
         shingles, row, sizes = shingles.to_numpy(), owners(offsets), np.diff(offsets)
-        ordered = shingles[np.lexsort([shingles, look_up(*shared.value, shingles, 0), row])]
-        lengths = np.minimum(sizes - np.floor(threshold * sizes).astype(int) + 1, sizes)
-        return to_lists(ordered[positions(offsets) < lengths[row]], offsets_of(lengths))
+        counts = look_up(*shared.value, shingles, 1)
+        order = np.lexsort([shingles, counts, row])
+        chosen = positions(offsets) <= (sizes - np.floor(threshold * sizes))[row]
+        if ranks_all:
+            chosen &= counts[order] > 1
+        return to_lists(shingles[order][chosen], offsets_of(chosen)[offsets])
+
+    keys = vectorised(spark, prefixes, "array<long>")("shingles").alias("keys")
+    rarest = sets.select("node", "label", F.size("shingles").alias("size"), keys)
+    return materialize(rarest, "rarest").withColumn("key", F.explode("keys")).drop("keys")
 
-    keys = F.explode(vectorised(spark, prefixes, "array<long>")("shingles"))
-    return sets.select("node", "label", F.size("shingles").alias("size"), keys.alias("key"))
+
+def _shared_shingles(sets: DataFrame) -> tuple[pa.Table, bool]:
+    """The counts of the commonest shingles, and whether those are all that any two sets share."""
+    (total,) = sets.agg(F.sum(F.size("shingles"))).first()
+    width = shard_width(total / BLOCK_SHINGLES)
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (pack_counts(batch[0].flatten().to_numpy(), width) for batch in batches)
+
+    def repeated(parts: pa.Table) -> pa.Table:
+        keys, counts = sum_counts(parts)
+        return pa.table({"key": keys[counts > 1], "count": counts[counts > 1]})
+
+    counted = sets.select("shingles").mapInArrow(count, PACKED_COUNTS).groupBy("shard")
+    shared = materialize(counted.applyInArrow(repeated, "key long, count long"), "shared")
+    fits = shared.count() <= MAX_RANKED_SHINGLES
+    least = 2 if fits else math.ceil(total / MAX_RANKED_SHINGLES)
+    return shared.where(F.col("count") >= least).toArrow().sort_by("key"), fits
 
 
 def _links(cells: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
     def link(cell: pa.Table) -> pa.Table:
         shared = overlaps(cell["shingles"].combine_chunks())
         sizes = shared.diagonal()
-        first = _first_connected(shared / (sizes[:, None] + sizes - shared) >= threshold)
+        similar = shared / (sizes[:, None] + sizes - shared) >= threshold
+        first = first_connected(len(cell), *np.nonzero(np.triu(similar, 1)))
         labels = cell["label"].to_numpy()
         moved = labels != labels[first]
         return pa.table({"src": labels[moved], "dst": labels[first][moved]})
@@ -143,7 +171,7 @@ def _links(cells: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
 
 
 def _merged(labels: DataFrame, links: DataFrame) -> DataFrame:
-    merged = labels.join(connected_components(links).toDF("label", "component"), "label", "left")
+    merged = labels.join(components(links).toDF("label", "component"), "label", "left")
     return materialize(
         merged.select("node", F.coalesce("component", "label").alias("label")), "labels"
     )
@@ -164,11 +192,3 @@ def overlaps(sets: pa.ListArray) -> np.ndarray:
         shared += holds @ holds.T
     np.fill_diagonal(shared, np.diff(offsets))
     return shared
-
-
-def _first_connected(adjacent: np.ndarray) -> np.ndarray:
-    """The first row that each row of an adjacency matrix can reach."""
-    first = np.arange(len(adjacent))
-    while ((lower := np.where(adjacent, first, len(first)).min(axis=1)) < first).any():
-        first = lower[lower]
-    return first

@@ -6,9 +6,10 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from farehouse.llm import near_duplicates
+from farehouse.llm import near_duplicates, overlap
 from farehouse.llm.arrays import mix, offsets_of
 from farehouse.llm.bag_minhash import Bags, signatures
+from farehouse.llm.components import components
 from farehouse.llm.near_duplicates import Similarity, drop_near_duplicates, near_duplicate_classes
 from farehouse.llm.queries import near_duplicate_documents
 from tests.comparing import values
@@ -75,8 +76,19 @@ def test_classes_equal_those_of_comparing_all_pairs(spark):
     assert [row["class_size"] for row in rows] == list(map(expected.count, expected))
 
 
-def test_crowded_groups_lose_no_link(spark, monkeypatch):
-    monkeypatch.setattr(near_duplicates, "MAX_BROADCAST_CANDIDATES", 0)
+def test_a_long_chain_and_a_large_star_are_connected_across_many_parts(spark):
+    chain, star = [(n, n + 1) for n in range(300)], [(1000, 1000 + n) for n in range(1, 300)]
+    links = spark.createDataFrame([*chain, *star, (-1, -2), (-1, -2)], "src long, dst long")
+    found = components(links, links_per_part=100).groupBy("component")
+    described = found.agg(F.min("node"), F.max("node"), F.count("*")).drop("component")
+    assert values(described) == [(-2, -1, 2), (0, 300, 301), (1000, 1299, 300)]
+
+
+@pytest.mark.parametrize("beyond_broadcast", [False, True])
+def test_crowded_groups_lose_no_link(spark, monkeypatch, beyond_broadcast):
+    if beyond_broadcast:
+        monkeypatch.setattr(near_duplicates, "MAX_BROADCAST_CANDIDATES", 0)
+        monkeypatch.setattr(overlap, "MAX_RANKED_SHINGLES", 300)
     family = [edited(prose(1, 150), seed, 1 + seed % 4) for seed in range(120)]
     sharing = [f"{prose(2, 100)} {prose(100 + seed, 14 + seed % 20)}" for seed in range(80)]
     texts = family + sharing + [edited(text, 7, 1) for text in sharing[::3]] + [family[5]] * 100
