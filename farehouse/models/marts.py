@@ -52,19 +52,27 @@ def _rounded(rows: DataFrame, **decimals: int) -> DataFrame:
     return rows.withColumns({name: F.round(name, places) for name, places in decimals.items()})
 
 
-def daily_metrics(trips: DataFrame) -> DataFrame:
-    """Trips, revenue and the mean of each moving trip's fare per mile, by pickup date."""
-    return daily_metrics_from_totals(daily_totals(trips))
+def _by_date(trips: DataFrame, *figures: Column) -> DataFrame:
+    return trips.groupBy("pickup_date").agg(trip_count(), *figures)
+
+
+def _takings() -> list[Column]:
+    return [revenue(), F.avg(_ratio("fare_amount", "trip_distance")).alias("avg_fare_per_mile")]
+
+
+def _payment_counts() -> list[Column]:
+    payment = F.col("payment_type")
+    return [F.count_if(payment == code).alias(label) for code, label in PAYMENT_LABELS.items()]
 
 
 def daily_totals(trips: DataFrame) -> DataFrame:
     """Per pickup date, all that the daily metrics and the payment shares need, from one scan."""
-    per_mile = F.avg(_ratio("fare_amount", "trip_distance")).alias("avg_fare_per_mile")
-    paid_by = (
-        F.count_if(F.col("payment_type") == code).alias(label)
-        for code, label in PAYMENT_LABELS.items()
-    )
-    return trips.groupBy("pickup_date").agg(trip_count(), revenue(), per_mile, *paid_by)
+    return _by_date(trips, *_takings(), *_payment_counts())
+
+
+def daily_metrics(trips: DataFrame) -> DataFrame:
+    """Trips, revenue and the mean of each moving trip's fare per mile, by pickup date."""
+    return daily_metrics_from_totals(_by_date(trips, *_takings()))
 
 
 def daily_metrics_from_totals(days: DataFrame) -> DataFrame:
@@ -112,7 +120,7 @@ def tip_rates_from_sums(sums: DataFrame, dim_zone: DataFrame) -> DataFrame:
 
 def payment_shares(trips: DataFrame) -> DataFrame:
     """Card and cash trips as percentages of all of a month's trips, however those were paid."""
-    return payment_shares_from_totals(daily_totals(trips))
+    return payment_shares_from_totals(_by_date(trips, *_payment_counts()))
 
 
 def payment_shares_from_totals(days: DataFrame) -> DataFrame:

@@ -5,6 +5,7 @@ future date. The merge and the backfill go by the file a trip came in, and end e
 rebuild. Each is a single commit, so a load that stops midway is simply run again.
 """
 
+import logging
 from collections.abc import Collection
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -20,6 +21,8 @@ from farehouse.sources.zones import read_zone_lookup
 from farehouse.storage.scratch import materialize
 from farehouse.storage.table import Properties, Table
 
+log = logging.getLogger(__name__)
+
 # The high-water mark of a table without rows.
 EMPTY_MARK = "1900-01-01"
 
@@ -87,9 +90,14 @@ def clean_months(spark: SparkSession, catalogue: Catalogue, months: Collection[s
 
 
 def merge_new_months(fact: FactStore, catalogue: Catalogue) -> list[str]:
-    """Upsert all trips of the monthly files above the watermark, and return those files' months."""
+    """Upsert all trips of the monthly files above the watermark, and return those files' months.
+
+    An older month that the table lacks is named in a warning. ``update_warehouse`` loads those too.
+    """
     watermark = fact.table.properties.get(MONTH_WATERMARK, "")
     new = {month for month in catalogue.months if month > watermark}
+    for month in sorted(catalogue.months.keys() - new - merged_months(fact.table)):
+        log.warning("%s is below the watermark %s and has not been merged", month, watermark)
     if new:
         trips = clean_months(fact.table.spark, catalogue, new)
         fact.load(trips, holding(merged_months(fact.table) | new))
