@@ -18,13 +18,10 @@ from pyspark.sql import functions as F
 from farehouse.llm.arrays import to_lists, to_records
 from farehouse.llm.bag_minhash import band_keys, shingle_bags, signatures
 from farehouse.llm.columns import digest_of, text_of
-from farehouse.llm.overlap import BLOCK_SHINGLES, hub_groups, verified_classes
+from farehouse.llm.overlap import BLOCK_SHINGLES, hub_groups, joinable, verified_classes
 from farehouse.llm.workers import vectorised
 from farehouse.storage.scratch import materialize
 
-# Up to so many candidates are picked from the corpus by broadcast, and more by a shuffle.
-MAX_BROADCAST_CANDIDATES = 500_000
-
 _SLICE_BYTES = 1 << 20
 
 
@@ -114,9 +111,7 @@ def _classified(docs: DataFrame, similarity: Similarity) -> tuple[DataFrame, Dat
     banded = texts.select("node", "sketch.size", F.explode("sketch.keys").alias("key"))
     groups = materialize(hub_groups(banded), "candidates")
 
-    wanted = materialize(texts.select("digest", "node").join(groups, "node", "semi"), "wanted")
-    if wanted.count() <= MAX_BROADCAST_CANDIDATES:
-        wanted = F.broadcast(wanted)
+    wanted = joinable(texts.select("digest", "node").join(groups, "node", "semi"), "wanted")
     candidates = corpus.join(wanted, "digest").select("node", "text").dropDuplicates(["node"])
     sets = materialize(candidates.select("node", shingles_of("text").alias("shingles")), "shingles")
 

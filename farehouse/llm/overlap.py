@@ -6,9 +6,6 @@ group is one cell. A crowded group is first cut into blocks that each meet the h
 family of near copies in linear time. If it still holds several classes, as when unrelated texts
 share a passage, the texts are regrouped by their rarest shingles. That loses no pair (Bayardo, Ma
 and Srikant, 2007) and leaves few, which are then compared block against block.
-
-Whatever is summed up per group is stored before it is joined back to the members. Spark can then
-broadcast it or split a hot group, neither of which it does straight after an aggregate.
 """
 
 import math
@@ -28,6 +25,9 @@ from farehouse.storage.scratch import materialize
 # The shingles in a block. Each text counts for a 512th of that besides, which bounds their number.
 BLOCK_SHINGLES = 1 << 18
 
+# Narrow rows of ids are broadcast up to this number, some 30 MB, and shuffled beyond it.
+MAX_BROADCAST_ROWS = 500_000
+
 # Bounds a broadcast that only steers the choice of rare shingles; results do not depend on it.
 MAX_RANKED_SHINGLES = 1_000_000
 
@@ -35,6 +35,15 @@ _TEXTS_PER_BLOCK = 512
 _COLUMNS_AT_ONCE = 4096
 
 
+def joinable(rows: DataFrame, label: str) -> DataFrame:
+    """Store narrow rows for a join, and have them broadcast if their count allows.
+
+    Otherwise Spark can split the join's hot keys, which it cannot straight after an aggregate.
+    """
+    stored = materialize(rows, label)
+    return F.broadcast(stored) if stored.count() <= MAX_BROADCAST_ROWS else stored
+
+
 def hub_groups(keyed: DataFrame, label: str = "node") -> DataFrame:
     """Group each ``node`` under the ``hub`` of each ``key`` that it shares with another label.
 
@@ -45,7 +54,7 @@ def hub_groups(keyed: DataFrame, label: str = "node") -> DataFrame:
         .agg(F.min("node").alias("hub"), _is_mixed(label).alias("mixed"))
         .where("mixed")
     )
-    return keyed.join(materialize(hubs.drop("mixed"), "hubs"), "key").drop("key").distinct()
+    return keyed.join(joinable(hubs.drop("mixed"), "hubs"), "key").drop("key").distinct()
 
 
 def verified_classes(
@@ -58,7 +67,7 @@ def verified_classes(
     """
     prepare_workers(groups.sparkSession)
     sized = groups.groupBy("hub").agg(_blocks(F.lit(True), block_shingles).alias("blocks"))
-    members = groups.join(materialize(sized, "blocks"), "hub")
+    members = groups.join(joinable(sized, "blocks"), "hub")
     own_cells = F.when(F.col("node") == F.col("hub"), _below("blocks")).otherwise(
         F.array(_block_among("blocks"))
     )
@@ -68,13 +77,14 @@ def verified_classes(
 
     crowded = members.where("blocks > 1").join(labels, "node")
     mixed = crowded.groupBy("hub").agg(_is_mixed("label").alias("mixed")).where("mixed")
-    unsettled = materialize(mixed, "unsettled")
+    unsettled = joinable(mixed, "unsettled")
     if unsettled.isEmpty():
         return labels
     doubted = crowded.join(unsettled, "hub").select("node", "label").distinct()
-    doubtful = materialize(sets.join(doubted, "node"), "doubtful")
+    doubtful = materialize(sets.join(joinable(doubted, "doubted"), "node"), "doubtful")
     regrouped = materialize(hub_groups(_rarest(doubtful, threshold), "label"), "regrouped")
-    return _merged(labels, _links(_block_pairs(regrouped, block_shingles), sets, threshold))
+    cells = _block_pairs(regrouped, block_shingles)
+    return _merged(labels, _links(cells, doubtful.drop("label"), threshold))
 
 
 def _is_mixed(label: str) -> Column:
@@ -99,14 +109,14 @@ def _block_pairs(groups: DataFrame, block_shingles: int) -> DataFrame:
     """Cells in which all of a group's pairs meet, except those within its largest class."""
     classes = groups.groupBy("hub", "label").count()
     largest = classes.groupBy("hub").agg(F.max(F.struct("count", "label"))["label"].alias("main"))
-    sided = groups.join(materialize(largest, "largest"), "hub")
+    sided = groups.join(joinable(largest, "largest"), "hub")
     stray = F.col("label") != F.col("main")
     sized = sided.groupBy("hub").agg(
         _blocks(stray, block_shingles).alias("strays"),
         _blocks(~stray, block_shingles).alias("mains"),
     )
     block = F.when(stray, _block_among("strays")).otherwise(F.col("strays") + _block_among("mains"))
-    placed = sided.join(materialize(sized, "blocks"), "hub").withColumns(
+    placed = sided.join(joinable(sized, "blocks"), "hub").withColumns(
         {"block": block, "reach": F.col("strays") + F.when(stray, F.col("mains")).otherwise(0)}
     )
     own_cells = F.transform(
@@ -166,7 +176,7 @@ def _links(cells: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
         moved = labels != labels[first]
         return pa.table({"src": labels[moved], "dst": labels[first][moved]})
 
-    filled = cells.toDF("hub", "node", "label", "cell").join(sets, "node")
+    filled = sets.join(joinable(cells.toDF("hub", "node", "label", "cell"), "cells"), "node")
     return filled.groupBy("hub", "cell").applyInArrow(link, "src long, dst long")
 
 

@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from farehouse.llm import near_duplicates, overlap
+from farehouse.llm import overlap
 from farehouse.llm.arrays import mix, offsets_of
 from farehouse.llm.bag_minhash import Bags, signatures
 from farehouse.llm.components import components
@@ -87,7 +87,7 @@ def test_a_long_chain_and_a_large_star_are_connected_across_many_parts(spark):
 @pytest.mark.parametrize("beyond_broadcast", [False, True])
 def test_crowded_groups_lose_no_link(spark, monkeypatch, beyond_broadcast):
     if beyond_broadcast:
-        monkeypatch.setattr(near_duplicates, "MAX_BROADCAST_CANDIDATES", 0)
+        monkeypatch.setattr(overlap, "MAX_BROADCAST_ROWS", 0)
         monkeypatch.setattr(overlap, "MAX_RANKED_SHINGLES", 300)
     family = [edited(prose(1, 150), seed, 1 + seed % 4) for seed in range(120)]
     sharing = [f"{prose(2, 100)} {prose(100 + seed, 14 + seed % 20)}" for seed in range(80)]
