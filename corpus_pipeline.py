@@ -1,9 +1,13 @@
 """From raw documents to packed training sequences: clean, de-duplicate, redact, pack.
 
+    spark-submit corpus_pipeline.py TABLES OUTPUT
+
 Each stage takes the session, the documents that the stage before kept, and the folder of delivered
 tables. All but the last return documents.
 """
 
+from argparse import ArgumentParser
+
 from pyspark.sql import DataFrame, SparkSession
 
 from farehouse.llm.corpus import read_documents
@@ -13,7 +17,8 @@ from farehouse.llm.pii.redaction import redact
 from farehouse.llm.quality import keep_clean
 from farehouse.llm.queries import END_ID, TRAINING_TOKENIZER
 from farehouse.llm.tokenizing import with_token_counts
-from farehouse.storage.scratch import materialize
+from farehouse.session import build_session
+from farehouse.storage.scratch import scratch_folder
 
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -44,9 +49,24 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to ``documents``, storing each result on shared storage for the next."""
+def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
+    """Apply all stages to ``documents``, and return the last one's result.
+
+    Each result is written to a new subfolder of ``output``, named after its stage, and read back
+    for the next. Without ``output`` they go to shared scratch space, until the session ends.
+    """
+    output = output or scratch_folder(spark, "corpus")
     docs = read_documents(spark, sf_dir)
     for name, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir), name)
+        result = stage(spark, docs, sf_dir)
+        result.write.parquet(f"{output}/{name}")
+        docs = spark.read.schema(result.schema).parquet(f"{output}/{name}")
     return docs
+
+
+if __name__ == "__main__":
+    parser = ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("tables", help="folder that holds documents.parquet")
+    parser.add_argument("output", help="folder to write each stage's result under")
+    args = parser.parse_args()
+    run(build_session("corpus pipeline"), args.tables, args.output)
