@@ -104,24 +104,25 @@ def keep_clean(docs: DataFrame, rules: Rules = Rules(), text: str = "text") -> D
 
 def line_fault(line: Column, rules: Rules = Rules()) -> Column:
     """The name of the first rule that a line fails, or null."""
-
-    def fault(words: Column) -> Column:
-        separators = F.regexp_count(line, F.lit(_MENU_SEPARATOR))
-        is_menu = let(
-            separators, lambda n: (n > 0) & (words - n <= rules.menu_item_words * (n + 1))
-        )
-        is_short = F.length(line) <= rules.notice_chars
-        is_notice = line.rlike(rf"(?iu)\b(?:{_any_of(rules.boilerplate_phrases)})\b")
-        is_caption = line.rlike(rf"(?iuU)^\W*(?:{_any_of(rules.navigation_phrases)})\W*$")
-        is_noisy = F.regexp_count(line, F.lit(_NOISE)) > rules.noise_per_word * words
-        return (
-            F.when(words == 0, F.lit(None))
-            .when(is_short & is_notice, "boilerplate")
-            .when(is_menu | (is_short & is_caption), "navigation")
-            .when(~line.rlike(_SENTENCE_END) | is_noisy, "punctuation")
-        )
-
-    return let(F.regexp_count(line, F.lit(_WORD)), fault)
+    # Words are counted only in the few lines that hold a separator or noise at all.
+    words = F.regexp_count(line, F.lit(_WORD))
+    is_menu = let(
+        F.regexp_count(line, F.lit(_MENU_SEPARATOR)),
+        lambda cuts: (cuts > 0) & (words - cuts <= rules.menu_item_words * (cuts + 1)),
+    )
+    is_noisy = let(
+        F.regexp_count(line, F.lit(_NOISE)),
+        lambda noise: (noise > 0) & (noise > rules.noise_per_word * words),
+    )
+    is_short = F.length(line) <= rules.notice_chars
+    is_notice = line.rlike(rf"(?iu)\b(?:{_any_of(rules.boilerplate_phrases)})\b")
+    is_caption = line.rlike(rf"(?iuU)^\W*(?:{_any_of(rules.navigation_phrases)})\W*$")
+    return (
+        F.when(~line.rlike(_WORD), F.lit(None))
+        .when(is_short & is_notice, "boilerplate")
+        .when(is_menu | (is_short & is_caption), "navigation")
+        .when(~line.rlike(_SENTENCE_END) | is_noisy, "punctuation")
+    )
 
 
 def _any_of(phrases: tuple[str, ...]) -> str:
