@@ -141,13 +141,14 @@ def _place(sizes: Sequence[int], opened: Sequence[int]) -> tuple[np.ndarray, np.
 def _pieces(docs: DataFrame, key: Sequence[str], longest: int) -> DataFrame:
     """Numbering equal rows gives each piece its own hash, so copies spread over all groups."""
     total = F.col("total")
+    # A filter instead would be pushed into whatever computes the lengths, and run it twice.
+    starts = F.when(total > 0, F.sequence(F.lit(0), total - 1, F.lit(longest)))
     return (
         docs.select(F.struct(*key).alias("key"), F.col("n_tokens").cast("long").alias("total"))
-        .where(total > 0)
         .groupBy("key", "total")
         .count()
         .withColumn("copy", F.explode(F.sequence(F.lit(0), F.col("count") - 1)))
-        .withColumn("token_start", F.explode(F.sequence(F.lit(0), total - 1, F.lit(longest))))
+        .withColumn("token_start", F.explode(starts))
         .select(
             "key",
             "copy",

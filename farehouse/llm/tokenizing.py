@@ -89,6 +89,7 @@ class CachingEncoder:
         self._encode_chunks = encode_chunks
         self._known = pa.array([], pa.large_string())
         self._known_ids = pa.array([], pa.list_(pa.int32()))
+        self._idle_batches = np.zeros(0, np.int32)
         added = list(tokenizer.get_added_tokens_decoder().values())
         in_added = set("".join(token.content for token in added))
         self._spaces = _byte_set(set(string.whitespace) - in_added)
@@ -121,13 +122,18 @@ class CachingEncoder:
         ]
         self._known = pa.concat_arrays([self._known, new])
         self._known_ids = pa.concat_arrays([self._known_ids, *new_ids])
+        self._idle_batches = np.pad(self._idle_batches + 1, (0, len(new)))
+        self._idle_batches[place] = 0
         ids = self._known_ids.take(place[coded.indices.to_numpy()])
-        # Frequent chunks are met first, so the older half of a full cache is the one to keep.
         while self._known.nbytes + self._known_ids.nbytes > CACHE_BYTES:
-            half = len(self._known) // 2
-            self._known, self._known_ids = self._known[:half], self._known_ids[:half]
+            self._forget_longest_idle()
         return ids
 
+    def _forget_longest_idle(self) -> None:
+        kept = np.argsort(self._idle_batches, kind="stable")[: len(self._known) * 3 // 4]
+        self._known, self._known_ids = self._known.take(kept), self._known_ids.take(kept)
+        self._idle_batches = self._idle_batches[kept]
+
     def _cut(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
         """Cut before white space that follows none, and before a mark that follows a letter."""
         data, offsets = unpack(texts, np.uint8)
