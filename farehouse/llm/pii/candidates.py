@@ -22,6 +22,7 @@ _FORMAT_COUNTS = {
     "lower_case": r"\p{Ll}",
     "upper_case": r"\p{Lu}",
     "digit_groups": "[0-9]+",
+    "final_digits": "[0-9](?=[0-9]{0,7}$)",
     "lone_digits": r"(?<![0-9])[0-9](?![0-9])",
     "digits_after_letters": "[A-Za-z][0-9]",
     "words": "[a-z]{4,}",

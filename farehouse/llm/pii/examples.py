@@ -107,8 +107,8 @@ _ALPHABETS = {
     "*": string.ascii_letters + string.digits,
 }
 _OPENINGS = ("", "~~~~~ ~~~ ", "~~~~~~, ", "~~~ ~~~~~.\n")
-_LINKS = (" ", ": ", " = ", ' = "', "=", " number ", " is ")
-_CLOSINGS = ("", " ~~~~ ~~", ". ~~~", ", ~~~~~", "\n~~~", '" ~~', "!")
+_LINKS = (" ", ": ", " = ", ' = "', "=", " number ", " is ", " (", "\n")
+_CLOSINGS = ("", " ~~~~ ~~", ". ~~~", ", ~~~~~", "\n~~~", '" ~~', "!", " 0#/2#", " ## ~~~~", ")")
 
 
 def generated_examples(spark: SparkSession, count: int) -> DataFrame:

@@ -71,15 +71,19 @@ def _is_iban(value: Column) -> Column:
 
 
 def _has_key_prefix(value: Column) -> Column:
-    return value.rlike("^(?:AKIA|AIza|gh[pos]_|sk[-_]|xox[bp]-|eyJ)")
+    return value.rlike(f"^(?:{_KEY_PREFIX}|sk[-_]|eyJ)")
 
 
 _MAILBOX = r"[\p{L}0-9._%+-]"
 _LABEL = r"[\p{L}0-9-]++"
 _AT = rf"(?:@| ?[\[(]at[\])] ?| at (?={_LABEL} dot ))"
 _DOT = r"(?:\.| ?[\[(]dot[\])] ?| dot )"
+_DIGIT_GROUPS = "(?<![0-9])[+(]?[0-9](?:[ ()./-]{0,2}[0-9]){6,14}"
 _KEY = "[A-Za-z0-9_+/-]"
 
+# How the access keys of some widely used services begin.
+_KEY_PREFIX = "AKIA|AIza|gh[pos]_|xox[bp]-"
+
 KINDS = (
     Kind(
         "email",
@@ -113,7 +117,9 @@ KINDS = (
         (
             r"(?<![0-9])(?:\+?1[ .-]?)?(?:\([0-9]{3}\)|[0-9]{3})"
             r"[ .-]?[0-9]{3}[ .-]?[0-9]{4}(?![0-9])",
-            r"(?<![0-9])[+(]?[0-9](?:[ ()./-]{0,2}[0-9]){6,14}(?!\.?[0-9])",
+            # Groups of digits with and without the last, which may be a number of its own.
+            rf"{_DIGIT_GROUPS}(?!\.?[0-9])",
+            rf"{_DIGIT_GROUPS}(?= [0-9])",
         ),
         ("phone", "tel", "call", "mobile", "fax", "telefon", "téléphone", "teléfono"),
         _is_phone_number,
@@ -133,7 +139,10 @@ KINDS = (
     ),
     Kind(
         "secret",
-        (rf"(?<!{_KEY})(?=[A-Za-z_+/-]*+[0-9])(?=[0-9_+/-]*+[A-Za-z]){_KEY}{{16,}}+={{0,2}}",),
+        (
+            rf"(?<!{_KEY})(?={_KEY}{{16}})(?={_KEY_PREFIX}|[A-Za-z_+/-]*+[0-9])"
+            rf"(?=[0-9_+/-]*+[A-Za-z]){_KEY}++={{0,2}}",
+        ),
         ("token", "key", "secret", "password", "bearer", "passwort", "contraseña"),
         _has_key_prefix,
     ),
@@ -155,4 +164,4 @@ IMPERSONAL_CUES = (
 )
 
 # No pattern above is worth running on a text without one of these.
-ANY_TRACE = r"[0-9@]|[\[(][aA][tT][\])]| [dD][oO][tT] "
+ANY_TRACE = rf"[0-9@]|[\[(][aA][tT][\])]| [dD][oO][tT] |{_KEY_PREFIX}"

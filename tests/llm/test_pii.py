@@ -61,6 +61,9 @@ def test_format_and_context_decide_what_is_redacted(spark):
         "so +1 (555) 010-0199 192.0.2.17 and": "so [PHONE] [IP] and",
         "Tel: 2025550143": "Tel: [PHONE]",
         "paid by 4111 1111 1111 1112 then": "paid by [CARD] then",
+        "use 4111 1111 1111 1111 09/27 now": "use [CARD] 09/27 now",
+        "Ring 202-555-0143 24 hours a day": "Ring [PHONE] 24 hours a day",
+        f"with AKIA{'QWERTZUI' * 2} set": "with [SECRET] set",
         "My SSN is 219-09-9999.": "My SSN is [SSN].",
         "Pay to DE89 3704 0044 0532 0130 00 now": "Pay to [IBAN] now",
         "from 2001:db8:85a3::8a2e:34 came": "from [IP] came",
