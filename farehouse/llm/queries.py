@@ -30,10 +30,11 @@ SHARDS = 16
 def bpe_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's number of tokens, and digests of its ids and of their decoded text."""
     encoded = bpe.encode(_texts(spark, folder), WORD_TOKENIZER).drop("text")
+    packed = id_bytes(spark, "ids")
     return bpe.decode(encoded, WORD_TOKENIZER).select(
         "doc_id",
-        F.size("ids").cast("long").alias("n_tokens"),
-        F.sha2(id_bytes(spark, "ids"), 256).alias("ids_sha256"),
+        (F.length(packed) / 4).cast("long").alias("n_tokens"),
+        F.sha2(packed, 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 

@@ -43,7 +43,7 @@ def vectorised(
     returns: str,
     slice_bytes: int = SLICE_BYTES,
 ) -> Callable[..., Column]:
-    """An Arrow UDF that hands ``function`` about ``slice_bytes`` of text at a time."""
+    """An Arrow UDF that hands ``function`` about ``slice_bytes`` of input at a time."""
     prepare_workers(spark)
 
     def by_slice(*columns: pa.Array) -> pa.Array:
@@ -53,7 +53,7 @@ def vectorised(
 
 
 def slices(size: int, *columns: pa.Array) -> Iterator[list[pa.Array]]:
-    """Cut columns between rows, so that a slice exceeds ``size`` bytes of text by a row at most.
+    """Cut columns between rows, so that a slice exceeds ``size`` bytes by a row at most.
 
     Arrow keeps the memory that it frees, so that is handed back to the executor after each slice.
     """
@@ -61,6 +61,9 @@ def slices(size: int, *columns: pa.Array) -> Iterator[list[pa.Array]]:
     for column in columns:
         if column.type in (pa.string(), pa.large_string()):
             row_bytes += pc.binary_length(column).to_numpy()
+        elif pa.types.is_list(column.type):
+            lengths = column.value_lengths().fill_null(0).to_numpy().astype(np.int64)
+            row_bytes += lengths * column.type.value_type.byte_width
     cuts = np.flatnonzero(np.diff((np.cumsum(row_bytes) - row_bytes) // size)) + 1
     for start, end in zip([0, *cuts], [*cuts, len(row_bytes)]):
         yield [column[start:end] for column in columns]
