@@ -141,12 +141,14 @@ def _store_marts(run: Run) -> None:
     tipped, dim_zone = run.inputs("tip_rate_borough_hour")
 
     def store_by_date() -> None:
-        totals = run.store("daily_totals", days, current).read()
+        # One row per date needs no shuffle.
+        totals = run.store("daily_totals", days, current).read().coalesce(1)
+        store = partial(run.store, load=partial(Table.overwrite, arranged=True))
         reports = {
             "daily_metrics": marts.daily_metrics_from_totals(totals),
             "card_vs_cash_share": marts.payment_shares_from_totals(totals),
         }
-        concurrently(run.warehouse.spark, [partial(run.store, *each) for each in reports.items()])
+        concurrently(run.warehouse.spark, [partial(store, *each) for each in reports.items()])
 
     def store_tips() -> None:
         sums = run.store("monthly_tip_sums", monthly_tip_sums(tipped), current).read()

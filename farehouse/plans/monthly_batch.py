@@ -57,14 +57,14 @@ def run_monthly_batch(
     checks = Table(spark, f"{root}/audit/staging_checks/{month}")
     run_gate(staged, staging_checks(duration), "stg_trips", checks, severity)
 
-    def store(rows: DataFrame, name: str, partition: str) -> DataFrame:
+    def store(rows: DataFrame, name: str, partition: str, few: bool = False) -> DataFrame:
         if keep_other_months:
             return replace_partitions(rows, f"{root}/{name}", partition, month)
-        return write_parquet(rows, f"{root}/{name}", [partition])
+        return write_parquet(rows, f"{root}/{name}", [partition], arranged=few)
 
     def publish(name: str, report: DataFrame, its_month: Column) -> DataFrame:
         by_month = report.withColumn("pickup_month", its_month)
-        stored = store(by_month, f"output/{name}", "pickup_month").select(*report.columns)
+        stored = store(by_month, f"output/{name}", "pickup_month", few=True).select(*report.columns)
         write_sorted_csv(stored, f"{root}/output/csv/{name}", EXPORT_ORDER[name])
         return stored
 

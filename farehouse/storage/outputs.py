@@ -18,8 +18,15 @@ CSV_DIALECT = {
 }
 
 
-def write_parquet(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
-    """Write rows in place of earlier output and return them read back."""
+def write_parquet(
+    rows: DataFrame, path: str, partition_by: Sequence[str] = (), *, arranged: bool = False
+) -> DataFrame:
+    """Write rows in place of earlier output and return them read back.
+
+    Rows are first shuffled so that each partition gets few files, unless they are ``arranged``.
+    """
+    if partition_by and not arranged:
+        rows = rows.hint("rebalance", *partition_by)
     _overwrite(rows, path, partition_by, "static")
     return _read_back(rows, path)
 
@@ -32,7 +39,7 @@ def replace_partitions(rows: DataFrame, path: str, column: str, prefix: str) ->
     root = Location(rows.sparkSession, path)
     in_range = [root / name for name in root.names() if name.startswith(f"{column}={prefix}")]
     earlier = [(folder, folder.names()) for folder in in_range]
-    _overwrite(rows, path, [column], "dynamic")
+    _overwrite(rows.hint("rebalance", column), path, [column], "dynamic")
     for folder, files in earlier:
         if folder.names() == files:
             _overwrite(rows.drop(column).limit(0), folder.path, (), "static")
@@ -49,8 +56,6 @@ def write_sorted_csv(rows: DataFrame, path: str, order: Sequence[str]) -> None:
 
 
 def _overwrite(rows: DataFrame, path: str, partition_by: Sequence[str], mode: str) -> None:
-    if partition_by:
-        rows = rows.hint("rebalance", *partition_by)
     writer = rows.write.mode("overwrite").option("partitionOverwriteMode", mode)
     writer.partitionBy(*partition_by).parquet(path)
 
