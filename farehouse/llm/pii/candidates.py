@@ -31,7 +31,7 @@ _FORMAT_COUNTS = {
     "spaces": " ",
     "colons": ":",
     "slashes": "/",
-    "dialling_prefix": r"^[+(0]",
+    "dialling_prefix": "^[+(]|^0[^A-Za-z]*+$",
     "phone_ending": "(?:^|[^0-9])[0-9]{3}[ .-][0-9]{4}$",
     "date": r"^(?:19|20)[0-9]{2}[ ./-]|^[0-9]{1,2}[./-][0-9]{1,2}[./-](?:19|20)[0-9]{2}",
     "ends_in_letter": r"\p{L}$",
@@ -48,7 +48,6 @@ _BEFORE = {
     "impersonal_cue": _announced_by(IMPERSONAL_CUES),
     "assigned": r"""[=:] ?["']?\z""",
     "glued_before": r"(?:[\w$€£/]|\w[.,-])\z",
-    "number_before": r"(?<![0-9.])[0-9]{1,4}\)?[ :]\z",
 }
 _AFTER = {
     "glued_after": r"^[./:-]?\w",

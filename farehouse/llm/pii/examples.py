@@ -64,7 +64,7 @@ USUALLY_PERSONAL = {
 PERSONAL_IF_CUED = {
     "phone": ("2#########", "7#########", "5##-####", "6## ### ###"),
     "ssn": ("4########", "2## ## ####"),
-    "secret": ("%" * 32, "%" * 40, "%" * 64, "*" * 20, "*" * 43 + "="),
+    "secret": (*("%" * size for size in (16, 20, 24, 32, 40, 64)), "*" * 20, "*" * 43 + "="),
 }
 
 # Dates, times, amounts, versions, paths and identifiers, which the loose patterns also propose.
@@ -92,6 +92,7 @@ LOOK_ALIKES = (
     "10.#.#####.####",
     "~~~~~~@#.##.#",
     "~~~~@~~~~~~",
+    "~~~~~~~~~~~~@~~~~~~~~~",
     "~~~~~/~~~~~~/~~~~_20##/~~~~~",
     "~~~~~-~~~~~~~-~~~~-20##",
     "~~~~~~~~~~~~~~~~~#",

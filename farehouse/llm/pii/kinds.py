@@ -78,7 +78,7 @@ _MAILBOX = r"[\p{L}0-9._%+-]"
 _LABEL = r"[\p{L}0-9-]++"
 _AT = rf"(?:@| ?[\[(]at[\])] ?| at (?={_LABEL} dot ))"
 _DOT = r"(?:\.| ?[\[(]dot[\])] ?| dot )"
-_DIGIT_GROUPS = "(?<![0-9])[+(]?[0-9](?:[ ()./-]{0,2}[0-9]){6,14}"
+_DIGIT_GROUPS = r"(?<![0-9])(?:\+|\((?=[0-9]{1,5}\)))?[0-9](?:[ ()./-]{0,2}[0-9]){6,14}"
 _KEY = "[A-Za-z0-9_+/-]"
 
 # How the access keys of some widely used services begin.

@@ -24,7 +24,15 @@ MAX_EXAMPLES = 10_000
 # Leaving personal data in a text costs as much as so many needless redactions.
 MISS_COST = 3.0
 
-_TREES = {"maxIter": 12, "maxDepth": 7, "stepSize": 0.3, "minInstancesPerNode": 10, "seed": 1}
+# Hiding some features from each split keeps the trees from leaning on one accident of the examples.
+_TREES = {
+    "maxIter": 24,
+    "maxDepth": 7,
+    "stepSize": 0.3,
+    "minInstancesPerNode": 5,
+    "featureSubsetStrategy": "0.6",
+    "seed": 1,
+}
 _FOLDS = 4
 
 

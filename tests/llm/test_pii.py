@@ -64,6 +64,8 @@ def test_format_and_context_decide_what_is_redacted(spark):
         "use 4111 1111 1111 1111 09/27 now": "use [CARD] 09/27 now",
         "Ring 202-555-0143 24 hours a day": "Ring [PHONE] 24 hours a day",
         f"with AKIA{'QWERTZUI' * 2} set": "with [SECRET] set",
+        "so +1 (555) 010-0199 4111111111111111 and": "so [PHONE] [CARD] and",
+        "set password=0123b434b15ae55e67 once": "set password=[SECRET] once",
         "My SSN is 219-09-9999.": "My SSN is [SSN].",
         "Pay to DE89 3704 0044 0532 0130 00 now": "Pay to [IBAN] now",
         "from 2001:db8:85a3::8a2e:34 came": "from [IP] came",
