@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from farehouse.functions.clock import DAY, MINUTE
 from farehouse.functions.numbers import above, at_least
 from farehouse.models.staging import with_trip_times
-from farehouse.operators.dedupe import keep_greatest
+from farehouse.operators.dedupe import keep_greatest, keep_greatest_in_ranges
 from farehouse.schemas import (
     BUSINESS_KEY,
     SILVER_TRIP,
@@ -133,6 +133,16 @@ def clean_trips(
     return latest_deliveries(in_known_zones(valid_trips(staged, duration), zones))
 
 
+def clean_trips_by_date(
+    staged: DataFrame, zones: DataFrame, duration: Bounds = DURATION_BOUNDS
+) -> DataFrame:
+    """The rows of ``clean_trips``, lying by pickup date, so storing them takes no other shuffle."""
+    kept = conform(in_known_zones(valid_trips(staged, duration), zones), STAGED_MONTH)
+    times = ("pickup_ts", "dropoff_ts")
+    survivors = keep_greatest_in_ranges(kept, BUSINESS_KEY, SURVIVOR_ORDER, times)
+    return conform(with_trip_times(survivors), SILVER_TRIP)
+
+
 def clean_single_month(
     staged: DataFrame, zones: DataFrame, duration: Bounds = DURATION_BOUNDS
 ) -> DataFrame:

@@ -1,11 +1,15 @@
 """One row per key."""
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from farehouse.operators.frames import times_first
+from farehouse.operators.frames import ROWS_PER_TASK, times_first
+
+# How many sampled rows stand for a full task, and for the least that is worth a task.
+_FULL_TASK, _SMALL_TASK = 100, 5
 
 
 def keep_greatest(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
@@ -21,3 +25,22 @@ def keep_greatest(rows: DataFrame, key: Sequence[str], order: Sequence[str]) ->
     # moving ahead of the shuffle.
     unpacked = (greatest[name].alias(name) for name in values)
     return rows.groupBy(*times_first(rows, key)).agg(*unpacked).to(rows.schema.toNullable())
+
+
+def keep_greatest_in_ranges(
+    rows: DataFrame, key: Sequence[str], order: Sequence[str], along: Sequence[str]
+) -> DataFrame:
+    """As ``keep_greatest``, leaving each task with one range of the key's columns ``along``.
+
+    One shuffle serves both ends. A sample, taken at once, sets the number of ranges. If it shows
+    that one value would fill a task, the copies are collapsed first, in a shuffle of their own.
+    """
+    sample = rows.select(*along).sample(min(1.0, _FULL_TASK / ROWS_PER_TASK), seed=0)
+    sizes = (F.zeroifnull(size("count")) for size in (F.sum, F.max))
+    sampled, commonest = sample.groupBy(*along).count().agg(*sizes).first()
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    ranges = max(math.ceil(sampled / _FULL_TASK), min(cores, sampled // _SMALL_TASK), 1)
+    if commonest > _FULL_TASK:
+        whole_key = dict.fromkeys([*along, *key])
+        return keep_greatest(rows, key, order).repartitionByRange(ranges, *whole_key)
+    return keep_greatest(rows.repartitionByRange(ranges, *along), key, order)

@@ -8,6 +8,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+# How many rows a task is given to sort, where Spark's own sizing by compressed bytes gives it more.
+ROWS_PER_TASK = 500_000
+
 
 def empty_frame(spark: SparkSession, schema: StructType) -> DataFrame:
     """No rows, in a form that lets the optimizer drop the joins and unions they take part in."""

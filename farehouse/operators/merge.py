@@ -3,17 +3,19 @@
 In every function the key must determine a row's partition, as a trip's key determines its pickup
 date. Only the partitions that the incoming rows fall into are then read, only the files that lose a
 row are rewritten, and each change is one commit. Incoming rows are read several times, so store
-them first.
+them first. Those that are ``arranged`` already lie by partition, and are written without a shuffle.
 """
 
 from collections.abc import Iterable, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from farehouse.operators.frames import join_nulls_equal
+from farehouse.operators.sieve import sift
 from farehouse.storage.scratch import held
-from farehouse.storage.table import Properties, Table, file_of_row
+from farehouse.storage.table import Partitioning, Properties, Table, file_of_row
 
 # Keys are counted, and sent to every executor only up to this number: some 50 MB of them.
 MAX_BROADCAST_KEYS = 500_000
@@ -22,28 +24,93 @@ MAX_BROADCAST_KEYS = 500_000
 MAX_RESHUFFLED_ROWS = 1_000_000
 
 
+class Keys(NamedTuple):
+    """Keys to look for among many rows, nulls equal, and their number.
+
+    Few keys are broadcast. Against many, only the rows that pass their sieve are shuffled.
+    """
+
+    values: DataFrame
+    number: int
+
+    @classmethod
+    def counted(cls, values: DataFrame) -> "Keys":
+        return cls(values, values.count())
+
+    def found_in(self, rows: DataFrame) -> DataFrame:
+        """The rows that have one of the keys."""
+        return self._join(rows if self._are_few else sift(rows, self.values).doubtful, "left_semi")
+
+    def marked_in(self, rows: DataFrame) -> DataFrame:
+        """All rows, with ``_hit`` true or null. No key may come twice."""
+        if self._are_few:
+            return self._marked(rows)
+        doubtful, clear = sift(rows, self.values)
+        return self._marked(doubtful).unionByName(clear, allowMissingColumns=True)
+
+    def removed_from(self, rows: DataFrame, partitioning: Partitioning) -> DataFrame:
+        """The rows that have none of the keys. If they lay by partition, they still do."""
+        if self._are_few:
+            return self._join(rows, "left_anti")
+        doubtful, clear = sift(rows, self.values)
+        # Spark would repeat an anti join, with all the keys, for each part of a union.
+        cleared = self._marked(doubtful).where(F.isnull("_hit")).drop("_hit")
+        return clear.unionByName(partitioning.arrange(cleared))
+
+    @property
+    def _are_few(self) -> bool:
+        return self.number <= MAX_BROADCAST_KEYS
+
+    def _marked(self, rows: DataFrame) -> DataFrame:
+        return self._join(rows, "left", F.lit(True).alias("_hit"))
+
+    def _join(self, rows: DataFrame, how: str, *marks: Column) -> DataFrame:
+        keys = self.values.select("*", *marks)
+        keys = F.broadcast(keys) if self._are_few else keys
+        return join_nulls_equal(rows, keys, self.values.columns, how)
+
+
 class _Incoming:
     """Rows that are about to meet a table, counted by its partitions."""
 
     def __init__(self, table: Table, rows: DataFrame, key: Sequence[str]):
+        self._table = table
         self._keys = rows.select(*key, table.partitioning.label().alias("_partition"))
         self._counts = table.count_by_partition(rows)
         self.shared_partitions = [label for label in table.partitions if label in self._counts]
 
-    def are_few_in(self, partitions: Iterable[str]) -> bool:
-        return sum(self._counts[label] for label in partitions) <= MAX_BROADCAST_KEYS
+    def keys_in(self, partitions: Iterable[str]) -> Keys:
+        """Their keys in some partitions, or at least those of them that are stored.
+
+        Where many keys meet fewer stored rows, as on a new month's dates, the stored keys are
+        looked for among them first. The others would only fill the sieve.
+        """
+        labels = list(partitions)
+        if (number := sum(self._counts[label] for label in labels)) <= MAX_BROADCAST_KEYS:
+            return Keys(self._all_keys_in(labels), number)
+        sizes = self._table.count_by_partition(self._table.read(labels))
+        sparse = {label: size for label, size in sizes.items() if size < self._counts[label]}
+        dense = sizes.keys() - sparse.keys()
+        keys = self._all_keys_in(dense)
+        if sparse:
+            stored = Keys(self._table.read(sparse).select(*keys.columns), sum(sparse.values()))
+            keys = keys.unionByName(stored.found_in(self._all_keys_in(sparse)))
+        return Keys(keys, sum(self._counts[label] for label in dense) + sum(sparse.values()))
 
-    def keys_in(self, partitions: list[str]) -> DataFrame:
-        """Their keys in some partitions. Few keys are broadcast, so the table is not shuffled."""
-        keys = self._keys.where(F.col("_partition").isin(partitions)).drop("_partition")
-        return F.broadcast(keys) if self.are_few_in(partitions) else keys
+    def _all_keys_in(self, labels: Iterable[str]) -> DataFrame:
+        return self._keys.where(F.col("_partition").isin(sorted(labels))).drop("_partition")
 
 
 def upsert(
-    table: Table, rows: DataFrame, key: Sequence[str], properties: Properties | None = None
+    table: Table,
+    rows: DataFrame,
+    key: Sequence[str],
+    properties: Properties | None = None,
+    *,
+    arranged: bool = False,
 ) -> None:
     """Let each row replace the stored one with its key, or add it. No key may come twice."""
-    replace_rows(table, rows, rows, key, properties)
+    replace_rows(table, rows, rows, key, properties, arranged=arranged)
 
 
 def upsert_newer(
@@ -52,6 +119,8 @@ def upsert_newer(
     key: Sequence[str],
     order: Sequence[Column | str],
     properties: Properties | None = None,
+    *,
+    arranged: bool = False,
 ) -> None:
     """Upsert only the rows that beat the stored one by ``order``, or have none to beat.
 
@@ -59,12 +128,13 @@ def upsert_newer(
     the stored partitions, as nearly all of a new month are, need no comparing.
     """
     if not table.partitions:
-        table.append(rows, properties)
+        table.append(rows, properties, arranged=arranged)
         return
     meets_stored = table.partitioning.label().isin(table.partitions)
     with held(newer_than_stored(table, rows.where(meets_stored), key, order)) as changes:
-        added = changes.unionByName(rows.where(~meets_stored))
-        replace_rows(table, changes, added, key, properties)
+        placed = table.partitioning.arrange(changes) if arranged else changes
+        added = placed.unionByName(rows.where(~meets_stored))
+        replace_rows(table, changes, added, key, properties, arranged=arranged)
 
 
 def replace_rows(
@@ -73,40 +143,56 @@ def replace_rows(
     added: DataFrame,
     key: Sequence[str],
     properties: Properties | None = None,
+    *,
+    arranged: bool = False,
 ) -> None:
     """Remove any stored rows with the keys of ``removed``, one row per key, and add ``added``.
 
-    When few keys meet many stored rows, those are filtered where they lie and never shuffled.
+    When the keys meet many stored rows, those are filtered where they lie.
     """
     if not table.partitions:
-        table.append(added, properties)
+        table.append(added, properties, arranged=arranged)
         return
-    incoming = _Incoming(table, removed, key)
-    shared = incoming.shared_partitions
-    hits = _partitions_hit(table, shared, incoming.keys_in(shared))
+    incoming, hits = _Incoming(table, removed, key), []
+    if shared := incoming.shared_partitions:
+        stored = table.read(shared).select(*key, *_place(table))
+        hits = _partitions_hit(incoming.keys_in(shared).marked_in(stored))
+    keys = incoming.keys_in(hit.partition for hit in hits)
+    kept = keys.removed_from(_rows_of(table, hits), table.partitioning)
+    _rewrite(table, hits, kept, added, properties, arranged)
+
+
+def _rewrite(
+    table: Table,
+    hits: list[Row],
+    kept: DataFrame,
+    added: DataFrame,
+    properties: Properties | None,
+    arranged: bool = False,
+) -> None:
+    """Replace the files hit by what is ``kept`` of them, and add rows."""
+    if not arranged and sum(hit.rows for hit in hits) > MAX_RESHUFFLED_ROWS:
+        added, arranged = table.partitioning.arrange(added), True
     spared = {hit.partition: hit.spared for hit in hits}
-    touched = sorted(spared)
-    rewritten = table.read_files(file for hit in hits for file in hit.files)
-    kept = join_nulls_equal(rewritten, incoming.keys_in(touched), key, "left_anti")
-    in_place = incoming.are_few_in(touched) and sum(hit.rows for hit in hits) > MAX_RESHUFFLED_ROWS
-    if in_place:
-        added = table.partitioning.arrange(added)
-    table.replace(touched, kept.unionByName(added), properties, arranged=in_place, spared=spared)
+    table.replace(spared, kept.unionByName(added), properties, arranged=arranged, spared=spared)
+
+
+def _rows_of(table: Table, hits: list[Row]) -> DataFrame:
+    return table.read_files(file for hit in hits for file in hit.files)
+
+
+def _place(table: Table) -> tuple[Column, Column]:
+    return table.partitioning.label().alias("_partition"), file_of_row().alias("_file")
 
 
-def _partitions_hit(table: Table, among: list[str], keys: DataFrame) -> list[Row]:
-    """Each ``partition`` that holds any of the keys. Reads only key columns.
+def _partitions_hit(marked: DataFrame) -> list[Row]:
+    """Each ``partition`` that holds a ``_hit``, from the stored rows and their places.
 
     ``files`` are those that hold one, ``rows`` counts all their rows, and ``spared`` are the rest.
     """
-    if not among:
-        return []
     hit, file = F.col("_hit"), F.col("_file")
-    place = table.partitioning.label().alias("_partition"), file_of_row().alias("_file")
-    stored = table.read(among).select(*keys.columns, *place)
     return (
-        join_nulls_equal(stored, keys.withColumn("_hit", F.lit(True)), keys.columns, "left")
-        .groupBy("_partition", "_file")
+        marked.groupBy("_partition", "_file")
         .agg(F.bool_or(hit.isNotNull()).alias("_hit"), F.count("*").alias("rows"))
         .groupBy(F.col("_partition").alias("partition"))
         .agg(
@@ -157,4 +243,4 @@ def stored_matches(table: Table, rows: DataFrame, key: Sequence[str]) -> DataFra
         return rows.limit(0)
     incoming = _Incoming(table, rows, key)
     shared = incoming.shared_partitions
-    return join_nulls_equal(table.read(shared), incoming.keys_in(shared), key, "left_semi")
+    return incoming.keys_in(shared).found_in(table.read(shared))

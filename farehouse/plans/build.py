@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from farehouse.models import marts
-from farehouse.models.silver import clean_trips
+from farehouse.models.silver import clean_trips_by_date
 from farehouse.models.star import date_dimension, trip_facts, with_further_zones, zone_dimension
 from farehouse.operators.frames import union_all
 from farehouse.plans.fact_loads import holding, load_by_high_water_mark
@@ -105,9 +105,8 @@ def build_warehouse(
         run.read(view).createOrReplaceTempView(view)
     merged = holding(catalogue.months)
     extends = warehouse.table("fact_trip").exists and not full_refresh
-    silver = clean_trips(*run.inputs("silver_trips"))
     for steps in (
-        [partial(run.store, "silver_trips", silver, merged), partial(_store_zones, run, extends)],
+        [partial(_store_silver, run, merged), partial(_store_zones, run, extends)],
         [partial(_store_fact, run, merged, extends), partial(_store_dates, run, extends)],
     ):
         concurrently(spark, steps)
@@ -117,6 +116,15 @@ def build_warehouse(
     return run
 
 
+def _store_silver(run: Run, merged: Properties) -> None:
+    staged, zones = run.inputs("silver_trips")
+
+    def load(table: Table, trips: DataFrame, properties: Properties) -> None:
+        table.overwrite(clean_trips_by_date(trips, zones), properties, arranged=True)
+
+    run.store("silver_trips", staged, merged, load)
+
+
 def _store_zones(run: Run, extends: bool) -> None:
     zones, earlier = zone_dimension(*run.inputs("dim_zone")), run.warehouse.table("dim_zone")
     if extends and earlier.exists:

@@ -11,7 +11,7 @@ from collections.abc import Collection
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from farehouse.models.silver import clean_trips
+from farehouse.models.silver import clean_trips, clean_trips_by_date
 from farehouse.models.staging import stage_months, stage_zones
 from farehouse.models.star import look_up_trips
 from farehouse.plans.fact_store import FactStore
@@ -84,9 +84,9 @@ def holding(months: Collection[str]) -> Properties:
 
 
 def clean_months(spark: SparkSession, catalogue: Catalogue, months: Collection[str]) -> DataFrame:
-    """The silver trips of some monthly files. No other file is opened."""
+    """The silver trips of some monthly files, lying by pickup date. No other file is opened."""
     staged = stage_months(spark, {month: catalogue.months[month] for month in sorted(months)})
-    return clean_trips(staged, stage_zones(read_zone_lookup(spark, catalogue.zones)))
+    return clean_trips_by_date(staged, stage_zones(read_zone_lookup(spark, catalogue.zones)))
 
 
 def merge_new_months(fact: FactStore, catalogue: Catalogue) -> list[str]:

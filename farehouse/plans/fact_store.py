@@ -33,23 +33,32 @@ class FactStore(NamedTuple):
     def of(cls, warehouse: Warehouse) -> "FactStore":
         return cls(warehouse.table("fact_trip"), warehouse.table("applied_corrections"))
 
-    def load(self, silver: DataFrame, properties: Properties | None = None) -> None:
-        """Let each silver trip replace its stored row, or add it."""
+    def load(
+        self, silver: DataFrame, properties: Properties | None = None, *, arranged: bool = False
+    ) -> None:
+        """Let each silver trip replace its stored row, or add it.
+
+        Trips that are ``arranged`` already lie by pickup date, and are not shuffled again.
+        """
         if self._is_blank:
             # Hashing after the shuffle keeps the key, which does not compress, out of it.
-            trips = trip_facts(self.table.partitioning.arrange(silver))
+            trips = trip_facts(silver if arranged else self.table.partitioning.arrange(silver))
             self.table.append(trips, properties, arranged=True)
         else:
             with self._held_uncorrected(silver) as trips:
-                merge.upsert(self.table, trips, FACT_KEY, properties)
+                merge.upsert(self.table, trips, FACT_KEY, properties, arranged=arranged)
 
-    def load_unless_outdated(self, silver: DataFrame, properties: Properties | None = None) -> None:
+    def load_unless_outdated(
+        self, silver: DataFrame, properties: Properties | None = None, *, arranged: bool = False
+    ) -> None:
         """As ``load``, but a stored trip from a later file stays as it is."""
         if self._is_blank:
-            self.load(silver, properties)
+            self.load(silver, properties, arranged=arranged)
         else:
             with self._held_uncorrected(silver) as trips:
-                merge.upsert_newer(self.table, trips, FACT_KEY, SURVIVOR_ORDER, properties)
+                merge.upsert_newer(
+                    self.table, trips, FACT_KEY, SURVIVOR_ORDER, properties, arranged=arranged
+                )
 
     def add_missing(self, silver: DataFrame) -> None:
         """Add the silver trips that the table lacks, rewriting nothing."""

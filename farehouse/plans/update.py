@@ -42,8 +42,11 @@ def update_warehouse(warehouse: Warehouse, catalogue: Catalogue) -> list[str]:
     if lacking:
         merged = holding(catalogue.months)
         with held(clean_months(spark, catalogue, lacking)) as trips:
-            into_silver = partial(upsert_newer, silver, trips, BUSINESS_KEY, SURVIVOR_ORDER, merged)
-            concurrently(spark, [into_silver, partial(fact.load_unless_outdated, trips, merged)])
+            loads = (
+                partial(upsert_newer, silver, trips, BUSINESS_KEY, SURVIVOR_ORDER),
+                partial(fact.load_unless_outdated, trips),
+            )
+            concurrently(spark, [partial(load, merged, arranged=True) for load in loads])
     _finish(warehouse, catalogue)
     return sorted(lacking)
 

@@ -65,6 +65,10 @@ class ValueCheck(Check):
         """The aggregate that counts the failures of the values at fault."""
         return F.count_if(offends)
 
+    def compared(self, rows: DataFrame) -> Column:
+        """The values in the form in which they are grouped. Different ones must stay different."""
+        return F.col(self.column)
+
 
 @dataclass(frozen=True)
 class NotNull(RowCheck):
@@ -131,6 +135,15 @@ class Unique(ValueCheck):
     def offends(self, tables: Mapping[str, DataFrame]) -> Column:
         return F.col("row_count") > 1
 
+    def compared(self, rows: DataFrame) -> Column:
+        """All values are shuffled, so an MD5 digest goes as 16 bytes. No other text does."""
+        value = F.col(self.column)
+        if dict(rows.dtypes).get(self.column) != "string":
+            return value
+        text = F.when(F.octet_length(value) < 16, value).otherwise(F.concat(value, F.lit(".")))
+        is_digest = value.rlike(r"\A[0-9a-f]{32}\z")
+        return F.when(is_digest, F.unhex(value)).otherwise(text.cast("binary")).alias(self.column)
+
 
 @dataclass(frozen=True)
 class Relationship(ValueCheck):
@@ -182,8 +195,8 @@ def _scan(
     failed = [F.count_if(check.fails()).alias(f"check_{no}") for no, check in by_row.items()]
     if not by_value:
         return _as_report(rows.agg(*failed), by_row)
-    columns = dict.fromkeys(check.column for check in by_value.values())
-    values = rows.groupBy(*columns).agg(F.count("*").alias("row_count"), *failed)
+    columns = {check.column: check.compared(rows) for check in by_value.values()}
+    values = rows.groupBy(*columns.values()).agg(F.count("*").alias("row_count"), *failed)
     totals = {f"check_{no}": F.sum(f"check_{no}") for no in by_row}
     for no, check in by_value.items():
         values = values.withColumn("_value", F.col(check.column))

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from farehouse.session import runs_locally
 from farehouse.storage.files import Location
-from farehouse.storage.table import Partitioning, Table
+from farehouse.storage.table import COMPRESSION, Partitioning, Table
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -47,7 +47,7 @@ def held(rows: DataFrame) -> Iterator[DataFrame]:
 
 def _written(rows: DataFrame, folder: str) -> DataFrame:
     path = f"{folder}/rows"
-    rows.write.parquet(path)
+    rows.write.parquet(path, compression=COMPRESSION)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 

@@ -32,6 +32,9 @@ from farehouse.storage.journal import Journal
 # Spark's folder name for a null partition value.
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
+# Unlike Snappy, it also shrinks hexadecimal keys, which are most of a fact row's bytes.
+COMPRESSION = "zstd"
+
 Properties = Mapping[str, str]
 
 
@@ -265,7 +268,7 @@ class Table:
             writer = rows.withColumn(split.column, split.value()).write.partitionBy(split.column)
         else:
             writer = rows.write
-        writer.parquet(f"{self.path}/{load}")
+        writer.parquet(f"{self.path}/{load}", compression=COMPRESSION)
         return load
 
     def _folders_of(self, load: str) -> dict[str, str]:
