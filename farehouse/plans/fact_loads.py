@@ -100,7 +100,7 @@ def merge_new_months(fact: FactStore, catalogue: Catalogue) -> list[str]:
         log.warning("%s is below the watermark %s and has not been merged", month, watermark)
     if new:
         trips = clean_months(fact.table.spark, catalogue, new)
-        fact.load(trips, holding(merged_months(fact.table) | new))
+        fact.load(trips, holding(merged_months(fact.table) | new), arranged=True)
     return sorted(new)
 
 

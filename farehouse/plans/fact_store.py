@@ -82,8 +82,11 @@ class FactStore(NamedTuple):
         """The fact rows that no correction has changed. They are read twice: store them first."""
         if not self.ledger.partitions:
             return trips
-        corrected = self.ledger.read(self.ledger.partitions_of(trips))
-        return trips.join(corrected, list(FACT_KEY), "left_anti")
+        return self._corrected_keys(trips).removed_from(trips, self.table.partitioning)
+
+    def _corrected_keys(self, trips: DataFrame) -> merge.Keys:
+        applied = self.ledger.read(self.ledger.partitions_of(trips))
+        return merge.Keys.counted(applied.select(*FACT_KEY))
 
     @property
     def _is_blank(self) -> bool:

@@ -13,7 +13,7 @@ from farehouse.quality.checks import Unique, evaluate
 from farehouse.queries import QUERIES
 from farehouse.storage.table import Partitioning
 from tests.builders import Record, at, correction, frame, staged, trip, write_tables
-from tests.comparing import assert_same_rows, values
+from tests.comparing import assert_same_rows, defined, values
 
 # Trips in each monthly file.
 TRIPS = 4000
@@ -94,3 +94,9 @@ def test_a_release_shuffles_only_the_new_month_and_the_keys_it_tests(run):
     rows, shuffled = run("warehouse_gated_release")
     assert set(values(rows, "failures", "visible_trips")) == {(0, 4 * TRIPS)}
     assert shuffled < (3 + 1 + 2 * 4 + 1) * TRIPS
+
+
+def test_a_month_after_corrections_is_shuffled_once(run, busy_dir):
+    rows, shuffled = run("fact_trip_month_after_corrections")
+    assert_same_rows(rows, defined(busy_dir, "fact_trip_month_after_corrections"))
+    assert shuffled < 4.5 * TRIPS
