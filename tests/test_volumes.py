@@ -100,3 +100,9 @@ def test_a_month_after_corrections_is_shuffled_once(run, busy_dir):
     rows, shuffled = run("fact_trip_month_after_corrections")
     assert_same_rows(rows, defined(busy_dir, "fact_trip_month_after_corrections"))
     assert shuffled < 4.5 * TRIPS
+
+
+def test_a_rebuild_and_an_update_each_shuffle_their_files_once(run):
+    rows, shuffled = run("warehouse_retention")
+    assert ("fact_trip", 4 * TRIPS, 4 * TRIPS) in values(rows, "model", "row_count", "rows_on_disk")
+    assert shuffled < (3 + 3 + 1 + 3) * TRIPS
