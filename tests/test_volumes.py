@@ -106,3 +106,9 @@ def test_a_rebuild_and_an_update_each_shuffle_their_files_once(run):
     rows, shuffled = run("warehouse_retention")
     assert ("fact_trip", 4 * TRIPS, 4 * TRIPS) in values(rows, "model", "row_count", "rows_on_disk")
     assert shuffled < (3 + 3 + 1 + 3) * TRIPS
+
+
+def test_refreshing_the_marts_shuffles_no_stored_month(run, busy_dir):
+    rows, shuffled = run("marts_incremental_refresh")
+    assert_same_rows(rows, defined(busy_dir, "marts_incremental_refresh"))
+    assert shuffled < 5 * TRIPS
