@@ -112,3 +112,9 @@ def test_refreshing_the_marts_shuffles_no_stored_month(run, busy_dir):
     rows, shuffled = run("marts_incremental_refresh")
     assert_same_rows(rows, defined(busy_dir, "marts_incremental_refresh"))
     assert shuffled < 5 * TRIPS
+
+
+def test_merging_a_month_shuffles_no_stored_month(run, busy_dir):
+    rows, shuffled = run("fact_trip_merge_new_month")
+    assert_same_rows(rows, defined(busy_dir, "fact_trip_merge_new_month"))
+    assert shuffled < 4.5 * TRIPS
