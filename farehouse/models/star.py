@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from farehouse.functions.dates import is_weekend, monday_week
 from farehouse.functions.keys import trip_key
-from farehouse.operators.frames import join_nulls_equal
+from farehouse.operators.merge import Keys
 from farehouse.schemas import BUSINESS_KEY, FACT_TRIP, conform
 
 # The silver columns that the fact table knows by another name.
@@ -24,10 +24,10 @@ def trip_facts(silver: DataFrame, *carried: str) -> DataFrame:
 def look_up_trips(fact: DataFrame, wanted: DataFrame) -> DataFrame:
     """The fact rows whose business key is in ``wanted``, which holds one row per key.
 
-    Store ``wanted`` first. If Spark sees that it is small, it picks the trips before they are
-    de-duplicated and hashed, which a match on ``trip_sk`` would rule out.
+    Store ``wanted`` first. Its keys, or their sieve if they are many, pick the trips before those
+    are de-duplicated and hashed, which a match on ``trip_sk`` would rule out.
     """
-    return join_nulls_equal(fact, wanted.select(*FACT_BUSINESS_KEY), FACT_BUSINESS_KEY, "left_semi")
+    return Keys.counted(wanted.select(*FACT_BUSINESS_KEY)).found_in(fact)
 
 
 def zone_dimension(zones: DataFrame) -> DataFrame:

@@ -118,3 +118,17 @@ def test_merging_a_month_shuffles_no_stored_month(run, busy_dir):
     rows, shuffled = run("fact_trip_merge_new_month")
     assert_same_rows(rows, defined(busy_dir, "fact_trip_merge_new_month"))
     assert shuffled < 4.5 * TRIPS
+
+
+@pytest.fixture
+def only_zones_fit_a_broadcast(spark):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", 1000)
+    yield
+    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+@pytest.mark.usefixtures("only_zones_fit_a_broadcast")
+def test_many_late_trips_are_looked_up_before_cleaning(run, busy_dir):
+    rows, shuffled = run("incremental_skipped_trips")
+    assert_same_rows(rows, defined(busy_dir, "incremental_skipped_trips"))
+    assert shuffled < 1.5 * TRIPS
