@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from farehouse import schemas
-from farehouse.models.silver import clean_trips
+from farehouse.models.silver import clean_trips, clean_trips_by_date
 from farehouse.models.staging import stage_months, stage_zones
 from farehouse.models.star import trip_facts, zone_dimension
 from farehouse.sources.catalogue import Catalogue, month_table
@@ -56,6 +56,10 @@ class Dataset:
     def silver(self) -> DataFrame:
         return clean_trips(self.staged, self.zones)
 
+    @cached_property
+    def silver_by_date(self) -> DataFrame:
+        return clean_trips_by_date(self.staged, self.zones)
+
     @cached_property
     def fact(self) -> DataFrame:
         return trip_facts(self.silver)

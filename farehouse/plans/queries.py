@@ -285,7 +285,7 @@ def fact_trip_month_after_corrections(spark: SparkSession, data_dir: str) -> Dat
 def daily_metrics_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the corrections and restate the dates they touch; each date before and after."""
     data, warehouse = Dataset(spark, data_dir), _new_warehouse(spark)
-    FactStore.of(warehouse).load(data.silver)
+    FactStore.of(warehouse).load(data.silver_by_date, arranged=True)
     warehouse.table("daily_metrics").overwrite(daily_metrics(warehouse.read("fact_trip")))
     corrections.merge_corrections(warehouse, data.corrections, data.zones)
     dates = corrections.touched_dates(data.corrections, data.zones)

@@ -132,3 +132,9 @@ def test_many_late_trips_are_looked_up_before_cleaning(run, busy_dir):
     rows, shuffled = run("incremental_skipped_trips")
     assert_same_rows(rows, defined(busy_dir, "incremental_skipped_trips"))
     assert shuffled < 1.5 * TRIPS
+
+
+def test_restating_dates_shuffles_no_stored_month(run, busy_dir):
+    rows, shuffled = run("daily_metrics_restatement")
+    assert_same_rows(rows, defined(busy_dir, "daily_metrics_restatement"))
+    assert shuffled < 3.5 * TRIPS
