@@ -162,6 +162,18 @@ def replace_rows(
     _rewrite(table, hits, kept, added, properties, arranged)
 
 
+def replace_where(
+    table: Table, removed: Column, added: DataFrame, properties: Properties | None = None
+) -> None:
+    """Remove the stored rows for which ``removed`` is true, and add ``added``. Takes no join."""
+    if not table.partitions:
+        table.append(added, properties)
+        return
+    hit = F.when(removed, True)
+    hits = _partitions_hit(table.read().select(hit.alias("_hit"), *_place(table)))
+    _rewrite(table, hits, _rows_of(table, hits).where(hit.isNull()), added, properties)
+
+
 def _rewrite(
     table: Table,
     hits: list[Row],

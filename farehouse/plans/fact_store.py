@@ -84,6 +84,12 @@ class FactStore(NamedTuple):
             return trips
         return self._corrected_keys(trips).removed_from(trips, self.table.partitioning)
 
+    def corrected(self, trips: DataFrame) -> DataFrame:
+        """The fact rows that ``uncorrected`` leaves out."""
+        if not self.ledger.partitions:
+            return trips.limit(0)
+        return self._corrected_keys(trips).found_in(trips)
+
     def _corrected_keys(self, trips: DataFrame) -> merge.Keys:
         applied = self.ledger.read(self.ledger.partitions_of(trips))
         return merge.Keys.counted(applied.select(*FACT_KEY))

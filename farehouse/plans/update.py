@@ -6,16 +6,16 @@ that stops midway is therefore simply run again.
 
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from farehouse.models.silver import SURVIVOR_ORDER, clean_trips
 from farehouse.models.staging import stage_months, stage_zones
 from farehouse.models.star import FACT_BUSINESS_KEY, trip_facts, with_further_zones, zone_dimension
 from farehouse.operators.frames import join_nulls_equal
-from farehouse.operators.merge import replace_rows, upsert_newer
+from farehouse.operators.merge import replace_where, upsert_newer
 from farehouse.plans.fact_loads import clean_months, holding, merged_months
-from farehouse.plans.fact_store import FACT_KEY, FactStore
+from farehouse.plans.fact_store import FactStore
 from farehouse.plans.layout import Warehouse
 from farehouse.plans.refresh import refresh_marts
 from farehouse.schemas import BUSINESS_KEY
@@ -23,6 +23,7 @@ from farehouse.session import concurrently
 from farehouse.sources.catalogue import Catalogue, check_month
 from farehouse.sources.zones import read_zone_lookup
 from farehouse.storage.scratch import held
+from farehouse.storage.table import Table
 
 
 def update_warehouse(warehouse: Warehouse, catalogue: Catalogue) -> list[str]:
@@ -61,28 +62,23 @@ def withdraw_month(warehouse: Warehouse, month: str) -> None:
     catalogue = warehouse.catalogue().without_month(check_month(month))
     staged, zones = stage_months(spark, catalogue.months), warehouse.read("stg_zones")
     from_file = F.col("source_month") == month
+    silver_trips, fact_trips = silver.read().where(from_file), fact.table.read().where(from_file)
 
-    def among(trips: DataFrame, keys: DataFrame) -> DataFrame:
-        return join_nulls_equal(trips, keys, BUSINESS_KEY, "left_semi")
-
-    with (
-        held(silver.read().where(from_file)) as silver_trips,
-        held(fact.uncorrected(fact.table.read().where(from_file))) as fact_trips,
-    ):
-        silver_keys = silver_trips.select(*BUSINESS_KEY)
-        fact_keys = fact_trips.select(*FACT_BUSINESS_KEY).toDF(*BUSINESS_KEY)
-        dates = {*silver.partitions_of(silver_trips), *fact.table.partitions_of(fact_trips)}
-        on_dates = staged.where(F.to_date("pickup_ts").cast("string").isin(dates))
-        with held(clean_trips(among(on_dates, silver_keys.union(fact_keys)), zones)) as restored:
-            changes = (
-                (silver, silver_trips, among(restored, silver_keys), BUSINESS_KEY),
-                (fact.table, fact_trips, trip_facts(among(restored, fact_keys)), FACT_KEY),
-            )
-            replacements = [
-                partial(replace_rows, table, *change, holding(merged_months(table) - {month}))
-                for table, *change in changes
-            ]
-            concurrently(spark, replacements)
+    silver_keys = silver_trips.select(*BUSINESS_KEY, F.lit(False).alias("for_fact"))
+    fact_keys = fact.uncorrected(fact_trips).select(*FACT_BUSINESS_KEY, F.lit(True))
+    dates = {*silver.partitions_of(silver_trips), *fact.table.partitions_of(fact_trips)}
+    on_dates = staged.where(F.to_date("pickup_ts").cast("string").isin(dates))
+    with held(join_nulls_equal(on_dates, silver_keys.union(fact_keys), BUSINESS_KEY)) as others:
+
+        def restored(wanted: Column) -> DataFrame:
+            return clean_trips(others.where(wanted).drop("for_fact"), zones)
+
+        def replace(table: Table, added: DataFrame) -> None:
+            replace_where(table, from_file, added, holding(merged_months(table) - {month}))
+
+        facts = trip_facts(restored(F.col("for_fact"))).unionByName(fact.corrected(fact_trips))
+        changes = ((silver, restored(~F.col("for_fact"))), (fact.table, facts))
+        concurrently(spark, [partial(replace, *change) for change in changes])
     _finish(warehouse, catalogue)
 
 

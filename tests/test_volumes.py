@@ -138,3 +138,9 @@ def test_restating_dates_shuffles_no_stored_month(run, busy_dir):
     rows, shuffled = run("daily_metrics_restatement")
     assert_same_rows(rows, defined(busy_dir, "daily_metrics_restatement"))
     assert shuffled < 3.5 * TRIPS
+
+
+def test_a_withdrawal_shuffles_each_tables_keys_only_once(run, busy_dir):
+    rows, shuffled = run("warehouse_month_withdrawal")
+    assert_same_rows(rows, defined(busy_dir, "warehouse_month_withdrawal"))
+    assert shuffled < 7 * TRIPS
