@@ -144,3 +144,10 @@ def test_a_withdrawal_shuffles_each_tables_keys_only_once(run, busy_dir):
     rows, shuffled = run("warehouse_month_withdrawal")
     assert_same_rows(rows, defined(busy_dir, "warehouse_month_withdrawal"))
     assert shuffled < 7 * TRIPS
+
+
+@pytest.mark.usefixtures("only_zones_fit_a_broadcast")
+def test_many_corrected_trips_are_looked_up_before_cleaning(run, busy_dir):
+    rows, shuffled = run("trip_version_history")
+    assert_same_rows(rows, defined(busy_dir, "trip_version_history"))
+    assert shuffled < 0.5 * TRIPS
