@@ -7,20 +7,25 @@ side is still an aggregate.
 
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from farehouse.functions.clock import MICROSECOND, MINUTE, tick
-from farehouse.functions.keys import key_text
+from farehouse.functions.keys import key_text, trip_key
+from farehouse.models.star import FACT_BUSINESS_KEY
+from farehouse.operators.frames import ROWS_PER_TASK, union_all
 from farehouse.operators.proximity import with_cluster
-from farehouse.schemas import ROUTE
+from farehouse.schemas import BUSINESS_KEY
 from farehouse.storage.scratch import materialize
 
 # What copies of a trip share exactly: its business key without the times.
-_SIGNATURE = ("vendor_id", *ROUTE, "fare_amount", "total_amount")
+_SIGNATURE = ("vendor_id", "pu_location_id", "do_location_id", "fare_amount", "total_amount")
 
-# Trips are screened in periods this many tolerances long.
-_SCREENING_PERIOD = 15
+# A signature's trips are put in order within periods this many tolerances long.
+_PERIOD = 1440
+
+# A signature's period is crowded if this many of its trips are sampled: a fifth of a task's rows.
+_CROWDED_SAMPLE = 20
 
 
 def near_duplicate_groups(fact: DataFrame, tolerance: timedelta = MINUTE) -> DataFrame:
@@ -29,34 +34,79 @@ def near_duplicate_groups(fact: DataFrame, tolerance: timedelta = MINUTE) -> Dat
     Trips with one signature are linked if their pickups and their dropoffs each lie within
     ``tolerance``. A group is all that a chain of such links joins.
     """
-    points = _not_alone(fact, tolerance).select(
+    runs = materialize(_in_runs(fact, tolerance), "runs")
+    settled = runs.where(F.isnotnull("group_sk")).select("trip_sk", "group_sk", "group_size")
+    grouped = settled.unionByName(_clustered(runs.where(F.isnull("group_sk")), tolerance))
+    return grouped.withColumn("is_first", F.col("trip_sk") == F.col("group_sk"))
+
+
+def _clustered(candidates: DataFrame, tolerance: timedelta) -> DataFrame:
+    """The groups among any trips, however they are linked and however closely they crowd."""
+    points = candidates.select(
         "trip_sk",
         key_text(*map(F.col, _SIGNATURE)).alias("block"),
         tick("pickup_ts", MICROSECOND).alias("x"),
         tick("dropoff_ts", MICROSECOND).alias("y"),
     )
-    trips = with_cluster(materialize(points, "candidates"), tolerance // MICROSECOND)
+    trips = with_cluster(points, tolerance // MICROSECOND)
     groups = trips.groupBy("cluster").agg(
         F.min_by("trip_sk", F.struct("x", "y")).alias("group_sk"), F.count("*").alias("group_size")
     )
     groups = materialize(groups.where(F.col("group_size") > 1), "groups")
-    is_first = (F.col("trip_sk") == F.col("group_sk")).alias("is_first")
-    return trips.join(groups, "cluster").select("trip_sk", "group_sk", "group_size", is_first)
+    return trips.join(groups, "cluster").select("trip_sk", "group_sk", "group_size")
 
 
-def _not_alone(fact: DataFrame, tolerance: timedelta) -> DataFrame:
-    """Screen out the many trips that share their signature with no other in their period.
+def _in_runs(fact: DataFrame, tolerance: timedelta) -> DataFrame:
+    """The trips that may have near copies, with ``group_sk`` and ``group_size`` where plain.
 
-    A trip near the end of a period also counts in the next, so no linked trip is lost. A hash
-    collision only lets a trip through needlessly.
+    The trips of a crowded period are passed on unsettled, so that no task has to sort them all.
     """
-    pickup, number = F.col("pickup_ts"), F.col("bin")
+    keys = materialize(fact.select(*FACT_BUSINESS_KEY).toDF(*BUSINESS_KEY), "trip-keys")
+    trips = keys.withColumn("period", tick("pickup_ts", tolerance * _PERIOD))
+    trips = trips.withColumn("bin", F.xxhash64(*_SIGNATURE, "period"))
+    sample = trips.sample(min(1.0, 5 * _CROWDED_SAMPLE / ROWS_PER_TASK), seed=0)
+    full = sample.groupBy("bin").count().where(F.col("count") >= _CROWDED_SAMPLE)
+    crowded = materialize(full.select("bin"), "crowded-bins")
+
+    tasks = max(keys.count() // ROWS_PER_TASK, fact.sparkSession.sparkContext.defaultParallelism)
+    sparse = trips.join(crowded, "bin", "left_anti")
+    runs = _settle_runs(sparse.repartition(tasks, "bin"), tolerance)
+    candidates = union_all([runs, trips.join(crowded, "bin", "left_semi").select(*BUSINESS_KEY)])
+    return candidates.withColumn("trip_sk", trip_key())
+
 
-    def bin_at(time: Column) -> Column:
-        # Halving the hash leaves room to count the periods on from it.
-        return F.shiftright(F.xxhash64(*_SIGNATURE), 1) + tick(time, tolerance * _SCREENING_PERIOD)
+def _settle_runs(trips: DataFrame, tolerance: timedelta) -> DataFrame:
+    """Cut each signature's ``period`` into runs wherever pickups lie too far apart for a link.
 
-    bins = F.explode(F.sequence(bin_at(pickup), bin_at(pickup + tolerance))).alias("bin")
-    shared = fact.select(bins).groupBy("bin").count().where(F.col("count") > 1)
-    involved = shared.select(F.explode(F.array(number - 1, number)).alias("bin"))
-    return fact.join(materialize(involved, "shared-bins"), bin_at(pickup) == number, "left_semi")
+    No link leaves a run, unless it reaches an end of its period. So a run of one trip is dropped,
+    and one in which each trip is linked to the one before is a group. Others are left unsettled.
+    """
+    reach, x, y = tolerance // MICROSECOND, F.col("x"), F.col("y")
+    length = reach * _PERIOD
+    in_order = Window.partitionBy("bin", *_SIGNATURE, "period").orderBy("x", "y")
+    run = Window.partitionBy("bin", *_SIGNATURE, "period", "run")
+
+    def near(one: Column, other: Column) -> Column:
+        return F.coalesce(F.abs(one - other) <= reach, F.lit(False))
+
+    times = {"x": tick("pickup_ts", MICROSECOND), "y": tick("dropoff_ts", MICROSECOND)}
+    neighbours = {
+        "follows": near(x, F.lag(x).over(in_order)),
+        "precedes": near(x, F.lead(x).over(in_order)),
+        "ends_alike": near(y, F.lag(y).over(in_order)),
+        "at_edge": ~(x % length).between(reach, length - reach - 1),
+    }
+    follows, at_edge = F.col("follows"), F.col("at_edge")
+    is_plain = F.bool_and(~at_edge & (~follows | F.col("ends_alike"))).over(run)
+    first = F.min_by(trip_key(), F.struct(x, y)).over(run)
+    return (
+        trips.withColumns(times)
+        .withColumns(neighbours)
+        .where(follows | F.col("precedes") | at_edge)
+        .withColumn("run", F.count_if(~follows).over(in_order))
+        .select(
+            *BUSINESS_KEY,
+            F.when(is_plain, first).alias("group_sk"),
+            F.count("*").over(run).alias("group_size"),
+        )
+    )

@@ -1,19 +1,22 @@
 """Loads and lookups shuffle the rows that they change, not the tables. All trips are made up."""
 
+import random
 from collections.abc import Callable
 from datetime import timedelta
 
 import pytest
 from pyspark.sql import functions as F
 
-from farehouse.dataset import ALL_MONTHS
+from farehouse.analytics import near_duplicates
+from farehouse.dataset import ALL_MONTHS, Dataset
 from farehouse.models.silver import clean_trips, clean_trips_by_date
 from farehouse.operators import dedupe, merge, sieve
 from farehouse.quality.checks import Unique, evaluate
 from farehouse.queries import QUERIES
 from farehouse.storage.table import Partitioning
-from tests.builders import Record, at, correction, frame, staged, trip, write_tables
-from tests.comparing import assert_same_rows, defined, values
+from tests.builders import Record, at, correction, fact, frame, staged, trip, write_tables
+from tests.comparing import assert_same_rows, defined, records, values
+from tests.test_analytics import groups_by_trying_all_pairs
 
 # Trips in each monthly file.
 TRIPS = 4000
@@ -151,3 +154,29 @@ def test_many_corrected_trips_are_looked_up_before_cleaning(run, busy_dir):
     rows, shuffled = run("trip_version_history")
     assert_same_rows(rows, defined(busy_dir, "trip_version_history"))
     assert shuffled < 0.5 * TRIPS
+
+
+def test_a_busy_route_sends_only_trips_around_midnight_to_clustering(spark, busy_dir, monkeypatch):
+    cluster, sent = near_duplicates.with_cluster, []
+
+    def counting(points, tolerance):
+        sent.append(points.count())
+        return cluster(points, tolerance)
+
+    monkeypatch.setattr(near_duplicates, "with_cluster", counting)
+    assert near_duplicates.near_duplicate_groups(Dataset(spark, busy_dir).fact).isEmpty()
+    assert sent[0] < TRIPS / 100
+
+
+@pytest.mark.parametrize("rows_per_task", [100, 500_000], ids=["crowded", "sparse"])
+def test_interleaved_near_duplicates_are_grouped_across_midnight(spark, monkeypatch, rows_per_task):
+    monkeypatch.setattr(near_duplicates, "ROWS_PER_TASK", rows_per_task)
+    chance, midnight = random.Random(5), at("2024-02-01 00:00:00")
+    trips = [
+        trip(midnight + timedelta(seconds=second), chance.choice([9, 9, 10, 12]), vendor_id=vendor)
+        for vendor in (None, *range(8))
+        for second in chance.sample(range(-600, 1200, 10), 30)
+    ]
+    rows = fact(spark, trips)
+    found = values(near_duplicates.near_duplicate_groups(rows))
+    assert found == groups_by_trying_all_pairs(records(rows))
