@@ -180,3 +180,9 @@ def test_interleaved_near_duplicates_are_grouped_across_midnight(spark, monkeypa
     rows = fact(spark, trips)
     found = values(near_duplicates.near_duplicate_groups(rows))
     assert found == groups_by_trying_all_pairs(records(rows))
+
+
+def test_streamed_corrections_shuffle_no_stored_month(run, busy_dir):
+    rows, shuffled = run("stream_corrections_upsert")
+    assert_same_rows(rows, defined(busy_dir, "stream_corrections_upsert"))
+    assert shuffled < 3.5 * TRIPS
