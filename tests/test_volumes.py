@@ -186,3 +186,9 @@ def test_streamed_corrections_shuffle_no_stored_month(run, busy_dir):
     rows, shuffled = run("stream_corrections_upsert")
     assert_same_rows(rows, defined(busy_dir, "stream_corrections_upsert"))
     assert shuffled < 3.5 * TRIPS
+
+
+def test_merged_corrections_shuffle_no_stored_month(run, busy_dir):
+    rows, shuffled = run("fact_trip_merge_corrections")
+    assert_same_rows(rows, defined(busy_dir, "fact_trip_merge_corrections"))
+    assert shuffled < 3.5 * TRIPS
