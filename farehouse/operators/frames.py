@@ -1,6 +1,7 @@
 """Small DataFrame helpers."""
 
-from collections.abc import Iterable, Iterator, Sequence
+import math
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from functools import reduce
 
@@ -23,6 +24,19 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda rows, more: rows.unionByName(more, allowMissingColumns=True), frames)
 
 
+def scan_in_small_tasks(
+    spark: SparkSession, read: Callable[[list[str]], DataFrame], paths: list[str], row_count: int
+) -> DataFrame:
+    """Read paths that hold ``row_count`` rows in tasks of about ``ROWS_PER_TASK``, or of one file.
+
+    Spark deals a scan's files over the cores, up to a size that holds millions of compressed rows,
+    and a partitioned write sorts all of a task's rows. Several scans make the tasks smaller.
+    """
+    per_scan = ROWS_PER_TASK * spark.sparkContext.defaultParallelism
+    scans = max(1, min(len(paths), math.ceil(row_count / per_scan)))
+    return union_all(read(paths[n::scans]) for n in range(scans))
+
+
 def fan_out(*variants: dict[str, Column]) -> Column:
     """Select this to turn each row into one row per variant, in a single scan."""
     structs = (

@@ -190,7 +190,8 @@ def _rewrite(
 
 
 def _rows_of(table: Table, hits: list[Row]) -> DataFrame:
-    return table.read_files(file for hit in hits for file in hit.files)
+    files = [file for hit in hits for file in hit.files]
+    return table.read_files(files, sum(hit.rows for hit in hits))
 
 
 def _place(table: Table) -> tuple[Column, Column]:

@@ -167,21 +167,21 @@ def _store_marts(run: Run) -> None:
 
 
 def _store_fact(run: Run, merged: Properties, extends: bool) -> Table:
-    (silver,) = run.inputs("fact_trip")
+    (silver,) = map(run.warehouse.table, MODELS["fact_trip"].inputs)
     fact = FactStore.of(run.warehouse)
 
     def extend(table: Table, trips: DataFrame, properties: Properties) -> None:
         load_by_high_water_mark(FactStore(table, fact.ledger), trips, properties)
 
     if extends:
-        return run.store("fact_trip", silver, load=extend)
+        return run.store("fact_trip", silver.read(), load=extend)
     if fact.ledger.exists:
         # The new table holds no corrections, so none may count as applied.
         run.store("applied_corrections", fact.ledger.read(partitions=()))
     # Silver is stored by pickup date too, so a full load needs no shuffle. It skips no trip, so
     # later merges can start after its newest month.
     load = partial(Table.overwrite, arranged=True)
-    return run.store("fact_trip", trip_facts(silver), merged, load)
+    return run.store("fact_trip", trip_facts(silver.read_to_rewrite()), merged, load)
 
 
 def inventory(warehouse: Warehouse) -> DataFrame:

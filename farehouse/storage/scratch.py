@@ -6,6 +6,7 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from farehouse.operators.frames import scan_in_small_tasks
 from farehouse.session import runs_locally
 from farehouse.storage.files import Location
 from farehouse.storage.table import COMPRESSION, Partitioning, Table
@@ -42,7 +43,19 @@ def held(rows: DataFrame) -> Iterator[DataFrame]:
     """
     spark = rows.sparkSession
     with Location(spark, _shared_root(spark)).passing_folder("held") as folder:
-        yield _written(rows, folder.path)
+        yield _in_small_tasks(_written(rows, folder.path), folder / "rows")
+
+
+def _in_small_tasks(stored: DataFrame, folder: Location) -> DataFrame:
+    spark = stored.sparkSession
+    if len(stored.inputFiles()) <= spark.sparkContext.defaultParallelism:
+        return stored
+
+    def read(paths: list[str]) -> DataFrame:
+        return spark.read.schema(stored.schema).parquet(*paths)
+
+    files = [(folder / name).path for name in folder.names() if not name.startswith(("_", "."))]
+    return scan_in_small_tasks(spark, read, files, stored.count())
 
 
 def _written(rows: DataFrame, folder: str) -> DataFrame:

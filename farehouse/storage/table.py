@@ -17,6 +17,7 @@ import time
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from dataclasses import dataclass
 from datetime import timedelta
+from functools import partial
 from pathlib import PurePosixPath
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -24,7 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from farehouse.functions.dates import month_label
-from farehouse.operators.frames import empty_frame
+from farehouse.operators.frames import ROWS_PER_TASK, empty_frame, scan_in_small_tasks
 from farehouse.schemas import conform
 from farehouse.storage.files import Location
 from farehouse.storage.journal import Journal
@@ -160,9 +161,17 @@ class Table:
             raise FileNotFoundError(f"no finished table at {self.path}")
         return self._read(self.folders(partitions), self._commits.latest)
 
-    def read_files(self, files: Iterable[str]) -> DataFrame:
-        """The rows of some files, named as by ``file_of_row``."""
-        return self._read([f"{self.path}/{file}" for file in files], self._commits.latest)
+    def read_to_rewrite(self) -> DataFrame:
+        """All rows, in tasks that stay small however large the table is."""
+        rows = self.read()
+        row_count = rows.count()
+        if row_count <= ROWS_PER_TASK:
+            return rows
+        return self._read_in_small_tasks(self.folders(), row_count)
+
+    def read_files(self, files: Iterable[str], row_count: int = 0) -> DataFrame:
+        """The rows of some files, named as by ``file_of_row``. ``row_count`` keeps tasks small."""
+        return self._read_in_small_tasks([f"{self.path}/{file}" for file in files], row_count)
 
     def read_version(self, version: int) -> DataFrame:
         """The rows as they were at an earlier ``version``."""
@@ -248,6 +257,10 @@ class Table:
         reader = self.spark.read.schema(schema).option("basePath", self.path)
         return reader.parquet(*paths).to(schema)
 
+    def _read_in_small_tasks(self, paths: list[str], row_count: int) -> DataFrame:
+        read = partial(self._read, entry=self._commits.latest)
+        return scan_in_small_tasks(self.spark, read, paths, row_count)
+
     def _commit(
         self, rows: DataFrame, kept: dict[str, list[str]], properties: Properties, arranged: bool
     ) -> "Table":

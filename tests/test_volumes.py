@@ -10,10 +10,10 @@ from pyspark.sql import functions as F
 from farehouse.analytics import near_duplicates
 from farehouse.dataset import ALL_MONTHS, Dataset
 from farehouse.models.silver import clean_trips, clean_trips_by_date
-from farehouse.operators import dedupe, merge, sieve
+from farehouse.operators import dedupe, frames, merge, sieve
 from farehouse.quality.checks import Unique, evaluate
 from farehouse.queries import QUERIES
-from farehouse.storage.table import Partitioning
+from farehouse.storage.table import Partitioning, Table
 from tests.builders import Record, at, correction, fact, frame, staged, trip, write_tables
 from tests.comparing import assert_same_rows, defined, records, values
 from tests.test_analytics import groups_by_trying_all_pairs
@@ -192,3 +192,26 @@ def test_merged_corrections_shuffle_no_stored_month(run, busy_dir):
     rows, shuffled = run("fact_trip_merge_corrections")
     assert_same_rows(rows, defined(busy_dir, "fact_trip_merge_corrections"))
     assert shuffled < 3.5 * TRIPS
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "warehouse_data_dictionary",
+    ],
+)
+def test_a_build_writes_the_fact_table_in_small_tasks(session, busy_dir, monkeypatch, name):
+    # Each scan becomes one task, which stands for a cluster that is small beside its table.
+    session.conf.set("spark.sql.files.minPartitionNum", 1)
+    monkeypatch.setattr(frames, "ROWS_PER_TASK", TRIPS // session.sparkContext.defaultParallelism)
+    monkeypatch.setattr("farehouse.storage.table.ROWS_PER_TASK", TRIPS)
+    write, sizes = Table._write, []
+
+    def watched(table: Table, rows, arranged: bool) -> str:
+        if table.path.endswith("fact_trip") and not table.exists:
+            sizes.extend(values(rows.groupBy(F.spark_partition_id()).count(), "count"))
+        return write(table, rows, arranged)
+
+    monkeypatch.setattr(Table, "_write", watched)
+    assert not QUERIES[name](session, busy_dir).isEmpty()
+    assert sum(sizes) >= 3 * TRIPS and max(sizes) < 1.2 * TRIPS
