@@ -200,6 +200,7 @@ def test_merged_corrections_shuffle_no_stored_month(run, busy_dir):
         "warehouse_data_dictionary",
         "warehouse_full_build",
         "warehouse_incremental_run",
+        "warehouse_resume_after_stop",
     ],
 )
 def test_a_build_writes_the_fact_table_in_small_tasks(session, busy_dir, monkeypatch, name):
