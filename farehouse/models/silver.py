@@ -42,6 +42,21 @@ SURVIVOR_ORDER = ("source_month", *TRIP_DETAILS)
 # The two roles in which a trip names a zone.
 ZONE_ROLES = {"pickup": "pu_location_id", "dropoff": "do_location_id"}
 
+# Columns whose values recur together, the steadiest last. Side by side, they compress as one run.
+_REPETITIVE = (
+    "fare_amount",
+    "total_amount",
+    "tip_amount",
+    "passenger_count",
+    "vendor_id",
+    "extra",
+    "payment_type",
+    "tolls_amount",
+    "mta_tax",
+    "improvement_surcharge",
+    "source_month",
+)
+
 
 def validity_rules(duration: Bounds = DURATION_BOUNDS) -> dict[str, Column]:
     """What a trip must satisfy, by the name of the fault if it does not. Null fails a rule."""
@@ -138,8 +153,9 @@ def clean_trips_by_date(
 ) -> DataFrame:
     """The rows of ``clean_trips``, lying by pickup date, so storing them takes no other shuffle."""
     kept = conform(in_known_zones(valid_trips(staged, duration), zones), STAGED_MONTH)
-    times = ("pickup_ts", "dropoff_ts")
-    survivors = keep_greatest_in_ranges(kept, BUSINESS_KEY, SURVIVOR_ORDER, times)
+    varied = (name for name in kept.columns if name not in _REPETITIVE)
+    packed, times = kept.select(*varied, *_REPETITIVE), ("pickup_ts", "dropoff_ts")
+    survivors = keep_greatest_in_ranges(packed, BUSINESS_KEY, SURVIVOR_ORDER, times)
     return conform(with_trip_times(survivors), SILVER_TRIP)
 
 

@@ -9,10 +9,11 @@ from pyspark.sql import functions as F
 
 from farehouse.analytics import near_duplicates
 from farehouse.dataset import ALL_MONTHS, Dataset
-from farehouse.models.silver import clean_trips, clean_trips_by_date
+from farehouse.models.silver import SURVIVOR_ORDER, clean_trips, clean_trips_by_date
 from farehouse.operators import dedupe, frames, merge, sieve
 from farehouse.quality.checks import Unique, evaluate
 from farehouse.queries import QUERIES
+from farehouse.schemas import BUSINESS_KEY
 from farehouse.storage.table import Partitioning, Table
 from tests.builders import Record, at, correction, fact, frame, staged, trip, write_tables
 from tests.comparing import assert_same_rows, defined, records, values
@@ -219,3 +220,32 @@ def test_a_build_writes_the_fact_table_in_small_tasks(session, busy_dir, monkeyp
     monkeypatch.setattr(Table, "_write", watched)
     assert not QUERIES[name](session, busy_dir).isEmpty()
     assert sum(sizes) >= 3 * TRIPS and max(sizes) < 1.2 * TRIPS
+
+
+def shuffle_writes(spark, action: Callable[[], object]) -> list:
+    """The shuffle metrics of each task that an action runs."""
+    context = spark.sparkContext._jsc.sc()
+    first = context.dagScheduler().nextStageId()
+    action()
+    context.listenerBus().waitUntilEmpty()
+    stages = range(first, context.dagScheduler().nextStageId())
+    lists = [context.statusStore().taskList(stage, 0, 1000) for stage in stages]
+    metrics = [tasks.apply(n).taskMetrics() for tasks in lists for n in range(tasks.size())]
+    return [each.get().shuffleWriteMetrics() for each in metrics if each.isDefined()]
+
+
+def test_cleaning_shuffles_trips_in_fewer_bytes_than_as_staged(spark, zones, tmp_path):
+    chance = random.Random(3)
+
+    def priced(record: Record) -> Record:
+        fare, tip = 3.1 + 0.7 * chance.randrange(10), 1.3 * chance.randrange(3)
+        return record | {"fare_amount": fare, "tip_amount": tip, "total_amount": fare + tip}
+
+    staged(spark, list(map(priced, month_of_trips("2024-01")))).write.parquet(f"{tmp_path}/trips")
+    trips = spark.read.parquet(f"{tmp_path}/trips")
+    plain = dedupe.keep_greatest_in_ranges(trips, BUSINESS_KEY, SURVIVOR_ORDER, ["pickup_ts"])
+    as_staged, packed = (
+        sum(task.bytesWritten() for task in shuffle_writes(spark, rows.toArrow))
+        for rows in (plain, clean_trips_by_date(trips, zones))
+    )
+    assert 0 < packed < 0.95 * as_staged
