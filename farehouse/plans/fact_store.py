@@ -6,7 +6,7 @@ in any order, in batches or from streams, and the table ends the same.
 """
 
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import contextmanager, nullcontext
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -34,28 +34,39 @@ class FactStore(NamedTuple):
         return cls(warehouse.table("fact_trip"), warehouse.table("applied_corrections"))
 
     def load(
-        self, silver: DataFrame, properties: Properties | None = None, *, arranged: bool = False
+        self,
+        silver: DataFrame,
+        properties: Properties | None = None,
+        *,
+        arranged: bool = False,
+        stored: bool = False,
     ) -> None:
         """Let each silver trip replace its stored row, or add it.
 
-        Trips that are ``arranged`` already lie by pickup date, and are not shuffled again.
+        Trips that are ``arranged`` already lie by pickup date, and are not shuffled again. Those
+        that are ``stored`` are read from files that stay as they are, and are not copied.
         """
         if self._is_blank:
             # Hashing after the shuffle keeps the key, which does not compress, out of it.
             trips = trip_facts(silver if arranged else self.table.partitioning.arrange(silver))
             self.table.append(trips, properties, arranged=True)
         else:
-            with self._held_uncorrected(silver) as trips:
+            with self._held_uncorrected(silver, stored) as trips:
                 merge.upsert(self.table, trips, FACT_KEY, properties, arranged=arranged)
 
     def load_unless_outdated(
-        self, silver: DataFrame, properties: Properties | None = None, *, arranged: bool = False
+        self,
+        silver: DataFrame,
+        properties: Properties | None = None,
+        *,
+        arranged: bool = False,
+        stored: bool = False,
     ) -> None:
         """As ``load``, but a stored trip from a later file stays as it is."""
         if self._is_blank:
             self.load(silver, properties, arranged=arranged)
         else:
-            with self._held_uncorrected(silver) as trips:
+            with self._held_uncorrected(silver, stored) as trips:
                 merge.upsert_newer(
                     self.table, trips, FACT_KEY, SURVIVOR_ORDER, properties, arranged=arranged
                 )
@@ -99,9 +110,10 @@ class FactStore(NamedTuple):
         return not (self.table.partitions or self.ledger.partitions)
 
     @contextmanager
-    def _held_uncorrected(self, silver: DataFrame) -> Iterator[DataFrame]:
-        """Silver trips as fact rows, cleaned and hashed only once however often they are read."""
-        with held(trip_facts(silver)) as trips:
+    def _held_uncorrected(self, silver: DataFrame, stored: bool = False) -> Iterator[DataFrame]:
+        """Silver trips as fact rows, cleaned only once however often they are read."""
+        hold = nullcontext if stored else held
+        with hold(trip_facts(silver)) as trips:
             if not self.ledger.partitions:
                 yield trips
                 return

@@ -45,7 +45,7 @@ def update_warehouse(warehouse: Warehouse, catalogue: Catalogue) -> list[str]:
         with held(clean_months(spark, catalogue, lacking)) as trips:
             loads = (
                 partial(upsert_newer, silver, trips, BUSINESS_KEY, SURVIVOR_ORDER),
-                partial(fact.load_unless_outdated, trips),
+                partial(fact.load_unless_outdated, trips, stored=True),
             )
             concurrently(spark, [partial(load, merged, arranged=True) for load in loads])
     _finish(warehouse, catalogue)

@@ -1,6 +1,7 @@
 """Loads and lookups shuffle the rows that they change, not the tables. All trips are made up."""
 
 import random
+from collections import Counter
 from collections.abc import Callable
 from datetime import timedelta
 
@@ -14,6 +15,8 @@ from farehouse.operators import dedupe, frames, merge, sieve
 from farehouse.quality.checks import Unique, evaluate
 from farehouse.queries import QUERIES
 from farehouse.schemas import BUSINESS_KEY
+from farehouse.storage import scratch
+from farehouse.storage.files import Location
 from farehouse.storage.table import Partitioning, Table
 from tests.builders import Record, at, correction, fact, frame, staged, trip, write_tables
 from tests.comparing import assert_same_rows, defined, records, values
@@ -249,3 +252,24 @@ def test_cleaning_shuffles_trips_in_fewer_bytes_than_as_staged(spark, zones, tmp
         for rows in (plain, clean_trips_by_date(trips, zones))
     )
     assert 0 < packed < 0.95 * as_staged
+
+
+@pytest.fixture
+def set_aside(spark, monkeypatch) -> Callable[[], Counter]:
+    """How many ``rows`` and ``bytes`` of intermediate results have been written so far."""
+    write, results = scratch._written, []
+
+    def watched(rows, folder: str):
+        stored = write(rows, folder)
+        size = sum(file.size for file in Location(spark, folder).data_files())
+        results.append(Counter(rows=stored.count(), bytes=size))
+        return stored
+
+    monkeypatch.setattr(scratch, "_written", watched)
+    return lambda: sum(results, Counter())
+
+
+def test_an_update_sets_the_new_month_aside_once_for_both_tables(run, busy_dir, set_aside):
+    rows, _ = run("marts_incremental_refresh")
+    assert_same_rows(rows, defined(busy_dir, "marts_incremental_refresh"))
+    assert TRIPS <= set_aside()["rows"] < 1.1 * TRIPS
