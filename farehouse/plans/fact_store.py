@@ -111,9 +111,13 @@ class FactStore(NamedTuple):
 
     @contextmanager
     def _held_uncorrected(self, silver: DataFrame, stored: bool = False) -> Iterator[DataFrame]:
-        """Silver trips as fact rows, cleaned only once however often they are read."""
+        """Silver trips as fact rows, cleaned only once however often they are read.
+
+        They are hashed as they are read, because the key would double the size of their copy.
+        """
         hold = nullcontext if stored else held
-        with hold(trip_facts(silver)) as trips:
+        with hold(silver) as cleaned:
+            trips = trip_facts(cleaned)
             if not self.ledger.partitions:
                 yield trips
                 return

@@ -273,3 +273,9 @@ def test_an_update_sets_the_new_month_aside_once_for_both_tables(run, busy_dir,
     rows, _ = run("marts_incremental_refresh")
     assert_same_rows(rows, defined(busy_dir, "marts_incremental_refresh"))
     assert TRIPS <= set_aside()["rows"] < 1.1 * TRIPS
+
+
+def test_a_merge_sets_aside_fewer_bytes_than_the_hashed_keys_would_take(run, busy_dir, set_aside):
+    rows, _ = run("fact_trip_merge_new_month")
+    assert_same_rows(rows, defined(busy_dir, "fact_trip_merge_new_month"))
+    assert 0 < set_aside()["bytes"] < 16 * TRIPS
