@@ -181,7 +181,7 @@ def _store_fact(run: Run, merged: Properties, extends: bool) -> Table:
     # Silver is stored by pickup date too, so a full load needs no shuffle. It skips no trip, so
     # later merges can start after its newest month.
     load = partial(Table.overwrite, arranged=True)
-    return run.store("fact_trip", trip_facts(silver.read_to_rewrite()), merged, load)
+    return run.store("fact_trip", trip_facts(silver.read(small_tasks=True)), merged, load)
 
 
 def inventory(warehouse: Warehouse) -> DataFrame:

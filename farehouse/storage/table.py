@@ -19,6 +19,7 @@ from dataclasses import dataclass
 from datetime import timedelta
 from functools import partial
 from pathlib import PurePosixPath
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -155,23 +156,22 @@ class Table:
         """How many changes have left files in a partition."""
         return len({folder.partition("/")[0] for folder in self._folders_in_force[partition]})
 
-    def read(self, partitions: Iterable[str] | None = None) -> DataFrame:
-        """The rows of all partitions or the given ones. Later changes do not affect the result."""
+    def read(
+        self, partitions: Iterable[str] | None = None, *, small_tasks: bool = False
+    ) -> DataFrame:
+        """The rows of all partitions or the given ones. Later changes do not affect the result.
+
+        ``small_tasks`` is for work that keeps a task's rows in memory, to sort or to hash them.
+        The tasks then stay small however large the table or one of its partitions is.
+        """
         if not self.exists:
             raise FileNotFoundError(f"no finished table at {self.path}")
-        return self._read(self.folders(partitions), self._commits.latest)
-
-    def read_to_rewrite(self) -> DataFrame:
-        """All rows, in tasks that stay small however large the table is."""
-        rows = self.read()
-        row_count = rows.count()
-        if row_count <= ROWS_PER_TASK:
-            return rows
-        return self._read_in_small_tasks(self.folders(), row_count)
+        return self._read(self.folders(partitions), self._commits.latest, small_tasks)
 
     def read_files(self, files: Iterable[str], row_count: int = 0) -> DataFrame:
         """The rows of some files, named as by ``file_of_row``. ``row_count`` keeps tasks small."""
-        return self._read_in_small_tasks([f"{self.path}/{file}" for file in files], row_count)
+        paths = [f"{self.path}/{file}" for file in files]
+        return self._read_in_small_tasks(paths, self._commits.latest, row_count)
 
     def read_version(self, version: int) -> DataFrame:
         """The rows as they were at an earlier ``version``."""
@@ -250,16 +250,18 @@ class Table:
     def _folders_in_force(self) -> Mapping[str, list[str]]:
         return self._commits.latest.get("folders", {})
 
-    def _read(self, paths: list[str], entry: Mapping) -> DataFrame:
+    def _read(self, paths: list[str], entry: Mapping, small_tasks: bool = False) -> DataFrame:
         schema = StructType.fromJson(entry["schema"])
         if not paths:
             return empty_frame(self.spark, schema)
         reader = self.spark.read.schema(schema).option("basePath", self.path)
-        return reader.parquet(*paths).to(schema)
+        rows = reader.parquet(*paths).to(schema)
+        if not small_tasks or (row_count := rows.count()) <= ROWS_PER_TASK:
+            return rows
+        return self._read_in_small_tasks(sorted(map(unquote, rows.inputFiles())), entry, row_count)
 
-    def _read_in_small_tasks(self, paths: list[str], row_count: int) -> DataFrame:
-        read = partial(self._read, entry=self._commits.latest)
-        return scan_in_small_tasks(self.spark, read, paths, row_count)
+    def _read_in_small_tasks(self, files: list[str], entry: Mapping, row_count: int) -> DataFrame:
+        return scan_in_small_tasks(self.spark, partial(self._read, entry=entry), files, row_count)
 
     def _commit(
         self, rows: DataFrame, kept: dict[str, list[str]], properties: Properties, arranged: bool

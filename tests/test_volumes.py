@@ -279,3 +279,43 @@ def test_a_merge_sets_aside_fewer_bytes_than_the_hashed_keys_would_take(run, bus
     rows, _ = run("fact_trip_merge_new_month")
     assert_same_rows(rows, defined(busy_dir, "fact_trip_merge_new_month"))
     assert 0 < set_aside()["bytes"] < 16 * TRIPS
+
+
+@pytest.fixture
+def cramped(session, monkeypatch):
+    """A session in which each scan is one task, and a task should hold a quarter of a month."""
+    session.conf.set("spark.sql.files.minPartitionNum", 1)
+    session.conf.set("spark.sql.files.openCostInBytes", 0)
+    cores = session.sparkContext.defaultParallelism
+    monkeypatch.setattr(dedupe, "ROWS_PER_TASK", TRIPS // 4)
+    monkeypatch.setattr(frames, "ROWS_PER_TASK", TRIPS // 4 // cores)
+    monkeypatch.setattr("farehouse.storage.table.ROWS_PER_TASK", TRIPS // 4)
+    return session
+
+
+@pytest.fixture
+def fact_writes(monkeypatch) -> list[list[int]]:
+    """For each write to a fact table, the number of rows in each of its tasks."""
+    write, writes = Table._write, []
+
+    def watched(table: Table, rows, arranged: bool) -> str:
+        if table.path.endswith("fact_trip"):
+            placed = rows if arranged else table.partitioning.arrange(rows)
+            writes.append(values(placed.groupBy(F.spark_partition_id()).count(), "count"))
+        return write(table, rows, arranged)
+
+    monkeypatch.setattr(Table, "_write", watched)
+    return writes
+
+
+def test_a_build_spreads_one_crowded_date_over_small_tasks(cramped, tmp_path, fact_writes):
+    crowd = [trip(at("2024-01-10 00:00:00") + timedelta(seconds=n)) for n in range(TRIPS)]
+    rows = QUERIES["warehouse_full_build"](cramped, write_tables(tmp_path, {"2024-01": crowd}))
+    assert ("fact_trip", TRIPS) in values(rows, "model", "row_count")
+    assert max(fact_writes[0]) < 0.75 * TRIPS
+
+
+def test_small_tasks_find_files_whose_path_needs_escaping(cramped, tmp_path):
+    rows = cramped.range(TRIPS).withColumn("part", F.col("id") % 2)
+    table = Table(cramped, str(tmp_path / "a b+100%"), Partitioning("part")).overwrite(rows)
+    assert_same_rows(table.read(small_tasks=True), rows)
