@@ -5,6 +5,7 @@ import uuid
 from collections.abc import Callable
 from dataclasses import dataclass, field
 from functools import partial
+from typing import TypeVar
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -14,7 +15,7 @@ from farehouse.models import marts
 from farehouse.models.silver import clean_trips_by_date
 from farehouse.models.star import date_dimension, trip_facts, with_further_zones, zone_dimension
 from farehouse.operators.frames import union_all
-from farehouse.plans.fact_loads import holding, load_by_high_water_mark
+from farehouse.plans.fact_loads import extend_by_high_water_mark, holding
 from farehouse.plans.fact_store import FactStore
 from farehouse.plans.layout import MODELS, Warehouse
 from farehouse.plans.refresh import monthly_tip_sums, reflecting
@@ -28,6 +29,8 @@ log = logging.getLogger(__name__)
 # The table property that names the run which finished the table.
 BUILT_BY = "built_by_run"
 
+Rows = TypeVar("Rows", DataFrame, Table)
+
 
 class BuildStopped(RuntimeError):
     """A build was asked to stop. Running it again takes it up where it left off."""
@@ -57,9 +60,9 @@ class Run:
     def store(
         self,
         name: str,
-        rows: DataFrame,
+        rows: Rows,
         properties: Properties | None = None,
-        load: Callable[[Table, DataFrame, Properties], object] = Table.overwrite,
+        load: Callable[[Table, Rows, Properties], object] = Table.overwrite,
     ) -> Table:
         """Load a model's table from ``rows``, unless this run has already finished it."""
         table = self.warehouse.table(name, before_commit=partial(self._stop_if_asked, name))
@@ -170,11 +173,11 @@ def _store_fact(run: Run, merged: Properties, extends: bool) -> Table:
     (silver,) = map(run.warehouse.table, MODELS["fact_trip"].inputs)
     fact = FactStore.of(run.warehouse)
 
-    def extend(table: Table, trips: DataFrame, properties: Properties) -> None:
-        load_by_high_water_mark(FactStore(table, fact.ledger), trips, properties)
+    def extend(table: Table, trips: Table, properties: Properties) -> None:
+        extend_by_high_water_mark(FactStore(table, fact.ledger), trips, properties)
 
     if extends:
-        return run.store("fact_trip", silver.read(), load=extend)
+        return run.store("fact_trip", silver, load=extend)
     if fact.ledger.exists:
         # The new table holds no corrections, so none may count as applied.
         run.store("applied_corrections", fact.ledger.read(partitions=()))

@@ -33,7 +33,11 @@ MERGED_MONTHS = "merged_months"
 
 def high_water_mark(fact: Table) -> Column:
     """The greatest pickup date stored, taken from the partition list without reading any data."""
-    return F.lit(max(fact.partitions, key=_year_month_day, default=EMPTY_MARK)).cast("date")
+    return F.lit(_last_date(fact)).cast("date")
+
+
+def _last_date(fact: Table) -> str:
+    return max(fact.partitions, key=_year_month_day, default=EMPTY_MARK)
 
 
 def _year_month_day(label: str) -> list[int]:
@@ -52,6 +56,15 @@ def load_by_high_water_mark(
     fact.load(silver, properties)
 
 
+def extend_by_high_water_mark(
+    fact: FactStore, silver: Table, properties: Properties | None = None
+) -> None:
+    """Upsert a silver table's trips from the mark on, as they lie and in small tasks."""
+    mark = _year_month_day(_last_date(fact.table))
+    dates = [label for label in silver.partitions if _year_month_day(label) >= mark]
+    fact.load(silver.read(dates, small_tasks=True), properties, arranged=True, stored=True)
+
+
 def skipped_by_high_water_mark(stored: DataFrame, incoming: DataFrame) -> DataFrame:
     """The ``incoming`` fact rows dated before the mark that are 'new' or 'changed' to the table."""
     mark = stored.agg(F.coalesce(F.max("pickup_date"), F.lit(EMPTY_MARK).cast("date"))).scalar()

@@ -319,3 +319,10 @@ def test_small_tasks_find_files_whose_path_needs_escaping(cramped, tmp_path):
     rows = cramped.range(TRIPS).withColumn("part", F.col("id") % 2)
     table = Table(cramped, str(tmp_path / "a b+100%"), Partitioning("part")).overwrite(rows)
     assert_same_rows(table.read(small_tasks=True), rows)
+
+
+def test_a_second_build_extends_the_fact_table_in_small_tasks(cramped, busy_dir, fact_writes):
+    rows = QUERIES["warehouse_incremental_run"](cramped, busy_dir)
+    assert_same_rows(rows, defined(busy_dir, "warehouse_incremental_run"))
+    _, extension = fact_writes
+    assert sum(extension) >= TRIPS and max(extension) < 0.75 * TRIPS
