@@ -132,7 +132,8 @@ def warehouse_resume_after_stop(spark: SparkSession, data_dir: str) -> DataFrame
         log.info("restarting a build that %s", stop)
     build_warehouse(warehouse, catalogue)
     return (
-        warehouse.read("fact_trip")
+        warehouse.table("fact_trip")
+        .read(small_tasks=True)
         .groupBy("pickup_date", "source_month")
         .agg(trip_count(), F.count_distinct("trip_sk").alias("distinct_keys"), revenue())
     )

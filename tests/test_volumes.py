@@ -326,3 +326,15 @@ def test_a_second_build_extends_the_fact_table_in_small_tasks(cramped, busy_dir,
     assert_same_rows(rows, defined(busy_dir, "warehouse_incremental_run"))
     _, extension = fact_writes
     assert sum(extension) >= TRIPS and max(extension) < 0.75 * TRIPS
+
+
+def most_rows_shuffled_by_a_task(spark, name: str, data_dir: str) -> int:
+    def run_and_compare() -> None:
+        assert_same_rows(QUERIES[name](spark, data_dir).toArrow(), defined(data_dir, name))
+
+    return max(task.recordsWritten() for task in shuffle_writes(spark, run_and_compare))
+
+
+def test_the_keys_of_a_resumed_build_are_counted_in_small_tasks(cramped, busy_dir):
+    most = most_rows_shuffled_by_a_task(cramped, "warehouse_resume_after_stop", busy_dir)
+    assert most < 1.2 * TRIPS
