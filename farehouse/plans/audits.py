@@ -14,9 +14,15 @@ from farehouse.quality.suite import failure_messages, suite_report
 log = logging.getLogger(__name__)
 
 
+def models_to_test(warehouse: Warehouse) -> dict[str, DataFrame]:
+    """All models, read for their tests. That of unique trips keeps a task's keys in memory."""
+    return warehouse.models(in_small_tasks=["fact_trip"])
+
+
 def run_tests(warehouse: Warehouse, severity: Severity = Severity.ERROR) -> DataFrame:
     """Run all declared tests. With severity ERROR, raise ``QualityError`` if any fails."""
-    report = warehouse.table("test_results").overwrite(suite_report(warehouse.models())).read()
+    outcomes = suite_report(models_to_test(warehouse))
+    report = warehouse.table("test_results").overwrite(outcomes).read()
     signal(list(failure_messages(report).values()), severity)
     return report
 

@@ -1,7 +1,7 @@
 """Where each table of a warehouse lives: one folder per layer, one table per subfolder."""
 
 import re
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Collection, Iterable, Mapping
 from functools import partial
 from typing import NamedTuple
 
@@ -168,10 +168,12 @@ class Warehouse:
         """A model's rows: those stored, or for a staging view those of the latest sources."""
         return self._read(name, self._pending_release())
 
-    def models(self, names: Iterable[str] = MODELS) -> dict[str, DataFrame]:
+    def models(
+        self, names: Iterable[str] = MODELS, in_small_tasks: Collection[str] = ()
+    ) -> dict[str, DataFrame]:
         """The rows of all models or the named ones, all from before a release or all from after."""
         names, release = list(names), self._pending_release()
-        reads = [partial(self._read, name, release) for name in names]
+        reads = [partial(self._read, name, release, name in in_small_tasks) for name in names]
         return dict(zip(names, concurrently(self.spark, reads), strict=True))
 
     def sql(self, statement: str) -> DataFrame:
@@ -199,11 +201,11 @@ class Warehouse:
             raise FileNotFoundError(f"no warehouse has been built at {self.root}")
         return Catalogue(**run["catalogue"])
 
-    def _read(self, name: str, release: Mapping) -> DataFrame:
+    def _read(self, name: str, release: Mapping, small_tasks: bool = False) -> DataFrame:
         if name == "stg_trips":
             return stage_months(self.spark, self._catalogue(release).months)
         if name == "stg_zones":
             return stage_zones(read_zone_lookup(self.spark, self._catalogue(release).zones))
         if version := release.get("versions", {}).get(name):
-            return self._open(name).read_version(version)
-        return self._open(name).read()
+            return self._open(name).read_version(version, small_tasks=small_tasks)
+        return self._open(name).read(small_tasks=small_tasks)

@@ -10,7 +10,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from farehouse.plans.audits import signal
+from farehouse.plans.audits import models_to_test, signal
 from farehouse.plans.layout import MODELS, STORED_TABLES, Warehouse
 from farehouse.plans.refresh import SUMMARIES
 from farehouse.plans.update import update_warehouse
@@ -43,7 +43,7 @@ def release_months(
     journal.add({"attempt": attempt, **earlier})
 
     update_warehouse(candidate, catalogue)
-    with held(suite_report(candidate.models())) as outcomes:
+    with held(suite_report(models_to_test(candidate))) as outcomes:
         messages = failure_messages(outcomes)
         errors = {test: message for test, message in messages.items() if test in blocking}
         reports = candidate.table("release_reports")

@@ -173,10 +173,11 @@ class Table:
         paths = [f"{self.path}/{file}" for file in files]
         return self._read_in_small_tasks(paths, self._commits.latest, row_count)
 
-    def read_version(self, version: int) -> DataFrame:
+    def read_version(self, version: int, *, small_tasks: bool = False) -> DataFrame:
         """The rows as they were at an earlier ``version``."""
         entry = self._commits.entry(version)
-        return self._read([f"{self.path}/{folder}" for folder in _in_force(entry)], entry)
+        paths = [f"{self.path}/{folder}" for folder in _in_force(entry)]
+        return self._read(paths, entry, small_tasks)
 
     def overwrite(
         self, rows: DataFrame, properties: Properties | None = None, *, arranged: bool = False

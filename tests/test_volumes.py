@@ -338,3 +338,7 @@ def most_rows_shuffled_by_a_task(spark, name: str, data_dir: str) -> int:
 def test_the_keys_of_a_resumed_build_are_counted_in_small_tasks(cramped, busy_dir):
     most = most_rows_shuffled_by_a_task(cramped, "warehouse_resume_after_stop", busy_dir)
     assert most < 1.2 * TRIPS
+
+
+def test_the_keys_of_the_fact_table_are_tested_in_small_tasks(cramped, busy_dir):
+    assert most_rows_shuffled_by_a_task(cramped, "warehouse_test_suite", busy_dir) < 1.2 * TRIPS
