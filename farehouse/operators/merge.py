@@ -23,6 +23,11 @@ MAX_BROADCAST_KEYS = 500_000
 # Up to this many stored rows are cheaper to shuffle than to leave in files of their own.
 MAX_RESHUFFLED_ROWS = 1_000_000
 
+# One in so many rows of a file, the first among them, is enough to name the file and to size tasks.
+ROWS_PER_TALLY = 256
+
+_PLACE = ("_partition", "_file", "_tally")
+
 
 class Keys(NamedTuple):
     """Keys to look for among many rows, nulls equal, and their number.
@@ -125,16 +130,22 @@ def upsert_newer(
     """Upsert only the rows that beat the stored one by ``order``, or have none to beat.
 
     The outcome then depends neither on the order in which rows arrive nor on repeats. Rows outside
-    the stored partitions, as nearly all of a new month are, need no comparing.
+    the stored partitions, as nearly all of a new month are, need no comparing. One search of the
+    table serves both to compare the others and to find the files that lose a row.
     """
     if not table.partitions:
         table.append(rows, properties, arranged=arranged)
         return
     meets_stored = table.partitioning.label().isin(table.partitions)
-    with held(newer_than_stored(table, rows.where(meets_stored), key, order)) as changes:
+    contenders = rows.where(meets_stored)
+    found = stored_matches(table, contenders, key, placed=True)
+    with (
+        held(found.select(*key, _stored_rank(order), *_PLACE)) as rivals,
+        held(newer_than_stored(table, contenders, key, order, among=rivals)) as changes,
+    ):
         placed = table.partitioning.arrange(changes) if arranged else changes
         added = placed.unionByName(rows.where(~meets_stored))
-        replace_rows(table, changes, added, key, properties, arranged=arranged)
+        replace_rows(table, changes, added, key, properties, arranged=arranged, among=rivals)
 
 
 def replace_rows(
@@ -145,17 +156,19 @@ def replace_rows(
     properties: Properties | None = None,
     *,
     arranged: bool = False,
+    among: DataFrame | None = None,
 ) -> None:
     """Remove any stored rows with the keys of ``removed``, one row per key, and add ``added``.
 
-    When the keys meet many stored rows, those are filtered where they lie.
+    When the keys meet many stored rows, those are filtered where they lie. If their placed
+    ``stored_matches`` are at hand, they are looked for ``among`` those instead of in the table.
     """
     if not table.partitions:
         table.append(added, properties, arranged=arranged)
         return
     incoming, hits = _Incoming(table, removed, key), []
     if shared := incoming.shared_partitions:
-        stored = table.read(shared).select(*key, *_place(table))
+        stored = (_read_placed(table, shared) if among is None else among).select(*key, *_PLACE)
         hits = _partitions_hit(incoming.keys_in(shared).marked_in(stored))
     keys = incoming.keys_in(hit.partition for hit in hits)
     kept = keys.removed_from(_rows_of(table, hits), table.partitioning)
@@ -194,19 +207,34 @@ def _rows_of(table: Table, hits: list[Row]) -> DataFrame:
     return table.read_files(files, sum(hit.rows for hit in hits))
 
 
-def _place(table: Table) -> tuple[Column, Column]:
-    return table.partitioning.label().alias("_partition"), file_of_row().alias("_file")
+def _place(table: Table) -> tuple[Column, Column, Column]:
+    """A stored row's ``_partition`` and ``_file``, and any ``_tally`` of rows it stands for."""
+    tally = F.when(F.col("_metadata.row_index") % ROWS_PER_TALLY == 0, ROWS_PER_TALLY)
+    label = table.partitioning.label()
+    return label.alias("_partition"), file_of_row().alias("_file"), tally.alias("_tally")
+
+
+def _read_placed(table: Table, partitions: Sequence[str]) -> DataFrame:
+    # Only a scan of files has their metadata, so even no rows are read from some partition.
+    rows = table.read(partitions or table.partitions[:1]).select("*", *_place(table))
+    return rows if partitions else rows.limit(0)
+
+
+def _hits_and_tallies(marked: DataFrame) -> DataFrame:
+    return marked.where(F.isnotnull("_hit") | F.isnotnull("_tally"))
 
 
 def _partitions_hit(marked: DataFrame) -> list[Row]:
     """Each ``partition`` that holds a ``_hit``, from the stored rows and their places.
 
-    ``files`` are those that hold one, ``rows`` counts all their rows, and ``spared`` are the rest.
+    ``files`` are those that hold one, and ``spared`` are the rest. ``rows`` counts all rows of the
+    former, each file's rounded up to a whole tally.
     """
     hit, file = F.col("_hit"), F.col("_file")
     return (
-        marked.groupBy("_partition", "_file")
-        .agg(F.bool_or(hit.isNotNull()).alias("_hit"), F.count("*").alias("rows"))
+        _hits_and_tallies(marked)
+        .groupBy("_partition", "_file")
+        .agg(F.bool_or(hit.isNotNull()).alias("_hit"), F.sum("_tally").alias("rows"))
         .groupBy(F.col("_partition").alias("partition"))
         .agg(
             F.collect_list(F.when(hit, file)).alias("files"),
@@ -226,14 +254,27 @@ def not_yet_stored(table: Table, rows: DataFrame, key: Sequence[str]) -> DataFra
 
 
 def newer_than_stored(
-    table: Table, rows: DataFrame, key: Sequence[str], order: Sequence[Column | str]
+    table: Table,
+    rows: DataFrame,
+    key: Sequence[str],
+    order: Sequence[Column | str],
+    *,
+    among: DataFrame | None = None,
 ) -> DataFrame:
-    """The rows whose key the table lacks, or holds only with rows that are lower by ``order``."""
+    """The rows whose key the table lacks, or holds only with rows that are lower by ``order``.
+
+    The table is not searched if their matches are ``among`` rows that have their ``_stored_rank``.
+    """
     if not table.partitions:
         return rows
-    rank = F.struct(*order)
-    stored = stored_matches(table, rows, key).select(*key, rank.alias("_stored_rank"))
-    return join_nulls_equal(rows, stored, key, "left_anti", F.col("_stored_rank") >= rank)
+    if among is None:
+        among = stored_matches(table, rows, key).select(*key, _stored_rank(order))
+    outranked = F.col("_stored_rank") >= F.struct(*order)
+    return join_nulls_equal(rows, among, key, "left_anti", outranked)
+
+
+def _stored_rank(order: Sequence[Column | str]) -> Column:
+    return F.struct(*order).alias("_stored_rank")
 
 
 def add_totals(
@@ -250,10 +291,18 @@ def add_totals(
         table.replace(touched, totals, properties)
 
 
-def stored_matches(table: Table, rows: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The stored rows that share a key with one of ``rows``, which holds one row per key."""
+def stored_matches(
+    table: Table, rows: DataFrame, key: Sequence[str], *, placed: bool = False
+) -> DataFrame:
+    """The stored rows that share a key with one of ``rows``, which holds one row per key.
+
+    ``placed`` adds where each one lies, and the rows that tally the files searched.
+    """
     if not table.partitions:
         return rows.limit(0)
     incoming = _Incoming(table, rows, key)
     shared = incoming.shared_partitions
-    return incoming.keys_in(shared).found_in(table.read(shared))
+    keys = incoming.keys_in(shared)
+    if placed:
+        return _hits_and_tallies(keys.marked_in(_read_placed(table, shared))).drop("_hit")
+    return keys.found_in(table.read(shared))

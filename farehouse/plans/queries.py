@@ -177,11 +177,10 @@ def warehouse_retention(spark: SparkSession, data_dir: str) -> DataFrame:
             freed[name] += outcome.bytes_freed
 
     def measured(name: str) -> DataFrame:
-        counted = warehouse.read(name).agg(F.count("*").alias("row_count"))
-        return counted.select(
+        return rows_on_disk(warehouse.table(name)).select(
             F.lit(name).alias("model"),
             "row_count",
-            rows_on_disk(warehouse.table(name)).scalar().alias("rows_on_disk"),
+            "rows_on_disk",
             F.lit(files[name]).cast("bigint").alias("files_removed"),
             F.lit(freed[name]).cast("bigint").alias("bytes_freed"),
         )

@@ -9,6 +9,7 @@ later refreshes still know what changed. The grace period must outlast the longe
 from datetime import timedelta
 from functools import partial
 from typing import NamedTuple
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -46,6 +47,20 @@ def free_space(table: Table, grace: timedelta) -> Retention:
 
 
 def rows_on_disk(table: Table) -> DataFrame:
-    """The number of rows in all data files under a table's folder, in force or not."""
+    """A table's current ``row_count``, and its ``rows_on_disk``: those in all its data files.
+
+    The folder is listed anew. Files in force are opened once, for both figures.
+    """
     reader = table.spark.read.schema(StructType()).option("recursiveFileLookup", True)
-    return reader.parquet(table.path).agg(F.count("*"))
+    current = table.read()
+    in_force = set(map(_from_load_on, current.inputFiles()))
+    remaining = reader.parquet(table.path).inputFiles()
+    rows = current.select(F.lit(True).alias("in_force"))
+    if others := [unquote(file) for file in remaining if _from_load_on(file) not in in_force]:
+        rows = rows.union(reader.parquet(*others).select(F.lit(False)))
+    return rows.agg(F.count_if("in_force").alias("row_count"), F.count("*").alias("rows_on_disk"))
+
+
+def _from_load_on(file: str) -> str:
+    """The end of a file's path. Two listings can spell the start of one path differently."""
+    return file.rpartition("/load=")[2]

@@ -6,7 +6,7 @@ import pytest
 from farehouse.operators import merge
 from farehouse.storage.table import Partitioning, Table, by_month_of
 from tests.builders import frame
-from tests.comparing import values
+from tests.comparing import assert_same_rows, values
 
 JANUARY, FEBRUARY, MARCH, APRIL, MAY = (date(2024, month, 1) for month in range(1, 6))
 KEY = ("day", "id")
@@ -79,6 +79,35 @@ def test_only_a_row_that_beats_the_stored_one_replaces_it(spark, table):
     assert values(table.read(), "n") == [1, 10, 20, 31, 40, 50, 60]
 
 
+@pytest.mark.parametrize("most_keys", [500_000, 0], ids=["few keys", "many keys"])
+@pytest.mark.parametrize("rows_per_tally", [2, 256])
+def test_only_files_with_a_beaten_row_are_rewritten(
+    spark, tmp_path, monkeypatch, most_keys, rows_per_tally
+):
+    monkeypatch.setattr(merge, "MAX_BROADCAST_KEYS", most_keys)
+    monkeypatch.setattr(merge, "ROWS_PER_TALLY", rows_per_tally)
+    unmatched, unbeaten = [(JANUARY, 1, 5), (JANUARY, 2, 5)], [(JANUARY, 3, 5), (JANUARY, 4, 5)]
+    beaten = [(JANUARY, 5, 5), (JANUARY, 6, 4), (JANUARY, 6, 5), (None, 1, 5), (None, None, None)]
+    table = Table(spark, str(tmp_path), Partitioning("day"))
+    for rows in (unmatched, unbeaten):
+        table.append(frame(spark, rows, ROW))
+    spared = set(table.read().inputFiles())
+    before = set(table.append(frame(spark, beaten, ROW)).read().inputFiles())
+
+    winners = [(JANUARY, 6, 6), (JANUARY, 7, None), (None, None, 0)]
+    merge.upsert_newer(table, frame(spark, [(JANUARY, 4, None), *winners], ROW), KEY, ["n"])
+    expected = [*unmatched, *unbeaten, (JANUARY, 5, 5), (None, 1, 5), *winners]
+    assert_same_rows(table.read(), frame(spark, expected, ROW))
+    assert before & set(table.read().inputFiles()) == spared
+
+
+@pytest.mark.parametrize("rows", [[], [(MAY, 1, 70)]], ids=["no rows", "a new partition"])
+def test_newer_rows_that_meet_no_stored_partition_are_only_added(spark, table, rows):
+    merge.upsert_newer(table, frame(spark, rows, ROW), KEY, ["n"], {"mark": "2"})
+    assert_same_rows(table.read(), frame(spark, STORED + rows, ROW))
+    assert (table.superseded(), table.properties) == ([], {"mark": "2"})
+
+
 def test_totals_are_added_by_key(spark, table):
     merge.add_totals(table, frame(spark, [(JANUARY, None, 5), (MAY, 1, 7)], ROW), KEY)
     assert values(table.read(), "n") == [7, 10, 20, 35, 40, 50, 60]

@@ -14,7 +14,7 @@ from farehouse.plans.build import build_warehouse
 from farehouse.plans.layout import MODELS, STORED_TABLES, ReleasePendingError
 from farehouse.plans.refresh import refresh_marts
 from farehouse.plans.release import release_months
-from farehouse.plans.retention import free_space
+from farehouse.plans.retention import free_space, rows_on_disk
 from farehouse.quality.checks import QualityError, Severity
 from farehouse.storage import files
 from farehouse.storage.table import Partitioning, Table
@@ -134,6 +134,16 @@ def test_what_another_run_wrote_is_named_but_not_removed(table, monkeypatch):
     assert on_disk(table) == [1, 2, 3, 4, 5, 6]
 
 
+def test_rows_on_disk_include_replaced_and_abandoned_files(spark, tmp_path):
+    rows = spark.range(80).selectExpr("id", "nullif(id % 40, 0) AS part")
+    table = Table(spark, str(tmp_path / "a b+100%"), Partitioning("part")).overwrite(rows)
+    assert values(rows_on_disk(table)) == [(80, 80)]
+    table.replace(["1"], rows.where("id = 1"))
+    rows.limit(5).write.parquet(f"{table.path}/load=3-stopped")
+    assert values(rows_on_disk(table)) == [(79, 86)]
+    assert values(rows_on_disk(table.overwrite(rows.limit(0)))) == [(0, 86)]
+
+
 @pytest.mark.query("warehouse_retention")
 def test_after_retention_a_warehouse_holds_only_its_current_rows(result, data_dir):
     stored = sorted(MODELS.keys() & STORED_TABLES.keys())

@@ -12,6 +12,7 @@ from farehouse.analytics import near_duplicates
 from farehouse.dataset import ALL_MONTHS, Dataset
 from farehouse.models.silver import SURVIVOR_ORDER, clean_trips, clean_trips_by_date
 from farehouse.operators import dedupe, frames, merge, sieve
+from farehouse.plans.retention import rows_on_disk
 from farehouse.quality.checks import Unique, evaluate
 from farehouse.queries import QUERIES
 from farehouse.schemas import BUSINESS_KEY
@@ -342,3 +343,32 @@ def test_the_keys_of_a_resumed_build_are_counted_in_small_tasks(cramped, busy_di
 
 def test_the_keys_of_the_fact_table_are_tested_in_small_tasks(cramped, busy_dir):
     assert most_rows_shuffled_by_a_task(cramped, "warehouse_test_suite", busy_dir) < 1.2 * TRIPS
+
+
+def rows_read(spark, action: Callable[[], object]) -> int:
+    """How many rows the scans of an action return."""
+    context = spark.sparkContext._jsc.sc()
+    first = context.dagScheduler().nextStageId()
+    action()
+    context.listenerBus().waitUntilEmpty()
+    stages = range(first, context.dagScheduler().nextStageId())
+    known = filter(spark.sparkContext.statusTracker().getStageInfo, stages)
+    return sum(context.statusStore().lastStageAttempt(stage).inputRecords() for stage in known)
+
+
+@pytest.fixture
+def numbers(spark, tmp_path) -> Table:
+    rows = spark.range(TRIPS).selectExpr("id", "id DIV 1000 AS part", "0 AS version")
+    return Table(spark, str(tmp_path / "numbers"), Partitioning("part")).overwrite(rows)
+
+
+def test_stored_rows_are_searched_once_and_rewritten_once_for_newer_ones(spark, numbers):
+    newer = spark.range(1, TRIPS, 500).selectExpr("id", "id DIV 1000 AS part", "1 AS version")
+    read = rows_read(spark, lambda: merge.upsert_newer(numbers, newer, ["id"], ["version"]))
+    assert Counter(values(numbers.read(), "version")) == {0: TRIPS - 8, 1: 8}
+    assert read < 2.1 * TRIPS
+
+
+def test_current_rows_and_rows_on_disk_come_from_one_scan(spark, numbers):
+    assert rows_read(spark, rows_on_disk(numbers).collect) == TRIPS
+    assert values(rows_on_disk(numbers), "row_count", "rows_on_disk") == [(TRIPS, TRIPS)]
