Write new dates only once in stream_monthly_files_to_fact

Symptom: stream_monthly_files_to_fact read 22.0 M rows and shuffled 471 MB to load 3.05 M trips.
Evidence: A batch of 2.0 M cleaned trips was copied aside and scanned five times, though only 87,000 lay on stored dates, and was then shuffled with its hashed keys.
Fix: The batch is written straight into the table as a draft, hashed after its shuffle. New dates come into force as written, in the merge's one commit; only trips on stored dates are read again, and neither the batch nor its matches are counted to size tasks.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1251 -> 847 s, shuffle 3.90 -> 3.16 GB, spill 0.00 -> 0.00 GB, read 4.07 -> 2.90 GB, longest task 11 -> 11 s, peak JVM execution memory of a task 336 -> 336 MB; at 6 GB of input CPU 6102 -> 3809 s, shuffle 23.48 -> 19.65 GB, spill 3.12 -> 3.12 GB, read 30.19 -> 20.76 GB, longest task 49 -> 36 s, peak JVM execution memory of a task 4446 -> 906 MB; with hot keys, at 1 GB of input CPU 1119 -> 787 s, shuffle 3.92 -> 3.18 GB, spill 0.00 -> 0.00 GB, read 4.09 -> 2.91 GB, longest task 10 -> 9 s, peak JVM execution memory of a task 336 -> 336 MB.

@@ -140,7 +140,7 @@ def upsert_newer(
     contenders = rows.where(meets_stored)
     found = stored_matches(table, contenders, key, placed=True)
     with (
-        held(found.select(*key, _stored_rank(order), *_PLACE)) as rivals,
+        held(found.select(*key, _stored_rank(order), *_PLACE), small_tasks=False) as rivals,
         held(newer_than_stored(table, contenders, key, order, among=rivals)) as changes,
     ):
         placed = table.partitioning.arrange(changes) if arranged else changes

@@ -62,14 +62,26 @@ class FactStore(NamedTuple):
         arranged: bool = False,
         stored: bool = False,
     ) -> None:
-        """As ``load``, but a stored trip from a later file stays as it is."""
+        """As ``load``, but a stored trip from a later file stays as it is.
+
+        The trips are drafted into the table. Those on new dates stay where they were written, and
+        only those on stored dates are read again.
+        """
         if self._is_blank:
             self.load(silver, properties, arranged=arranged)
-        else:
-            with self._held_uncorrected(silver, stored) as trips:
-                merge.upsert_newer(
-                    self.table, trips, FACT_KEY, SURVIVOR_ORDER, properties, arranged=arranged
-                )
+            return
+        # With no corrections to look up, only the draft reads the trips, so they need no copy and
+        # can be shuffled before they are hashed.
+        read_once = not self.ledger.partitions
+        if read_once and not arranged:
+            silver = self.table.partitioning.arrange(silver)
+        with (
+            self._held_uncorrected(silver, stored or read_once) as trips,
+            self.table.draft(trips, arranged=arranged or read_once) as draft,
+        ):
+            merge.upsert_newer(
+                draft, draft.overlap, FACT_KEY, SURVIVOR_ORDER, properties, arranged=arranged
+            )
 
     def add_missing(self, silver: DataFrame) -> None:
         """Add the silver trips that the table lacks, rewriting nothing."""

@@ -36,14 +36,16 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
 
 
 @contextmanager
-def held(rows: DataFrame) -> Iterator[DataFrame]:
+def held(rows: DataFrame, *, small_tasks: bool = True) -> Iterator[DataFrame]:
     """As ``materialize``, for the actions of one block, so that a stream leaves nothing behind.
 
     Caching instead would keep one task per configured shuffle partition, however few the rows.
+    ``small_tasks`` costs a count, and is needless if no task that reads the rows keeps them.
     """
     spark = rows.sparkSession
     with Location(spark, _shared_root(spark)).passing_folder("held") as folder:
-        yield _in_small_tasks(_written(rows, folder.path), folder / "rows")
+        stored = _written(rows, folder.path)
+        yield _in_small_tasks(stored, folder / "rows") if small_tasks else stored
 
 
 def _in_small_tasks(stored: DataFrame, folder: Location) -> DataFrame:

@@ -15,6 +15,7 @@ or not at all. A change deletes nothing; ``Table.superseded`` says what retentio
 import math
 import time
 from collections.abc import Callable, Iterable, Iterator, Mapping
+from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import timedelta
 from functools import partial
@@ -213,6 +214,23 @@ class Table:
         kept |= {label: files for label, files in (spared or {}).items() if files}
         return self._commit(rows, kept, {**self.properties, **(properties or {})}, arranged)
 
+    @contextmanager
+    def draft(self, rows: DataFrame, *, arranged: bool = False) -> Iterator["Draft"]:
+        """Write rows as an existing table's files, so that a change can take over whole folders.
+
+        The files of the draft's overlap never come into force, and go at the end of the block.
+        """
+        entry, stored = self._commits.latest, self._folders_in_force
+        load = self._write(conform(rows, StructType.fromJson(entry["schema"])), arranged)
+        written = self._folders_of(load).items()
+        overlap = [self._root / folder for label, folder in written if label in stored]
+        new = {label: [folder] for label, folder in written if label not in stored}
+        try:
+            yield Draft(self, new, self._read([folder.path for folder in overlap], entry))
+        finally:
+            for folder in overlap if new else [self._root / load]:
+                folder.remove()
+
     def set_properties(self, properties: Properties) -> None:
         """Set the given properties of an existing table, changing no row."""
         self._commits.add({**self._commits.latest, "properties": {**self.properties, **properties}})
@@ -295,5 +313,23 @@ class Table:
         return {name.removeprefix(prefix): f"{load}/{name}" for name in names}
 
 
+class Draft(Table):
+    """A table with drafted rows in new partitions. Its next change of rows commits those too.
+
+    ``overlap`` are the drafted rows that fall into stored partitions, and are yet to be merged.
+    """
+
+    def __init__(self, table: Table, folders: Mapping[str, list[str]], overlap: DataFrame):
+        super().__init__(table.spark, table.path, table.partitioning, table._before_commit)
+        self.overlap = overlap
+        self._commits = table._commits
+        self._drafted, self._drafted_at = folders, table.version
+
+    @property
+    def _folders_in_force(self) -> Mapping[str, list[str]]:
+        pending = self._drafted if self.version == self._drafted_at else {}
+        return {**super()._folders_in_force, **pending}
+
+
 def _in_force(entry: Mapping) -> list[str]:
     return [folder for folders in entry["folders"].values() for folder in folders]

@@ -108,6 +108,38 @@ def test_newer_rows_that_meet_no_stored_partition_are_only_added(spark, table, r
     assert (table.superseded(), table.properties) == ([], {"mark": "2"})
 
 
+@pytest.mark.parametrize(
+    "rows",
+    [
+        [],
+        [(JANUARY, 1, None), (JANUARY, None, 31)],
+        [(MAY, 1, 70), (None, None, None)],
+        [(JANUARY, 2, 20), (JANUARY, None, 31), (MARCH, 2, 1), (MAY, 1, 70), (None, None, None)],
+    ],
+    ids=["no rows", "stored partitions", "new partitions", "both"],
+)
+def test_drafted_rows_end_as_upserted_ones_in_one_commit(spark, tmp_path, rows):
+    stored, incoming = frame(spark, STORED, ROW), frame(spark, rows, ROW)
+    plain, table = (Table(spark, f"{tmp_path}/{n}", Partitioning("day")) for n in range(2))
+    merge.upsert_newer(plain.overwrite(stored), incoming, KEY, ["n"])
+    table.overwrite(stored)
+    for version in (2, 3):
+        with table.draft(incoming) as draft:
+            merge.upsert_newer(draft, draft.overlap, KEY, ["n"])
+        assert_same_rows(table.read(), plain.read())
+        assert (table.version, len(table.superseded())) == (version, len(plain.superseded()))
+
+
+def test_a_stopped_draft_changes_no_row_and_is_left_to_retention(spark, table):
+    rows = frame(spark, [(JANUARY, 1, 11), (MAY, 1, 70)], ROW)
+    with pytest.raises(InterruptedError), table.draft(rows) as draft:
+        assert values(draft.overlap) == [(JANUARY, 1, 11)]
+        raise InterruptedError
+    assert_same_rows(table.refresh().read(), frame(spark, STORED, ROW))
+    (left,) = table.superseded()
+    assert [folder.name.split("=")[1][:7] for folder in Path(left.path).glob("*=*")] == ["2024-05"]
+
+
 def test_totals_are_added_by_key(spark, table):
     merge.add_totals(table, frame(spark, [(JANUARY, None, 5), (MAY, 1, 7)], ROW), KEY)
     assert values(table.read(), "n") == [7, 10, 20, 35, 40, 50, 60]

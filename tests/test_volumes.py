@@ -372,3 +372,11 @@ def test_stored_rows_are_searched_once_and_rewritten_once_for_newer_ones(spark,
 def test_current_rows_and_rows_on_disk_come_from_one_scan(spark, numbers):
     assert rows_read(spark, rows_on_disk(numbers).collect) == TRIPS
     assert values(rows_on_disk(numbers), "row_count", "rows_on_disk") == [(TRIPS, TRIPS)]
+
+
+def test_streamed_months_are_not_read_again_on_their_new_dates(spark, busy_dir):
+    name, results = "stream_monthly_files_to_fact", []
+    read = rows_read(spark, lambda: results.append(QUERIES[name](spark, busy_dir)))
+    assert_same_rows(results[0], defined(busy_dir, name))
+    # Three months are landed and cleaned. The first is then searched and rewritten.
+    assert read < (3 + 3 + 2 + 0.5) * TRIPS
