@@ -1,5 +1,6 @@
 """Merging late corrections into the fact table, and restating the daily metrics they touch."""
 
+from contextlib import nullcontext
 from datetime import datetime
 from functools import partial
 
@@ -48,7 +49,9 @@ def apply_judged(fact: FactStore, quarantine: Table, judged: DataFrame) -> None:
 
 def _quarantine_rejected(quarantine: Table, judged: DataFrame) -> None:
     """Keep each rejected correction once, with its reason, however often it comes."""
-    with held(judged.where(F.isnotnull("reason")).distinct()) as rejected:
+    # Only a look-up among earlier rejects reads the new ones more than once.
+    hold = held if quarantine.partitions else nullcontext
+    with hold(judged.where(F.isnotnull("reason")).distinct()) as rejected:
         quarantine.append(not_yet_stored(quarantine, rejected, ("correction_id",)))
 
 

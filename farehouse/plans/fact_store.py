@@ -93,8 +93,10 @@ class FactStore(NamedTuple):
 
         The ledger is written last: a failure before that only makes the same changes again.
         """
+        # Only a look-up in the ledger reads the winners more than once.
+        hold = held if self.ledger.partitions else nullcontext
         with (
-            held(winners) as latest,
+            hold(winners) as latest,
             held(merge.newer_than_stored(self.ledger, latest, FACT_KEY, CORRECTION_ORDER)) as new,
         ):
             versions = new.where(~F.col("is_void")).drop("is_void", *CORRECTION_ORDER)

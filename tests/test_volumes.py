@@ -10,8 +10,11 @@ from pyspark.sql import functions as F
 
 from farehouse.analytics import near_duplicates
 from farehouse.dataset import ALL_MONTHS, Dataset
+from farehouse.models.corrections import judge_corrections
 from farehouse.models.silver import SURVIVOR_ORDER, clean_trips, clean_trips_by_date
 from farehouse.operators import dedupe, frames, merge, sieve
+from farehouse.plans.corrections import apply_judged
+from farehouse.plans.fact_store import FactStore
 from farehouse.plans.retention import rows_on_disk
 from farehouse.quality.checks import Unique, evaluate
 from farehouse.queries import QUERIES
@@ -380,3 +383,28 @@ def test_streamed_months_are_not_read_again_on_their_new_dates(spark, busy_dir):
     assert_same_rows(results[0], defined(busy_dir, name))
     # Three months are landed and cleaned. The first is then searched and rewritten.
     assert read < (3 + 3 + 2 + 0.5) * TRIPS
+
+
+def test_corrections_are_copied_for_a_look_up_only_if_earlier_ones_exist(
+    spark, warehouse, tmp_path, set_aside
+):
+    changed, voided = trip(vendor_id=None), trip(minutes=20)
+    corrections = 2 * [
+        correction(1, "2024-01-20 00:00:00", "upsert", changed | {"tip_amount": None}),
+        correction(2, "2024-01-20 00:00:00", "void", voided),
+        correction(3, "2024-01-20 00:00:00", "void", trip(pickup_ts=None)),
+        correction(4, "2024-01-20 00:00:00", None, changed),
+    ]
+    folder = write_tables(tmp_path / "in", {"2024-01": [changed, voided]}, corrections=corrections)
+    data, store = Dataset(spark, folder), FactStore.of(warehouse)
+    quarantine = warehouse.table("rejected_corrections")
+    judged = judge_corrections(data.corrections, data.zones)
+    store.load(data.silver)
+    apply_judged(store, quarantine, judged.limit(0))
+    # The repeat looks up three winners and a reject, and finds nothing new.
+    for copied in (3, 3 + 4):
+        apply_judged(store, quarantine, judged)
+        assert_same_rows(store.table.read(), fact(spark, [changed | {"tip_amount": None}]))
+        assert values(store.ledger.read(), "correction_id") == [1, 2, 3]
+        assert values(quarantine.read(), "correction_id", "reason") == [(4, "bad_change_type")]
+        assert set_aside()["rows"] == copied
